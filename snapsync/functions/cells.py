@@ -14,19 +14,28 @@ _INTEGER = r"\A[0-9]{1,9}\z"
 _RATING = r"\A[0-9]{1,2}\.[0-9]\z"
 
 
-def marker_to_null(cell: Column | str) -> Column:
+def _is_none_of(name: str, *texts: str) -> Column:
+    return F.expr(f"`{name}` NOT IN ({', '.join(map(repr, texts))})")
+
+
+def has_value(name: str) -> Column:
+    """A filter for the cells of a column that are not null, empty or the null marker. It reaches the Parquet scan."""
+    return _is_none_of(name, "", NULL_MARKER)
+
+
+def marker_to_null(name: str) -> Column:
     """Null for a cell that is exactly the null marker. Empty cells and markers inside longer text stay."""
-    return F.nullif(cell, F.lit(NULL_MARKER))
+    return F.when(_is_none_of(name, NULL_MARKER), F.expr(f"`{name}`"))
 
 
-def blank_to_null(cell: Column | str) -> Column:
+def blank_to_null(name: str) -> Column:
     """Null for a cell that is empty or exactly the null marker."""
-    return F.nullif(marker_to_null(cell), F.lit(""))
+    return F.when(has_value(name), F.expr(f"`{name}`"))
 
 
-def is_blank(cell: Column | str) -> Column:
+def is_blank(name: str) -> Column:
     """Whether a cell is null, empty or the null marker."""
-    return F.isnull(blank_to_null(cell))
+    return F.isnull(name) | ~has_value(name)
 
 
 def to_integer(cell: Column | str) -> Column:

@@ -16,5 +16,15 @@ def is_usable(vector: Column | str, dimensions: int) -> Column:
     return (F.size(vector) == dimensions) & squared_norm(vector).between(5e-324, 1.7e308)
 
 
+def unit_length(vector: Column | str) -> Column:
+    """A vector that is not all zero, scaled to length 1 in double precision."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda total, x: total + x.cast("double") * x,
+        lambda total: F.transform(vector, lambda x: x / F.sqrt(total)),
+    )
+
+
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     return squared_norm(F.zip_with(left, right, lambda x, y: x - y))

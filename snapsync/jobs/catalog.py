@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.film import CREDITS, CREWS, EPISODES, GENRES, PEOPLE, RATINGS, TITLES
-from snapsync.functions.cells import mean_of, to_flag, to_integer, to_rating
+from snapsync.functions.cells import join_cells, mean_of, to_flag, to_integer, to_rating
+from snapsync.functions.hashing import is_drawn
 from snapsync.functions.lists import list_tokens
 from snapsync.operators.dedupe import top_per_group
 from snapsync.operators.joins import spread_join
 from snapsync.operators.normalize import distinct_pairs
 from snapsync.operators.sequences import slice_by_number, with_previous
 from snapsync.scratch import materialize, save
-from snapsync.sources.archive import Archive
+from snapsync.session import run_together
+from snapsync.sources.archive import Archive, stack_tables
 from snapsync.sources.store import Store
+from snapsync.spec import TableSpec
 
 CHART_PLACES = 10
 CHART_MIN_VOTES = 100
@@ -76,7 +79,7 @@ def title_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
     )
     wide = archive.current(TITLES).select("tconst", "titletype", "primarytitle", "startyear")
     for detail in details:
-        wide = wide.join(detail, "tconst", "left")
+        wide = wide.join(detail.hint("merge"), "tconst", "left")
     return Store(spark, output).table("title_catalog").replace(wide.fillna({"n_credits": 0}), TITLES.key)
 
 
@@ -153,7 +156,7 @@ def series_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each credited person's career: credits, titles, main category, years, mean rating and best-known title."""
+    """Summarize each person's career: credits, titles, main category, years, mean rating and best-known title."""
     archive = Archive(spark, data_dir)
     credited = materialize(archive.current(CREDITS).select("nconst", "tconst", "category").dropna(subset="nconst"))
     years = archive.current(TITLES).select("tconst", to_integer("startyear").alias("year"))
@@ -181,3 +184,27 @@ def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     careers = work.join(roles, "nconst").join(archive.current(PEOPLE), "nconst", "left")
     highlights = ("main_category", "first_year", "last_year", "mean_rating", "best_known_tconst")
     return careers.select("nconst", "primaryname", "n_credits", "n_titles", *highlights)
+
+
+def sample_catalog(spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.1) -> DataFrame:
+    """Store a repeatable tenth of the titles with their details, series and people, as a catalogue for development."""
+    archive, store = Archive(spark, data_dir), Store(spark, output)
+    drawn = is_drawn("tconst", share, seed="development")
+    drawn_titles = archive.keyed(TITLES).where(drawn).select("tconst").distinct()
+
+    def store_details(spec: TableSpec) -> DataFrame:
+        rows = spread_join(archive.current(spec).where(drawn), drawn_titles, "tconst", "left_semi")
+        return store.table(f"sample/{spec.name}").replace(rows.withColumn("reason", F.lit("detail")), spec.key)
+
+    details = (CREWS, EPISODES, CREDITS, RATINGS)
+    kept = dict(zip(details, run_together(spark, store_details, details), strict=True))
+
+    parents = kept[EPISODES].selectExpr("parenttconst AS tconst", "'parent' AS reason").distinct()
+    titles = archive.current(TITLES).join(parents, "tconst", "left")
+    named = kept[CREDITS].selectExpr("nconst", "'person' AS reason").distinct()
+    for spec, rows in (
+        (TITLES, titles.withColumn("reason", F.when(drawn, "drawn").otherwise(F.col("reason")))),
+        (PEOPLE, archive.current(PEOPLE).join(named, "nconst")),
+    ):
+        kept[spec] = store.table(f"sample/{spec.name}").replace(rows.dropna(subset="reason"), spec.key)
+    return stack_tables(kept, lambda spec: kept[spec].select(join_cells(spec.key).alias("row_key"), "reason"))

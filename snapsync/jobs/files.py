@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from snapsync.film import CREDITS, TABLES, TITLES
 from snapsync.operators.clean import normalize_nulls
 from snapsync.operators.merge import fingerprint_rows
-from snapsync.sources.archive import Archive, on_date
+from snapsync.sources.archive import Archive
 from snapsync.sources.chunks import CHUNK_ROWS, read_chunk_lines, read_chunks, write_chunks
+from snapsync.sources.delivery import on_date
 from snapsync.sources.landing import FILE_KEY, DumpFiles, scan_landing, without_final_cr, write_landing
 from snapsync.sources.store import Store
 from snapsync.sources.tsv import UNLOADABLE, classify_lines, compare_headers, read_snapshot, route_files, split_lines

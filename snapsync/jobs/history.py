@@ -59,9 +59,8 @@ def rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each logged title lookup with the rating in force at the time, and say if it has changed since."""
     archive = Archive(spark, data_dir)
     requests = archive.table("lookup_requests").where("by_column = 'tconst'").distinct()
-    answers = as_of_join(
-        requests.withColumnRenamed("term", "tconst"), archive.snapshots(RATINGS), RATINGS.key, RATINGS.payload, "asked_at"
-    )
+    asked = requests.withColumnRenamed("term", "tconst")
+    answers = as_of_join(asked, archive.snapshots(RATINGS), RATINGS.key, RATINGS.payload, at="asked_at")
     same = " AND ".join(f"in_force.{name} <=> latest.{name}" for name in RATINGS.payload)
     changed_since = f"if(in_force IS NULL, NULL, NOT ({same})) AS changed_since"
     return answers.selectExpr("request_id", "tconst AS term", "in_force.*", changed_since)
@@ -104,7 +103,8 @@ def genre_totals_incremental(spark: SparkSession, data_dir: str, output: str | N
     """Keep titles and votes per genre for each week, updating them from just the titles that changed."""
     archive = Archive(spark, data_dir)
     totals = TagTotals(Store(spark, output), "genre_totals")
-    item, genres, votes = F.col("tconst").alias("item"), list_tokens("genres", GENRES.max_tokens), to_integer("numvotes")
+    item = F.col("tconst").alias("item")
+    genres, votes = list_tokens(GENRES.column, GENRES.max_tokens), to_integer("numvotes")
     for day in archive.dates(TITLES, RATINGS):
         tags = archive.snapshot(TITLES, day).select(item, genres.alias("tags"))
         totals.apply(tags, archive.snapshot(RATINGS, day).select(item, votes.alias("amount")), day)

@@ -14,7 +14,8 @@ from snapsync.operators.joins import spread_join
 from snapsync.plans.dimensions import Dimension, ListTables
 from snapsync.scratch import materialize
 from snapsync.session import union_all
-from snapsync.sources.archive import Archive, on_date
+from snapsync.sources.archive import Archive
+from snapsync.sources.delivery import on_date
 from snapsync.sources.store import Store
 from snapsync.spec import DimensionSpec, ListSpec
 
@@ -90,14 +91,15 @@ def known_for_links(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def character_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the JSON character lists of credits into one row per role, keeping broken lists as written."""
-    roles = normalize.explode_json_list(Archive(spark, data_dir).current(CREDITS), [*CREDITS.key, "nconst"], "characters")
+    credited = Archive(spark, data_dir).current(CREDITS)
+    roles = normalize.explode_json_list(credited, [*CREDITS.key, "nconst"], "characters")
     key = [*CREDITS.key, "list_position"]
     rows = roles.selectExpr(*key, "nconst", "token AS character_name", "parsed")
     return Store(spark, output).table("character_roles").replace(rows, key)
 
 
 def stale_genre_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the pairs that an append-only genre bridge keeps although the feed dropped them, and store it without them."""
+    """List the pairs that an append-only genre bridge keeps after the feed dropped them, and store it pruned."""
     archive = Archive(spark, data_dir)
     newest = archive.last_date(TITLES)
     tokens = normalize.explode_list(
@@ -129,7 +131,8 @@ def collated_match(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = normalize.lookup_ids(
         spellings.join(groups, "folded"), archive.table("known_genres"), replace(GENRES.dimension, folded=True), "left"
     )
-    return matched.selectExpr("token", "genre_id", "coalesce(genre_name, least) AS genre_name", "n_titles", "n_group_titles")
+    genre_name = F.coalesce("genre_name", "least").alias("genre_name")
+    return matched.select("token", "genre_id", genre_name, "n_titles", "n_group_titles")
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +148,8 @@ def list_token_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def mentions(spec: ListSpec) -> DataFrame:
         tokens = normalize.explode_list(archive.current(spec.table), spec.table.key, spec.column)
-        by_row = tokens.groupBy(*spec.table.key, "token").agg(F.count("*").alias("n"), F.min("list_position").alias("at"))
-        return by_row.select(F.lit(spec.column).alias("column_name"), "token", "n", "at")
+        by_row = tokens.groupBy(F.lit(spec.column).alias("column_name"), *spec.table.key, "token")
+        return by_row.agg(F.count("*").alias("n"), F.min("list_position").alias("at")).drop(*spec.table.key)
 
     return (
         union_all(map(mentions, (GENRES, PROFESSIONS)))
@@ -167,7 +170,8 @@ def filter_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each title's genre list into its first three trimmed tokens, with their positions."""
-    return normalize.explode_list(Archive(spark, data_dir).current(TITLES), TITLES.key, GENRES.column, GENRES.max_tokens)
+    titles = Archive(spark, data_dir).current(TITLES)
+    return normalize.explode_list(titles, TITLES.key, GENRES.column, GENRES.max_tokens)
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

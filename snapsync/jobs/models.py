@@ -9,6 +9,10 @@ from snapsync.film import CREDITS, CREWS, EPISODES, GENRES, RATINGS, TITLES
 from snapsync.functions.cells import to_integer, to_rating
 from snapsync.functions.lists import list_tokens
 from snapsync.functions.text import words
+from snapsync.operators.embedding import learn_item_vectors
+from snapsync.operators.joins import spread_join
+from snapsync.operators.neighbours import approximate_neighbours
+from snapsync.operators.sequences import number_rows
 from snapsync.plans.models import EffectsModel, EvidenceModel
 from snapsync.scratch import materialize
 from snapsync.session import union_all
@@ -17,6 +21,7 @@ from snapsync.sources.store import Store
 
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 10.0
+RELATED_TITLES = 10
 
 
 def _genres() -> Column:
@@ -77,7 +82,8 @@ def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None
     archive, store = Archive(spark, data_dir), Store(spark, output)
     titles = archive.current(TITLES)
     described = _features(titles, type=F.array("titletype"), word=F.array_distinct(words("primarytitle")))
-    features = materialize(described.unionByName(_features(archive.current(CREDITS), person=F.array("nconst")).distinct()))
+    people = _features(archive.current(CREDITS), person=F.array("nconst")).distinct()
+    features = materialize(described.unionByName(people))
 
     classified = (F.col("tconst").alias("id"), F.array_sort(_genres()).alias("labels"))
     first = archive.snapshot(TITLES, archive.first_date(TITLES))
@@ -85,7 +91,8 @@ def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None
     EvidenceModel(store, "genre_model").fit(features, labels)
 
     unclassified = titles.select(*classified).join(labels, "id", "left_anti")
-    predictions = store.table("predicted_genres").replace(EvidenceModel(store, "genre_model").predict(unclassified, features))
+    scored = EvidenceModel(store, "genre_model").predict(unclassified, features)
+    predictions = store.table("predicted_genres").replace(scored)
     shares = predictions.where("size(labels) > 0").selectExpr(
         "count(*) AS n_checked",
         "avg(int(array_contains(labels, prediction))) AS model_share_right",
@@ -95,3 +102,29 @@ def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None
     return predictions.selectExpr(
         "id AS tconst", "prediction AS predicted_genre", "nullif(array_join(labels, ','), '') AS actual_genres"
     )
+
+
+def related_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and store a vector for every title from its people, genres and words, and list its ten nearest titles."""
+    archive = Archive(spark, data_dir)
+    described = _features(
+        archive.current(TITLES),
+        genre=_genres(),
+        word=words("primarytitle"),
+        # Every title shares at least this feature, and so gets a vector.
+        type=F.array("titletype", F.lit("any")),
+    )
+    crew = F.explode(F.array(list_tokens("directors"), list_tokens("writers"))).alias("people")
+    people = _features(archive.current(CREWS).select("tconst", crew), person=F.col("people")).unionByName(
+        _features(archive.current(CREDITS), person=F.array("nconst"))
+    )
+    known = spread_join(people, archive.current(TITLES).selectExpr("tconst AS id"), "id", "left_semi")
+    learned = materialize(learn_item_vectors(described.unionByName(known)))
+    numbered = number_rows(learned, [], ["id"]).selectExpr("id AS tconst", "row_no AS id", "vector")
+    vectors = Store(spark, output).table("title_vectors").replace(numbered, TITLES.key)
+    return (
+        approximate_neighbours(vectors, RELATED_TITLES)
+        .join(vectors.selectExpr("id AS query_id", "tconst"), "query_id")
+        .join(vectors.selectExpr("id", "tconst AS related_tconst"), "id")
+        .selectExpr("tconst", "place", "related_tconst", "cosine AS score")
+    )

@@ -55,7 +55,7 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give everyone's distance, in shared titles, from the person with the most titles, and the neighbour on the way."""
+    """Give everyone's distance in shared titles from the most credited person, and their neighbour on the way."""
     casts = materialize(_casts(Archive(spark, data_dir)))
     people = casts.groupBy("member").agg(F.count("*").alias("n_titles"))
     centre = people.orderBy(F.desc("n_titles"), "member").limit(1)

@@ -17,7 +17,8 @@ from snapsync.operators.merge import fingerprint_rows
 from snapsync.operators.normalize import distinct_pairs
 from snapsync.operators.sequences import slice_by_number, with_previous
 from snapsync.scratch import materialize
-from snapsync.sources.archive import Archive, on_date, stack_tables
+from snapsync.sources.archive import Archive, stack_tables
+from snapsync.sources.delivery import on_date
 from snapsync.sources.store import Store
 from snapsync.spec import ROW_HASH, TableSpec
 
@@ -37,17 +38,20 @@ KEY_LISTS = ("knownfortitles", "directors", "writers")
 
 def _row_keys(archive: Archive, *tables: TableSpec) -> DataFrame:
     """`table_name`, `snapshot_date`, `line_id` and the key as one text, `row_key`, of the rows that have a key."""
-    return stack_tables(
-        tables, lambda spec: archive.keyed(spec).select("snapshot_date", "line_id", join_cells(spec.key).alias("row_key"))
-    )
+
+    def keys(spec: TableSpec) -> DataFrame:
+        return archive.keyed(spec).select("snapshot_date", "line_id", join_cells(spec.key).alias("row_key"))
+
+    return stack_tables(tables, keys)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing key cell, overwide cell and repeated key in all snapshots of the six tables."""
-    archive = Archive(spark, data_dir)
-    bad_cells = stack_tables(TABLES, lambda spec: cell_violations(archive.lines(spec), spec, ["line_id", "snapshot_date"]))
+    archive, line = Archive(spark, data_dir), ["line_id", "snapshot_date"]
+    bad_cells = stack_tables(TABLES, lambda spec: cell_violations(archive.lines(spec), spec, line))
+    superseded = superseded_rows(_row_keys(archive, *TABLES), ["row_key", "table_name", "snapshot_date"], "line_id")
     first_key_column = F.create_map(*(F.lit(text) for spec in TABLES for text in (spec.name, spec.key[0])))
-    repeats = superseded_rows(_row_keys(archive, *TABLES), ["row_key", "table_name", "snapshot_date"], "line_id").select(
+    repeats = superseded.select(
         "table_name",
         "line_id",
         first_key_column[F.col("table_name")].alias("column_name"),
@@ -64,7 +68,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each column's distinct values per snapshot and so far. Only snapshots without a stored sketch are read."""
+    """Estimate each column's distinct values per snapshot and so far, reading only snapshots not yet sketched."""
     archive = Archive(spark, data_dir)
     schema = "table_name string, snapshot_date date, column_name string, n_values bigint, sketch binary"
     sketches = Store(spark, output).table("column_sketches").create(schema, profile.COLUMN_KEY)
@@ -116,8 +120,8 @@ def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     def winners(rows: DataFrame) -> DataFrame:
         return last_wins(rows, ["table_name", "row_key"], ["snapshot_date", "line_id"])
 
-    archive.dates(*TABLES)
-    newest = stack_tables(TABLES, lambda spec: fingerprints(spec).where(on_date(archive.last_date(spec))))
+    last_dates = {name: max(dates, default=None) for name, dates in archive.dates_by_table(*TABLES).items()}
+    newest = stack_tables(TABLES, lambda spec: fingerprints(spec).where(on_date(last_dates[spec.name])))
     stored = stack_tables(TABLES, fingerprints)
     return profile.compare_checksums(winners(stored), winners(newest), ["table_name", "bucket"])
 
@@ -140,8 +144,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mentioned = stack_tables(FOREIGN_KEYS, mentions)
     counted = mentioned.groupBy(*mentioned.columns).agg(F.count("*").alias("n_rows"))
-    existing = _row_keys(archive, TITLES, PEOPLE).selectExpr("table_name AS target", "row_key AS missing_key").distinct()
-    orphans = counted.join(existing, ["target", "missing_key"], "left_anti")
+    existing = _row_keys(archive, TITLES, PEOPLE).selectExpr("table_name AS target", "row_key AS missing_key")
+    orphans = counted.join(existing.distinct(), ["target", "missing_key"], "left_anti")
     return orphans.select("table_name", "column_name", "missing_key", "n_rows")
 
 

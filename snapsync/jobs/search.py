@@ -65,7 +65,8 @@ def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten stored vectors with the greatest cosine for each search vector, exactly."""
     archive = Archive(spark, data_dir)
     queries = _usable_vectors(archive, "query_vectors", "query_id")
-    return exact_neighbours(queries, _usable_vectors(archive, "embeddings", "vec_id"), HITS).withColumnRenamed("id", "vec_id")
+    hits = exact_neighbours(queries, _usable_vectors(archive, "embeddings", "vec_id"), HITS)
+    return hits.withColumnRenamed("id", "vec_id")
 
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the vectors grouped into cells of near neighbours, and give each one's cell and distance from its centre."""
+    """Store the vectors in cells of near neighbours, and give each one's cell and distance from its centre."""
     vectors = _usable_vectors(Archive(spark, data_dir), "embeddings", "vec_id")
     index = VectorIndex(Store(spark, output), "embedding_index").build(vectors, DIMENSIONS)
     return index.assignments().withColumnRenamed("id", "vec_id")

@@ -8,7 +8,7 @@ runs AS (
   LEFT JOIN lines USING (table_name, snapshot_date) LEFT JOIN synced_file_rows USING (table_name, snapshot_date)
   GROUP BY ALL)
 SELECT table_name, snapshot_date,
-       if(snapshot_date = (SELECT min(snapshot_date) FROM feed_lines), 'full', 'incremental') AS run_mode,
+       if(snapshot_date = (SELECT min(snapshot_date) FROM runs), 'full', 'incremental') AS run_mode,
        n_read, n_invalid, n_read - n_invalid - n_winners AS n_superseded, n_inserted, n_updated, n_unchanged,
        sum(n_inserted) OVER (PARTITION BY table_name ORDER BY snapshot_date)::BIGINT AS n_stored
 FROM runs

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from snapsync.functions.cells import blank_to_null, is_blank, marker_to_null
+from snapsync.functions.cells import blank_to_null, has_value, marker_to_null
 from snapsync.spec import TableSpec
 
 
@@ -24,17 +23,19 @@ def normalize_blanks(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def filter_blank(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which any of the text columns is null, empty or the null marker."""
     for name in columns:
-        rows = rows.where(~is_blank(name))
+        rows = rows.where(has_value(name))
     return rows
 
 
 def keyed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that have a whole key, with null for every kind of missing value."""
-    return normalize_blanks(rows, spec.text_columns).dropna(subset=list(spec.key))
+    text_key = [name for name in spec.text_columns if name in spec.key]
+    keyed = filter_blank(rows.dropna(subset=list(spec.key)), *text_key)
+    return normalize_blanks(keyed, [name for name in spec.text_columns if name not in text_key])
 
 
 def align_columns(rows: DataFrame, spec: TableSpec, keep: Iterable[str] = ()) -> DataFrame:
-    """The `keep` columns and the declared ones, in order. A missing payload column is null; a missing key is an error."""
+    """The `keep` columns and the declared ones, in order. Missing payload is null; a missing key is an error."""
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in spec.key if name not in present]:
         raise ValueError(f"the input for {spec.name} lacks the key columns {missing}")

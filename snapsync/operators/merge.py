@@ -31,9 +31,12 @@ def with_identity(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def prefixed(rows: DataFrame, key: Sequence[str], columns: Sequence[str], prefix: str) -> DataFrame:
-    """One side of a comparison: the key, `<prefix>_<column>` for each column, and `<prefix>_exists`."""
+    """One side of a comparison: the key, `<prefix>_<column>` for each column, and `<prefix>_exists`.
+
+    Both sides of a comparison grow with the table and usually arrive sorted by key, so a merge join is asked for.
+    """
     renamed = (f"`{name}` AS `{prefix}_{name}`" for name in columns)
-    return rows.selectExpr(*(f"`{name}`" for name in key), *renamed, f"true AS {prefix}_exists")
+    return rows.selectExpr(*(f"`{name}`" for name in key), *renamed, f"true AS {prefix}_exists").hint("merge")
 
 
 def detect_changes(

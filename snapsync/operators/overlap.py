@@ -15,6 +15,8 @@ from snapsync.operators.joins import spread_join, tiled_join
 from snapsync.operators.sequences import number_rows
 from snapsync.scratch import materialize
 
+_PAIR = ["member_a", "member_b"]
+
 
 def similar_sets(elements: DataFrame, min_jaccard: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of at least `min_jaccard`, from distinct (`set_id`, `element`) rows.
@@ -30,7 +32,8 @@ def similar_sets(elements: DataFrame, min_jaccard: Fraction, min_size: int = 1)
 
     distinct_sets = copies.where("set_id = kind")
     similar = _similar_distinct_sets(spread_join(elements, distinct_sets, "set_id", "left_semi"), min_jaccard)
-    equal = distinct_sets.where("n_copies > 1").selectExpr("kind AS a", "kind AS b", "size AS n_shared", "1D AS jaccard")
+    repeated = distinct_sets.where("n_copies > 1")
+    equal = repeated.selectExpr("kind AS a", "kind AS b", "size AS n_shared", "1D AS jaccard")
 
     left = similar.unionByName(equal).join(copies.selectExpr("kind AS a", "set_id AS left_id"), "a")
     pairs = tiled_join(
@@ -84,7 +87,8 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     memberships = materialize(memberships)
     group_sizes = memberships.groupBy("family", "group").agg(F.count("*").alias("size"))
     weights = group_sizes.groupBy("family").agg(F.expr("sum(double(size) * (size - 1)) AS weight")).where("weight > 0")
-    families = materialize(spread_join(memberships.select("member", "family").distinct(), weights, "family"))
+    attendance = memberships.groupBy("member", "family").agg(F.count("*").alias("n_attended"))
+    families = materialize(spread_join(attendance, weights, "family"))
     largest = (
         families.groupBy("member")
         .agg(F.max(F.struct("weight", "family")).alias("largest"), F.count("*").alias("n_families"))
@@ -99,24 +103,30 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
         ["group"],
         ("member_a", "member_b"),
     )
-    pair = ["member_a", "member_b"]
     # Of the two members' largest families, only the smaller can be one that both are in.
     found = materialize(
         met.where("member_a < member_b")
-        .groupBy(*pair, F.expr("least(largest_a, largest_b).family AS hidden"))
+        .groupBy(*_PAIR, F.expr("least(largest_a, largest_b).family AS hidden"))
         .agg(F.count("*").alias("n_groups"), F.count_distinct("family").alias("n_families"))
     )
+    hidden = _shared_groups(found.select(*_PAIR, F.col("hidden").alias("family")), memberships, families)
+    totals = found.join(hidden, _PAIR, "left").selectExpr(
+        *_PAIR, "n_groups + coalesce(n_shared, 0) AS n_groups", "n_families + int(n_shared IS NOT NULL) AS n_families"
+    )
+    return totals.where("n_families > 1")
+
 
-    to_check = found.select(*pair, F.col("hidden").alias("family"))
-    for member in pair:
-        to_check = to_check.join(families.withColumnRenamed("member", member), [member, "family"], "left_semi")
-    hidden = (
-        to_check.join(memberships.withColumnRenamed("member", "member_a"), ["member_a", "family"])
-        .join(memberships.selectExpr("member AS member_b", "group"), ["member_b", "group"], "left_semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_hidden"))
+def _shared_groups(pairs: DataFrame, memberships: DataFrame, attendance: DataFrame) -> DataFrame:
+    """`n_shared`, the groups that each pair shares in its `family`, by walking those of the member with fewer."""
+    for side in "ab":
+        attended = attendance.selectExpr(f"member AS member_{side}", "family", f"n_attended AS n_{side}")
+        pairs = pairs.join(attended, [f"member_{side}", "family"])
+    walks = pairs.selectExpr(
+        *_PAIR, "family", "if(n_a < n_b, member_a, member_b) AS member", "if(n_a < n_b, member_b, member_a) AS other"
     )
-    totals = found.join(hidden, pair, "left").selectExpr(
-        *pair, "n_groups + coalesce(n_hidden, 0) AS n_groups", "n_families + int(n_hidden IS NOT NULL) AS n_families"
+    return (
+        walks.join(memberships, ["member", "family"])
+        .join(memberships.selectExpr("member AS other", "group"), ["other", "group"], "left_semi")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_shared"))
     )
-    return totals.where("n_families > 1")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapsync.operators.clean import align_columns
 from snapsync.operators.constraints import first_breach
-from snapsync.operators.dedupe import last_wins_with
+from snapsync.operators.dedupe import last_wins
 from snapsync.operators.merge import CHANGE_CLASS, IS_WRITTEN, detect_changes, fingerprint_rows, with_identity
 from snapsync.plans.ledger import LoadReport, now
 from snapsync.sources.delivery import LINE_ORDER
@@ -96,35 +96,39 @@ class SyncedTable:
             return PreparedLoad(batch, report, rejects)
 
         sound = with_identity(self.quarantine.sound_rows(snapshot).select(*spec.columns, *LINE_ORDER), spec)
-        winners = last_wins_with(sound, spec.identity, LINE_ORDER, n_lines=F.count("*"))
-        compared = detect_changes(fingerprint_rows(winners, spec), self.table.lookup([ROW_HASH]), spec.identity)
+        winners = fingerprint_rows(last_wins(sound, spec.identity, LINE_ORDER), spec)
+        compared = detect_changes(winners, self.table.lookup([ROW_HASH]), spec.identity)
         changes, outcomes = self.table.stage(
             compared.withColumn("written_on", F.lit(day)),
             keep=F.expr(IS_WRITTEN),
-            n_superseded=F.expr("coalesce(sum(n_lines - 1), 0)"),
             n_inserted=F.expr(f"count_if({CHANGE_CLASS} = 'new')"),
             n_updated=F.expr(f"count_if({CHANGE_CLASS} = 'changed')"),
             n_unchanged=F.expr(f"count_if({CHANGE_CLASS} = 'unchanged')"),
         )
+        counts["n_superseded"] = counts["n_read"] - counts["n_invalid"] - sum(outcomes.values())
         n_stored = self.n_stored + outcomes["n_inserted"]
         report = LoadReport(spec.name, "loaded", started_at, n_stored=n_stored, **counts, **outcomes)
         return PreparedLoad(batch, report, rejects, changes)
 
     def commit(self, load: PreparedLoad) -> LoadReport:
-        """Show a prepared load to readers. The quarantine goes first: after a crash in between, a rerun replaces it."""
+        """Show a prepared load to readers. The quarantine goes first; a rerun after a crash replaces it."""
         self.quarantine.table.commit_append(load.rejects, load.batch)
         if load.changes is not None:
             self.table.commit_upsert(load.changes, load.batch, n_stored=load.report.n_stored)
         return load.report
 
-    def migrate(self) -> None:
-        """Rewrite a table that is stored under an older declaration with the same key.
+    def migrate(self) -> bool:
+        """Rewrite the table if it is stored under an older declaration with the same key, and say whether it was.
 
         Added columns are null and every fingerprint is renewed. Without this, the next sync would take every row
         for changed.
         """
-        if tuple(self.table.head.key) != self.spec.identity:
+        schema, key, _ = self._declaration
+        if not self.table.version or self.table.is_declared_as(schema, key):
+            return False
+        if tuple(self.table.head.key) != key:
             raise ValueError(f"the key of {self.spec.name} has changed; rebuild the table instead")
         aligned = align_columns(self.table.read(), self.spec, keep=["written_on"])
         rows = fingerprint_rows(with_identity(aligned, self.spec), self.spec)
         self.table.rewrite(rows.select(*rows.drop("written_on").columns, "written_on"))
+        return True

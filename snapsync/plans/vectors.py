@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.encoders import Encoder
-from snapsync.functions.vectors import squared_distance, squared_norm
+from snapsync.functions.vectors import squared_distance, unit_length
 from snapsync.operators.clustering import learn_centres, nearest_cells
 from snapsync.operators.merge import changed_rows
 from snapsync.scratch import save
@@ -25,8 +25,7 @@ class VectorIndex:
 
     def build(self, vectors: DataFrame, dimensions: int) -> VectorIndex:
         """Replace the index by one of these (`id`, `vector`) rows, whose vectors must all be usable."""
-        measured = vectors.select("id", "vector", F.explode(F.array(F.sqrt(squared_norm("vector")))).alias("norm"))
-        unit = save(measured.selectExpr("id", "transform(vector, x -> x / norm) AS vector"))
+        unit = save(vectors.select("id", unit_length("vector").alias("vector")))
         cell = F.lit(0)
         if unit.n_rows:
             cell = nearest_cells(vectors.sparkSession, "vector", learn_centres(unit.rows, unit.n_rows), 1)[0]

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import keyed_rows
 from snapsync.operators.dedupe import last_wins
 from snapsync.session import local_frame, union_all
-from snapsync.sources.delivery import Delivery, as_snapshot
+from snapsync.sources.delivery import Delivery, as_snapshot, on_date, split_by_date
 from snapsync.spec import TableSpec
 
 ARRIVAL_ORDER = ("landed_at", "line_id")
@@ -25,11 +26,6 @@ def archive_schema(spec: TableSpec) -> str:
     return f"line_id bigint, snapshot_date date, landed_at timestamp_ntz, {spec.ddl()}"
 
 
-def on_date(day: date | None) -> Column:
-    """A filter for one snapshot. None, the date of an empty table, matches nothing."""
-    return F.col("snapshot_date") == F.lit(day)
-
-
 def stack_tables(tables: Iterable[TableSpec], rows_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """Rows of one shape from several tables, told apart by `table_name`, so that one plan can serve them all."""
     return union_all(rows_of(spec).selectExpr(f"'{spec.name}' AS table_name", "*") for spec in tables)
@@ -41,6 +37,7 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._lines: dict[TableSpec, DataFrame] = {}
         self._dates: dict[str, list[date]] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -49,7 +46,10 @@ class Archive:
 
     def lines(self, spec: TableSpec) -> DataFrame:
         """All rows of a feed table as they were delivered."""
-        return self.spark.read.schema(archive_schema(spec)).parquet(f"{self.folder}/{spec.name}.parquet")
+        if spec not in self._lines:
+            reader = self.spark.read.schema(archive_schema(spec))
+            self._lines[spec] = reader.parquet(f"{self.folder}/{spec.name}.parquet")
+        return self._lines[spec]
 
     def keyed(self, spec: TableSpec) -> DataFrame:
         """The rows that have a key, with null for empty cells and null markers."""
@@ -63,20 +63,21 @@ class Archive:
         """One row per key of one snapshot."""
         return last_wins(self.keyed(spec).where(on_date(day)), spec.key, ["line_id"])
 
-    def current(self, spec: TableSpec, before: date | None = None) -> DataFrame:
-        """The declared cells of each key's newest row: what a sync that never deletes holds (`before` a date)."""
-        rows = self.keyed(spec)
-        if before is not None:
-            rows = rows.where(F.col("snapshot_date") < before)
-        return last_wins(rows, spec.key, ["snapshot_date", "line_id"]).select(*spec.columns)
+    def current(self, spec: TableSpec) -> DataFrame:
+        """The declared cells of each key's newest row: what a sync that never deletes holds."""
+        return last_wins(self.keyed(spec), spec.key, ["snapshot_date", "line_id"]).select(*spec.columns)
 
-    def dates(self, *tables: TableSpec) -> list[date]:
-        """The dates on which any of the tables was delivered, in order. The calendar bounds their number."""
+    def dates_by_table(self, *tables: TableSpec) -> dict[str, list[date]]:
+        """The dates on which each table was delivered, in order. The calendar bounds their number."""
         if unread := [spec for spec in tables if spec.name not in self._dates]:
             found = stack_tables(unread, lambda spec: self.lines(spec).select("snapshot_date")).distinct().collect()
             for spec in unread:
-                self._dates[spec.name] = [day for name, day in found if name == spec.name]
-        return sorted({day for spec in tables for day in self._dates[spec.name]})
+                self._dates[spec.name] = sorted(day for name, day in found if name == spec.name)
+        return {spec.name: self._dates[spec.name] for spec in tables}
+
+    def dates(self, *tables: TableSpec) -> list[date]:
+        """The dates on which any of the tables was delivered, in order."""
+        return sorted(set().union(*self.dates_by_table(*tables).values()))
 
     def first_date(self, *tables: TableSpec) -> date | None:
         return min(self.dates(*tables), default=None)
@@ -86,11 +87,10 @@ class Archive:
 
     def calendar(self, *tables: TableSpec) -> DataFrame:
         """One row per table and delivery: `table_name`, `snapshot_date` and the table's `previous_date`."""
-        self.dates(*tables)
         rows = [
-            (spec.name, day, previous)
-            for spec in tables
-            for previous, day in zip([None, *self.dates(spec)], self.dates(spec), strict=False)
+            (name, day, previous)
+            for name, dates in self.dates_by_table(*tables).items()
+            for previous, day in pairwise([None, *dates])
         ]
         return local_frame(self.spark, rows, "table_name string, snapshot_date date, previous_date date")
 
@@ -105,11 +105,5 @@ class Archive:
 
     def deliveries(self, tables: Sequence[TableSpec]) -> list[Delivery]:
         """The archive as deliveries in date order, each with the tables that have rows on its date."""
-
-        def snapshot(spec: TableSpec, day: date) -> DataFrame:
-            return as_snapshot(self.lines(spec).where(on_date(day)), spec, "line_id")
-
-        return [
-            Delivery(day, {spec.name: snapshot(spec, day) for spec in tables if day in self.dates(spec)})
-            for day in self.dates(*tables)
-        ]
+        snapshots = {spec.name: as_snapshot(self.lines(spec), spec, "line_id", ["snapshot_date"]) for spec in tables}
+        return split_by_date(snapshots, self.dates_by_table(*tables))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.cells import join_cells
@@ -28,9 +28,22 @@ class Delivery:
     snapshots: Mapping[str, DataFrame]
 
 
-def as_snapshot(rows: DataFrame, spec: TableSpec, line_no: str) -> DataFrame:
+def on_date(day: date | None) -> Column:
+    """A filter for one snapshot. None, the date of an empty table, matches nothing."""
+    return F.col("snapshot_date") == F.lit(day)
+
+
+def split_by_date(snapshots: Mapping[str, DataFrame], dates: Mapping[str, Collection[date]]) -> list[Delivery]:
+    """Rows of many dates as deliveries in date order, each with the tables that were delivered on its date."""
+    return [
+        Delivery(day, {name: rows.where(on_date(day)) for name, rows in snapshots.items() if day in dates[name]})
+        for day in sorted(set().union(*dates.values()))
+    ]
+
+
+def as_snapshot(rows: DataFrame, spec: TableSpec, line_no: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rows that are already split into cells as a snapshot, ordered by their integer column `line_no`."""
-    aligned = align_columns(rows, spec, keep=[f"bigint(`{line_no}`) AS line_no", "'' AS folder"])
+    aligned = align_columns(rows, spec, keep=[*keep, f"bigint(`{line_no}`) AS line_no", "'' AS folder"])
     line_text = join_cells(F.expr(f"string(`{name}`)") for name in spec.columns)
     lines = aligned.withColumns({"line_text": line_text, "skip_reason": F.expr("string(NULL)")})
     return normalize_nulls(lines, spec.text_columns)

@@ -31,7 +31,7 @@ def without_final_cr(line: Column | str) -> Column:
 
 
 def write_landing(lines: DataFrame, landing: str | None = None, compression: str = "gzip") -> str:
-    """Restore a table of lines (`FILE_KEY`, `line_id`, `line_text`) as files in a new landing folder, which is returned.
+    """Restore a table of lines (`FILE_KEY`, `line_id`, `line_text`) as files, and return their new folder.
 
     By default it lies in scratch space. Tasks take even ranges of lines, so a large file is written in several pieces.
     """

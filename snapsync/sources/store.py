@@ -102,6 +102,10 @@ class StoredTable:
         last = self.head.last_batch
         return last is not None and batch <= last
 
+    def is_declared_as(self, schema: StructType | str, key: Sequence[str]) -> bool:
+        head = self.head
+        return list(head.columns.items()) == list(_column_types(schema).items()) and tuple(head.key) == tuple(key)
+
     def reset(self, schema: StructType | str, key: Sequence[str] = (), layout: Layout = Layout()) -> StoredTable:
         """Drop the table if it exists, and create it empty."""
         self._publish(Commit(self.version + 1, _column_types(schema), key, layout))
@@ -111,8 +115,7 @@ class StoredTable:
         """Create the table if it is absent. An existing one must have the same columns and key."""
         if not self.version:
             return self.reset(schema, key, layout)
-        head = self.head
-        if list(head.columns.items()) != list(_column_types(schema).items()) or tuple(head.key) != tuple(key):
+        if not self.is_declared_as(schema, key):
             raise ValueError(f"{self.path} is stored under another declaration; migrate or rebuild it")
         return self
 
@@ -148,7 +151,8 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the current rows as one part in the table's layout. Readers see the same rows as before."""
         head = self.head
-        self._fill(replace(head, parts=()), self._current(head, head.parts))
+        if len(head.parts) > 1:
+            self._fill(replace(head, parts=()), self._current(head, head.parts))
 
     def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Add rows, and return their number. They take the place of rows appended earlier as the same `batch`."""

@@ -7,16 +7,17 @@ short ones, and applies the first file's header to all files.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import normalize_nulls
 from snapsync.session import local_frame
-from snapsync.sources.delivery import Delivery
-from snapsync.sources.landing import FILE_KEY, DumpFiles, delivery_folder, landed_dates, scan_landing
+from snapsync.sources.delivery import Delivery, split_by_date
+from snapsync.sources.landing import FILE_KEY, DumpFiles
 from snapsync.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -105,23 +106,24 @@ def compare_headers(files: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def read_snapshots(scan: DataFrame, tables: Sequence[TableSpec]) -> dict[str, DataFrame]:
-    """The snapshots of the tables that have files in a scan, by table name.
+def delivered_dates(dumps: DumpFiles, tables: Sequence[TableSpec]) -> dict[str, set[date]]:
+    """The dates on which each table has files. Files that cannot be loaded are logged.
 
-    Files with unknown names are logged and left out. The rows of a file whose header lacks a key column come back
-    with a null key, so that a sync quarantines or refuses them.
+    A file with an unknown name is never read. The rows of one whose header lacks a key column are read with a null
+    key, so that a sync quarantines or refuses them.
     """
-    dumps = DumpFiles.unpack(scan)
-    routes = route_files(dumps.files(), tables).groupBy("table_name", "status")
-    delivered = set()
-    for table_name, status, n_files, example in routes.agg(F.count("*"), F.min("file_name")).collect():
-        delivered.add(table_name)
+    routes = route_files(dumps.files(), tables).groupBy("table_name", "snapshot_date", "status")
+    dates = defaultdict(set)
+    for table_name, day, status, n_files, example in routes.agg(F.count("*"), F.min("file_name")).collect():
+        if table_name is not None:
+            dates[table_name].add(day)
         if status in UNLOADABLE:
-            log.warning("%d file(s) such as %s cannot be loaded: %s", n_files, example, status)
-    return {spec.name: read_snapshot(dumps, spec) for spec in tables if spec.name in delivered}
+            log.warning("%s: %d file(s) such as %s cannot be loaded: %s", day, n_files, example, status)
+    return dict(dates)
 
 
-def read_deliveries(spark: SparkSession, landing: str, tables: Sequence[TableSpec]) -> Iterator[Delivery]:
-    """The deliveries of a landing folder in date order. Each is unpacked when its turn comes."""
-    for day in landed_dates(spark, landing):
-        yield Delivery(day, read_snapshots(scan_landing(spark, landing, [delivery_folder(landing, day)]), tables))
+def read_deliveries(scan: DataFrame, tables: Sequence[TableSpec]) -> list[Delivery]:
+    """Unpack the files of a scan, and return them as deliveries in date order."""
+    dumps = DumpFiles.unpack(scan)
+    dates = delivered_dates(dumps, tables)
+    return split_by_date({spec.name: read_snapshot(dumps, spec) for spec in tables if spec.name in dates}, dates)

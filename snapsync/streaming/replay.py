@@ -37,8 +37,8 @@ class Inbox:
         self._n_delivered = 0
         self._first_millis = time.time_ns() // 1_000_000
 
-        reader = spark.readStream.schema(archive_schema(spec))
-        self.stream = reader.option("maxFilesPerTrigger", min(files_per_share, MAX_FILES_PER_BATCH)).parquet(self._folder)
+        reader = spark.readStream.option("maxFilesPerTrigger", min(files_per_share, MAX_FILES_PER_BATCH))
+        self.stream = reader.schema(archive_schema(spec)).parquet(self._folder)
 
     def deliver(self, share: float) -> None:
         """Bring the inbox up to this share of all files. The file source takes them in order of modification."""
@@ -50,7 +50,7 @@ class Inbox:
 
 
 def replay(archive: Archive, tables: Sequence[TableSpec], run: Callable[..., DataFrame], n_runs: int = 2) -> DataFrame:
-    """Deliver the tables in `n_runs` instalments, calling `run` with their streams after each. Returns its last result."""
+    """Deliver the tables in instalments, calling `run` with their streams after each. Returns its last result."""
     inboxes = run_together(archive.spark, lambda spec: Inbox(archive, spec), tables)
 
     def instalment(number: int) -> DataFrame:
@@ -63,19 +63,18 @@ def replay(archive: Archive, tables: Sequence[TableSpec], run: Callable[..., Dat
     return instalment(n_runs)
 
 
-def replay_landing(lines: DataFrame, run: Callable[[str, int], None], n_runs: int = 2) -> None:
-    """Land a table of lines as gzipped files in `n_runs` instalments, each a mix of older and newer deliveries.
+def replay_landing(lines: DataFrame, run: Callable[[str, int], None]) -> None:
+    """Land a table of lines as gzipped files: first the newest delivery, which readers want soonest, then the rest.
 
-    After each, `run` is called with the landing folder and the number of files to take per batch.
+    After each instalment, `run` is called with the landing folder and the number of files to take per batch.
     """
     spark = lines.sparkSession
     waiting, landing = write_landing(lines), scratch_path(spark, "landing")
     files = FileSystem(spark, landing)
     files.make_folder(landing)
-    n_files = lines.select(*FILE_KEY).distinct().count()
-    files_per_batch = min(n_files // (n_runs + 1) + 1, MAX_FILES_PER_BATCH)
+    files_per_batch = min(lines.select(*FILE_KEY).distinct().count() // 2 + 1, MAX_FILES_PER_BATCH)
     dates = landed_dates(spark, waiting)
-    for first in range(n_runs):
-        for day in dates[first::n_runs]:
+    for instalment in (dates[-1:], dates[:-1]):
+        for day in instalment:
             files.move(delivery_folder(waiting, day), delivery_folder(landing, day))
         run(landing, files_per_batch)

@@ -14,9 +14,9 @@ from snapsync.plans.table_sync import Quarantine, stored_schema
 from snapsync.session import run_together
 from snapsync.sources.archive import ARRIVAL_ORDER
 from snapsync.sources.delivery import LINE_ORDER
-from snapsync.sources.landing import files_begun_by, scan_landing
+from snapsync.sources.landing import DumpFiles, files_begun_by, scan_landing
 from snapsync.sources.store import Store, StoredTable
-from snapsync.sources.tsv import read_snapshots
+from snapsync.sources.tsv import delivered_dates, read_snapshot
 from snapsync.spec import ROW_HASH, ListSpec, TableSpec
 from snapsync.streaming.runner import drain, for_each_batch
 
@@ -57,7 +57,7 @@ def _merge_newer(table: StoredTable, spec: TableSpec, rows: DataFrame) -> None:
     """Store each key's row unless the stored one comes from a later snapshot, folder or line."""
     key = spec.identity
     placed = with_identity(rows.select(*spec.columns, *_POSITION), spec)
-    stored = prefixed(table.lookup(_POSITION, keys=placed), key, _POSITION, "stored")
+    stored = prefixed(table.lookup(_POSITION), key, _POSITION, "stored")
     incoming, held = (", ".join(f"{prefix}{name} AS {name}" for name in _POSITION) for prefix in ("", "stored_"))
     compared = last_wins(placed, key, _POSITION).join(stored, list(key), "left")
     table.upsert(fingerprint_rows(compared.where(f"struct({incoming}) > struct({held})"), spec))
@@ -76,12 +76,15 @@ def watch_landing(
 
     def load_files(listing: DataFrame, batch: str) -> None:
         paths = files_begun_by(spark, [row.path for row in listing.collect()])
-        snapshots = read_snapshots(scan_landing(spark, landing, paths), tables) if paths else {}
+        if not paths:
+            return
+        dumps = DumpFiles.unpack(scan_landing(spark, landing, paths))
+        delivered = delivered_dates(dumps, tables)
 
         def load(spec: TableSpec) -> None:
-            _merge_newer(stored[spec], spec, Quarantine(store, spec).screen(snapshots[spec.name], batch))
+            _merge_newer(stored[spec], spec, Quarantine(store, spec).screen(read_snapshot(dumps, spec), batch))
 
-        run_together(spark, load, [spec for spec in tables if spec.name in snapshots])
+        run_together(spark, load, [spec for spec in tables if spec.name in delivered])
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
@@ -97,3 +98,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def edit_distance(left: str, right: str, limit: int) -> int:
+    """The Levenshtein distance by plain recursion, or any number above `limit` if it is greater."""
+    same = len(os.path.commonprefix([left, right]))
+    left, right = left[same:], right[same:]
+    if not left or not right or not limit:
+        return max(len(left), len(right))
+    rests = ((left[1:], right), (left, right[1:]), (left[1:], right[1:]))
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in rests)
