@@ -8,6 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a glob pattern."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+
+
 class FileSystem:
     """The file system that holds `path`: local, HDFS or an object store."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapsync.operators.sequences import OFFSET, SEQUENCE, SLICE, slice_in_order, slice_offsets
 from snapsync.scratch import materialize, save, scratch_path
-from snapsync.sources.filesystem import FileSystem
+from snapsync.sources.filesystem import FileSystem, literal_path
 
 FILE_KEY = ("snapshot_date", "folder", "file_name")
 MAX_BROADCAST_INDEX_BYTES = 256 << 20
@@ -67,20 +67,15 @@ def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 def scan_landing(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
     """The lines of a landing folder, or of some `paths` in it, with their file and their place in the scan."""
     reader = spark.read.schema("value string, snapshot_date date, folder string").option("basePath", landing)
-    return _with_positions(reader.text([_literal(path) for path in paths or [landing]], lineSep="\n"))
+    return _with_positions(reader.text([literal_path(path) for path in paths or [landing]], lineSep="\n"))
 
 
 def scan_folder(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Like `scan_landing`, for a plain folder that holds the files of one delivery side by side."""
-    text = spark.read.text(_literal(folder), lineSep="\n")
+    text = spark.read.text(literal_path(folder), lineSep="\n")
     return _with_positions(text.withColumns({"snapshot_date": F.lit(day), "folder": F.lit("")}))
 
 
-def _literal(path: str) -> str:
-    """A path that Spark will not take for a glob pattern."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-
-
 def _with_positions(text: DataFrame) -> DataFrame:
     leaf = "_metadata.file_name"
     file_name = "string(file_name)" if "file_name" in text.columns else f"url_decode(replace({leaf}, '+', '%2B'))"

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from snapsync.scratch import scratch_path
 from snapsync.session import union_all
-from snapsync.sources.filesystem import FileSystem
+from snapsync.sources.filesystem import FileSystem, literal_path
 
 _VERSION = "_version"
 
@@ -240,7 +240,7 @@ class StoredTable:
             nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
-        paths = [f"{self.path}/{part.folder}" for part in parts]
+        paths = [literal_path(f"{self.path}/{part.folder}") for part in parts]
         return union_all(map(reader.parquet, paths)) if head.layout.partition_by else reader.parquet(*paths)
 
     def _current(self, head: Commit, parts: Sequence[Part]) -> DataFrame:

@@ -10,6 +10,11 @@ from typing import Any
 ROW_HASH = "row_hash"
 MATCH_KEY = "match_key"
 
+# Columns that a sync keeps beside the declared ones.
+_RESERVED = frozenset(
+    (ROW_HASH, MATCH_KEY, "change_class", "written_on", "skip_reason")
+    + ("snapshot_date", "folder", "file_name", "line_no", "line_text")
+)
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -42,7 +47,8 @@ class TableSpec:
     """A keyed table.
 
     The order of `fields` is part of the row fingerprint. `lookups` are the columns that the stored table is sorted
-    by. With `folded_key`, keys that differ only in case or accents name the same row.
+    by. With `folded_key`, keys that differ only in case or accents name the same row. `file` is the name of
+    the table's dump files, by default the table's name with dots for underscores and `.tsv.gz` appended.
     """
 
     name: str
@@ -50,11 +56,14 @@ class TableSpec:
     key: tuple[str, ...]
     lookups: tuple[str, ...] = ()
     folded_key: bool = False
+    file: str | None = None
 
     def __post_init__(self) -> None:
         _require_identifiers(self.name, *self.columns)
         if len(set(self.columns)) < len(self.columns):
             raise ValueError(f"{self.name} declares a column twice")
+        if reserved := _RESERVED.intersection(self.columns):
+            raise ValueError(f"{self.name} may not declare {sorted(reserved)}")
         if not self.key:
             raise ValueError(f"{self.name} needs a key")
         if undeclared := {*self.key, *self.lookups} - set(self.columns):
@@ -79,7 +88,7 @@ class TableSpec:
 
     @property
     def file_name(self) -> str:
-        return self.name.replace("_", ".") + ".tsv.gz"
+        return self.file or self.name.replace("_", ".") + ".tsv.gz"
 
     def ddl(self, columns: tuple[str, ...] | None = None) -> str:
         """The Spark schema text of the given columns, by default of all."""
@@ -149,6 +158,7 @@ class FeedSpec:
                 key=tuple(table["key"]),
                 lookups=tuple(table.get("lookups", ())),
                 folded_key=table.get("folded_key", False),
+                file=table.get("file"),
             )
             for table in declaration["tables"]
         }

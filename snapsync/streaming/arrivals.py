@@ -18,6 +18,7 @@ from snapsync.streaming.runner import drain, for_each_batch
 LATE_AFTER_DAYS = 7
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_CLOCK_CHANGE_HOURS = 2
 _HOT_KEY_TILES = 32
 
 
@@ -73,9 +74,14 @@ def pair_streams(
 
     row_ids = (f"{left_spec.name}_line_id", f"{right_spec.name}_line_id")
     left, right = assign_tiles(side(left_spec), side(right_spec), row_ids, n_tiles(left_spec), n_tiles(right_spec))
-    instants, wait = [f"{spec.name}_instant" for spec in streams], f"INTERVAL {max_wait_hours} HOURS"
-    in_time = f"{instants[1]} >= {instants[0]} - {wait} AND {instants[1]} <= {instants[0]} + {wait}"
-    pairs = left.join(right, [*on, *TILE]).where(in_time).drop(*TILE, *instants)
+
+    def within(column: str, hours: int) -> str:
+        first, second = (f"{spec.name}_{column}" for spec in streams)
+        return f"{second} >= {first} - INTERVAL {hours} HOURS AND {second} <= {first} + INTERVAL {hours} HOURS"
+
+    # The looser bound only tells Spark when to forget rows. On instants, a change of clocks shortens an interval.
+    in_time = f"{within('landed_at', max_wait_hours)} AND {within('instant', max_wait_hours + _CLOCK_CHANGE_HOURS)}"
+    pairs = left.join(right, [*on, *TILE]).where(in_time).drop(*TILE, *(f"{spec.name}_instant" for spec in streams))
 
     name = f"{left_spec.name}_with_{right_spec.name}"
     drain(pairs.writeStream.format("parquet").option("path", f"{store.root}/{name}"), store, name, state_partitions)

@@ -14,6 +14,7 @@ from snapsync.plans.table_sync import Quarantine, stored_schema
 from snapsync.session import run_together
 from snapsync.sources.archive import ARRIVAL_ORDER
 from snapsync.sources.delivery import LINE_ORDER
+from snapsync.sources.filesystem import literal_path
 from snapsync.sources.landing import DumpFiles, files_begun_by, scan_landing
 from snapsync.sources.store import Store, StoredTable
 from snapsync.sources.tsv import delivered_dates, read_snapshot
@@ -88,4 +89,4 @@ def watch_landing(
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    drain(for_each_batch(arrivals.load(landing).select("path"), load_files), store, "landing")
+    drain(for_each_batch(arrivals.load(literal_path(landing)).select("path"), load_files), store, "landing")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+from snapsync.jobs.sql import with_views
 from snapsync.session import local_frame
 from snapsync.sources.delivery import as_snapshot
 from snapsync.spec import TableSpec
@@ -34,6 +36,11 @@ def as_tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def ask(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a query over the views that the jobs' statements share."""
+    return as_tuples(run_sql(with_views(query), data_dir))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
@@ -108,3 +115,14 @@ def edit_distance(left: str, right: str, limit: int) -> int:
         return max(len(left), len(right))
     rests = ((left[1:], right), (left, right[1:]), (left[1:], right[1:]))
     return 1 + min(edit_distance(*rest, limit - 1) for rest in rests)
+
+
+def write_dump(folder: Path, name: str, lines: Iterable[str], ending: str = "\n") -> None:
+    """Write a dump file as a publisher would: gzipped if its name says so."""
+    content = "".join(line + ending for line in lines).encode()
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+
+def drop_folder(landing: Path, week: int, folder: str = "a") -> Path:
+    return landing / f"snapshot_date={WEEKS[week]}" / f"folder={folder}"

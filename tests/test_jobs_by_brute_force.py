@@ -9,12 +9,8 @@ from pathlib import Path
 from snapsync import Store
 from snapsync.film import TABLES
 from snapsync.jobs import catalog, files, loads, lookups, quality, streams
-from snapsync.jobs.sql import statement, with_views
-from tests.support import as_tuples, assert_same_rows, digest, edit_distance, run_sql
-
-
-def ask(query, data_dir):
-    return as_tuples(run_sql(with_views(query), data_dir))
+from snapsync.jobs.sql import statement
+from tests.support import ask, assert_same_rows, digest, edit_distance, run_sql
 
 
 def bag(frame):
