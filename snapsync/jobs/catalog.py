@@ -38,7 +38,11 @@ def _with_series_title(rows: DataFrame, archive: Archive) -> DataFrame:
 
 
 def typed_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the titles with real numbers and flags, naming the cells that do not convert."""
+    """Publish the titles with real numbers and flags, naming the cells that do not convert.
+
+    The sync keeps text so that nothing is lost; analysts need types. A bad cell becomes null and never costs its
+    row.
+    """
     conversions = (
         ("isadult", "is_adult", to_flag),
         ("startyear", "start_year", to_integer),
@@ -60,7 +64,10 @@ def typed_titles(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def title_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish one wide row per title with its rating, series, lead, number of credits and directors."""
+    """Publish one wide row per title with its rating, series, lead, number of credits and directors.
+
+    Readers are spared five joins. Every title appears exactly once, with nulls for whatever the other tables lack.
+    """
     archive = Archive(spark, data_dir)
     names = archive.current(PEOPLE).select("nconst", "primaryname").dropna()
     credited = archive.current(CREDITS).groupBy("tconst").agg(
@@ -84,7 +91,10 @@ def title_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each genre's titles and votes by decade and in all, with the rating weighted by votes."""
+    """Count each genre's titles and votes by decade and in all, with the rating weighted by votes.
+
+    Titles without a usable year fall under the decade `unknown`, so a genre's decades add up to its row `all`.
+    """
     archive = Archive(spark, data_dir)
     year = to_integer("startyear")
     titles = archive.current(TITLES).withColumn("decade", F.nvl((year - year % 10).cast("string"), F.lit("unknown")))
@@ -102,7 +112,10 @@ def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the ten best-rated titles with at least a hundred votes in each genre and title type."""
+    """Chart the ten best-rated titles with at least a hundred votes in each genre and title type.
+
+    The floor on votes keeps out titles rated by a handful of friends. Ties go to more votes, then to the least key.
+    """
     archive, chart = Archive(spark, data_dir), ["genre_name", "titletype"]
     rated = _ratings(archive).where(f"rating IS NOT NULL AND votes >= {CHART_MIN_VOTES}")
     entrants = _by_genre(archive.current(TITLES).dropna(subset="titletype").join(rated, "tconst"))
@@ -111,7 +124,10 @@ def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by lift and Jaccard similarity how often two genres share a title."""
+    """Measure by lift and Jaccard similarity how often two genres share a title.
+
+    A lift above 1 means more often than chance, among the titles that have a genre at all.
+    """
     genres = F.array_sort(list_tokens(GENRES.column, GENRES.max_tokens)).alias("genres")
     lists = Archive(spark, data_dir).current(TITLES).groupBy(genres).agg(F.count("*").alias("n"))
     combinations = save(lists.where("size(genres) > 0"), n_titles=F.expr("coalesce(sum(n), 0)"))
@@ -135,7 +151,11 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each season of each series: episodes, mean rating, best episode and the mean of the season before."""
+    """Summarize each season of each series: episodes, mean rating, best episode and the mean of the season before.
+
+    It shows whether a series is improving. Episodes without a season number form season -1, which no other season
+    is compared with.
+    """
     archive = Archive(spark, data_dir)
     seasons = (
         archive.current(EPISODES)
@@ -156,7 +176,10 @@ def series_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each person's career: credits, titles, main category, years, mean rating and best-known title."""
+    """Summarize each person's career: credits, titles, main category, years, mean rating and best-known title.
+
+    A title counts once however many credits the person has on it, and also if the title table lacks it.
+    """
     archive = Archive(spark, data_dir)
     credited = materialize(archive.current(CREDITS).select("nconst", "tconst", "category").dropna(subset="nconst"))
     years = archive.current(TITLES).select("tconst", to_integer("startyear").alias("year"))
@@ -187,7 +210,11 @@ def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_catalog(spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.1) -> DataFrame:
-    """Store a repeatable tenth of the titles with their details, series and people, as a catalogue for development."""
+    """Store a repeatable tenth of the titles with their details, series and people, as a catalogue for development.
+
+    The draw is a hash of the key, so the sample stays the same from week to week. The result lists each kept row
+    with the reason for keeping it; the tables lie under `sample/`.
+    """
     archive, store = Archive(spark, data_dir), Store(spark, output)
     drawn = is_drawn("tconst", share, seed="development")
     drawn_titles = archive.keyed(TITLES).where(drawn).select("tconst").distinct()

@@ -51,7 +51,11 @@ def land_gzip(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def route_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Plan a load: find the landed files, match each to its table and report those that cannot be loaded."""
+    """Plan a load: find the landed files, match each to its table and report those that cannot be loaded.
+
+    Run before a sync, it catches renamed dumps and lost key columns while they can still be sent again. The plan,
+    one row per file, is stored as `load_plan`.
+    """
     files = DumpFiles.unpack(_land_and_scan(_feed_lines(spark, data_dir))).files()
     plan = Store(spark, output).table("load_plan").replace(route_files(files, TABLES), FILE_KEY)
     for status, n_files in plan.where(F.col("status").isin(*UNLOADABLE)).groupBy("status").count().collect():
@@ -60,31 +64,49 @@ def route_feed_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the title files as text cells, each file by its own header, leaving out empty and overlong lines."""
+    """Read the title files as text cells, each file by its own header, leaving out empty and overlong lines.
+
+    This is the reader alone, for looking at a delivery as it came: no types are inferred, quotes mean nothing, and
+    repeated or keyless rows are returned with their line numbers.
+    """
     rows = read_snapshot(DumpFiles.unpack(_land_and_scan(_feed_lines(spark, data_dir, TITLES))), TITLES)
     return rows.where("skip_reason IS NULL").select("snapshot_date", "folder", "line_no", *TITLES.columns)
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the cells of the credit files into declared order, as written, whatever columns each header has."""
+    """Put the cells of the credit files into declared order, as written, whatever columns each header has.
+
+    Publishers reorder, add and drop columns. Undeclared ones are left out here, and missing ones are null.
+    """
     rows = split_lines(DumpFiles.from_table(_feed_lines(spark, data_dir, CREDITS)), CREDITS)
     return rows.where("skip_reason IS NULL").select("snapshot_date", "folder", "line_no", *CREDITS.columns)
 
 
 def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the data lines that a load reads, marking the short ones that it pads with nulls."""
+    """List the data lines that a load reads, marking the short ones that it pads with nulls.
+
+    It is the complement of the skipped lines in `bad_line_report`.
+    """
     lines = classify_lines(DumpFiles.from_table(_feed_lines(spark, data_dir, *TABLES)), TABLES)
     return lines.where("NOT skipped").selectExpr(*FILE_KEY, "line_no", "n_cells < n_expected AS padded", "line_text")
 
 
 def bad_line_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine empty, overlong and short lines and repeated headers, so that none goes unnoticed."""
+    """Quarantine empty, overlong and short lines and repeated headers, so that none goes unnoticed.
+
+    Each row gives the line's place, its number of cells beside the header's, and whether a load skips it or reads
+    it anyway.
+    """
     lines = classify_lines(DumpFiles.from_table(_feed_lines(spark, data_dir, *TABLES)), TABLES)
     return Store(spark, output).table("quarantine/bad_lines").replace(lines.dropna(subset="problem"))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the columns that each delivered file has added, lost or moved against its declaration."""
+    """Show the columns that each delivered file has added, lost or moved against its declaration.
+
+    A load tolerates all three in silence, so this is where a change of format is noticed. A file with exactly the
+    declared header gives no row.
+    """
     files = _feed_lines(spark, data_dir, *TABLES).groupBy(*FILE_KEY).agg(
         without_final_cr(F.min_by("line_text", "line_id")).alias("header"), F.expr("count(*) - 1 AS n_lines")
     )
@@ -94,7 +116,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_hashed_tsv(
     spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Write the newest title snapshot as chunks for a bulk loader, and count the copies of each line in them."""
+    """Write the newest title snapshot as chunks for a bulk loader, and count the copies of each line in them.
+
+    Every row is exported, sound or not, behind its hex fingerprint, so that the receiving database can run the hash
+    guard itself. No file has more than `chunk_rows` lines.
+    """
     folder = _export_newest(Archive(spark, data_dir), TITLES, Store(spark, output), chunk_rows)
     return read_chunk_lines(spark, folder).groupBy("line_text").agg(F.count("*").alias("n_copies"))
 
@@ -102,7 +128,11 @@ def export_hashed_tsv(
 def load_staging(
     spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Pass the newest credit snapshot through chunk files into a keyless staging table."""
+    """Pass the newest credit snapshot through chunk files into a keyless staging table.
+
+    This is the receiving end of `export_hashed_tsv`. Fingerprints are taken from the files and not computed again.
+    A chunk cannot tell null from empty, so no staged cell is null.
+    """
     store = Store(spark, output)
     folder = _export_newest(Archive(spark, data_dir), CREDITS, store, chunk_rows)
     return store.table(f"{CREDITS.name}_staging").replace(read_chunks(spark, folder, CREDITS))

@@ -30,14 +30,22 @@ _CHURN = {
 
 
 def change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn consecutive snapshots of credits into inserts, updates and deletes, stored as an audit table by date."""
+    """Turn consecutive snapshots of credits into inserts, updates and deletes, stored as an audit table by date.
+
+    Snapshots say what is, and downstream systems need to know what happened. Each record has the values before and
+    after, and a key that returns after a gap is inserted again.
+    """
     key = ["snapshot_date", *CREDITS.key]
     records = change_records(*Archive(spark, data_dir).consecutive(CREDITS), key, CREDITS.payload)
     return Store(spark, output).table("credit_changes").replace(records, key, Layout(partition_by=["snapshot_date"]))
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a mirror of the crews from change records alone, marking deleted rows and reviving those that return."""
+    """Keep a mirror of the crews from change records alone, marking deleted rows and reviving those that return.
+
+    The unmarked rows always equal the newest snapshot, while a deleted row keeps its last values. Many revivals
+    point to a truncated dump.
+    """
     archive = Archive(spark, data_dir)
     mirror = Mirror(Store(spark, output), CREWS)
     for previous, day in pairwise([None, *archive.dates(CREWS)]):
@@ -47,7 +55,11 @@ def apply_change_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def scd2_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extend a type 2 history of titles by one snapshot at a time, with a version for each real change."""
+    """Extend a type 2 history of titles by one snapshot at a time, with a version for each real change.
+
+    It answers what a title looked like on any date. A version is valid until the next one opens; being absent from
+    a snapshot does not end it.
+    """
     archive = Archive(spark, data_dir)
     history = History(Store(spark, output), TITLES)
     for day in archive.dates(TITLES):
@@ -56,7 +68,11 @@ def scd2_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each logged title lookup with the rating in force at the time, and say if it has changed since."""
+    """Answer each logged title lookup with the rating in force at the time, and say if it has changed since.
+
+    It reconstructs what a user was told. A snapshot counts from the start of its date, whenever it arrived, and a
+    request with no rating in force keeps its row with nulls.
+    """
     archive = Archive(spark, data_dir)
     requests = archive.table("lookup_requests").where("by_column = 'tconst'").distinct()
     asked = requests.withColumnRenamed("term", "tconst")
@@ -67,7 +83,11 @@ def rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each week and column, the values that were filled in, cleared and altered."""
+    """Count, for each week and column, the values that were filled in, cleared and altered.
+
+    It explains an unusually large sync. Only keys present in both weeks are compared, and quiet columns are listed
+    with zeros.
+    """
     archive = Archive(spark, data_dir)
     later_dates = archive.calendar(*TABLES).dropna()
 
@@ -90,7 +110,10 @@ def column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the hundred titles that gained the most votes in each week."""
+    """Chart the hundred titles that gained the most votes in each week.
+
+    A title needs a valid count in both weeks. Equal gains are ranked by key, so places are never shared.
+    """
     weeks = side_by_side(*Archive(spark, data_dir).consecutive(RATINGS), ["snapshot_date", "tconst"], RATINGS.payload)
     votes = to_integer("new_numvotes").cast("bigint")
     gains = weeks.withColumns({"votes": votes, "gain": votes - to_integer("old_numvotes")}).where("gain > 0")
@@ -100,7 +123,11 @@ def vote_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_totals_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep titles and votes per genre for each week, updating them from just the titles that changed."""
+    """Keep titles and votes per genre for each week, updating them from just the titles that changed.
+
+    A title that changes genres takes its votes along, and one that vanishes still counts. Every week's totals equal
+    a full recount.
+    """
     archive = Archive(spark, data_dir)
     totals = TagTotals(Store(spark, output), "genre_totals")
     item = F.col("tconst").alias("item")

@@ -35,26 +35,41 @@ def _normalize_weekly(archive: Archive, store: Store, spec: ListSpec) -> DataFra
 
 
 def normalize_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Grow the genre dimension and the title-genre bridge after each snapshot, and list the pairs."""
+    """Grow the genre dimension and the title-genre bridge after each snapshot, and list the pairs.
+
+    Only a list's first three entries count, and a token too long to be a name is quarantined. New genres get the
+    next ids in name order. A pair stays once added, and `added_on` says when that was.
+    """
     pairs = _normalize_weekly(Archive(spark, data_dir), Store(spark, output), GENRES)
     return pairs.selectExpr("tconst", "int(genre_id) AS genre_id", "genre_name", "added_on")
 
 
 def normalize_list_column(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Normalize the writer lists week by week: long lists whose dimension grows with the catalogue."""
+    """Normalize the writer lists week by week: long lists whose dimension grows with the catalogue.
+
+    It is the same workflow as `normalize_genres` under another declaration, with no limit on entries.
+    """
     pairs = _normalize_weekly(Archive(spark, data_dir), Store(spark, output), WRITERS)
     return pairs.select("tconst", "writer_id", "nconst", "added_on")
 
 
 def normalize_professions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a dimension and a bridge of people's professions, taking other case and accents for the same name."""
+    """Build a dimension and a bridge of people's professions, taking other case and accents for the same name.
+
+    A profession is named by its least spelling. The result has a row per person and profession, at its first place
+    in the list.
+    """
     tables = ListTables(Store(spark, output), PROFESSIONS).reset()
     tables.extend(Archive(spark, data_dir).current(PEOPLE))
     return tables.read().selectExpr("nconst", "int(profession_id) AS profession_id", "profession_name", "list_position")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give the free-text jobs of credits dense ids that never change, adding each snapshot's new ones."""
+    """Give the free-text jobs of credits dense ids that never change, adding each snapshot's new ones.
+
+    Fact tables can then hold a number in place of the text. Names are taken as written, and those new in a snapshot
+    are numbered in code point order.
+    """
     archive = Archive(spark, data_dir)
     named = clean.filter_blank(archive.lines(CREDITS), "job").withColumnRenamed("job", "token")
     dimension = Dimension(Store(spark, output), CREDIT_JOBS).create()
@@ -64,7 +79,10 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, output: str | None
 
 
 def normalize_crew(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack the director and writer lists in full into a bridge from titles to people."""
+    """Unpack the director and writer lists in full into a bridge from titles to people.
+
+    This makes crews joinable. An entry that names no known person is kept, with `person_exists` false.
+    """
     archive, key = Archive(spark, data_dir), ["tconst", "crew_role"]
     roles = "stack(2, 'director', directors, 'writer', writers) AS (crew_role, people)"
     entries = normalize.distinct_pairs(archive.current(CREWS).selectExpr("tconst", roles), key, "people")
@@ -75,7 +93,10 @@ def normalize_crew(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def known_for_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Link people to the titles they are known for, and show whether they are really credited on them."""
+    """Link people to the titles they are known for, and show whether they are really credited on them.
+
+    A link to a missing title or without a credit is kept, because those are the ones to correct.
+    """
     archive, pair = Archive(spark, data_dir), ["nconst", "tconst"]
     entries = normalize.distinct_pairs(archive.current(PEOPLE), PEOPLE.key, "knownfortitles")
     titles = archive.current(TITLES).selectExpr("tconst", "true AS title_exists", "primarytitle")
@@ -90,7 +111,11 @@ def known_for_links(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def character_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack the JSON character lists of credits into one row per role, keeping broken lists as written."""
+    """Unpack the JSON character lists of credits into one row per role, keeping broken lists as written.
+
+    A list that does not parse becomes one row at position 0 with `parsed` false, so that it can be repaired instead
+    of vanishing.
+    """
     credited = Archive(spark, data_dir).current(CREDITS)
     roles = normalize.explode_json_list(credited, [*CREDITS.key, "nconst"], "characters")
     key = [*CREDITS.key, "list_position"]
@@ -99,7 +124,11 @@ def character_roles(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def stale_genre_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the pairs that an append-only genre bridge keeps after the feed dropped them, and store it pruned."""
+    """List the pairs that an append-only genre bridge keeps after the feed dropped them, and store it pruned.
+
+    The `reason` tells a title that left the feed from one whose list changed. The pruned bridge is what the newest
+    snapshot alone would give.
+    """
     archive = Archive(spark, data_dir)
     newest = archive.last_date(TITLES)
     tokens = normalize.explode_list(
@@ -117,7 +146,11 @@ def stale_genre_pairs(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def collated_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every spelling of a genre to the known dimension whatever its case and accents, and count its titles."""
+    """Match every spelling of a genre to the known dimension whatever its case and accents, and count its titles.
+
+    It shows which spellings a case-insensitive database would merge. Spellings of an unknown genre have no id and
+    share their least spelling as a name. `n_group_titles` counts a title once across all spellings.
+    """
     archive = Archive(spark, data_dir)
     pairs = _genre_pairs(archive).withColumn("folded", fold("token"))
     # A title has at most three tokens. Marking one per folded form lets plain sums count the distinct titles.
@@ -136,14 +169,20 @@ def collated_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each title's genre tokens by the ids of the known dimension, dropping tokens that it lacks."""
+    """Replace each title's genre tokens by the ids of the known dimension, dropping tokens that it lacks.
+
+    For a curated dimension that the feed must not extend. Names have to match exactly.
+    """
     archive = Archive(spark, data_dir)
     matched = normalize.lookup_ids(_genre_pairs(archive), archive.table("known_genres"), GENRES.dimension)
     return matched.select("tconst", "genre_id", "list_position")
 
 
 def list_token_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every genre and profession token, and the rows that lose it if only three entries of a list are kept."""
+    """Count every genre and profession token, and the rows that lose it if only three entries of a list are kept.
+
+    It is the evidence for keeping or lifting that limit, and it exposes misspelled tokens.
+    """
     archive = Archive(spark, data_dir)
 
     def mentions(spec: ListSpec) -> DataFrame:
@@ -163,22 +202,34 @@ def list_token_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_blank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the title rows that have a genre list to split: one that is not null, empty or the null marker."""
+    """Keep the title rows that have a genre list to split: one that is not null, empty or the null marker.
+
+    This is the first step of list normalization, on its own.
+    """
     rows = Archive(spark, data_dir).lines(TITLES)
     return clean.filter_blank(rows, GENRES.column).select("line_id", "snapshot_date", "tconst", GENRES.column)
 
 
 def explode_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each title's genre list into its first three trimmed tokens, with their positions."""
+    """Split each title's genre list into its first three trimmed tokens, with their positions.
+
+    Empty entries use up a position but give no row; repeated tokens each give one.
+    """
     titles = Archive(spark, data_dir).current(TITLES)
     return normalize.explode_list(titles, TITLES.key, GENRES.column, GENRES.max_tokens)
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each title and genre once, however often the title's list repeats the genre."""
+    """List each title and genre once, however often the title's list repeats the genre.
+
+    These are the rows of the bridge before names are replaced by ids.
+    """
     return _genre_pairs(Archive(spark, data_dir))
 
 
 def distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every genre spelling that any row of any snapshot uses."""
+    """List every genre spelling that any row of any snapshot uses.
+
+    These are the candidates for the dimension.
+    """
     return normalize.distinct_tokens(Archive(spark, data_dir).lines(TITLES), GENRES.column, GENRES.max_tokens)

@@ -105,7 +105,11 @@ def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def related_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store a vector for every title from its people, genres and words, and list its ten nearest titles."""
+    """Learn and store a vector for every title from its people, genres and words, and list its ten nearest titles.
+
+    It serves "more like this" lists: a title entered twice comes first, then episodes of the same series and work
+    by the same circle of people. The score is the cosine of the two vectors.
+    """
     archive = Archive(spark, data_dir)
     described = _features(
         archive.current(TITLES),

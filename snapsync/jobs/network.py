@@ -26,7 +26,11 @@ def _casts(archive: Archive) -> DataFrame:
 
 
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of people who share titles in at least two works, a whole series counting as one work."""
+    """Find the pairs of people who share titles in at least two works, a whole series counting as one work.
+
+    Otherwise every two regulars of one series would look like lifelong partners. The counts are exact, however
+    large a cast is.
+    """
     archive = Archive(spark, data_dir)
     series = archive.current(EPISODES).selectExpr("tconst AS group", "parenttconst")
     casts = spread_join(_casts(archive), series, "group", "left")
@@ -35,7 +39,11 @@ def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_cast_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find titles that were probably entered twice, because their casts are nearly the same. Episodes are exempt."""
+    """Find titles that were probably entered twice, because their casts are nearly the same. Episodes are exempt.
+
+    Episodes share casts by nature, and so do tiny casts by chance. Every pair of casts of four or more with a
+    Jaccard similarity of at least 0.7 is found.
+    """
     archive = Archive(spark, data_dir)
     eligible = archive.current(TITLES).where("titletype <> 'tvEpisode'").selectExpr("tconst AS group")
     casts = spread_join(_casts(archive), eligible, "group").selectExpr("group AS set_id", "member AS element")
@@ -43,7 +51,10 @@ def similar_cast_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group people into the circles that shared titles connect, each named by its least person."""
+    """Group people into the circles that shared titles connect, each named by its least person.
+
+    Nearly everyone is in one circle, so the small ones point to isolated scenes or to broken keys.
+    """
     labelled = materialize(connected_components(materialize(_casts(Archive(spark, data_dir)))))
     circles = labelled.groupBy("component").agg(
         F.min("member").alias("least"),
@@ -55,7 +66,10 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give everyone's distance in shared titles from the most credited person, and their neighbour on the way."""
+    """Give everyone's distance in shared titles from the most credited person, and their neighbour on the way.
+
+    Following `via_nconst` spells out a shortest chain. People who cannot be reached have nulls.
+    """
     casts = materialize(_casts(Archive(spark, data_dir)))
     people = casts.groupBy("member").agg(F.count("*").alias("n_titles"))
     centre = people.orderBy(F.desc("n_titles"), "member").limit(1)
@@ -64,13 +78,20 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score people by their PageRank in the network of credits."""
+    """Score people by their PageRank in the network of credits.
+
+    Unlike a count of credits, it rewards working with people who are themselves well connected. The mean score is
+    1.
+    """
     scores = centrality(materialize(_casts(Archive(spark, data_dir))), INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
     return scores.toDF("nconst", "n_titles", "score")
 
 
 def episode_root_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve episodes that are filed under other episodes to their top series, and flag chains that loop."""
+    """Resolve episodes that are filed under other episodes to their top series, and flag chains that loop.
+
+    Reports that follow only one parent would split such a series. A looping episode has no root and needs repair.
+    """
     archive = Archive(spark, data_dir)
     roots = find_roots(archive.current(EPISODES).selectExpr("tconst AS node", "parenttconst AS parent"))
     types = archive.current(TITLES).selectExpr("tconst AS root", "titletype AS root_type")

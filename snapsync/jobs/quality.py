@@ -46,7 +46,11 @@ def _row_keys(archive: Archive, *tables: TableSpec) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every missing key cell, overwide cell and repeated key in all snapshots of the six tables."""
+    """List every missing key cell, overwide cell and repeated key in all snapshots of the six tables.
+
+    These are the rows that a database with the declared constraints would reject. A row is listed once per breach;
+    of the lines that share a key, all but the last are breaches.
+    """
     archive, line = Archive(spark, data_dir), ["line_id", "snapshot_date"]
     bad_cells = stack_tables(TABLES, lambda spec: cell_violations(archive.lines(spec), spec, line))
     superseded = superseded_rows(_row_keys(archive, *TABLES), ["row_key", "table_name", "snapshot_date"], "line_id")
@@ -62,13 +66,21 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every snapshot: kinds of missing value, distinct values, lengths and the mode."""
+    """Profile every column of every snapshot: kinds of missing value, distinct values, lengths and the mode.
+
+    Rows are taken as delivered, so a change in how the publisher writes unknown values, or cells that outgrow their
+    width, show from one week to the next.
+    """
     archive = Archive(spark, data_dir)
     return profile.profile_cells(stack_tables(TABLES, lambda spec: profile.to_cells(archive.lines(spec), spec.columns)))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each column's distinct values per snapshot and so far, reading only snapshots not yet sketched."""
+    """Estimate each column's distinct values per snapshot and so far, reading only snapshots not yet sketched.
+
+    A sketch of a few kilobytes is stored per table, snapshot and column, and the running figure is merged from
+    those alone. The standard error is under one percent.
+    """
     archive = Archive(spark, data_dir)
     schema = "table_name string, snapshot_date date, column_name string, n_values bigint, sketch binary"
     sketches = Store(spark, output).table("column_sketches").create(schema, profile.COLUMN_KEY)
@@ -83,7 +95,11 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str, output: str | No
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track percentiles of the vote counts in each snapshot, to within a ten-thousandth of the titles in rank."""
+    """Track percentiles of the vote counts in each snapshot, to within a ten-thousandth of the titles in rank.
+
+    Votes span six orders of magnitude, so a mean would say little. Every percentile is a count that some title
+    really has.
+    """
     votes = Archive(spark, data_dir).snapshots(RATINGS).select("snapshot_date", to_integer("numvotes").alias("votes"))
     quantiles = F.percentile_approx("votes", [pct / 100 for pct in VOTE_PERCENTILES], 10_000).cast("array<bigint>")
     summary = votes.groupBy("snapshot_date").agg(F.count("votes").alias("n_titles"), quantiles.alias("quantiles"))
@@ -92,7 +108,11 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the people and series that hold about half a percent of the feed's rows or more, in fixed memory."""
+    """Find the people and series that hold about half a percent of the feed's rows or more, in fixed memory.
+
+    These are the keys that skew a join. The threshold lies a little under half a percent, by more than the sketch
+    can miscount, so none above it is missed.
+    """
     archive = Archive(spark, data_dir)
 
     def hot_keys(spec: TableSpec, column: str) -> DataFrame:
@@ -103,14 +123,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each snapshot's new, returned, missing and stale keys. One that lost over a tenth of them is suspect."""
+    """Count each snapshot's new, returned, missing and stale keys. One that lost over a tenth of them is suspect.
+
+    A download that broke off loads without any error, so only its volume gives it away. Stale keys are those that a
+    sync still holds although the snapshot lacks them.
+    """
     archive = Archive(spark, data_dir)
     turnover = profile.key_turnover(_row_keys(archive, *TABLES), archive.calendar(*TABLES))
     return turnover.withColumn("suspect", F.expr("n_missing * 10 > n_previous")).drop("n_previous")
 
 
 def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the synced tables with their newest snapshots by count and checksum, in buckets of keys."""
+    """Compare the synced tables with their newest snapshots by count and checksum, in buckets of keys.
+
+    A bucket is the last two characters of a key. Only buckets that are out of sync need a comparison row by row.
+    """
     archive = Archive(spark, data_dir)
 
     def fingerprints(spec: TableSpec) -> DataFrame:
@@ -127,7 +154,11 @@ def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the titles and people that current rows point to but that do not exist, with the rows affected."""
+    """List the titles and people that current rows point to but that do not exist, with the rows affected.
+
+    The dumps are cut at different moments and no foreign key ties them together. List entries are checked too; a
+    row counts once per missing key.
+    """
     archive = Archive(spark, data_dir)
 
     def mentions(spec: TableSpec) -> DataFrame:
@@ -150,7 +181,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def director_credit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the directors that a title's crew list names but its credits do not, and the other way around."""
+    """List the directors that a title's crew list names but its credits do not, and the other way around.
+
+    Only titles present in both tables are judged. `has_other_credit` separates a person in the wrong category from
+    one who is missing altogether.
+    """
     archive, pair = Archive(spark, data_dir), ["tconst", "nconst"]
     listed = distinct_pairs(archive.current(CREWS), CREWS.key, "directors").withColumnRenamed("token", "nconst")
     credited = archive.current(CREDITS).dropna(subset="nconst").groupBy(*pair).agg(
@@ -164,7 +199,11 @@ def director_credit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of unused episode numbers, and the numbers used more than once, in every season."""
+    """Find the runs of unused episode numbers, and the numbers used more than once, in every season.
+
+    Gaps suggest episodes that the catalogue lacks, and repeats ones entered twice. A season may start at any
+    number.
+    """
     season = ["parenttconst", "season"]
     numbers = (
         Archive(spark, data_dir)
@@ -182,7 +221,11 @@ def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group people with the same birth year whose names differ only in case, accents or spacing."""
+    """Group people with the same birth year whose names differ only in case, accents or spacing.
+
+    They are probably one person under several keys. Each member of a group is listed with the group's least key,
+    the one to merge into.
+    """
     person = ["folded_name", "birth_year"]
     folded_name = F.trim(F.regexp_replace(fold("primaryname"), " +", " ")).alias("folded_name")
     dated = Archive(spark, data_dir).current(PEOPLE).withColumn("birth_year", to_integer("birthyear"))

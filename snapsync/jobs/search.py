@@ -31,7 +31,11 @@ def _usable_vectors(archive: Archive, table: str, id_column: str) -> DataFrame:
 def embed_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Store a search vector for the whole text of every document."""
+    """Store a search vector for the whole text of every document.
+
+    Text without a letter or digit has no vector. The default encoder hashes words and needs no download;
+    `model_encoder` wraps any other model.
+    """
     encode = encoder or hashing_encoder()
     documents = use_all_cores(Archive(spark, data_dir).table("documents").select("doc_id", "text"))
     rows = documents.select("doc_id", has_words("text").alias("has_text"), encode(F.col("text")).alias("embedding"))
@@ -41,7 +45,10 @@ def embed_documents(
 def refresh_title_embeddings(
     spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Keep a search vector for every title, encoding each week only the titles that are new or renamed."""
+    """Keep a search vector for every title, encoding each week only the titles that are new or renamed.
+
+    Encoding is the costly step, and few names change. The table always equals a fresh encoding of the latest names.
+    """
     archive = Archive(spark, data_dir)
     vectors = TextVectors(Store(spark, output), TITLES, "primarytitle", encoder or hashing_encoder(DIMENSIONS, 1.0))
     for day in archive.dates(TITLES):
@@ -52,7 +59,10 @@ def refresh_title_embeddings(
 def semantic_search(
     spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Encode and store the documents, then find the ten nearest for each question in `benchmark`."""
+    """Encode and store the documents, then find the ten nearest for each question in `benchmark`.
+
+    One encoder serves both sides, and the score is the exact cosine of the two vectors.
+    """
     encode = encoder or hashing_encoder()
     documents = embed_documents(spark, data_dir, output, encode).where("has_text")
     questions = Archive(spark, data_dir).table("benchmark").where(has_words("text"))
@@ -62,7 +72,11 @@ def semantic_search(
 
 
 def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten stored vectors with the greatest cosine for each search vector, exactly."""
+    """Find the ten stored vectors with the greatest cosine for each search vector, exactly.
+
+    Vectors of another length, with missing or infinite numbers, or of all zeros are ignored on both sides. Ties go
+    to the least id.
+    """
     archive = Archive(spark, data_dir)
     queries = _usable_vectors(archive, "query_vectors", "query_id")
     hits = exact_neighbours(queries, _usable_vectors(archive, "embeddings", "vec_id"), HITS)
@@ -70,20 +84,32 @@ def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_topk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten near neighbours of every stored vector by searching only the cells around it."""
+    """Find ten near neighbours of every stored vector by searching only the cells around it.
+
+    An exact search would grow with the square of the corpus. Some true neighbours are missed, but the cosines
+    returned are exact.
+    """
     hits = approximate_neighbours(_usable_vectors(Archive(spark, data_dir), "embeddings", "vec_id"), HITS)
     return hits.selectExpr("query_id AS vec_id", "id AS neighbour_id", "place", "cosine")
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the vectors in cells of near neighbours, and give each one's cell and distance from its centre."""
+    """Store the vectors in cells of near neighbours, and give each one's cell and distance from its centre.
+
+    There are about as many cells as vectors in a cell, so a search that opens a few of them reads a small share.
+    Reruns give the same cells.
+    """
     vectors = _usable_vectors(Archive(spark, data_dir), "embeddings", "vec_id")
     index = VectorIndex(Store(spark, output), "embedding_index").build(vectors, DIMENSIONS)
     return index.assignments().withColumnRenamed("id", "vec_id")
 
 
 def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble for each search vector one context of bounded length from its three nearest documents."""
+    """Assemble for each search vector one context of bounded length from its three nearest documents.
+
+    This is the text to hand to an answer generator. A vector stands for the document with the same id, and
+    documents without text are passed over.
+    """
     archive = Archive(spark, data_dir)
     texts = archive.table("documents").where("text <> ''").selectExpr("doc_id AS id", "text")
     candidates = _usable_vectors(archive, "embeddings", "vec_id").join(texts, "id", "left_semi")

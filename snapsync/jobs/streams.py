@@ -24,14 +24,22 @@ HOT_TITLE_SHARE = 0.02
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge ratings into a keyed table as they arrive, the last row to arrive winning its key."""
+    """Merge ratings into a keyed table as they arrive, the last row to arrive winning its key.
+
+    The guard asks whether a row differs and not whether it is newer, so a straggler from an old snapshot does
+    overwrite. Use `stream_feed_files` where that must not happen.
+    """
     store = Store(spark)
     stored = replay(Archive(spark, data_dir), [RATINGS], lambda ratings: upsert_stream(ratings, store, RATINGS))
     return stored.select(*RATINGS.columns)
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a landing folder and merge each file into its table, so that a late file never undoes newer data."""
+    """Watch a landing folder and merge each file into its table, so that a late file never undoes newer data.
+
+    Tables fill while a delivery is still arriving. The result lists every stored row as text, with the snapshot it
+    comes from.
+    """
     store = Store(spark)
     lines = Archive(spark, data_dir).table("feed_lines")
     replay_landing(lines, lambda landing, files_per_batch: watch_landing(landing, store, TABLES, files_per_batch))
@@ -44,7 +52,11 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_normalize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the known genre dimension and a title-genre bridge as title rows arrive."""
+    """Extend the known genre dimension and a title-genre bridge as title rows arrive.
+
+    Known genres keep their ids, shown as `known_id`. New ones are numbered above them in order of arrival, and
+    superseded rows count too.
+    """
     archive, store = Archive(spark, data_dir), Store(spark)
     known = archive.table("known_genres")
     pairs = replay(archive, [TITLES], lambda titles: normalize_stream(titles, store, GENRES, existing=known))
@@ -53,20 +65,30 @@ def stream_normalize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a type 2 history of ratings from a stream, repairing it when rows of old snapshots arrive late."""
+    """Keep a type 2 history of ratings from a stream, repairing it when rows of old snapshots arrive late.
+
+    The final versions follow snapshot dates alone, whatever the order of arrival was.
+    """
     store = Store(spark)
     return replay(Archive(spark, data_dir), [RATINGS], lambda ratings: history_stream(ratings, store, RATINGS))
 
 
 def stream_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin the stream of people down to the rows that are new or differ from the person's previous row."""
+    """Thin the stream of people down to the rows that are new or differ from the person's previous row.
+
+    Snapshots mostly repeat themselves, and consumers want only the news. Each row is emitted once, numbered within
+    its person.
+    """
     store = Store(spark)
     changes = replay(Archive(spark, data_dir), [PEOPLE], lambda people: changes_stream(people, store, PEOPLE))
     return changes.select("line_id", "nconst", "snapshot_date", "change_class", "change_no")
 
 
 def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the arriving feed: rows, keyless rows and late rows per table and hour."""
+    """Monitor the arriving feed: rows, keyless rows and late rows per table and hour.
+
+    A row is late if it lands a week or more after its snapshot's date. Hours stay open, so no row is dropped.
+    """
     store = Store(spark)
 
     def monitor(*streams: DataFrame) -> DataFrame:
@@ -76,7 +98,10 @@ def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_title_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair titles with their ratings of the same snapshot while both arrive, waiting at most a day for the other."""
+    """Pair titles with their ratings of the same snapshot while both arrive, waiting at most a day for the other.
+
+    A pair can be served as soon as its second row lands, at `ready_at`, instead of after both dumps are complete.
+    """
     archive, store = Archive(spark, data_dir), Store(spark)
     hot_keys = {
         spec: [row.value for row in frequent_values(archive.lines(spec), "tconst", HOT_TITLE_SHARE).collect()]

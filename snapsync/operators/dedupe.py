@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], k: int, place: str = "place"
 ) -> DataFrame:
     """The first `k` rows of each group in `order`, numbered from 1 in the column `place`."""
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

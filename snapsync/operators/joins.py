@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.scratch import save
+
 TILE = ("_left_tile", "_right_tile")
 TILE_ROWS = 4096
 
@@ -48,7 +50,7 @@ def tile_groups(
     Both inputs are read more than once.
     """
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    large = (
+    large = save(
         sides.groupBy(*on)
         .agg(
             F.expr(f"CAST(ceil(count_if(is_left) / {tile_rows}) AS INT) AS _n_left"),
@@ -56,7 +58,10 @@ def tile_groups(
         )
         .where("least(_n_left, _n_right) > 0 AND greatest(_n_left, _n_right) > 1")
     )
-    left, right = (spread_join(side, large, on, "left") for side in (left, right))
+    if not large.n_rows:
+        only_tile = dict.fromkeys(TILE, F.lit(0))
+        return left.withColumns(only_tile), right.withColumns(only_tile)
+    left, right = (spread_join(side, large.rows, on, "left") for side in (left, right))
     tiled = assign_tiles(left, right, row_ids, F.nvl("_n_left", F.lit(1)), F.nvl("_n_right", F.lit(1)))
     return tiled[0].drop("_n_left", "_n_right"), tiled[1].drop("_n_left", "_n_right")
 

@@ -4,8 +4,7 @@ Inputs have a unique bigint `id` and a usable `vector`. Results have `query_id`,
 places counted from 1 by falling cosine and then by id.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +62,7 @@ def _match_within_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFr
         sides = [np.asarray(left["id"]), to_matrix(left["vector"]), np.asarray(right["id"]), to_matrix(right["vector"])]
         return best_matches(*sides, k)
 
-    tile: Sequence[str] = ["cell", *TILE]
+    tile = ["cell", *TILE]
     left, right = tile_groups(queries, corpus, ["cell"], ("id", "id"), TILE_VECTORS)
     return left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile)).applyInArrow(compare, _MATCHES)
 
@@ -77,11 +76,11 @@ def approximate_neighbours(vectors: DataFrame, k: int, n_probes: int | None = No
     """
     spark = vectors.sparkSession
     vectors = materialize(vectors.select("id", "vector"))
-    findable = save(top_per_group(vectors, ["vector"], ["id"], k + 1).drop("place"))
+    findable = save(top_per_group(vectors, [F.xxhash64("vector")], ["id"], k + 1).drop("place"))
     if not findable.n_rows:
         return _ranked(local_frame(spark, [], _MATCHES), k)
     centres = learn_centres(findable.rows, findable.n_rows)
-    n_probes = n_probes or math.ceil(2 * math.log2(len(centres) + 1))
+    n_probes = n_probes or len(centres).bit_length() + 1
 
     def in_cells(rows: DataFrame, n: int) -> DataFrame:
         located = materialize(use_all_cores(rows).withColumn("cells", nearest_cells(spark, "vector", centres, n)))

@@ -42,7 +42,7 @@ class EffectsModel:
     def fit(self, features: DataFrame, labels: DataFrame, kinds: Sequence[str], default: float) -> EffectsModel:
         """Learn from (`id`, `label`) and store the model. Without labels it predicts `default`."""
         mean = labels.agg(F.coalesce(F.avg("label"), F.lit(default))).first()[0]
-        seen = features.join(labels, "id").withColumn("deviation", F.col("label") - mean)
+        seen = spread_join(features, labels, "id").withColumn("deviation", F.col("label") - mean)
         totals = save(seen.groupBy(*_FEATURE).agg(F.sum("deviation").alias("total"), F.count("*").alias("n")))
 
         intercept, trust = mean, dict.fromkeys(kinds, 0.0)
@@ -64,7 +64,7 @@ class EffectsModel:
     def predict(self, items: DataFrame, features: DataFrame) -> DataFrame:
         """Add the stored model's `prediction`, and the mean label as `baseline`, to every item."""
         constants = self.constants.read().first()
-        known = spread_join(features.join(items, "id", "left_semi"), self.effects.read(), _FEATURE)
+        known = spread_join(spread_join(features, items, "id", "left_semi"), self.effects.read(), _FEATURE)
         by_kind = known.groupBy("id", "kind").agg(F.avg("effect").alias("effect"))
         summed = items.join(by_kind.groupBy("id").agg(F.sum("effect").alias("effect")), "id", "left")
         prediction = F.coalesce("effect", F.lit(0.0)) + constants.intercept
@@ -85,7 +85,7 @@ class EvidenceModel:
     def fit(self, features: DataFrame, labels: DataFrame) -> EvidenceModel:
         """Learn from `id` and `labels`, a non-empty array of distinct strings, and store the model."""
         # Every item has exactly one first label, so counting those counts a feature's items in the same pass.
-        seen = features.join(labels, "id").select(*_FEATURE, F.posexplode("labels").alias("index", "label"))
+        seen = spread_join(features, labels, "id").select(*_FEATURE, F.posexplode("labels").alias("index", "label"))
         counts = materialize(
             seen.groupBy(*_FEATURE, "label").agg(F.count("*").alias("n"), F.expr("count_if(index = 0) AS n_first"))
         )
@@ -101,7 +101,7 @@ class EvidenceModel:
     def predict(self, items: DataFrame, features: DataFrame) -> DataFrame:
         """Add the stored model's `prediction`, and the most common label as `baseline`, to every item."""
         baseline = F.lit(self.constants.read().first().baseline).cast("string")
-        suggested = spread_join(features.join(items, "id", "left_semi"), self.evidence.read(), _FEATURE)
+        suggested = spread_join(spread_join(features, items, "id", "left_semi"), self.evidence.read(), _FEATURE)
         scores = suggested.groupBy("id", "label").agg(F.sum("weight").alias("score"))
         best = first_wins(scores, ["id"], [F.desc("score"), "label"]).selectExpr("id", "label AS prediction")
         predicted = items.join(best, "id", "left")

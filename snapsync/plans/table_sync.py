@@ -13,6 +13,7 @@ from snapsync.operators.constraints import first_breach
 from snapsync.operators.dedupe import last_wins
 from snapsync.operators.merge import CHANGE_CLASS, IS_WRITTEN, detect_changes, fingerprint_rows, with_identity
 from snapsync.plans.ledger import LoadReport, now
+from snapsync.session import started_together
 from snapsync.sources.delivery import LINE_ORDER
 from snapsync.sources.store import Layout, Part, Store
 from snapsync.spec import MATCH_KEY, ROW_HASH, TableSpec
@@ -88,27 +89,33 @@ class SyncedTable:
         return self.commit(self.prepare(snapshot, day, strict))
 
     def prepare(self, snapshot: DataFrame, day: date, strict: bool = False) -> PreparedLoad:
-        """All the Spark work of a load. Of the stored table it reads only keys and fingerprints."""
-        spec, batch, started_at = self.spec, day.isoformat(), now()
-        rejects, counts = self.quarantine.stage(snapshot.withColumn("snapshot_date", F.lit(day)))
-        if strict and rejects.n_rows:
-            report = LoadReport(spec.name, "refused", started_at, n_stored=self.n_stored, **counts)
-            return PreparedLoad(batch, report, rejects)
+        """All the Spark work of a load. A strict one validates first; any other validates while it merges."""
+        name, batch, started_at = self.spec.name, day.isoformat(), now()
+        dated = snapshot.withColumn("snapshot_date", F.lit(day))
+        with started_together(self.table.spark, self.quarantine.stage, [dated]) as (validation,):
+            is_refused = strict and validation.result()[0].n_rows > 0
+            changes, outcomes = (None, {}) if is_refused else self._stage_changes(snapshot, day)
+            rejects, counts = validation.result()
+        if is_refused:
+            refusal = LoadReport(name, "refused", started_at, n_stored=self.n_stored, **counts)
+            return PreparedLoad(batch, refusal, rejects)
+        counts["n_superseded"] = counts["n_read"] - counts["n_invalid"] - sum(outcomes.values())
+        counts["n_stored"] = self.n_stored + outcomes["n_inserted"]
+        return PreparedLoad(batch, LoadReport(name, "loaded", started_at, **counts, **outcomes), rejects, changes)
 
+    def _stage_changes(self, snapshot: DataFrame, day: date) -> tuple[Part, dict[str, int]]:
+        """Write the new and changed rows. Of the stored table this reads only keys and fingerprints."""
+        spec = self.spec
         sound = with_identity(self.quarantine.sound_rows(snapshot).select(*spec.columns, *LINE_ORDER), spec)
         winners = fingerprint_rows(last_wins(sound, spec.identity, LINE_ORDER), spec)
         compared = detect_changes(winners, self.table.lookup([ROW_HASH]), spec.identity)
-        changes, outcomes = self.table.stage(
+        return self.table.stage(
             compared.withColumn("written_on", F.lit(day)),
             keep=F.expr(IS_WRITTEN),
             n_inserted=F.expr(f"count_if({CHANGE_CLASS} = 'new')"),
             n_updated=F.expr(f"count_if({CHANGE_CLASS} = 'changed')"),
             n_unchanged=F.expr(f"count_if({CHANGE_CLASS} = 'unchanged')"),
         )
-        counts["n_superseded"] = counts["n_read"] - counts["n_invalid"] - sum(outcomes.values())
-        n_stored = self.n_stored + outcomes["n_inserted"]
-        report = LoadReport(spec.name, "loaded", started_at, n_stored=n_stored, **counts, **outcomes)
-        return PreparedLoad(batch, report, rejects, changes)
 
     def commit(self, load: PreparedLoad) -> LoadReport:
         """Show a prepared load to readers. The quarantine goes first; a rerun after a crash replaces it."""

@@ -42,9 +42,13 @@ def write_landing(lines: DataFrame, landing: str | None = None, compression: str
     return landing
 
 
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in FileSystem(spark, folder).names(folder) if not name.startswith((".", "_"))]
+
+
 def landed_dates(spark: SparkSession, landing: str) -> list[date]:
     """The dates of the deliveries in a landing folder, in order."""
-    names = FileSystem(spark, landing).names(landing)
+    names = _visible_names(spark, landing)
     return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names if name.startswith(_DATE_PREFIX)]
 
 
@@ -59,13 +63,15 @@ def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         parent, _, name = path.rpartition("/")
         if not parent.rpartition("/")[2].startswith(_PIECES_PREFIX):
             files.append(path)
-        elif name == min(piece for piece in FileSystem(spark, parent).names(parent) if piece[0] not in "._"):
+        elif name == min(_visible_names(spark, parent)):
             files.append(parent)
     return files
 
 
 def scan_landing(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
     """The lines of a landing folder, or of some `paths` in it, with their file and their place in the scan."""
+    if not _visible_names(spark, landing):
+        return scan_folder(spark, landing, date.today())
     reader = spark.read.schema("value string, snapshot_date date, folder string").option("basePath", landing)
     return _with_positions(reader.text([literal_path(path) for path in paths or [landing]], lineSep="\n"))
 

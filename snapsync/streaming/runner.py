@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from snapsync.sources.store import Store
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
-def drain(writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Process all available input in bounded batches, and return the finished query.
+def drain(writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None) -> None:
+    """Process all available input in bounded batches, and stop.
 
     Progress is saved inside the store under `name`, so it always belongs to the tables beside it. A stream's number
     of `state_partitions` is fixed by its first run.
     """
-    settings = store.spark.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
     writer = writer.option("checkpointLocation", f"{store.root}/progress/{name}").trigger(availableNow=True)
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
-        query = writer.start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+    settings = store.spark.conf
+    # A stream copies the session's settings as it starts; there is no option for the number of state partitions.
+    with _STARTING:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
     query.awaitTermination()
-    return query
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from snapsync import Store, build_session
@@ -43,6 +44,14 @@ def awkward(tmp_path_factory):
     return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(awkward, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["catalogue", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

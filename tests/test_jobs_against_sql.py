@@ -1,11 +1,38 @@
-"""Every job that has a SQL statement returns the same rows as that statement."""
+"""Every job that has a SQL statement returns the same rows as that statement, and every job takes empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from snapsync.jobs import all_jobs, sql
 from tests.support import assert_same_rows, run_sql
 
+JOBS = all_jobs()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Small jobs mostly wait, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
 
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["catalogue", "awkward", "empty"])
 @pytest.mark.parametrize("name", sql.names())
-def test_job_equals_its_statement(spark, name, data_dir):
-    assert_same_rows(all_jobs()[name](spark, data_dir).toArrow(), run_sql(sql.statement(name), data_dir))
+def test_job_equals_its_statement(request, results, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(sql.statement(name), request.getfixturevalue(tables)))
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - sql.names()))
+def test_no_rows_in_no_rows_out(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
