@@ -49,7 +49,9 @@ def close_matches(terms: DataFrame, names: DataFrame) -> DataFrame:
     """Every `term` and `name` whose `distance` in code point edits is at most two. Both inputs hold distinct texts."""
     indexed = _signatures(names, "name", ((*pair, 0, 0) for pair in _SEGMENT_PAIRS))
     probes = _signatures(terms, "term", ((*pair, *growth) for pair in _SEGMENT_PAIRS for growth in _growths(*pair)))
-    compared = probes.join(indexed, "signature").withColumn("distance", F.levenshtein("term", "name", MAX_DISTANCE))
+    # Spark sizes a side before its rows are multiplied, and would broadcast one that is far too large.
+    candidates = probes.join(indexed.hint("merge"), "signature")
+    compared = candidates.withColumn("distance", F.levenshtein("term", "name", MAX_DISTANCE))
     return compared.where("distance >= 0").select("term", "name", "distance").distinct()
 
 

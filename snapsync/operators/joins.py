@@ -74,4 +74,4 @@ def tiled_join(
     Adaptive execution measures a join's input, so it does not notice a key with few bytes but very many matches.
     """
     left, right = tile_groups(left, right, on, row_ids, tile_rows)
-    return left.join(right, [*on, *TILE]).drop(*TILE)
+    return left.join(right.hint("merge"), [*on, *TILE]).drop(*TILE)

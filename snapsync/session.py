@@ -69,4 +69,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over the cluster before costly per-row work. Large scans are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.functions.cells import has_value
 from snapsync.operators.clean import normalize_nulls
 from snapsync.session import local_frame
 from snapsync.sources.delivery import Delivery, split_by_date
@@ -45,8 +46,16 @@ def split_lines(dumps: DumpFiles, spec: TableSpec) -> DataFrame:
 
 
 def read_snapshot(dumps: DumpFiles, spec: TableSpec) -> DataFrame:
-    """`split_lines` with null for the null marker: a snapshot as a sync takes it."""
-    return normalize_nulls(split_lines(dumps, spec), spec.columns)
+    """`split_lines` with null for the null marker: a snapshot as a sync takes it.
+
+    Where a column is declared with another type than text, a line whose cell does not convert is skipped.
+    """
+    rows = normalize_nulls(split_lines(dumps, spec), spec.columns)
+    for field in (field for field in spec.fields if not field.is_text):
+        value = F.col(field.name).try_cast(field.data_type)
+        failure = F.when(has_value(field.name) & value.isNull(), f"wrong_type:{field.name}")
+        rows = rows.withColumns({field.name: value, "skip_reason": F.coalesce("skip_reason", failure)})
+    return rows
 
 
 def classify_lines(dumps: DumpFiles, tables: Sequence[TableSpec]) -> DataFrame:

@@ -12,6 +12,7 @@ from snapsync.session import local_frame
 from snapsync.sources.chunks import write_chunks
 from snapsync.sources.landing import DumpFiles, scan_folder, scan_landing, write_landing
 from snapsync.sources.tsv import read_deliveries, read_snapshot
+from snapsync.spec import Field, TableSpec
 from tests.support import WEEKS, drop_folder, rows_of, settings, write_dump
 
 LINES = "line_id bigint, snapshot_date date, folder string, file_name string, line_text string"
@@ -59,6 +60,14 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     assert "unknown_name" in caplog.text and "missing_key" in caplog.text
 
 
+def test_a_cell_that_does_not_fit_its_declared_type_skips_the_line(spark, tmp_path):
+    stock = TableSpec("stock", (Field("sku"), Field("units", data_type="int")), ("sku",))
+    write_dump(tmp_path, stock.file_name, ["sku\tunits", "a\t7", "b\t", "c\tmany"])
+    rows = read_snapshot(DumpFiles.unpack(scan_folder(spark, str(tmp_path), WEEKS[0])), stock)
+    expected = [("a", 7, None), ("b", None, None), ("c", None, "wrong_type:units")]
+    assert rows_of(rows, *stock.columns, "skip_reason") == expected
+
+
 def test_lines_are_numbered_across_the_splits_of_a_plain_file(spark, tmp_path):
     write_dump(drop_folder(tmp_path, 0), "numbers.tsv", map(str, range(1, 3001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
