@@ -7,13 +7,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from snapsync import film
 from snapsync.jobs import all_jobs
 from snapsync.plans.feed_sync import Mode, sync_deliveries, sync_delivery, synced_through
-from snapsync.plans.ledger import read_ledger
+from snapsync.plans.ledger import now, read_ledger
 from snapsync.plans.publish import publish_feed
 from snapsync.plans.table_sync import SyncedTable
 from snapsync.session import build_session
@@ -39,25 +41,34 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _stop_if_refused(store: Store, since: datetime) -> None:
+    refusals = read_ledger(store).where("status = 'refused'").where(F.col("started_at") >= since)
+    if refused := sorted(name for (name,) in refusals.select("table_name").distinct().collect()):
+        raise SystemExit(f"refused because of invalid rows: {', '.join(refused)}")
+
+
 def load(args: Arguments) -> None:
     """Load one delivery from a folder that holds its dump files side by side."""
-    store, feed = _store(args), _feed(args)
+    store, feed, started_at = _store(args), _feed(args), now()
     deliveries = read_deliveries(scan_folder(store.spark, args.input, args.date), feed.tables)
-    if not deliveries:
-        raise SystemExit(f"{args.input} holds no file of the feed")
-    reports = sync_delivery(store, feed, deliveries[0], args.mode, args.strict, args.force)
-    if refused := [report.table_name for report in reports if report.status == "refused"]:
-        raise SystemExit(f"refused because of invalid rows: {', '.join(refused)}")
+    missing = [spec.file_name for spec in feed.tables if not any(spec.name in d.snapshots for d in deliveries)]
+    # A full run would leave the tables of missing files empty.
+    if not deliveries or (missing and args.mode == Mode.FULL):
+        raise SystemExit(f"{args.input} lacks {', '.join(missing)}")
+    sync_delivery(store, feed, deliveries[0], args.mode, args.strict, args.force)
+    _stop_if_refused(store, started_at)
 
 
 def sync(args: Arguments) -> None:
     """Load, in date order, the deliveries of a landing folder that the store does not hold yet."""
-    store, feed = _store(args), _feed(args)
+    store, feed, started_at = _store(args), _feed(args), now()
+    landed = landed_dates(store.spark, args.input)
+    if not landed:
+        raise SystemExit(f"{args.input} has no folder snapshot_date=<date>")
     done = synced_through(store, feed) or date.min
-    pending = [delivery_folder(args.input, day) for day in landed_dates(store.spark, args.input) if day > done]
-    if pending:
+    if pending := [delivery_folder(args.input, day) for day in landed if day > done]:
         deliveries = read_deliveries(scan_landing(store.spark, args.input, pending), feed.tables)
-        sync_deliveries(store, feed, deliveries, args.strict)
+        _stop_if_refused(sync_deliveries(store, feed, deliveries, args.strict), started_at)
 
 
 def watch(args: Arguments) -> None:

@@ -123,7 +123,7 @@ def related_titles(spark: SparkSession, data_dir: str, output: str | None = None
         _features(archive.current(CREDITS), person=F.array("nconst"))
     )
     known = spread_join(people, archive.current(TITLES).selectExpr("tconst AS id"), "id", "left_semi")
-    learned = materialize(learn_item_vectors(described.unionByName(known)))
+    learned = learn_item_vectors(described.unionByName(known))
     numbered = number_rows(learned, [], ["id"]).selectExpr("id AS tconst", "row_no AS id", "vector")
     vectors = Store(spark, output).table("title_vectors").replace(numbered, TITLES.key)
     return (

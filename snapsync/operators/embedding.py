@@ -45,7 +45,4 @@ def learn_item_vectors(features: DataFrame) -> DataFrame:
         summed = by_feature.agg(F.count("*").alias("n_items"), _sum_by_axis("vector[{axis}]"))
         return _directions(summed.where("n_items > 1"))
 
-    direct = items_from(shared.rows)
-    indirect = items_from(features_from(direct)).withColumnRenamed("vector", "indirect")
-    blended = direct.join(indirect, "id").selectExpr("id", "zip_with(vector, indirect, (a, b) -> a + b) AS vector")
-    return _directions(blended)
+    return items_from(features_from(items_from(shared.rows)))

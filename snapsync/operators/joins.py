@@ -19,12 +19,16 @@ def spread_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
     Spark splits a skewed join only if both inputs come straight from a shuffle. A dimension that was just grouped
     by the join key needs no further shuffle, which silently turns the splitting off, and so does a grouping by that
     key afterwards. Joining on a hash of the key as well gives the join shuffles of its own. A dimension that Spark
-    finds to be small is still broadcast.
+    finds to be small is still broadcast, but the facts never are.
     """
     key = [on] if isinstance(on, str) else list(on)
     spread = F.expr(f"hash(CAST(`{key[0]}` AS STRING))")
-    joined = facts.withColumn("_spread", spread).join(dimension.withColumn("_spread", spread), [*key, "_spread"], how)
-    return joined.drop("_spread")
+    facts, dimension = facts.withColumn("_spread", spread), dimension.withColumn("_spread", spread)
+    if how != "inner":
+        return facts.join(dimension, [*key, "_spread"], how).drop("_spread")
+    # Skewed facts compress so well that Spark takes them for the smaller side. In an outer join it has no choice.
+    joined = facts.join(dimension.withColumn("_matched", spread), [*key, "_spread"], "left")
+    return joined.where("_matched <=> _spread").drop("_spread", "_matched")
 
 
 def assign_tiles(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.lists import json_strings, list_entries
@@ -13,8 +13,6 @@ from snapsync.operators.joins import spread_join
 from snapsync.operators.sequences import number_rows
 from snapsync.spec import MATCH_KEY, DimensionSpec
 
-NAMES_PER_TASK = 100_000
-
 
 def explode_list(rows: DataFrame, keep: Sequence[str], column: str, max_tokens: int | None = None) -> DataFrame:
     """One row per non-empty entry of a comma list: `keep`, `list_position` (from 1) and the trimmed `token`.
@@ -73,14 +71,7 @@ def unknown_names(tokens: DataFrame, dimension: DataFrame, spec: DimensionSpec)
     return absent.groupBy(MATCH_KEY).agg(F.min("token").alias(spec.name_column)).drop(MATCH_KEY)
 
 
-def assign_ids(names: DataFrame, spec: DimensionSpec, last_id: int = 0, n_names: int | None = None) -> DataFrame:
-    """Give distinct names the ids that follow `last_id`, without gaps and in code point order.
-
-    The names are numbered in parallel slices, unless their count `n_names` shows that they fit into one.
-    """
-    if n_names is not None and n_names <= NAMES_PER_TASK:
-        one_slice = Window.partitionBy(F.isnull(spec.name_column)).orderBy(spec.name_column)
-        numbered = names.withColumn("row_no", F.row_number().over(one_slice).cast("bigint"))
-    else:
-        numbered = number_rows(names, [], [spec.name_column])
+def assign_ids(names: DataFrame, spec: DimensionSpec, last_id: int = 0) -> DataFrame:
+    """Give distinct names the ids that follow `last_id`, without gaps and in code point order."""
+    numbered = number_rows(names, [], [spec.name_column])
     return numbered.select((F.col("row_no") + last_id).alias(spec.id_column), spec.name_column)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from snapsync.operators.merge import absent_rows
 from snapsync.operators.normalize import assign_ids, distinct_pairs, lookup_ids, unknown_names
 from snapsync.scratch import save
+from snapsync.session import started_together
 from snapsync.sources.store import Store, StoredTable
 from snapsync.spec import DimensionSpec, ListSpec
 
@@ -41,13 +42,12 @@ class Dimension:
 
     def extend(self, tokens: DataFrame, day: date | None = None) -> int:
         """Give the next ids to the values of `token` that are not stored yet, and return their number."""
-        stored = self.table.read()
-        names = save(unknown_names(tokens, stored, self.spec))
-        if names.n_rows:
-            last_id = self.table.head.notes.get("last_id") or stored.agg(F.max(self.spec.id_column)).first()[0] or 0
-            numbered = assign_ids(names.rows, self.spec, last_id, names.n_rows)
-            self.table.append(_added_on(numbered, day), last_id=last_id + names.n_rows)
-        return names.n_rows
+        stored, head = self.table.read(), self.table.head
+        last_id = head.notes.get("last_id") or (stored.agg(F.max(self.spec.id_column)).first()[0] if head.parts else 0)
+        numbered = assign_ids(unknown_names(tokens, stored, self.spec), self.spec, last_id)
+        added, _ = self.table.stage(_added_on(numbered, day))
+        self.table.commit_append(added, last_id=last_id + added.n_rows)
+        return added.n_rows
 
 
 class ListTables:
@@ -87,18 +87,20 @@ class ListTables:
         spec, key, width = self.spec, self.spec.table.key, self.spec.dimension.width
         fits = F.lit(True) if width is None else F.length("token") <= width
         pairs = save(distinct_pairs(rows, key, spec.column, spec.max_tokens), n_too_long=F.count_if(~fits))
-        if n_too_long := pairs.metrics["n_too_long"]:
-            log.info("%s: %d tokens are longer than %d characters", spec.bridge, n_too_long, width)
-            unreported = absent_rows(pairs.rows.where(~fits), self.too_long.read(), [*key, "token"])
-            self.too_long.append(_added_on(unreported, day))
-
-        tokens = pairs.rows.where(fits)
-        self.dimension.extend(tokens, day)
-        linked = lookup_ids(tokens, self.dimension.table.read(), spec.dimension)
+        too_long = [_added_on(pairs.rows.where(~fits), day)] if pairs.metrics["n_too_long"] else []
+        with started_together(self.bridge.spark, self._quarantine, too_long) as reports:
+            self.dimension.extend(pairs.rows.where(fits), day)
+        for report in reports:
+            log.info("%s: %d new tokens are longer than %d characters", spec.bridge, report.result(), width)
+
+        linked = lookup_ids(pairs.rows.where(fits), self.dimension.table.read(), spec.dimension)
         if spec.dimension.folded:
             linked = linked.groupBy(*self._pair).agg(F.min("list_position").alias("list_position"))
         return self.bridge.append(_added_on(absent_rows(linked, self.bridge.read(), self._pair), day), **notes)
 
+    def _quarantine(self, pairs: DataFrame) -> int:
+        return self.too_long.append(absent_rows(pairs, self.too_long.read(), self.too_long.head.key))
+
     def catch_up(self, source: StoredTable, day: date | None = None) -> int:
         """Extend both tables from just the rows that `source` has written since the last call."""
         seen, version = self.bridge.head.notes.get("source_version", 0), source.version

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +23,15 @@ class FileSystem:
         return self._hadoop.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is absent."""
-        return sorted(status.getPath().getName() for status in self._entries(folder))
+        """The sorted names in a folder, without those that Spark takes for hidden. An absent folder has none."""
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def count(self, folder: str) -> int:
-        """The number of entries in a folder, without fetching their names."""
-        return len(self._entries(folder))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern."""
+        matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -71,6 +73,3 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         """Delete a folder. Only for folders that the caller has just written under a new random name."""
         self._hadoop.delete(self._path(folder), True)
-
-    def _entries(self, folder: str) -> Sequence:
-        return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -7,6 +7,7 @@ UTF-8 text. Since one task has to unpack a whole gzip file, a landing folder may
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -26,8 +27,8 @@ _PIECES_PREFIX = "file_name="
 _INDEX_ROW_BYTES = 200
 
 
-def without_final_cr(line: Column | str) -> Column:
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.concat(line))
+def without_final_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def write_landing(lines: DataFrame, landing: str | None = None, compression: str = "gzip") -> str:
@@ -42,13 +43,9 @@ def write_landing(lines: DataFrame, landing: str | None = None, compression: str
     return landing
 
 
-def _visible_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in FileSystem(spark, folder).names(folder) if not name.startswith((".", "_"))]
-
-
 def landed_dates(spark: SparkSession, landing: str) -> list[date]:
     """The dates of the deliveries in a landing folder, in order."""
-    names = _visible_names(spark, landing)
+    names = FileSystem(spark, landing).names(landing)
     return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names if name.startswith(_DATE_PREFIX)]
 
 
@@ -58,19 +55,21 @@ def delivery_folder(landing: str, day: date) -> str:
 
 def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The whole files behind newly seen paths. A file in pieces counts once, when its first piece is seen."""
+    by_folder = defaultdict(list)
+    for folder, _, name in (path.rpartition("/") for path in paths):
+        by_folder[folder].append(name)
     files = []
-    for path in paths:
-        parent, _, name = path.rpartition("/")
-        if not parent.rpartition("/")[2].startswith(_PIECES_PREFIX):
-            files.append(path)
-        elif name == min(_visible_names(spark, parent)):
-            files.append(parent)
+    for folder, names in by_folder.items():
+        if not folder.rpartition("/")[2].startswith(_PIECES_PREFIX):
+            files += [f"{folder}/{name}" for name in names]
+        elif FileSystem(spark, folder).names(folder)[0] in names:
+            files.append(folder)
     return files
 
 
 def scan_landing(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
     """The lines of a landing folder, or of some `paths` in it, with their file and their place in the scan."""
-    if not _visible_names(spark, landing):
+    if not FileSystem(spark, landing).names(landing):
         return scan_folder(spark, landing, date.today())
     reader = spark.read.schema("value string, snapshot_date date, folder string").option("basePath", landing)
     return _with_positions(reader.text([literal_path(path) for path in paths or [landing]], lineSep="\n"))
@@ -83,6 +82,7 @@ def scan_folder(spark: SparkSession, folder: str, day: date) -> DataFrame:
 
 
 def _with_positions(text: DataFrame) -> DataFrame:
+    """Each split of a piece is a slice. A task reads it in order, so its lines get consecutive sequence numbers."""
     leaf = "_metadata.file_name"
     file_name = "string(file_name)" if "file_name" in text.columns else f"url_decode(replace({leaf}, '+', '%2B'))"
     return text.select(
@@ -91,7 +91,7 @@ def _with_positions(text: DataFrame) -> DataFrame:
         F.expr(file_name).alias("file_name"),
         F.expr(f"struct(length({leaf}) AS digits, {leaf} AS piece, _metadata.file_block_start AS start)").alias(SLICE),
         F.monotonically_increasing_id().alias(SEQUENCE),
-        without_final_cr("value").alias("line_text"),
+        without_final_cr(F.col("value")).alias("line_text"),
     )
 
 
@@ -115,7 +115,7 @@ class DumpFiles:
     @classmethod
     def from_table(cls, lines: DataFrame) -> DumpFiles:
         """Files that are kept as a table of `FILE_KEY`, `line_id` and `line_text`."""
-        stripped = lines.withColumn("line_text", without_final_cr("line_text"))
+        stripped = lines.withColumn("line_text", without_final_cr(F.col("line_text")))
         return cls.from_copy(slice_in_order(stripped, [*FILE_KEY, "line_id"]))
 
     @classmethod

@@ -66,7 +66,7 @@ def _column_types(schema: StructType | str) -> dict[str, str]:
 
 
 def _worth_compacting(parts: Sequence[Part]) -> bool:
-    """True once upserts outweigh the rest, so that the cost of rewriting stays in proportion to the changes."""
+    """True once upserts are very many or outweigh the rest, so that readers never skip much more than they keep."""
     upserted = [part.n_rows for part in parts if part.overrides]
     rest = sum(part.n_rows for part in parts) - sum(upserted)
     return len(upserted) > MAX_OVERRIDING_PARTS or sum(upserted) > max(rest, MIN_ROWS_TO_COMPACT)
@@ -84,7 +84,8 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of the newest commit; 0 if the table does not exist."""
-        return self._files.count(f"{self.path}/_commits")
+        newest = self._files.last_name(f"{self.path}/_commits", "[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     @property
     def head(self) -> Commit:
@@ -128,8 +129,8 @@ class StoredTable:
     def lookup(self, columns: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The key and a few current `columns` of a table with one row per key, in one narrow shuffle.
 
-        The result is partitioned by key, ready for a merge. `keys` restricts it, which spares a small batch the
-        shuffle of a large table.
+        A join on the key can reuse that shuffle. `keys` restricts the result, which spares a small batch the shuffle
+        of a large table.
         """
         head = self.head
         rows = self._scan(head, head.parts)
@@ -171,11 +172,13 @@ class StoredTable:
         return self._write(self.head, rows, keep, **metrics)
 
     def commit_append(self, part: Part, batch: str | None = None, **notes: Any) -> None:
+        """Finish an `append` of staged rows."""
         head = self.head
         others = [other for other in head.parts if batch is None or other.batch != batch]
         self._commit(head, others, replace(part, batch=batch), batch, notes)
 
     def commit_upsert(self, part: Part, batch: str | None = None, **notes: Any) -> None:
+        """Finish an `upsert` of staged rows."""
         head = self.head
         self._commit(head, head.parts, replace(part, overrides=bool(head.parts)), batch, notes)
         if _worth_compacting(self.head.parts):
@@ -184,8 +187,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and failed writes, for a retention job to clear while no writer runs."""
         used = {part.folder for part in self.head.parts}
-        names = self._files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name not in used and not name.startswith("_")]
+        return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in used]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:09d}.json"

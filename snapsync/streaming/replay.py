@@ -32,8 +32,7 @@ class Inbox:
 
         files_per_share = max(1, math.ceil(rows.count() / ROWS_PER_FILE / min_batches))
         rows.repartitionByRange(files_per_share * min_batches, *ARRIVAL_ORDER).write.parquet(self._waiting_folder)
-        written = (name for name in self._files.names(self._waiting_folder) if name.startswith("part-"))
-        self._names = sorted(written, key=lambda name: (len(name), name))
+        self._names = sorted(self._files.names(self._waiting_folder), key=lambda name: (len(name), name))
         self._n_delivered = 0
         self._first_millis = time.time_ns() // 1_000_000
 

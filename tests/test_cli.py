@@ -64,6 +64,15 @@ def test_a_refused_load_ends_with_an_error(store, shop, tmp_path):
     assert rows_of(store.read("products"), "sku") == [("a",)]
 
 
+def test_a_mistyped_or_incomplete_folder_changes_nothing(store, tmp_path):
+    with pytest.raises(SystemExit, match="has no folder"):
+        main(["sync", "--input", str(tmp_path / "nowhere"), "--store", store.root])
+    write_dump(tmp_path / "dumps", "title.ratings.tsv.gz", ["tconst", "tt1"])
+    with pytest.raises(SystemExit, match="lacks name.basics"):
+        main(["load", "--input", str(tmp_path / "dumps"), "--store", store.root, "--mode", "full"])
+    assert not store.table("title_ratings").version
+
+
 def test_jobs_are_listed_and_run(spark, awkward, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

@@ -35,9 +35,17 @@ def skewed(spark):
         yield spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS k")
 
 
-def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, how):
     sizes = skewed.groupBy("k").count()
-    assert "skew=true" in executed_plan(spread_join(skewed, sizes, "k", "left").groupBy("k").sum("id", "count"))
+    assert "skew=true" in executed_plan(spread_join(skewed, sizes, "k", how).groupBy("k").sum())
+
+
+def test_facts_are_never_broadcast_however_small_they_look(spark):
+    facts, dimension = spark.range(100).toDF("k"), spark.range(50, 5000).toDF("k")
+    joined = spread_join(facts, dimension, "k")
+    assert "BuildRight" in executed_plan(joined)
+    assert rows_of(joined) == list(zip(range(50, 100)))
 
 
 def test_tiles_are_bounded_and_lose_no_match(skewed):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapsync.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from snapsync.session import local_frame
 from snapsync.sources import store as store_module
-from snapsync.sources.store import Layout
+from snapsync.sources.store import Layout, Store
 from tests.support import rows_of, settings
 
 SCHEMA = "k string, v int"
@@ -63,6 +63,15 @@ def test_a_repeated_batch_replaces_itself(table, pairs):
     assert [table.has_applied(batch) for batch in ("0001", "0002", "0003")] == [True, True, False]
 
 
+def test_the_newest_commit_is_found_among_stray_files_in_an_odd_folder(spark, tmp_path, pairs):
+    store = Store(spark, str(tmp_path / "films [2025]"))
+    for _ in range(11):
+        store.table("t").reset(SCHEMA)
+    store.table("t").append(pairs(("a", 1)))
+    Path(store.root, "t", "_commits", "notes.txt").touch()
+    assert (store.table("t").version, rows_of(store.read("t"))) == (12, [("a", 1)])
+
+
 def test_a_second_writer_is_noticed(table, pairs, store):
     part, _ = table.stage(pairs(("c", 1)))
     store.table("t").upsert(pairs(("d", 1)))

@@ -11,8 +11,9 @@ from snapsync.sources.store import StoredTable
 from snapsync.streaming.arrivals import metrics_stream, pair_streams
 from snapsync.streaming.changes import changes_stream, history_stream
 from snapsync.streaming.replay import Inbox
+from snapsync.streaming.runner import drain, for_each_batch
 from snapsync.streaming.tables import upsert_stream, watch_landing
-from tests.support import WEEKS, drop_folder, rows_of, settings, write_archive, write_dump
+from tests.support import WEEKS, drop_folder, executed_plan, rows_of, settings, write_archive, write_dump
 
 # Week, hour of arrival and cells. The last two rows are late: one splits a version and one merges two.
 ARRIVALS = [
@@ -73,6 +74,13 @@ def test_a_crash_between_the_write_and_the_checkpoint_repeats_nothing(
     assert len(list(Path(store.root).glob("progress/*/commits/[0-9]"))) == 3
 
 
+def test_batches_run_with_adaptive_execution_so_that_hot_keys_are_split(spark, store, tmp_path):
+    plans = []
+    stream = delivered(spark, tmp_path, RATINGS, ARRIVALS, n_batches=1)
+    drain(for_each_batch(stream, lambda rows, _: plans.append(executed_plan(rows.distinct()))), store, "plans")
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_changes_of_a_key_that_spans_many_slices(spark, store, tmp_path):
     rows = [(0, hour, "tt1", "5.0", str(hour // 3 % 2)) for hour in range(900)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
