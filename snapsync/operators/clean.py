@@ -27,11 +27,14 @@ def filter_blank(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def with_whole_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Drop the rows in which a key cell is null, empty or the null marker."""
+    return filter_blank(rows.dropna(subset=list(spec.key)), *(name for name in spec.key if name in spec.text_columns))
+
+
 def keyed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that have a whole key, with null for every kind of missing value."""
-    text_key = [name for name in spec.text_columns if name in spec.key]
-    keyed = filter_blank(rows.dropna(subset=list(spec.key)), *text_key)
-    return normalize_blanks(keyed, [name for name in spec.text_columns if name not in text_key])
+    return normalize_blanks(with_whole_key(rows, spec), [name for name in spec.payload if name in spec.text_columns])
 
 
 def align_columns(rows: DataFrame, spec: TableSpec, keep: Iterable[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.cells import is_blank
+from snapsync.operators.clean import with_whole_key
 from snapsync.operators.joins import spread_join
 from snapsync.spec import TableSpec
 
@@ -32,6 +33,15 @@ def first_breach(spec: TableSpec) -> Column:
     return F.coalesce(*reasons)
 
 
+def sound_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows without a `first_breach`.
+
+    Each term of the filter tests one column. Spark's planning time doubles with every column that a term mentions.
+    """
+    fits = [f"coalesce(length(`{field.name}`), 0) <= {field.width}" for field in spec.fields if field.width]
+    return with_whole_key(rows, spec).where(" AND ".join(fits) or "true")
+
+
 def cell_violations(rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
     """One row per missing key cell and overwide cell: `keep`, `column_name`, `violation` and `n_chars`."""
 

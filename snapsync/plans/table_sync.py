@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import align_columns
-from snapsync.operators.constraints import first_breach
+from snapsync.operators.constraints import first_breach, sound_rows
 from snapsync.operators.dedupe import last_wins
 from snapsync.operators.merge import CHANGE_CLASS, IS_WRITTEN, detect_changes, fingerprint_rows, with_identity
 from snapsync.plans.ledger import LoadReport, now
@@ -32,15 +32,15 @@ class Quarantine:
 
     def __init__(self, store: Store, spec: TableSpec) -> None:
         self.table = store.table(f"quarantine/{spec.name}").create(self.SCHEMA)
-        self._reason = F.coalesce("skip_reason", first_breach(spec))
+        self.spec = spec
 
     def sound_rows(self, snapshot: DataFrame) -> DataFrame:
-        return snapshot.where(F.isnull(self._reason))
+        return sound_rows(snapshot.where("skip_reason IS NULL"), self.spec)
 
     def stage(self, snapshot: DataFrame) -> tuple[Part, dict[str, int | None]]:
         """Write the other rows, uncommitted, and measure `n_read`, `n_invalid` and `first_invalid_line`."""
         part, counts = self.table.stage(
-            snapshot.withColumn("reason", self._reason),
+            snapshot.withColumn("reason", F.coalesce("skip_reason", first_breach(self.spec))),
             keep=F.isnotnull("reason"),
             n_read=F.count("*"),
             first_invalid_line=F.expr("min(if(reason IS NULL, NULL, line_no))"),

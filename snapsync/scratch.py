@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -11,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapsync.sources.filesystem import FileSystem
+from snapsync.sources.filesystem import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,17 +49,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and cut their lineage, for plans that read them several times."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def save(rows: DataFrame, **metrics: Column) -> Saved:
-    """Compute `rows` once and cut their lineage, counting them and evaluating the aggregate `metrics` on the way."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    """Like `materialize`, counting the rows and evaluating the aggregate `metrics` on the way."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in {"n_rows": F.count("*"), **metrics}.items())
-    rows.observe(observation, *named).write.parquet(path)
+    written = materialize(rows.observe(observation, *named))
     measured = observation.get
-    return Saved(spark.read.schema(rows.schema).parquet(path), measured.pop("n_rows"), measured)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for plans that read them several times."""
-    return save(rows).rows
+    return Saved(written, measured.pop("n_rows"), measured)

@@ -109,8 +109,8 @@ class DumpFiles:
 
     @classmethod
     def unpack(cls, scan: DataFrame) -> DumpFiles:
-        """Decompress the files of a scan once, into scratch space."""
-        return cls.from_copy(materialize(scan))
+        """Decompress the files of a scan once, into a scratch folder for each date and file name."""
+        return cls.from_copy(materialize(scan, partition_by=["snapshot_date", "file_name"]))
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> DumpFiles:

@@ -47,7 +47,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         f"{actual.schema} != {expected.schema}"
     )
     exact = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
-    got, wanted = as_tuples(actual.sort_by(exact)), as_tuples(expected.sort_by(exact))
+    actual, expected = actual.sort_by(exact), expected.sort_by(exact)
+    if actual.columns == expected.columns:
+        return
+    got, wanted = as_tuples(actual), as_tuples(expected)
     for left, right in zip(got, wanted, strict=False):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted), f"{len(got)} rows, but {len(wanted)} expected"

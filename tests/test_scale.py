@@ -14,9 +14,10 @@ from snapsync.operators.sequences import SLICE, number_rows, slice_in_order, wit
 from snapsync.plans.lookup import LookupTable
 from snapsync.plans.table_sync import SyncedTable
 from snapsync.sources.archive import Archive
-from snapsync.sources.landing import DumpFiles
-from snapsync.sources.tsv import read_snapshot
-from tests.support import WEEKS, executed_plan, rows_of, settings, snapshot_of
+from snapsync.sources.landing import DumpFiles, scan_folder
+from snapsync.sources.tsv import read_deliveries, read_snapshot
+from snapsync.spec import Field, TableSpec
+from tests.support import WEEKS, executed_plan, rows_of, settings, snapshot_of, write_dump
 
 # Makes small inputs behave like large ones: nothing is broadcast or merged, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -94,6 +95,15 @@ def test_validation_splits_each_line_once(spark, store, awkward):
     assert executed_plan(SyncedTable(store, TITLES).quarantine.sound_rows(snapshot)).count("split(line_text") == 1
 
 
+def test_a_wide_table_is_planned_and_its_files_are_found_by_folder(spark, store, tmp_path):
+    wide = TableSpec("wide", tuple(Field(f"c{n}", 9) for n in range(40)), ("c0",))
+    write_dump(tmp_path / "dumps", wide.file_name, ["\t".join(wide.columns), "\t".join("x" * 40)])
+    [delivery] = read_deliveries(scan_folder(spark, str(tmp_path / "dumps"), WEEKS[0]), [wide])
+    assert SyncedTable(store, wide).create().load(delivery.snapshots["wide"], WEEKS[0]).n_inserted == 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: \[[^\]]*wide.tsv.gz", executed_plan(delivery.snapshots["wide"]))
+
+
 def test_a_lookup_opens_one_folder(spark, store):
     rows = spark.range(2000).selectExpr("id", "concat('Zoë ', id % 1000) AS name")
     found = LookupTable(store, "names", folded=True).build(rows, "name", ["id"]).find("ZOE 17")
