@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapsync import film
 from snapsync.jobs import all_jobs
+from snapsync.plans.dimensions import ListTables
 from snapsync.plans.feed_sync import Mode, sync_deliveries, sync_delivery, synced_through
 from snapsync.plans.ledger import now, read_ledger
 from snapsync.plans.publish import publish_feed
@@ -73,7 +74,10 @@ def sync(args: Arguments) -> None:
 
 def watch(args: Arguments) -> None:
     """Merge the files that are new in a landing folder, in any order, as a stream with saved progress."""
-    watch_landing(args.input, _store(args), _feed(args).tables, args.files_per_batch)
+    store, feed = _store(args), _feed(args)
+    watch_landing(args.input, store, feed.tables, args.files_per_batch)
+    for spec in feed.lists:
+        ListTables(store, spec).create().catch_up(store.table(spec.table.name))
 
 
 def publish(args: Arguments) -> None:
@@ -112,9 +116,10 @@ def jobs(_: Arguments) -> None:
 def run(args: Arguments) -> None:
     """Run one job on a folder of archived tables."""
     job = all_jobs()[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no tables; use --result to save its rows")
-    rows = job(build_session(), args.data, **({"output": args.output} if args.output else {}))
+    settings = {name: getattr(args, name) for name in ("output", "chunk_rows") if getattr(args, name) is not None}
+    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} has no setting {', '.join(sorted(unknown))}")
+    rows = job(build_session(), args.data, **settings)
     if args.result:
         rows.write.parquet(args.result)
     else:
@@ -160,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=all_jobs(), metavar="job")
     options.add_argument("--data", required=True, help="folder of the archived tables")
     options.add_argument("--output", help="folder for the tables that the job keeps (default: scratch space)")
+    options.add_argument("--chunk-rows", type=int, help="lines per chunk, for the jobs that cut chunks")
     options.add_argument("--result", help="new folder for the job's rows as Parquet (default: print some)")
     options.add_argument("--rows", type=int, default=20)
     return parser

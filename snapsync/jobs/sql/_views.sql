@@ -5,7 +5,8 @@ declared(table_name, file_name, n_key, headers, widths) AS (VALUES
    ['nconst', 'primaryName', 'birthYear', 'deathYear', 'primaryProfession', 'knownForTitles'],
    [12, 255, 10, 10, 255, NULL]),
   ('title_basics', 'title.basics.tsv.gz', 1,
-   ['tconst', 'titleType', 'primaryTitle', 'originalTitle', 'isAdult', 'startYear', 'endYear', 'runtimeMinutes', 'genres'],
+   ['tconst', 'titleType', 'primaryTitle', 'originalTitle', 'isAdult', 'startYear', 'endYear',
+    'runtimeMinutes', 'genres'],
    [12, 32, 1024, 1024, 4, 10, 10, 10, 255]),
   ('title_crew', 'title.crew.tsv.gz', 1, ['tconst', 'directors', 'writers'], [12, NULL, NULL]),
   ('title_episode', 'title.episode.tsv.gz', 1,
@@ -85,22 +86,28 @@ synced_file_genres AS (
 
 -- Rows with a key, blank cells as null; the last line per snapshot and key; and the newest row per key.
 keyed_people AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM name_basics WHERE name_basics.nconst NOT IN ('', '\N')),
 keyed_titles AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM title_basics WHERE title_basics.tconst NOT IN ('', '\N')),
 keyed_crews AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM title_crew WHERE title_crew.tconst NOT IN ('', '\N')),
 keyed_episodes AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM title_episode WHERE title_episode.tconst NOT IN ('', '\N')),
 keyed_credits AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM title_principals p WHERE p.tconst NOT IN ('', '\N') AND p.ordering NOT IN ('', '\N')),
 keyed_ratings AS (
-  SELECT line_id, snapshot_date, landed_at, nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
+  SELECT line_id, snapshot_date, landed_at,
+         nullif(nullif(COLUMNS(* EXCLUDE (line_id, snapshot_date, landed_at)), '\N'), '') AS '\0'
   FROM title_ratings WHERE title_ratings.tconst NOT IN ('', '\N')),
 
 weekly_titles AS (SELECT DISTINCT ON (snapshot_date, tconst) * FROM keyed_titles ORDER BY line_id DESC),
@@ -131,7 +138,8 @@ list_entries AS (
        unnest(string_split(replace(cell, '\N', ''), ',')) WITH ORDINALITY AS entries(entry, place)
   WHERE token <> ''),
 list_tokens AS (SELECT column_name, line_id, token, min(list_position) AS list_position FROM list_entries GROUP BY ALL),
-genre_tokens AS (SELECT line_id, token, list_position FROM list_tokens WHERE column_name = 'genres' AND list_position <= 3),
+genre_tokens AS (
+  SELECT line_id, token, list_position FROM list_tokens WHERE column_name = 'genres' AND list_position <= 3),
 
 requests AS (SELECT DISTINCT * FROM lookup_requests),
 

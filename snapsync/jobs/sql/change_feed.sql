@@ -1,6 +1,9 @@
 WITH steps AS (
-  SELECT snapshot_date, previous_date FROM calendar WHERE table_name = 'title_principals' AND previous_date IS NOT NULL),
-older AS (SELECT w.* REPLACE (s.snapshot_date AS snapshot_date) FROM weekly_credits w JOIN steps s ON w.snapshot_date = previous_date),
+  SELECT snapshot_date, previous_date
+  FROM calendar WHERE table_name = 'title_principals' AND previous_date IS NOT NULL),
+older AS (
+  SELECT w.* REPLACE (s.snapshot_date AS snapshot_date)
+  FROM weekly_credits w JOIN steps s ON w.snapshot_date = previous_date),
 newer AS (SELECT w.* FROM weekly_credits w JOIN steps USING (snapshot_date))
 SELECT snapshot_date, tconst, ordering,
        CASE WHEN o.line_id IS NULL THEN 'insert' WHEN n.line_id IS NULL THEN 'delete' ELSE 'update' END AS operation,

@@ -1,4 +1,5 @@
-WITH tokens AS (SELECT tconst, token, lower(strip_accents(token)) AS folded FROM titles JOIN genre_tokens USING (line_id)),
+WITH tokens AS (
+  SELECT tconst, token, lower(strip_accents(token)) AS folded FROM titles JOIN genre_tokens USING (line_id)),
 spellings AS (SELECT token, folded, count(*) AS n_titles FROM tokens GROUP BY ALL),
 families AS (SELECT folded, min(token) AS least, count(DISTINCT tconst) AS n_group_titles FROM tokens GROUP BY ALL),
 known AS (

@@ -1,4 +1,5 @@
-WITH cells AS (SELECT table_name, snapshot_date, lower(unnest(headers)) AS column_name, unnest(raw) AS cell FROM feed_rows),
+WITH cells AS (
+  SELECT table_name, snapshot_date, lower(unnest(headers)) AS column_name, unnest(raw) AS cell FROM feed_rows),
 counted AS (
   SELECT *, nullif(nullif(cell, '\N'), '') AS value,
          count(*) OVER (PARTITION BY table_name, snapshot_date, column_name, cell) AS copies

@@ -1,4 +1,5 @@
-WITH listed AS (SELECT tconst, token AS nconst FROM crews JOIN list_tokens USING (line_id) WHERE column_name = 'directors'),
+WITH listed AS (
+  SELECT tconst, token AS nconst FROM crews JOIN list_tokens USING (line_id) WHERE column_name = 'directors'),
 credited AS (SELECT tconst, nconst FROM credits WHERE category = 'director' AND nconst IS NOT NULL),
 mismatches AS (
   SELECT *, 'crew' AS found_in FROM (FROM listed EXCEPT FROM credited)

@@ -6,4 +6,5 @@ steps AS (SELECT *, lead(number) OVER (PARTITION BY parenttconst, season ORDER B
 SELECT parenttconst, season, 'repeat' AS problem, number AS from_number, number AS to_number, n AS n_episodes
 FROM numbers WHERE n > 1
 UNION ALL
-SELECT parenttconst, season, 'gap', number + 1, following - 1, following - number - 1 FROM steps WHERE following > number + 1
+SELECT parenttconst, season, 'gap', number + 1, following - 1, following - number - 1
+FROM steps WHERE following > number + 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE edges AS (
-  SELECT *, count(*) OVER (PARTITION BY nconst) AS n_titles, count(*) OVER (PARTITION BY tconst) AS n_people FROM casts),
+  SELECT *, count(*) OVER (PARTITION BY nconst) AS n_titles, count(*) OVER (PARTITION BY tconst) AS n_people
+  FROM casts),
 flows AS (
   SELECT a.nconst AS sender, b.nconst, b.n_titles, sum(1 / a.n_titles / a.n_people) AS share
   FROM edges a JOIN edges b USING (tconst) GROUP BY ALL),

@@ -1,5 +1,6 @@
 WITH lines AS (
-  SELECT table_name, snapshot_date, count(*) AS n_read, count(*) FILTER (invalid) AS n_invalid FROM file_rows GROUP BY ALL),
+  SELECT table_name, snapshot_date, count(*) AS n_read, count(*) FILTER (invalid) AS n_invalid
+  FROM file_rows GROUP BY ALL),
 runs AS (
   SELECT table_name, snapshot_date, coalesce(n_read, 0) AS n_read, coalesce(n_invalid, 0) AS n_invalid,
          count(row_key) AS n_winners, count(row_key) FILTER (stored IS NULL) AS n_inserted,

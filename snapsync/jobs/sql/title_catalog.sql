@@ -1,6 +1,7 @@
 WITH directed AS (
   SELECT tconst, string_agg(primaryname, '; ' ORDER BY list_position) AS director_names
-  FROM crews JOIN list_tokens USING (line_id) JOIN people ON nconst = token WHERE column_name = 'directors' GROUP BY ALL),
+  FROM crews JOIN list_tokens USING (line_id) JOIN people ON nconst = token
+  WHERE column_name = 'directors' GROUP BY ALL),
 leads AS (SELECT tconst, primaryname AS lead_name FROM credits JOIN people USING (nconst) WHERE ordering = '1'),
 series AS (SELECT e.tconst, primarytitle AS series_title FROM episodes e JOIN titles t ON t.tconst = parenttconst)
 SELECT tconst, titletype, primarytitle, startyear, averagerating, numvotes, series_title, lead_name,

@@ -14,10 +14,11 @@ from snapsync.sources.archive import ARRIVAL_ORDER, Archive, archive_schema
 from snapsync.sources.filesystem import FileSystem
 from snapsync.sources.landing import FILE_KEY, delivery_folder, landed_dates, write_landing
 from snapsync.spec import TableSpec
+from snapsync.streaming.tables import FILES_PER_BATCH
 
 MIN_BATCHES = 4
-ROWS_PER_FILE = 250_000
-MAX_FILES_PER_BATCH = 8192
+MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 5_000_000
 
 
 class Inbox:
@@ -30,13 +31,16 @@ class Inbox:
         self._files = FileSystem(spark, self._folder)
         self._files.make_folder(self._folder)
 
-        files_per_share = max(1, math.ceil(rows.count() / ROWS_PER_FILE / min_batches))
-        rows.repartitionByRange(files_per_share * min_batches, *ARRIVAL_ORDER).write.parquet(self._waiting_folder)
+        # A batch has at most one file per core, so it is bounded by the cluster and not by the table.
+        n_rows, cores = rows.count(), spark.sparkContext.defaultParallelism
+        files_per_batch = min(n_rows // (min_batches * MIN_ROWS_PER_FILE) or 1, cores)
+        n_files = max(files_per_batch * min_batches, math.ceil(n_rows / MAX_ROWS_PER_FILE))
+        rows.repartitionByRange(n_files, *ARRIVAL_ORDER).write.parquet(self._waiting_folder)
         self._names = sorted(self._files.names(self._waiting_folder), key=lambda name: (len(name), name))
         self._n_delivered = 0
         self._first_millis = time.time_ns() // 1_000_000
 
-        reader = spark.readStream.option("maxFilesPerTrigger", min(files_per_share, MAX_FILES_PER_BATCH))
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         self.stream = reader.schema(archive_schema(spec)).parquet(self._folder)
 
     def deliver(self, share: float) -> None:
@@ -71,7 +75,7 @@ def replay_landing(lines: DataFrame, run: Callable[[str, int], None]) -> None:
     waiting, landing = write_landing(lines), scratch_path(spark, "landing")
     files = FileSystem(spark, landing)
     files.make_folder(landing)
-    files_per_batch = min(lines.select(*FILE_KEY).distinct().count() // 2 + 1, MAX_FILES_PER_BATCH)
+    files_per_batch = min(lines.select(*FILE_KEY).distinct().count() // 2 + 1, FILES_PER_BATCH)
     dates = landed_dates(spark, waiting)
     for instalment in (dates[-1:], dates[:-1]):
         for day in instalment:

@@ -112,6 +112,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def edit_distance(left: str, right: str, limit: int) -> int:
     """The Levenshtein distance by plain recursion, or any number above `limit` if it is greater."""
+    if abs(len(left) - len(right)) > limit:
+        return limit + 1
     same = len(os.path.commonprefix([left, right]))
     left, right = left[same:], right[same:]
     if not left or not right or not limit:

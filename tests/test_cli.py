@@ -56,6 +56,12 @@ def test_a_declared_feed_from_files_to_a_database(spark, store, shop, tmp_path,
     assert "products: up to date" in printed and f"{store.root}/products/v" in printed
 
 
+def test_watching_also_fills_the_dimension(store, shop, tmp_path):
+    write_dump(drop_folder(tmp_path / "landing", 0), "products.tsv", ["Sku\tTags", "a\tred,big"])
+    shop("watch", "--input", tmp_path / "landing")
+    assert rows_of(store.read("tags"), "tag_id", "tag") == [(1, "big"), (2, "red")]
+
+
 def test_a_refused_load_ends_with_an_error(store, shop, tmp_path):
     write_dump(tmp_path / "dumps", "products.tsv", ["Sku\tTags", "a\t\\N", "too-long\t\\N"])
     with pytest.raises(SystemExit, match="refused.*products"):
@@ -78,3 +84,5 @@ def test_jobs_are_listed_and_run(spark, awkward, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
     main(["run", "distinct_tokens", "--data", awkward, "--result", str(tmp_path / "tokens")])
     assert ("News",) in rows_of(spark.read.parquet(str(tmp_path / "tokens")))
+    with pytest.raises(SystemExit, match="no setting chunk_rows"):
+        main(["run", "distinct_tokens", "--data", awkward, "--chunk-rows", "5"])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 
 from snapsync import Store
@@ -69,5 +70,14 @@ def test_related_titles_recover_duplicates_and_series(spark, catalogue):
     assert duplicates and duplicates <= {(tconst, other) for tconst, _, other in related}
 
     series = dict(ask("SELECT tconst, parenttconst FROM episodes WHERE parenttconst IS NOT NULL", catalogue))
-    siblings = [series[tconst] == series.get(other) for tconst, place, other in related if tconst in series]
+    siblings = [series[tconst] == series.get(other) for tconst, _, other in related if tconst in series]
     assert sum(siblings) / len(siblings) > 0.3
+
+
+def test_every_odd_title_has_related_titles_scored_by_the_stored_vectors(spark, awkward, store):
+    related = models.related_titles(spark, awkward, store.root).collect()
+    vectors = dict(rows_of(store.read("title_vectors"), "tconst", "vector"))
+    assert {row.tconst for row in related} == {tconst for (tconst,) in ask("SELECT tconst FROM titles", awkward)}
+    for tconst, _, other, score in related:
+        assert tconst != other
+        assert score == pytest.approx(np.dot(vectors[tconst], vectors[other]), abs=1e-6)

@@ -74,6 +74,19 @@ def test_semantic_search_finds_the_documents_that_quote_a_question(spark, catalo
     assert len(answered) >= 0.8 * len({number for number, _ in quoting})
 
 
+def test_semantic_search_ranks_odd_documents_like_brute_force(spark, awkward, store):
+    hits = rows_of(search.semantic_search(spark, awkward, store.root))
+    numbers, texts = zip(*ask("SELECT doc_id, text FROM documents ORDER BY doc_id", awkward), strict=True)
+    vectors = dict(zip(numbers, encode(spark, hashing_encoder(), texts), strict=True))
+    assert rows_of(store.read("document_vectors")) == [(n, vector is not None, vector) for n, vector in vectors.items()]
+
+    for item_id, question in ask("SELECT item_id, text FROM benchmark", awkward):
+        [asked] = encode(spark, hashing_encoder(), [question])
+        best = sorted((-np.dot(asked, vector), number) for number, vector in vectors.items() if vector)[:10]
+        expected = [(number, pytest.approx(-score, abs=1e-6)) for score, number in best]
+        assert [hit[2:] for hit in hits if hit[0] == item_id] == expected
+
+
 def test_tiled_search_equals_the_broadcast_one(spark, monkeypatch):
     matrix = np.random.default_rng(1).normal(size=(120, 8))
     matrix[::3] = matrix[0]

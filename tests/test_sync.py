@@ -3,10 +3,11 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from snapsync import Delivery, FeedSpec, Mode, Store, sync_deliveries, sync_delivery
+from snapsync import Delivery, FeedSpec, Mode, Store, as_snapshot, sync_deliveries, sync_delivery
 from snapsync.film import CREWS, GENRES, RATINGS, TITLES
 from snapsync.operators.clean import align_columns
 from snapsync.plans.batches import upsert_batches
@@ -126,6 +127,19 @@ def test_a_failed_run_is_recorded_and_a_restart_finishes_it(spark, store):
     assert read_ledger(store).where("status = 'loaded' AND rows_per_second > 0 AND elapsed_seconds > 0").count() == 3
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_counts(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("id", "if(id < 10, NULL, concat('tt', id DIV 2)) AS tconst")
+    ratings = SyncedTable(store, RATINGS).create()
+    report = ratings.load(as_snapshot(rows.mapInArrow(die_once, rows.schema), RATINGS, "id"), WEEKS[0])
+    assert (report.n_read, report.n_invalid, report.n_superseded) == (60_000, 10, 29_995)
+    assert (ratings.table.read().count(), ratings.quarantine.table.read().count()) == (29_995, 10)
+
+
 def test_genres_catch_up_with_titles_that_an_interrupted_run_stored(spark, store):
     load(SyncedTable(store, TITLES).create(), [title("tt1", "War")], 0)
     delivery = Delivery(WEEKS[1], {TITLES.name: snapshot_of(spark, TITLES, [title("tt2", "News")])})
