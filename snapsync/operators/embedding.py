@@ -8,7 +8,7 @@ sum, so a feature that a third of all items have costs no more than its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.vectors import unit_length
@@ -17,32 +17,35 @@ from snapsync.scratch import materialize, save
 
 DIMENSIONS = 64
 
+# Vectors are summed in blocks of this many axes. One aggregate over all axes is too much code for the JIT compiler.
+_BLOCK = 16
 
-def _sum_by_axis(term: str) -> Column:
-    """Aggregate: an array with the sum of `term` for each `{axis}`."""
-    return F.expr(f"array({', '.join(f'sum({term})'.format(axis=axis) for axis in range(DIMENSIONS))}) AS vector")
 
-
-def _directions(rows: DataFrame) -> DataFrame:
-    directed = rows.where("exists(vector, x -> x <> 0)")
-    return directed.withColumn("vector", unit_length("vector").cast("array<float>"))
+def _directions(terms: DataFrame, key: str, term: str) -> DataFrame:
+    """Per key: its `n_rows`, and as `vector` the direction of the sums of `term`, which depends on an `{axis}`."""
+    sums = ", ".join(f"sum({term})".format(axis=f"first_axis + {offset}") for offset in range(_BLOCK))
+    blocks = (
+        terms.withColumn("first_axis", F.explode(F.lit(list(range(0, DIMENSIONS, _BLOCK)))))
+        .groupBy(key, "first_axis")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({sums}) AS sums"))
+    )
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("first_axis", "sums")))["sums"])
+    summed = blocks.groupBy(key, "n_rows").agg(whole.alias("vector")).where("exists(vector, x -> x <> 0)")
+    return summed.withColumn("vector", unit_length("vector").cast("array<float>"))
 
 
 def learn_item_vectors(features: DataFrame) -> DataFrame:
     """A unit `vector` for every `id` that shares one of its (`kind`, `feature`) pairs with another item."""
     edges = materialize(features.select("id", F.xxhash64("kind", "feature").alias("feature")).distinct())
-    signs = _sum_by_axis("2 * getbit(seed, {axis}) - 1")
-    seeded = edges.withColumn("seed", F.xxhash64("id")).groupBy("feature").agg(F.count("*").alias("n_items"), signs)
-    shared = save(_directions(seeded.where("n_items > 1")), most=F.expr("coalesce(max(n_items), 1)"))
+    seeded = _directions(edges.withColumn("seed", F.xxhash64("id")), "feature", "getbit(seed, {axis}) - 0.5D")
+    shared = save(seeded.where("n_rows > 1"), most=F.expr("coalesce(max(n_rows), 1)"))
 
     def items_from(feature_vectors: DataFrame) -> DataFrame:
-        weighted = feature_vectors.withColumn("weight", F.expr(f"ln(1 + {shared.metrics['most']} / n_items)"))
-        summed = spread_join(edges, weighted, "feature").groupBy("id").agg(_sum_by_axis("weight * vector[{axis}]"))
-        return materialize(_directions(summed))
+        weighted = feature_vectors.withColumn("weight", F.expr(f"ln(1 + {shared.metrics['most']} / n_rows)"))
+        items = _directions(spread_join(edges, weighted, "feature"), "id", "weight * get(vector, {axis})")
+        return materialize(items.select("id", "vector"))
 
     def features_from(item_vectors: DataFrame) -> DataFrame:
-        by_feature = spread_join(edges, item_vectors, "id").groupBy("feature")
-        summed = by_feature.agg(F.count("*").alias("n_items"), _sum_by_axis("vector[{axis}]"))
-        return _directions(summed.where("n_items > 1"))
+        return _directions(spread_join(edges, item_vectors, "id"), "feature", "get(vector, {axis})").where("n_rows > 1")
 
     return items_from(features_from(items_from(shared.rows)))
