@@ -86,6 +86,18 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarr
     return np.concatenate(nearest).astype(np.int32)
 
 
+def weighted_kmeans(points: np.ndarray, weights: np.ndarray, n: int, iterations: int) -> tuple[np.ndarray, ...]:
+    """Up to `n` non-empty clusters, seeded by the first distinct points: their seeds' rows, centres and weights."""
+    seeds = np.sort(np.unique(points, axis=0, return_index=True)[1])[:n]
+    centres, weighted = points[seeds], np.column_stack([points * weights[:, None], weights])
+    for _ in range(iterations):
+        sums = np.zeros((len(centres), weighted.shape[1]))
+        np.add.at(sums, nearest_centres(points, centres, 1)[:, 0], weighted)
+        seeds, sums = seeds[sums[:, -1] > 0], sums[sums[:, -1] > 0]
+        centres = np.rint(sums[:, :-1] / sums[:, -1:])
+    return seeds, centres, sums[:, -1].copy()
+
+
 def add_hashed(matrix: np.ndarray, hashes: pa.Array, weight: float) -> None:
     """Add each row's hashed features to the matrix: the low bit gives the sign and the other bits the column."""
     values = np.asarray(hashes.flatten())

@@ -1,69 +1,123 @@
-"""K-means over the directions of vectors.
+"""A tree of k-means cells over the directions of vectors.
 
-MLlib's k-means gives other cells when the same rows are split differently. Here the seeds and the training sample
-are chosen by hash, and all sums are of whole numbers, so a rerun on any cluster finds the same centres.
+Every vector trains every level. A level splits each parent cell into a bounded number of children, so its centres are a
+table with one row per parent that meets the vectors in a shuffle; nothing is collected or broadcast. A parent that is
+too large for one task is cut into tiles, whose weighted centres are clustered in turn (Guha et al., 2003). Tiles and
+seeds are chosen by hash, so a rerun on any cluster finds the same cells.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.functions.hashing import is_drawn
-from snapsync.functions.kernels import nearest_centres, on_grid, to_matrix, to_vectors
-from snapsync.scratch import materialize
-
-# The centres are collected and broadcast. This bounds them at 32 MB for every 64 dimensions.
-MAX_CELLS = 1 << 16
-
-_TRAINING_ROWS_PER_CELL = 256
-
-
-def learn_centres(vectors: DataFrame, n_vectors: int, iterations: int = 4) -> np.ndarray:
-    """Centres for about the square root of `n_vectors` cells, from the non-empty column `vector`."""
-    n_cells = min(math.isqrt(n_vectors - 1) + 1, MAX_CELLS)
-    drawn = vectors.select("vector").where(is_drawn("vector", _TRAINING_ROWS_PER_CELL * n_cells / n_vectors, "cells"))
-    seeds = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells)
-    centres = on_grid(to_matrix(seeds.toArrow()["vector"]))
-    training = materialize(drawn) if n_vectors > _TRAINING_ROWS_PER_CELL * n_cells else drawn
-    for _ in range(iterations):
-        centres = _move_centres(training, centres)
-    return centres
-
-
-def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of the vectors nearest to it. Tasks emit one partial sum per cell."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_cells, dimensions = shared.value.shape
-        sums = np.zeros((n_cells, dimensions + 1))
-        for batch in filter(len, batches):
-            points = on_grid(to_matrix(batch["vector"]))
-            counted = np.column_stack([points, np.ones(len(points))])
-            np.add.at(sums, nearest_centres(points, shared.value, 1)[:, 0], counted)
-        places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "total": sums.ravel()[places]})
-
-    partial = vectors.mapInArrow(partial_sums, "place bigint, total double")
-    totals = partial.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
-    shared.destroy()
-    sums = np.zeros((len(centres), centres.shape[1] + 1))
-    sums.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
-    sizes = sums[:, -1:]
-    return np.where(sizes > 0, np.rint(sums[:, :-1] / np.maximum(sizes, 1)), centres)
-
-
-def nearest_cells(spark: SparkSession, vector: Column | str, centres: np.ndarray, n: int) -> Column:
-    """The numbers of the `n` cells whose centres are nearest to a vector's direction, nearest first."""
-    shared = spark.sparkContext.broadcast(centres)
-    n = min(n, len(centres))
-
-    @F.arrow_udf("array<int>")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return to_vectors(nearest_centres(on_grid(to_matrix(vectors)), shared.value, n))
-
-    return locate(vector)
+from snapsync.functions.kernels import nearest_centres, on_grid, to_matrix, to_vectors, weighted_kmeans
+from snapsync.operators.joins import spread_join
+from snapsync.scratch import materialize, save
+
+MAX_CHILDREN = 256
+TILE_POINTS = 16_384
+
+_POINTS = "cell bigint, id bigint, vector array<double>, weight double"
+_LOCATED = ["id", "vector", "distance", "cell"]
+
+
+def _fan_outs(n_cells: int, max_children: int) -> list[int]:
+    """The children per cell at each of the fewest levels that give close to `n_cells` leaves, and never more."""
+    depth, fan_outs = 1, []
+    while max_children**depth < n_cells:
+        depth += 1
+    for levels_left in range(depth, 0, -1):
+        fan_outs.append(min(round(n_cells ** (1 / levels_left)), max_children))
+        n_cells //= fan_outs[-1]
+    return fan_outs
+
+
+def _in_tiles(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with a `tile` of bounded size in their `cell`, and the cells that have several `n_tiles`, if any do."""
+    n_tiles = F.ceil(F.count("*") / TILE_POINTS).cast("int").alias("n_tiles")
+    large = save(rows.groupBy("cell").agg(n_tiles).where("n_tiles > 1"))
+    if not large.n_rows:
+        return rows.withColumn("tile", F.lit(0)), None
+    sized = spread_join(rows, large.rows, "cell", "left")
+    return sized.withColumn("tile", F.expr("pmod(hash(id), coalesce(n_tiles, 1))")).drop("n_tiles"), large.rows
+
+
+def _split_cells(located: DataFrame, n_children: int, iterations: int) -> DataFrame:
+    """Per `cell` of the located vectors, the `centres` of up to `n_children` children."""
+
+    def cluster(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("draw", "ascending"), ("id", "ascending")])
+        is_summary = "weight" in tile.column_names
+        points = to_matrix(tile["vector"]) if is_summary else on_grid(to_matrix(tile["vector"]))
+        weights = tile["weight"].to_numpy() if is_summary else np.ones(len(tile))
+        seeds, centres, weights = weighted_kmeans(points, weights, n_children, iterations)
+        seeded = tile.select(["cell", "id"]).take(seeds)
+        return seeded.append_column("vector", to_vectors(centres)).append_column("weight", pa.array(weights))
+
+    points = located.select("cell", "id", "vector")
+    while True:
+        tiled, large = _in_tiles(points)
+        points = tiled.withColumn("draw", F.xxhash64("vector")).groupBy("cell", "tile").applyInArrow(cluster, _POINTS)
+        if large is None:
+            return materialize(points.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("centres")))
+        points = materialize(points)
+
+
+def _descend(located: DataFrame, level: DataFrame, n_children: int, n: int) -> DataFrame:
+    """For each (`id`, `vector`, `cell`) its `n` nearest children, as the list `near` of (`distance`, `cell`)."""
+
+    def locate(tile: pa.Table, parent: pa.Table) -> pa.Table:
+        distances, children = np.zeros((0, 1)), np.zeros((0, 1), np.int64)
+        if len(tile):
+            points, centres = on_grid(to_matrix(tile["vector"])), to_matrix(parent["centres"][0].values)
+            nearest = nearest_centres(points, centres, min(n, len(centres)))
+            distances = np.column_stack([((points - centres[child]) ** 2).sum(axis=1) for child in nearest.T])
+            children = tile["cell"][0].as_py() * n_children + nearest.astype(np.int64)
+        vectors = tile["vector"].cast(pa.list_(tile["vector"].type.value_type))
+        return pa.table([tile["id"], vectors, to_vectors(distances), to_vectors(children)], _LOCATED)
+
+    vector_type = located.schema["vector"].dataType.simpleString()
+    tiled, large = _in_tiles(located.select("id", "vector", "cell"))
+    sized = level.withColumn("n_tiles", F.lit(1)) if large is None else level.join(large, "cell", "left")
+    parents = sized.selectExpr("cell AS cell", "centres", "explode(sequence(0, coalesce(n_tiles, 1) - 1)) AS tile")
+    schema = f"id bigint, vector {vector_type}, distance array<double>, cell array<bigint>"
+    found = tiled.groupBy("cell", "tile").cogroup(parents.groupBy("cell", "tile")).applyInArrow(locate, schema)
+    return found.select("id", "vector", F.arrays_zip("distance", "cell").alias("near"))
+
+
+def _at_root(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("id", "vector", "0L AS cell")
+
+
+def _in_cells(found: DataFrame) -> DataFrame:
+    return materialize(found).select("id", "vector", F.explode("near.cell").alias("cell"))
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The `centres` of each level with its number of children, and the training vectors, each in its leaf `cell`."""
+
+    levels: Sequence[tuple[DataFrame, int]]
+    members: DataFrame
+
+    @classmethod
+    def learn(cls, vectors: DataFrame, n_cells: int, iterations: int = 4) -> "CellTree":
+        """A tree over all (`id`, `vector`) rows whose leaves are numbered below `n_cells`. Equal vectors share one."""
+        levels, located = [], _at_root(vectors)
+        for n_children in _fan_outs(n_cells, MAX_CHILDREN):
+            levels.append((_split_cells(located, n_children, iterations), n_children))
+            located = _in_cells(_descend(located, *levels[-1], 1))
+        return cls(levels, located)
+
+    def nearest_cells(self, vectors: DataFrame, n: int) -> DataFrame:
+        """Each (`id`, `vector`) with up to `n` leaves as `cell`, following the `n` nearest cells at every level."""
+        located = _in_cells(_descend(_at_root(vectors), *self.levels[0], n))
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, n).alias("near")
+        for level in self.levels[1:]:
+            found = _descend(located, *level, n)
+            located = _in_cells(found.groupBy("id").agg(F.first("vector").alias("vector"), nearest))
+        return located

@@ -4,6 +4,7 @@ Inputs have a unique bigint `id` and a usable `vector`. Results have `query_id`,
 places counted from 1 by falling cosine and then by id.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.kernels import best_matches, to_matrix
-from snapsync.operators.clustering import learn_centres, nearest_cells
+from snapsync.operators.clustering import CellTree
 from snapsync.operators.dedupe import top_per_group
 from snapsync.operators.joins import TILE, tile_groups
 from snapsync.scratch import materialize, save
-from snapsync.session import local_frame, use_all_cores
+from snapsync.session import local_frame
 
 MAX_BROADCAST_BYTES = 64 << 20
 TILE_VECTORS = 16_384
+VECTORS_PER_CELL = 1024
 
 _MATCHES = "query_id bigint, id bigint, cosine double"
 
@@ -70,21 +72,17 @@ def _match_within_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFr
 def approximate_neighbours(vectors: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
     """Up to `k` near neighbours of every vector among the others, with their true cosines.
 
-    The vectors are grouped into about the square root of their number of cells, and each searches the `n_probes`
-    cells nearest to it; by default their number grows with the logarithm of the cells. Of equal vectors only the
-    `k + 1` least ids can ever be anyone's neighbours, so a large group of copies does not swell its cell.
+    The vectors are grouped into cells of about the square root of their number, but of no more than `VECTORS_PER_CELL`
+    on average, and each searches the `n_probes` cells nearest to it. By default their number grows with the logarithm
+    of the cells, so the work is N log N. Of equal vectors only the `k + 1` least ids can ever be anyone's neighbours,
+    so a large group of copies does not swell its cell.
     """
-    spark = vectors.sparkSession
     vectors = materialize(vectors.select("id", "vector"))
     findable = save(top_per_group(vectors, [F.xxhash64("vector")], ["id"], k + 1).drop("place"))
     if not findable.n_rows:
-        return _ranked(local_frame(spark, [], _MATCHES), k)
-    centres = learn_centres(findable.rows, findable.n_rows)
-    n_probes = n_probes or len(centres).bit_length() + 1
-
-    def in_cells(rows: DataFrame, n: int) -> DataFrame:
-        located = materialize(use_all_cores(rows).withColumn("cells", nearest_cells(spark, "vector", centres, n)))
-        return located.select("id", "vector", F.explode("cells").alias("cell"))
-
-    matches = _match_within_cells(in_cells(vectors, n_probes), in_cells(findable.rows, 1), k + 1)
+        return _ranked(local_frame(vectors.sparkSession, [], _MATCHES), k)
+    n_cells = max(math.ceil(math.sqrt(findable.n_rows)), findable.n_rows // VECTORS_PER_CELL)
+    tree = CellTree.learn(findable.rows, n_cells)
+    probes = tree.nearest_cells(vectors, n_probes or n_cells.bit_length() + 1)
+    matches = _match_within_cells(probes, tree.members, k + 1)
     return _ranked(matches.where("query_id <> id"), k)

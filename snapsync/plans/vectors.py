@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapsync.functions.encoders import Encoder
 from snapsync.functions.vectors import squared_distance, unit_length
-from snapsync.operators.clustering import learn_centres, nearest_cells
+from snapsync.operators.clustering import CellTree
 from snapsync.operators.merge import changed_rows
 from snapsync.scratch import save
 from snapsync.sources.store import Layout, Store
@@ -26,10 +27,9 @@ class VectorIndex:
     def build(self, vectors: DataFrame, dimensions: int) -> VectorIndex:
         """Replace the index by one of these (`id`, `vector`) rows, whose vectors must all be usable."""
         unit = save(vectors.select("id", unit_length("vector").alias("vector")))
-        cell = F.lit(0)
-        if unit.n_rows:
-            cell = nearest_cells(vectors.sparkSession, "vector", learn_centres(unit.rows, unit.n_rows), 1)[0]
-        members = self.members.replace(unit.rows.withColumn("cell_id", cell), ["id"], Layout(sort_by=["cell_id"]))
+        tree = CellTree.learn(unit.rows, max(1, math.ceil(math.sqrt(unit.n_rows))))
+        located = tree.members.selectExpr("id", "vector", "int(cell) AS cell_id")
+        members = self.members.replace(located, ["id"], Layout(sort_by=["cell_id"]))
         means = ", ".join(f"avg(vector[{axis}])" for axis in range(dimensions))
         cells = members.groupBy("cell_id").agg(F.count("*").alias("cell_size"), F.expr(f"array({means}) AS centre"))
         self.cells.replace(cells, ["cell_id"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from snapsync.functions.encoders import hashing_encoder, model_encoder
 from snapsync.jobs import search
-from snapsync.operators import neighbours
-from snapsync.operators.clustering import learn_centres
+from snapsync.operators import clustering, neighbours
+from snapsync.operators.clustering import CellTree
 from snapsync.session import local_frame
 from tests.support import ask, rows_of
 
@@ -97,9 +97,24 @@ def test_tiled_search_equals_the_broadcast_one(spark, monkeypatch):
     assert [hit[2] for hit in tiled[:4]] == [0, 3, 6, 9]
 
 
-def test_centres_do_not_depend_on_partitioning(spark):
+def test_a_deep_tree_has_bounded_nodes_and_does_not_depend_on_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_CHILDREN", 5)
+    monkeypatch.setattr(clustering, "TILE_POINTS", 100)
     vectors = as_frame(spark, np.random.default_rng(2).normal(size=(300, 8)))
-    assert np.array_equal(learn_centres(vectors.repartition(5), 300), learn_centres(vectors.coalesce(1), 300))
+    tree, again = CellTree.learn(vectors.repartition(5), 18), CellTree.learn(vectors.coalesce(1), 18)
+    levels, members = [rows_of(centres) for centres, _ in tree.levels], rows_of(tree.members, "id", "cell")
+    assert levels == [rows_of(centres) for centres, _ in again.levels]
+    assert len(levels) == 2 and all(len(centres) <= 5 for level in levels for _, centres in level)
+    assert len(members) == 300 and {cell for _, cell in members} == set(range(16))
+    probed = rows_of(tree.nearest_cells(vectors, 4), "id", "cell")
+    assert len(probed) == 1200 and len(set(members) & set(probed)) >= 295
+
+
+def test_every_vector_of_a_large_set_moves_the_centres(spark):
+    """Each of 32 vectors among 70,000 is the only one with a part along its axis."""
+    axes = "transform(sequence(0, 32), axis -> double(axis = least(id, 32))) AS vector"
+    [(centres, _)] = CellTree.learn(spark.range(70_000).selectExpr("id", axes), 1).levels
+    assert min(centres.first().centres[0]) > 0
 
 
 def test_vector_index_build(spark, data_dir):
