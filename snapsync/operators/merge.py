@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapsync.functions.cells import join_cells
 from snapsync.functions.hashing import fingerprint
 from snapsync.functions.text import fold
-from snapsync.spec import MATCH_KEY, ROW_HASH, TableSpec
+from snapsync.spec import CELLS_HASH, MATCH_KEY, ROW_HASH, TableSpec
 
 CHANGE_CLASS = "change_class"
 IS_WRITTEN = f"{CHANGE_CLASS} <> 'unchanged'"
@@ -25,6 +25,11 @@ def fingerprint_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(ROW_HASH, fingerprint(_as_text(spec, spec.columns)))
 
 
+def with_cells_hash(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add `cells_hash`. Unlike the fingerprint it also changes when a separator moves from one cell to the next."""
+    return rows.withColumn(CELLS_HASH, F.xxhash64(*(part for name in spec.columns for part in (F.isnull(name), name))))
+
+
 def with_identity(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the folded form of the key, if the table matches its keys that way."""
     return rows.withColumn(MATCH_KEY, fold(join_cells(_as_text(spec, spec.key)))) if spec.folded_key else rows
@@ -61,6 +66,13 @@ def changed_rows(
     return detect_changes(incoming, stored, key, guard).where(IS_WRITTEN)
 
 
+def later_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is new, or whose `order` is greater than the stored one. Null is least."""
+    own, held = (", ".join(f"`{prefix}{name}` AS `{name}`" for name in order) for prefix in ("", "stored_"))
+    compared = incoming.join(prefixed(stored, key, order, "stored"), list(key), "left")
+    return compared.where(f"stored_exists IS NULL OR struct({own}) > struct({held})").select(*incoming.columns)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Sequence[str] = (ROW_HASH,)) -> DataFrame:
     """The stored rows after inserting new keys and replacing whole rows whose `guard` differs. Never deletes."""
     rest = [name for name in stored.columns if name not in key]

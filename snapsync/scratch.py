@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -16,6 +18,8 @@ from snapsync.sources.filesystem import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -46,7 +50,19 @@ def _run_folder(spark: SparkSession, shared: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in a folder that this run made and that goes away when the run ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of the block as soon as it ends, so that a stream or loop does not fill the disk."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        FileSystem(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

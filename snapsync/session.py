@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -46,10 +47,10 @@ def started_together(
 ) -> Iterator[list[Future[Result]]]:
     """Start `action` for all items at once, so that small tables use the cores that a large one leaves idle.
 
-    The jobs inherit the caller's job group and tags. Leaving the block waits for all of them.
+    The jobs inherit the caller's job group, tags and scratch scope. Leaving the block waits for all of them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
 
 
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

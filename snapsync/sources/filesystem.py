@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,19 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that match a glob pattern."""
+        matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return [match.getPath().toString() for match in matches or []]
+
+    def listing_digest(self, folder: str) -> str:
+        """A digest of the names, sizes and times of all files under a folder."""
+        files, entries = self._hadoop.listFiles(self._path(folder), True), []
+        while files.hasNext():
+            file = files.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -9,6 +9,7 @@ so a DataFrame keeps reading the version it was made from. A table has one write
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -18,23 +19,42 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapsync.scratch import scratch_path
+from snapsync.scratch import save, scratch_path
 from snapsync.session import union_all
 from snapsync.sources.filesystem import FileSystem, literal_path
 
 _VERSION = "_version"
+_BAND = "_band"
+_KEPT = "_kept"
 
 MAX_OVERRIDING_PARTS = 32
+MAX_APPENDED_PARTS = 32
 MIN_ROWS_TO_COMPACT = 1_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a full write is arranged: a folder per `partition_by` value, and files that cover ranges of `sort_by`."""
+    """How every part is arranged: a folder per `partition_by` value, and files that cover ranges of `sort_by`."""
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    def deal(self, rows: DataFrame, first: str, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The rows in range partitions that follow the column `first`, and the order to sort each partition in.
+
+        A plain sort by several columns serves only the first. So the rows are cut into bands by each column in turn and
+        sorted by the last within a band, which gives a file a narrow range of every column. The key comes last in
+        each order, so that a very common value is spread over many files.
+        """
+        n_files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        outer = [first, *self.partition_by]
+        for depth, column in enumerate(self.sort_by[:-1], start=1):
+            n_bands = math.ceil(n_files ** (depth / len(self.sort_by)))
+            rows = rows.repartitionByRange(n_bands, *outer[1:], column, *key).withColumn(_BAND, F.spark_partition_id())
+            outer = [first, *self.partition_by, _BAND]
+        order = [*outer, *self.sort_by[-1:], *key]
+        return rows.repartitionByRange(*order), order[1:]
+
 
 @dataclass(frozen=True)
 class Part:
@@ -65,6 +85,19 @@ def _column_types(schema: StructType | str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in fields}
 
 
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch, which spares a small batch the shuffle of a large table.
+
+    The range of the batch's keys reaches the scan, where it skips files and row groups. The keys are written first, so
+    that Spark knows their size and broadcasts them if they are few.
+    """
+    keys = save(batch.select(*key).distinct(), least=F.min(key[0]), greatest=F.max(key[0]))
+    in_range = F.col(key[0]).between(keys.metrics["least"], keys.metrics["greatest"])
+    # Other types, such as timestamps, do not come back from Python as the same value in every time zone.
+    is_plain = isinstance(keys.metrics["least"], str | int)
+    return (stored.where(in_range) if is_plain else stored).join(keys.rows, list(key), "left_semi")
+
+
 def _worth_compacting(parts: Sequence[Part]) -> bool:
     """True once upserts are very many or outweigh the rest, so that readers never skip much more than they keep."""
     upserted = [part.n_rows for part in parts if part.overrides]
@@ -107,15 +140,19 @@ class StoredTable:
         head = self.head
         return list(head.columns.items()) == list(_column_types(schema).items()) and tuple(head.key) == tuple(key)
 
-    def reset(self, schema: StructType | str, key: Sequence[str] = (), layout: Layout = Layout()) -> StoredTable:
+    def reset(
+        self, schema: StructType | str, key: Sequence[str] = (), layout: Layout = Layout(), **notes: Any
+    ) -> StoredTable:
         """Drop the table if it exists, and create it empty."""
-        self._publish(Commit(self.version + 1, _column_types(schema), key, layout))
+        self._publish(Commit(self.version + 1, _column_types(schema), key, layout, notes=notes))
         return self
 
-    def create(self, schema: StructType | str, key: Sequence[str] = (), layout: Layout = Layout()) -> StoredTable:
+    def create(
+        self, schema: StructType | str, key: Sequence[str] = (), layout: Layout = Layout(), **notes: Any
+    ) -> StoredTable:
         """Create the table if it is absent. An existing one must have the same columns and key."""
         if not self.version:
-            return self.reset(schema, key, layout)
+            return self.reset(schema, key, layout, **notes)
         if not self.is_declared_as(schema, key):
             raise ValueError(f"{self.path} is stored under another declaration; migrate or rebuild it")
         return self
@@ -129,13 +166,12 @@ class StoredTable:
     def lookup(self, columns: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The key and a few current `columns` of a table with one row per key, in one narrow shuffle.
 
-        A join on the key can reuse that shuffle. `keys` restricts the result, which spares a small batch the shuffle
-        of a large table.
+        A join on the key can reuse that shuffle. `keys` restricts the result, as in `rows_with_keys`.
         """
         head = self.head
         rows = self._scan(head, head.parts)
-        if keys is not None:
-            rows = rows.join(keys.select(*head.key).distinct(), list(head.key), "left_semi")
+        if keys is not None and head.parts:
+            rows = rows_with_keys(rows, keys, head.key)
         if not any(part.overrides for part in head.parts):
             return rows.select(*head.key, *columns)
         return rows.groupBy(*head.key).agg(*(F.max_by(name, _VERSION).alias(name) for name in columns))
@@ -155,6 +191,19 @@ class StoredTable:
         if len(head.parts) > 1:
             self._fill(replace(head, parts=()), self._current(head, head.parts))
 
+    def merge_small_parts(self) -> None:
+        """Once very many parts are appended, rewrite the newest ones as one, leaving out those that outweigh the rest.
+
+        Their batches can no longer be replaced afterwards, so a stream calls this before it appends a new one.
+        """
+        head = self.head
+        if len(head.parts) <= MAX_APPENDED_PARTS or any(part.overrides for part in head.parts):
+            return
+        sizes = [part.n_rows for part in head.parts]
+        n_large = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 0)
+        merged, _ = self._write(head, self._scan(head, head.parts[n_large:]))
+        self._publish(replace(head, version=merged.version, parts=[*head.parts[:n_large], merged]))
+
     def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> int:
         """Add rows, and return their number. They take the place of rows appended earlier as the same `batch`."""
         part, _ = self.stage(rows)
@@ -214,21 +263,18 @@ class StoredTable:
     ) -> tuple[Part, dict[str, Any]]:
         version = head.version + 1
         folder = f"v{version}-{uuid.uuid4().hex}"
-        keep = F.lit(True) if keep is None else keep
-        arrangement = [*head.layout.partition_by, *head.layout.sort_by]
-        # The key comes last in the order, so that a very common value is spread over many files.
-        order = [*arrangement, *head.key] if arrangement and not head.parts else []
-        if order:
-            rows = rows.repartitionByRange(*order)
+        rows, order = rows.withColumn(_KEPT, F.lit(True) if keep is None else keep), []
+        if head.layout.partition_by or head.layout.sort_by:
+            rows, order = head.layout.deal(rows, _KEPT, head.key)
         # Measured in the final stage, where Spark counts a retried task only once.
         observation = Observation()
-        named = (metric.alias(name) for name, metric in {"n_kept": F.count_if(keep), **metrics}.items())
-        rows = rows.observe(observation, *named).where(keep)
+        named = (metric.alias(name) for name, metric in {"n_kept": F.count_if(_KEPT), **metrics}.items())
+        rows = rows.observe(observation, *named).where(_KEPT)
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         rows = rows.select(*head.columns, _VERSION if _VERSION in rows.columns else F.lit(version).alias(_VERSION))
         if _column_types(rows.schema) != {**head.columns, _VERSION: "int"}:
             raise ValueError(f"{self.path} holds {head.columns}, not {rows.schema.simpleString()}")
-        if order:
-            rows = rows.sortWithinPartitions(*order)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(head.layout.partition_by))
         measured = observation.get
         part = Part(folder, version, measured.pop("n_kept"))

@@ -8,11 +8,12 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 ROW_HASH = "row_hash"
+CELLS_HASH = "cells_hash"
 MATCH_KEY = "match_key"
 
 # Columns that a sync keeps beside the declared ones.
 _RESERVED = frozenset(
-    (ROW_HASH, MATCH_KEY, "change_class", "written_on", "skip_reason")
+    (ROW_HASH, CELLS_HASH, MATCH_KEY, "change_class", "written_on", "skip_reason")
     + ("snapshot_date", "folder", "file_name", "line_no", "line_text")
 )
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -46,8 +47,8 @@ class Field:
 class TableSpec:
     """A keyed table.
 
-    The order of `fields` is part of the row fingerprint. `lookups` are the columns that the stored table is sorted
-    by. With `folded_key`, keys that differ only in case or accents name the same row. `file` is the name of
+    The order of `fields` is part of the row fingerprint. `lookups` are the columns that the stored table is
+    clustered by. With `folded_key`, keys that differ only in case or accents name the same row. `file` is the name of
     the table's dump files, by default the table's name with dots for underscores and `.tsv.gz` appended.
     """
 

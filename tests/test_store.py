@@ -9,7 +9,7 @@ from snapsync.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from snapsync.session import local_frame
 from snapsync.sources import store as store_module
 from snapsync.sources.store import Layout, Store
-from tests.support import rows_of, settings
+from tests.support import executed_plan, rows_of, settings
 
 SCHEMA = "k string, v int"
 
@@ -99,6 +99,24 @@ def test_compaction_keeps_rows_versions_and_progress(table, pairs, monkeypatch):
     assert len(table.unused_folders()) == 3
 
 
+def test_small_appended_parts_are_merged_and_large_ones_left(table, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_PARTS", 2)
+    large = [(f"k{number}", 0) for number in range(9)]
+    table.rewrite(pairs(*large))
+    table.append(pairs(("x", 1)))
+    version = table.version
+    table.append(pairs(("y", 2)))
+    table.merge_small_parts()
+    assert [part.n_rows for part in table.head.parts] == [9, 2]
+    assert (rows_of(table.read()), rows_of(table.read(since=version))) == ([*large, ("x", 1), ("y", 2)], [("y", 2)])
+
+
+def test_the_keys_of_a_batch_reach_the_scan_and_spare_the_shuffle(spark, table, pairs):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(table.lookup(["v"], keys=pairs(("b", 0), ("c", 0))))
+    assert "GreaterThanOrEqual(k,b)" in plan and "LessThanOrEqual(k,c)" in plan and "hashpartitioning" not in plan
+
+
 def test_sorted_layout_gives_files_narrow_ranges_and_splits_a_hot_value(spark, store):
     rows = spark.range(8000).selectExpr("string(id) AS k", "int(if(id % 2 = 0, 0, id)) AS v")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
