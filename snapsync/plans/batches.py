@@ -9,39 +9,45 @@ from pyspark.sql import functions as F
 
 from snapsync.operators.clean import keyed_rows
 from snapsync.operators.dedupe import last_wins, last_wins_with
-from snapsync.operators.merge import fingerprint_rows, prefixed, with_identity
+from snapsync.operators.merge import changed_rows, fingerprint_rows, later_rows, with_identity
 from snapsync.plans.table_sync import stored_schema
 from snapsync.sources.store import Store, StoredTable
 from snapsync.spec import ROW_HASH, TableSpec
 
+_TRACKED = (ROW_HASH, "inserted_on", "written_on", "n_writes")
+
+
+def _keep_daily_winners(store: Store, spec: TableSpec, rows: DataFrame, day: str, order: Sequence[str]) -> StoredTable:
+    """Store each key's winner of each date, unless an earlier call has stored one that is at least as late."""
+    per_day, columns = [*spec.identity, day], dict.fromkeys([*spec.identity, *spec.columns, day, *order])
+    winners = last_wins(with_identity(keyed_rows(rows, spec).dropna(subset=day), spec).select(*columns), per_day, order)
+    daily = store.table(f"{spec.name}_by_day").create(winners.schema, per_day)
+    daily.upsert(later_rows(winners, daily.lookup(order), per_day, order))
+    return daily
+
 
 def upsert_batches(store: Store, spec: TableSpec, rows: DataFrame, day: str, order: Sequence[str]) -> StoredTable:
     """Apply a hash-guarded upsert for each date in the column `day`, with the same outcome as one after another.
 
     Within a batch the row with the greatest `order` wins its key. The table also tracks `inserted_on`, `written_on`
-    and `n_writes`. Dates up to the last one of an earlier call are ignored.
+    and `n_writes`. Rows may come late, for any date: the winners of all dates are kept, and the keys that a call
+    touches are worked out again from them. Several calls therefore give the same table as one over all their rows.
     """
     key = list(spec.identity)
     schema = stored_schema(spec, "inserted_on date, written_on date, n_writes bigint")
-    table = store.table(spec.name).create(schema, key)
-
-    pending = keyed_rows(rows, spec).dropna(subset=day)
-    if table.head.last_batch:
-        pending = pending.where(F.col(day) > F.to_date(F.lit(table.head.last_batch)))
-    winners = fingerprint_rows(last_wins(with_identity(pending, spec), [*key, day], order), spec)
+    table, daily = store.table(spec.name).create(schema, key), _keep_daily_winners(store, spec, rows, day, order)
+    if table.head.parts and "daily_version" not in table.head.notes:
+        raise ValueError(f"{spec.name} was stored without its daily winners; load it again into a new store")
 
-    tracked = [ROW_HASH, "inserted_on", "n_writes"]
-    compared = winners.join(prefixed(table.lookup(tracked), key, tracked, "stored"), key, "left")
-    hash_before = F.coalesce(F.lag(ROW_HASH).over(Window.partitionBy(*key).orderBy(day)), f"stored_{ROW_HASH}")
-    written_on = F.when(~F.equal_null(ROW_HASH, hash_before), F.col(day))
+    touched = daily.read(since=table.head.notes.get("daily_version", 0))
+    winners = fingerprint_rows(daily.read().join(touched, key, "left_semi"), spec)
+    hash_before = F.lag(ROW_HASH).over(Window.partitionBy(*key).orderBy(day))
     last_writes = last_wins_with(
-        compared.withColumn("written_on", written_on),
+        winners.withColumn("written_on", F.when(~F.equal_null(ROW_HASH, hash_before), F.col(day))),
         key,
         ["written_on"],
-        inserted_on=F.expr("min(coalesce(stored_inserted_on, written_on))"),
-        n_writes=F.expr("count(written_on) + coalesce(max(stored_n_writes), 0)"),
-        seen_on=F.max(day),
+        inserted_on=F.min("written_on"),
+        n_writes=F.count("written_on"),
     )
-    part, seen = table.stage(last_writes, keep=F.isnotnull("written_on"), batch=F.expr("string(max(seen_on))"))
-    table.commit_upsert(part, seen["batch"])
+    table.upsert(changed_rows(last_writes, table.lookup(_TRACKED), key, _TRACKED), daily_version=daily.version)
     return table

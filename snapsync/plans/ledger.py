@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from snapsync.operators.dedupe import last_wins
 from snapsync.session import local_frame
 from snapsync.sources.store import Store
 
@@ -56,3 +57,9 @@ def record_run(store: Store, snapshot_date: date, run_mode: str, reports: Sequen
 
 def read_ledger(store: Store) -> DataFrame:
     return store.table(_LEDGER).create(_SCHEMA).read()
+
+
+def latest_attempts(store: Store) -> DataFrame:
+    """Per table and date, the ledger's row of the last run that loaded or refused that snapshot."""
+    attempts = read_ledger(store).where("status IN ('loaded', 'refused')")
+    return last_wins(attempts, ["table_name", "snapshot_date"], ["started_at"])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import align_columns
@@ -25,6 +26,11 @@ def stored_schema(spec: TableSpec, extra: str) -> str:
     return f"{spec.ddl()}{identity}, {ROW_HASH} bigint, {extra}"
 
 
+def checksum_of_lines() -> Column:
+    """Aggregate: a text that changes when a snapshot gains, loses or alters a line."""
+    return F.expr("concat_ws(':', count(*), hex(bit_xor(xxhash64(folder, line_no, line_text))))")
+
+
 class Quarantine:
     """The lines of a table's snapshots that could not be read or stored, each with its place and the reason."""
 
@@ -37,13 +43,14 @@ class Quarantine:
     def sound_rows(self, snapshot: DataFrame) -> DataFrame:
         return sound_rows(snapshot.where("skip_reason IS NULL"), self.spec)
 
-    def stage(self, snapshot: DataFrame) -> tuple[Part, dict[str, int | None]]:
-        """Write the other rows, uncommitted, and measure `n_read`, `n_invalid` and `first_invalid_line`."""
+    def stage(self, snapshot: DataFrame) -> tuple[Part, dict[str, Any]]:
+        """Write the other rows, uncommitted, and measure `n_read`, `n_invalid`, `first_invalid_line` and `checksum`."""
         part, counts = self.table.stage(
             snapshot.withColumn("reason", F.coalesce("skip_reason", first_breach(self.spec))),
             keep=F.isnotnull("reason"),
             n_read=F.count("*"),
             first_invalid_line=F.expr("min(if(reason IS NULL, NULL, line_no))"),
+            checksum=checksum_of_lines(),
         )
         return part, {**counts, "n_invalid": part.n_rows}
 
@@ -52,12 +59,19 @@ class Quarantine:
         self.table.commit_append(self.stage(snapshot)[0], batch)
         return self.sound_rows(snapshot)
 
+    def forget(self, files: DataFrame) -> None:
+        """Remove the lines of the files, given by `snapshot_date` and `folder`, before they are read again."""
+        held, place = self.table.read(), ["snapshot_date", "folder"]
+        if not held.join(files, place, "left_semi").isEmpty():
+            self.table.rewrite(held.join(files, place, "left_anti"))
+
 
 @dataclass(frozen=True)
 class PreparedLoad:
     """A load whose files are written but not yet visible. A refused snapshot has no `changes`."""
 
     batch: str
+    checksum: str
     report: LoadReport
     rejects: Part
     changes: Part | None = None
@@ -73,13 +87,31 @@ class SyncedTable:
         self._declaration = (stored_schema(spec, "written_on date"), spec.identity, Layout(sort_by=spec.lookups))
 
     def create(self) -> SyncedTable:
-        self.table.create(*self._declaration)
+        self.table.create(*self._declaration, build=now().isoformat())
         return self
 
-    def reset(self) -> SyncedTable:
-        self.table.reset(*self._declaration)
+    def reset(self, day: date | None = None) -> SyncedTable:
+        """Start a new build. If it replaces loaded rows as of `day`, snapshots before that day no longer apply."""
+        was_loaded = self.table.version and self.table.head.last_batch
+        first_date = day.isoformat() if day and was_loaded else ""
+        self.table.reset(*self._declaration, build=now().isoformat(), first_date=first_date)
         return self
 
+    @property
+    def build(self) -> str:
+        """When the table was last made empty. It tells a copy of the table that it has to start anew."""
+        return self.table.head.notes.get("build", "")
+
+    @property
+    def merged(self) -> dict[str, str | None]:
+        """The checksum of each date that is merged; None once an earlier date was merged over it."""
+        return self.table.head.notes.get("merged", {})
+
+    @property
+    def refused(self) -> dict[str, str]:
+        """The checksum of each date that a strict load of this build has refused."""
+        return self.quarantine.table.head.notes.get("refused", {}).get(self.build, {})
+
     @property
     def n_stored(self) -> int:
         return self.table.head.notes.get("n_stored", 0)
@@ -96,12 +128,14 @@ class SyncedTable:
             is_refused = strict and validation.result()[0].n_rows > 0
             changes, outcomes = (None, {}) if is_refused else self._stage_changes(snapshot, day)
             rejects, counts = validation.result()
+        checksum = counts.pop("checksum")
         if is_refused:
             refusal = LoadReport(name, "refused", started_at, n_stored=self.n_stored, **counts)
-            return PreparedLoad(batch, refusal, rejects)
+            return PreparedLoad(batch, checksum, refusal, rejects)
         counts["n_superseded"] = counts["n_read"] - counts["n_invalid"] - sum(outcomes.values())
         counts["n_stored"] = self.n_stored + outcomes["n_inserted"]
-        return PreparedLoad(batch, LoadReport(name, "loaded", started_at, **counts, **outcomes), rejects, changes)
+        report = LoadReport(name, "loaded", started_at, **counts, **outcomes)
+        return PreparedLoad(batch, checksum, report, rejects, changes)
 
     def _stage_changes(self, snapshot: DataFrame, day: date) -> tuple[Part, dict[str, int]]:
         """Write the new and changed rows. Of the stored table this reads only keys and fingerprints."""
@@ -119,9 +153,14 @@ class SyncedTable:
 
     def commit(self, load: PreparedLoad) -> LoadReport:
         """Show a prepared load to readers. The quarantine goes first; a rerun after a crash replaces it."""
+        if load.changes is None:
+            refused = {self.build: self.refused | {load.batch: load.checksum}}
+            self.quarantine.table.commit_append(load.rejects, load.batch, refused=refused)
+            return load.report
+        merged = {day: checksum if day < load.batch else None for day, checksum in self.merged.items()}
+        merged[load.batch] = load.checksum
         self.quarantine.table.commit_append(load.rejects, load.batch)
-        if load.changes is not None:
-            self.table.commit_upsert(load.changes, load.batch, n_stored=load.report.n_stored)
+        self.table.commit_upsert(load.changes, load.batch, n_stored=load.report.n_stored, merged=merged)
         return load.report
 
     def migrate(self) -> bool:
