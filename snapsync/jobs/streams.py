@@ -1,48 +1,65 @@
-"""The streaming jobs, backfilled from the archive.
+"""The streaming jobs. Each drains its input in bounded batches and stops, keeping tables and progress in `output`.
 
-Each job replays archived rows in instalments. Its stream drains one instalment in several batches and stops, and
-resumes from its saved progress for the next, exactly as a scheduled run does.
+With a `source`, a job takes the files that are new in that folder since its last run: Parquet files with the archive's
+columns under `<source>/<table name>/`, or a landing folder for `stream_feed_files`. Without one it backfills from the
+archive in two instalments, resuming from its saved progress for the second. A store serves one of the two.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsync.film import GENRES, PEOPLE, RATINGS, TABLES, TITLES
 from snapsync.functions.cells import blank_to_null, join_cells
-from snapsync.operators.profile import frequent_values
 from snapsync.sources.archive import Archive, stack_tables
 from snapsync.sources.store import Store
 from snapsync.spec import TableSpec
 from snapsync.streaming.arrivals import metrics_stream, pair_streams
 from snapsync.streaming.changes import changes_stream, history_stream
-from snapsync.streaming.replay import replay, replay_landing
+from snapsync.streaming.replay import arriving_rows, replay, replay_landing
 from snapsync.streaming.tables import normalize_stream, upsert_stream, watch_landing
 
 PAIRING_HOURS = 24
-HOT_TITLE_SHARE = 0.02
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run(
+    store: Store, data_dir: str, source: str | None, tables: Sequence[TableSpec], run: Callable[..., DataFrame]
+) -> DataFrame:
+    if source is None:
+        return replay(Archive(store.spark, data_dir), tables, store, run)
+    cores = store.spark.sparkContext.defaultParallelism
+    return run(*(arriving_rows(store.spark, f"{source}/{spec.name}", spec, cores) for spec in tables))
+
+
+def stream_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Merge ratings into a keyed table as they arrive, the last row to arrive winning its key.
 
     The guard asks whether a row differs and not whether it is newer, so a straggler from an old snapshot does
     overwrite. Use `stream_feed_files` where that must not happen.
     """
-    store = Store(spark)
-    stored = replay(Archive(spark, data_dir), [RATINGS], lambda ratings: upsert_stream(ratings, store, RATINGS))
+    store = Store(spark, output)
+    stored = _run(store, data_dir, source, [RATINGS], lambda ratings: upsert_stream(ratings, store, RATINGS))
     return stored.select(*RATINGS.columns)
 
 
-def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Watch a landing folder and merge each file into its table, so that a late file never undoes newer data.
 
     Tables fill while a delivery is still arriving. The result lists every stored row as text, with the snapshot it
     comes from.
     """
-    store = Store(spark)
-    lines = Archive(spark, data_dir).table("feed_lines")
-    replay_landing(lines, lambda landing, files_per_batch: watch_landing(landing, store, TABLES, files_per_batch))
+    store = Store(spark, output)
+    if source is None:
+        lines = Archive(spark, data_dir).table("feed_lines")
+        replay_landing(lines, store, lambda landing, n_files: watch_landing(landing, store, TABLES, n_files))
+    else:
+        watch_landing(source, store, TABLES)
 
     def as_text(spec: TableSpec) -> DataFrame:
         row_key, row_text = join_cells(spec.key), join_cells(map(blank_to_null, spec.columns))
@@ -51,68 +68,74 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables(TABLES, as_text)
 
 
-def stream_normalize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_normalize_genres(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Extend the known genre dimension and a title-genre bridge as title rows arrive.
 
     Known genres keep their ids, shown as `known_id`. New ones are numbered above them in order of arrival, and
     superseded rows count too.
     """
-    archive, store = Archive(spark, data_dir), Store(spark)
+    archive, store = Archive(spark, data_dir), Store(spark, output)
     known = archive.table("known_genres")
-    pairs = replay(archive, [TITLES], lambda titles: normalize_stream(titles, store, GENRES, existing=known))
+    pairs = _run(store, data_dir, source, [TITLES], lambda titles: normalize_stream(titles, store, GENRES, known))
     known_ids = known.selectExpr("genre_name", "genre_id AS known_id")
     return pairs.join(known_ids, "genre_name", "left").select("tconst", "genre_name", "known_id", "genre_id")
 
 
-def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scd2_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Keep a type 2 history of ratings from a stream, repairing it when rows of old snapshots arrive late.
 
     The final versions follow snapshot dates alone, whatever the order of arrival was.
     """
-    store = Store(spark)
-    return replay(Archive(spark, data_dir), [RATINGS], lambda ratings: history_stream(ratings, store, RATINGS))
+    store = Store(spark, output)
+    return _run(store, data_dir, source, [RATINGS], lambda ratings: history_stream(ratings, store, RATINGS))
 
 
-def stream_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_changed_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Thin the stream of people down to the rows that are new or differ from the person's previous row.
 
     Snapshots mostly repeat themselves, and consumers want only the news. Each row is emitted once, numbered within
     its person.
     """
-    store = Store(spark)
-    changes = replay(Archive(spark, data_dir), [PEOPLE], lambda people: changes_stream(people, store, PEOPLE))
+    store = Store(spark, output)
+    changes = _run(store, data_dir, source, [PEOPLE], lambda people: changes_stream(people, store, PEOPLE))
     return changes.select("line_id", "nconst", "snapshot_date", "change_class", "change_no")
 
 
-def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Monitor the arriving feed: rows, keyless rows and late rows per table and hour.
 
     A row is late if it lands a week or more after its snapshot's date. Hours stay open, so no row is dropped.
     """
-    store = Store(spark)
+    store = Store(spark, output)
 
     def monitor(*streams: DataFrame) -> DataFrame:
         return metrics_stream(dict(zip(TABLES, streams, strict=True)), store)
 
-    return replay(Archive(spark, data_dir), TABLES, monitor)
+    return _run(store, data_dir, source, TABLES, monitor)
 
 
-def stream_title_rating_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_rating_join(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Pair titles with their ratings of the same snapshot while both arrive, waiting at most a day for the other.
 
     A pair can be served as soon as its second row lands, at `ready_at`, instead of after both dumps are complete.
     """
-    archive, store = Archive(spark, data_dir), Store(spark)
-    hot_keys = {
-        spec: [row.value for row in frequent_values(archive.lines(spec), "tconst", HOT_TITLE_SHARE).collect()]
-        for spec in (TITLES, RATINGS)
-    }
+    store = Store(spark, output)
 
     def pair(titles: DataFrame, ratings: DataFrame) -> DataFrame:
         streams, cores = {TITLES: titles, RATINGS: ratings}, spark.sparkContext.defaultParallelism
-        return pair_streams(streams, store, PAIRING_HOURS, hot_keys, state_partitions=cores)
+        return pair_streams(streams, store, PAIRING_HOURS, state_partitions=cores)
 
-    return replay(archive, [TITLES, RATINGS], pair).selectExpr(
+    return _run(store, data_dir, source, [TITLES, RATINGS], pair).selectExpr(
         f"{TITLES.name}_line_id AS title_line_id",
         f"{RATINGS.name}_line_id AS rating_line_id",
         "tconst",

@@ -42,6 +42,7 @@ class Dimension:
 
     def extend(self, tokens: DataFrame, day: date | None = None) -> int:
         """Give the next ids to the values of `token` that are not stored yet, and return their number."""
+        self.table.merge_small_parts()
         stored, head = self.table.read(), self.table.head
         last_id = head.notes.get("last_id") or (stored.agg(F.max(self.spec.id_column)).first()[0] if head.parts else 0)
         numbered = assign_ids(unknown_names(tokens, stored, self.spec), self.spec, last_id)
@@ -96,7 +97,9 @@ class ListTables:
         linked = lookup_ids(pairs.rows.where(fits), self.dimension.table.read(), spec.dimension)
         if spec.dimension.folded:
             linked = linked.groupBy(*self._pair).agg(F.min("list_position").alias("list_position"))
-        return self.bridge.append(_added_on(absent_rows(linked, self.bridge.read(), self._pair), day), **notes)
+        self.bridge.merge_small_parts()
+        known = self.bridge.read().join(pairs.rows, list(key), "left_semi")
+        return self.bridge.append(_added_on(absent_rows(linked, known, self._pair), day), **notes)
 
     def _quarantine(self, pairs: DataFrame) -> int:
         return self.too_long.append(absent_rows(pairs, self.too_long.read(), self.too_long.head.key))

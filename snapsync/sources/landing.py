@@ -2,21 +2,24 @@
 
 A landing folder is laid out as `snapshot_date=<date>/folder=<drop folder>/<file name>`. Files are plain or gzipped
 UTF-8 text. Since one task has to unpack a whole gzip file, a landing folder may instead hold every file as a folder
-`file_name=<file name>` of pieces, which are read in name order as one file.
+`file_name=<file name>` of pieces, which are read in name order as one file. A byte order mark at the start of a file
+or piece is taken for a signature of the encoding and dropped; anywhere else U+FEFF is text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsync.operators.sequences import OFFSET, SEQUENCE, SLICE, slice_in_order, slice_offsets
-from snapsync.scratch import materialize, save, scratch_path
+from snapsync.scratch import save, scratch_path
 from snapsync.sources.filesystem import FileSystem, literal_path
 
 FILE_KEY = ("snapshot_date", "folder", "file_name")
@@ -25,12 +28,37 @@ MAX_BROADCAST_INDEX_BYTES = 256 << 20
 _DATE_PREFIX = "snapshot_date="
 _PIECES_PREFIX = "file_name="
 _INDEX_ROW_BYTES = 200
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_HIDDEN_SUFFIX = "._COPYING_"
 
 
 def without_final_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _sign_pieces(ordered: DataFrame) -> DataFrame:
+    """Put a signature before a piece whose first line starts with U+FEFF, so that reading drops only the signature."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            files = [previous, *zip(*(batch[name].to_pylist() for name in FILE_KEY), strict=True)]
+            is_first = pa.array([file != before for before, file in pairwise(files)], pa.bool_())
+            lines, previous = batch["line_text"], files[-1]
+            signed = pc.replace_substring_regex(lines, f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
+            yield batch.set_column(batch.num_columns - 1, "line_text", pc.if_else(is_first, signed, lines))
+
+    return ordered.mapInArrow(sign, ordered.schema)
+
+
+def _reveal_folders(spark: SparkSession, root: str) -> None:
+    """Spark's readers skip names with a certain suffix, but do see and decode it with its last character escaped."""
+    files = FileSystem(spark, root)
+    for depth in ("*/*/*", "*/*"):
+        for folder in files.matching(root, f"{depth}{_HIDDEN_SUFFIX}"):
+            files.move(folder, f"{folder.removesuffix('_')}%5F")
+
+
 def write_landing(lines: DataFrame, landing: str | None = None, compression: str = "gzip") -> str:
     """Restore a table of lines (`FILE_KEY`, `line_id`, `line_text`) as files, and return their new folder.
 
@@ -38,8 +66,11 @@ def write_landing(lines: DataFrame, landing: str | None = None, compression: str
     """
     landing = landing or scratch_path(lines.sparkSession, "landing")
     order = [*FILE_KEY, "line_id"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*FILE_KEY, "line_text")
-    ordered.write.partitionBy(*FILE_KEY).text(landing, compression=compression, lineSep="\n")
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*order, "line_text")
+    if not lines.where(F.col("line_text").startswith(_BYTE_ORDER_MARK)).isEmpty():
+        ordered = _sign_pieces(ordered).sortWithinPartitions(*order)
+    ordered.drop("line_id").write.partitionBy(*FILE_KEY).text(landing, compression=compression, lineSep="\n")
+    _reveal_folders(lines.sparkSession, landing)
     return landing
 
 
@@ -53,18 +84,11 @@ def delivery_folder(landing: str, day: date) -> str:
     return f"{landing}/{_DATE_PREFIX}{day.isoformat()}"
 
 
-def files_begun_by(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The whole files behind newly seen paths. A file in pieces counts once, when its first piece is seen."""
-    by_folder = defaultdict(list)
-    for folder, _, name in (path.rpartition("/") for path in paths):
-        by_folder[folder].append(name)
-    files = []
-    for folder, names in by_folder.items():
-        if not folder.rpartition("/")[2].startswith(_PIECES_PREFIX):
-            files += [f"{folder}/{name}" for name in names]
-        elif FileSystem(spark, folder).names(folder)[0] in names:
-            files.append(folder)
-    return files
+def whole_files(paths: Sequence[str]) -> list[str]:
+    """The files behind newly seen paths. Any new piece stands for its whole file, because only that has the header."""
+    parents = ((path, path.rpartition("/")[0]) for path in paths)
+    files = {folder if folder.rpartition("/")[2].startswith(_PIECES_PREFIX) else path for path, folder in parents}
+    return sorted(files)
 
 
 def scan_landing(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
@@ -110,7 +134,10 @@ class DumpFiles:
     @classmethod
     def unpack(cls, scan: DataFrame) -> DumpFiles:
         """Decompress the files of a scan once, into a scratch folder for each date and file name."""
-        return cls.from_copy(materialize(scan, partition_by=["snapshot_date", "file_name"]))
+        spark, copy = scan.sparkSession, scratch_path(scan.sparkSession, "lines")
+        scan.write.parquet(copy, partitionBy=["snapshot_date", "file_name"])
+        _reveal_folders(spark, copy)
+        return cls.from_copy(spark.read.schema(scan.schema).parquet(literal_path(copy)))
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> DumpFiles:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from snapsync.operators.clean import keyed_rows
 from snapsync.operators.constraints import lacks_key
 from snapsync.operators.joins import TILE, assign_tiles
 from snapsync.sources.archive import stack_tables
+from snapsync.sources.filesystem import FileSystem
 from snapsync.sources.store import Store
 from snapsync.spec import TableSpec
 from snapsync.streaming.runner import drain, for_each_batch
@@ -19,7 +21,7 @@ LATE_AFTER_DAYS = 7
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _CLOCK_CHANGE_HOURS = 2
-_HOT_KEY_TILES = 32
+_HOT_KEY_SHARE = 1 / 3
 
 
 def metrics_stream(streams: Mapping[TableSpec, DataFrame], store: Store) -> DataFrame:
@@ -44,6 +46,15 @@ def metrics_stream(streams: Mapping[TableSpec, DataFrame], store: Store) -> Data
     return table.read()
 
 
+def _tiles_per_side(store: Store, name: str, state_partitions: int | None) -> int:
+    """The side of the grid of tiles that keeps a hot key's partitions near the average. The first run fixes it."""
+    files, path = FileSystem(store.spark, store.root), f"{store.root}/grids/{name}"
+    if not files.exists(path):
+        n_partitions = state_partitions or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        files.publish_text(path, str(max(2, math.ceil(math.sqrt(n_partitions * _HOT_KEY_SHARE)))), store.root)
+    return int(files.read_text(path))
+
+
 def pair_streams(
     streams: Mapping[TableSpec, DataFrame],
     store: Store,
@@ -56,10 +67,16 @@ def pair_streams(
 
     Each pair is appended once to a Parquet folder, which is returned: the key, `snapshot_date`, both payloads, and
     `<table>_line_id` and `<table>_landed_at` of each side. A row is forgotten once the other stream is too far ahead.
-    The rows of a table's `hot_keys` (first key cells) are spread over many state partitions; those lists must stay
-    the same for as long as the saved progress is used.
+    A row that comes more than `max_disorder` out of order cannot be paired; the run ends with an error that counts
+    them.
+
+    A live stream cannot know which keys will be hot, so by default every key is spread over a grid of state partitions.
+    A caller who does know can name each table's `hot_keys` (first key cells) and save that replication for all others.
+    Those lists must stay the same for as long as the saved progress is used.
     """
     left_spec, right_spec = streams
+    name = f"{left_spec.name}_with_{right_spec.name}"
+    grid = F.lit(_tiles_per_side(store, name, state_partitions))
     on = [*left_spec.key, "snapshot_date"]
 
     def side(spec: TableSpec) -> DataFrame:
@@ -70,7 +87,9 @@ def pair_streams(
         return rows.withWatermark(f"{spec.name}_instant", max_disorder)
 
     def n_tiles(spec: TableSpec) -> Column:
-        return F.when(F.col(spec.key[0]).isin(list((hot_keys or {}).get(spec, ()))), _HOT_KEY_TILES).otherwise(1)
+        if hot_keys is None:
+            return grid
+        return F.when(F.col(spec.key[0]).isin(list(hot_keys.get(spec, ()))), grid).otherwise(1)
 
     row_ids = (f"{left_spec.name}_line_id", f"{right_spec.name}_line_id")
     left, right = assign_tiles(side(left_spec), side(right_spec), row_ids, n_tiles(left_spec), n_tiles(right_spec))
@@ -83,6 +102,7 @@ def pair_streams(
     in_time = f"{within('landed_at', max_wait_hours)} AND {within('instant', max_wait_hours + _CLOCK_CHANGE_HOURS)}"
     pairs = left.join(right, [*on, *TILE]).where(in_time).drop(*TILE, *(f"{spec.name}_instant" for spec in streams))
 
-    name = f"{left_spec.name}_with_{right_spec.name}"
-    drain(pairs.writeStream.format("parquet").option("path", f"{store.root}/{name}"), store, name, state_partitions)
+    writer = pairs.writeStream.format("parquet").option("path", f"{store.root}/{name}")
+    if n_dropped := drain(writer, store, name, state_partitions):
+        raise RuntimeError(f"{n_dropped} tiled rows came more than {max_disorder} out of order and were not paired")
     return store.spark.read.schema(pairs.schema).parquet(f"{store.root}/{name}")

@@ -17,20 +17,15 @@ from snapsync.operators.sequences import SEQUENCE, SLICE, number_sequences, slic
 from snapsync.operators.temporal import to_versions
 from snapsync.scratch import materialize
 from snapsync.sources.archive import ARRIVAL_ORDER, archive_schema
-from snapsync.sources.store import Store
+from snapsync.sources.store import Store, rows_with_keys
 from snapsync.spec import ROW_HASH, TableSpec
 from snapsync.streaming.runner import drain, for_each_batch
 
 
-def next_changes(rows: DataFrame, emitted: DataFrame, spec: TableSpec) -> DataFrame:
-    """The arriving rows that differ from their key's previous one, numbered on from the changes `emitted` before."""
+def next_changes(rows: DataFrame, last_emitted: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keyed rows that differ from their key's previous one, following each key's `last_hash` and `last_no`."""
     key = spec.key
-    arrivals = slice_in_order(fingerprint_rows(keyed_rows(rows, spec), spec), [*key, *ARRIVAL_ORDER])
-    last_emitted = (
-        spread_join(emitted, arrivals.select(*key).distinct(), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.max_by(ROW_HASH, "change_no").alias("last_hash"), F.max("change_no").alias("last_no"))
-    )
+    arrivals = slice_in_order(fingerprint_rows(rows, spec), [*key, *ARRIVAL_ORDER])
     compared = spread_join(with_previous(arrivals, key, SEQUENCE, ROW_HASH, "previous_hash"), last_emitted, key, "left")
     changes = compared.where(f"{ROW_HASH} IS DISTINCT FROM coalesce(previous_hash, last_hash)")
     within_slice = F.row_number().over(Window.partitionBy(*key, SLICE).orderBy(SEQUENCE))
@@ -40,15 +35,25 @@ def next_changes(rows: DataFrame, emitted: DataFrame, spec: TableSpec) -> DataFr
 
 
 def changes_stream(stream: DataFrame, store: Store, spec: TableSpec) -> DataFrame:
-    """Append each new or changed row to a stored log exactly once, and return the log."""
+    """Append each new or changed row to a stored log exactly once, and return the log.
+
+    One row per key holds the last change, and is brought up to date from the log's newest rows before each batch.
+    """
     schema = f"{archive_schema(spec)}, {ROW_HASH} bigint, {CHANGE_CLASS} string, change_no int"
     log = store.table(f"{spec.name}_changes").create(schema, ["line_id"])
+    last = store.table(f"{spec.name}_last_change")
+    last.create(f"{spec.ddl(spec.key)}, last_hash bigint, last_no int", spec.key)
+    newest = F.max_by(ROW_HASH, "change_no").alias("last_hash"), F.max("change_no").alias("last_no")
 
     def emit(rows: DataFrame, batch: str) -> None:
-        if not log.has_applied(batch):
-            log.append(next_changes(rows, log.read(), spec), batch)
+        if log.has_applied(batch):
+            return
+        logged = log.read(since=last.head.notes.get("log_version", 0))
+        last.upsert(logged.groupBy(*spec.key).agg(*newest), log_version=log.version)
+        log.merge_small_parts()
+        log.append(next_changes(rows, last.lookup(["last_hash", "last_no"], keys=rows), spec), batch)
 
-    drain(for_each_batch(stream, emit), store, f"{spec.name}_changes")
+    drain(for_each_batch(keyed_rows(stream, spec), emit), store, f"{spec.name}_changes")
     return log.read()
 
 
@@ -65,8 +70,10 @@ def history_stream(stream: DataFrame, store: Store, spec: TableSpec) -> DataFram
     def repair(rows: DataFrame, batch: str) -> None:
         if history.has_applied(batch):
             return
-        observations.append(last_wins(rows, per_snapshot, ["line_id"]), batch)
-        touched = observations.read().join(rows.select(*key).distinct(), key, "left_semi")
+        if not observations.has_applied(batch):
+            observations.merge_small_parts()
+            observations.append(last_wins(rows, per_snapshot, ["line_id"]), batch)
+        touched = rows_with_keys(observations.read(), rows, key)
         history.upsert(to_versions(last_wins(touched, per_snapshot, ["line_id"]), key, spec.payload), batch)
 
     drain(for_each_batch(keyed_rows(stream, spec), repair), store, f"{spec.name}_versions")

@@ -6,13 +6,14 @@ import math
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snapsync.scratch import scratch_path
 from snapsync.session import run_together
 from snapsync.sources.archive import ARRIVAL_ORDER, Archive, archive_schema
-from snapsync.sources.filesystem import FileSystem
+from snapsync.sources.filesystem import FileSystem, literal_path
 from snapsync.sources.landing import FILE_KEY, delivery_folder, landed_dates, write_landing
+from snapsync.sources.store import Store
 from snapsync.spec import TableSpec
 from snapsync.streaming.tables import FILES_PER_BATCH
 
@@ -21,27 +22,46 @@ MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def _require_same_archive(files: FileSystem, waiting_folder: str) -> None:
+    """The folder's name holds the number of archived rows, so that a grown archive is not passed over in silence."""
+    if not files.exists(waiting_folder):
+        raise ValueError("the archive has changed since this backfill began; use a new store")
+
+
+def arriving_rows(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files, with the columns of the archive, that appear in a folder."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(archive_schema(spec)).parquet(literal_path(folder))
+
+
 class Inbox:
-    """An archived table cut into files by arrival time, which are moved into a watched folder a share at a time."""
+    """An archived table cut into files by arrival time, which are moved into a watched folder a share at a time.
 
-    def __init__(self, archive: Archive, spec: TableSpec, min_batches: int = MIN_BATCHES) -> None:
+    Both lie under `home`, by default in scratch space. If that holds an earlier inbox, it is taken up where it was
+    left.
+    """
+
+    def __init__(
+        self, archive: Archive, spec: TableSpec, min_batches: int = MIN_BATCHES, home: str | None = None
+    ) -> None:
         spark, rows = archive.spark, archive.lines(spec)
-        self._waiting_folder = scratch_path(spark, "waiting")
-        self._folder = scratch_path(spark, "inbox")
-        self._files = FileSystem(spark, self._folder)
-        self._files.make_folder(self._folder)
+        home = home or scratch_path(spark, "replay")
+        self._files = FileSystem(spark, home)
 
         # A batch has at most one file per core, so it is bounded by the cluster and not by the table.
         n_rows, cores = rows.count(), spark.sparkContext.defaultParallelism
         files_per_batch = min(n_rows // (min_batches * MIN_ROWS_PER_FILE) or 1, cores)
-        n_files = max(files_per_batch * min_batches, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-        rows.repartitionByRange(n_files, *ARRIVAL_ORDER).write.parquet(self._waiting_folder)
-        self._names = sorted(self._files.names(self._waiting_folder), key=lambda name: (len(name), name))
-        self._n_delivered = 0
+        self._waiting_folder, self._folder = f"{home}/waiting-{n_rows}", f"{home}/inbox"
+        if not self._files.exists(self._folder):
+            n_files = max(files_per_batch * min_batches, math.ceil(n_rows / MAX_ROWS_PER_FILE))
+            rows.repartitionByRange(n_files, *ARRIVAL_ORDER).write.parquet(self._waiting_folder)
+            self._files.make_folder(self._folder)
+        _require_same_archive(self._files, self._waiting_folder)
+        delivered = self._files.names(self._folder)
+        self._names = sorted(delivered + self._files.names(self._waiting_folder), key=lambda name: (len(name), name))
+        self._n_delivered = len(delivered)
         self._first_millis = time.time_ns() // 1_000_000
-
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        self.stream = reader.schema(archive_schema(spec)).parquet(self._folder)
+        self.stream = arriving_rows(spark, self._folder, spec, files_per_batch)
 
     def deliver(self, share: float) -> None:
         """Bring the inbox up to this share of all files. The file source takes them in order of modification."""
@@ -49,12 +69,18 @@ class Inbox:
         for number, name in enumerate(self._names[self._n_delivered : due], start=self._n_delivered):
             self._files.move(f"{self._waiting_folder}/{name}", f"{self._folder}/{name}")
             self._files.set_modified(f"{self._folder}/{name}", self._first_millis + number)
-        self._n_delivered = due
+        self._n_delivered = max(due, self._n_delivered)
 
 
-def replay(archive: Archive, tables: Sequence[TableSpec], run: Callable[..., DataFrame], n_runs: int = 2) -> DataFrame:
-    """Deliver the tables in instalments, calling `run` with their streams after each. Returns its last result."""
-    inboxes = run_together(archive.spark, lambda spec: Inbox(archive, spec), tables)
+def replay(
+    archive: Archive, tables: Sequence[TableSpec], store: Store, run: Callable[..., DataFrame], n_runs: int = 2
+) -> DataFrame:
+    """Deliver the tables in instalments, calling `run` with their streams after each. Returns its last result.
+
+    The files lie in the store, beside the progress that refers to them, so a backfill that stopped can be resumed.
+    """
+    home = f"{store.root}/replay"
+    inboxes = run_together(store.spark, lambda spec: Inbox(archive, spec, home=f"{home}/{spec.name}"), tables)
 
     def instalment(number: int) -> DataFrame:
         for inbox in inboxes:
@@ -66,15 +92,18 @@ def replay(archive: Archive, tables: Sequence[TableSpec], run: Callable[..., Dat
     return instalment(n_runs)
 
 
-def replay_landing(lines: DataFrame, run: Callable[[str, int], None]) -> None:
+def replay_landing(lines: DataFrame, store: Store, run: Callable[[str, int], None]) -> None:
     """Land a table of lines as gzipped files: first the newest delivery, which readers want soonest, then the rest.
 
     After each instalment, `run` is called with the landing folder and the number of files to take per batch.
     """
     spark = lines.sparkSession
-    waiting, landing = write_landing(lines), scratch_path(spark, "landing")
+    waiting, landing = f"{store.root}/replay/waiting-{lines.count()}", f"{store.root}/replay/landing"
     files = FileSystem(spark, landing)
-    files.make_folder(landing)
+    if not files.exists(landing):
+        write_landing(lines, waiting)
+        files.make_folder(landing)
+    _require_same_archive(files, waiting)
     files_per_batch = min(lines.select(*FILE_KEY).distinct().count() // 2 + 1, FILES_PER_BATCH)
     dates = landed_dates(spark, waiting)
     for instalment in (dates[-1:], dates[:-1]):

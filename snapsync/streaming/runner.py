@@ -8,14 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from snapsync.scratch import scratch_scope
 from snapsync.sources.store import Store
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
+_POLL_SECONDS = 5
 
 
-def drain(writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None) -> None:
-    """Process all available input in bounded batches, and stop.
+def drain(writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None) -> int:
+    """Process all available input in bounded batches, and return how many rows came too late for a watermark.
 
     Progress is saved inside the store under `name`, so it always belongs to the tables beside it. A stream's number
     of `state_partitions` is fixed by its first run.
@@ -30,9 +32,22 @@ def drain(writer: DataStreamWriter, store: Store, name: str, state_partitions: i
             query = writer.start()
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+    n_dropped, has_ended = {}, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            n_dropped[batch.batchId] = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    return sum(n_dropped.values())
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """A writer that hands each batch to `apply`, with a label that sorts in batch order and repeats on a replay."""
-    return stream.writeStream.foreachBatch(lambda rows, batch_id: apply(rows, f"{batch_id:012d}"))
+    """A writer that hands each batch to `apply`, with a label that sorts in batch order and repeats on a replay.
+
+    The scratch space that a batch uses is freed when it ends.
+    """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(rows, f"{batch_id:012d}")
+
+    return stream.writeStream.foreachBatch(run)

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapsync.operators.clean import keyed_rows
 from snapsync.operators.dedupe import last_wins
-from snapsync.operators.merge import changed_rows, fingerprint_rows, prefixed, with_identity
+from snapsync.operators.merge import changed_rows, fingerprint_rows, later_rows, with_cells_hash, with_identity
 from snapsync.plans.dimensions import ListTables
 from snapsync.plans.table_sync import Quarantine, stored_schema
 from snapsync.session import run_together
 from snapsync.sources.archive import ARRIVAL_ORDER
 from snapsync.sources.delivery import LINE_ORDER
 from snapsync.sources.filesystem import literal_path
-from snapsync.sources.landing import DumpFiles, files_begun_by, scan_landing
+from snapsync.sources.landing import DumpFiles, scan_landing, whole_files
 from snapsync.sources.store import Store, StoredTable
 from snapsync.sources.tsv import delivered_dates, read_snapshot
-from snapsync.spec import ROW_HASH, ListSpec, TableSpec
+from snapsync.spec import CELLS_HASH, ROW_HASH, ListSpec, TableSpec
 from snapsync.streaming.runner import drain, for_each_batch
 
 FILES_PER_BATCH = 1000
@@ -30,17 +31,19 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 def upsert_arrivals(table: StoredTable, spec: TableSpec, rows: DataFrame) -> int:
     """Store each key's last row to arrive if it differs from the stored one, and return the number written.
 
-    Cells are compared along with the fingerprint, which alone would miss a separator that moved between cells.
+    Of the stored table only the batch's keys and their hashes are read. The fingerprint alone would miss a separator
+    that moved between cells, so `cells_hash` is compared too.
     """
     arrivals = with_identity(keyed_rows(rows, spec), spec)
-    winners = fingerprint_rows(last_wins(arrivals, spec.identity, ARRIVAL_ORDER), spec)
-    guard = (ROW_HASH, *spec.payload)
+    winners = with_cells_hash(fingerprint_rows(last_wins(arrivals, spec.identity, ARRIVAL_ORDER), spec), spec)
+    guard = (ROW_HASH, CELLS_HASH)
     return table.upsert(changed_rows(winners, table.lookup(guard, keys=arrivals), spec.identity, guard))
 
 
 def upsert_stream(stream: DataFrame, store: Store, spec: TableSpec) -> DataFrame:
     """Merge arriving rows into the stored table, and return it. A row wins by arriving later, not by being newer."""
-    table = store.table(spec.name).create(stored_schema(spec, "landed_at timestamp_ntz"), spec.identity)
+    schema = stored_schema(spec, f"{CELLS_HASH} bigint, landed_at timestamp_ntz")
+    table = store.table(spec.name).create(schema, spec.identity)
     drain(for_each_batch(stream, lambda rows, _: upsert_arrivals(table, spec, rows)), store, spec.name)
     return table.read()
 
@@ -58,10 +61,8 @@ def _merge_newer(table: StoredTable, spec: TableSpec, rows: DataFrame) -> None:
     """Store each key's row unless the stored one comes from a later snapshot, folder or line."""
     key = spec.identity
     placed = with_identity(rows.select(*spec.columns, *_POSITION), spec)
-    stored = prefixed(table.lookup(_POSITION), key, _POSITION, "stored")
-    incoming, held = (", ".join(f"{prefix}{name} AS {name}" for name in _POSITION) for prefix in ("", "stored_"))
-    compared = last_wins(placed, key, _POSITION).join(stored, list(key), "left")
-    table.upsert(fingerprint_rows(compared.where(f"struct({incoming}) > struct({held})"), spec))
+    newer = later_rows(last_wins(placed, key, _POSITION), table.lookup(_POSITION, keys=placed), key, _POSITION)
+    table.upsert(fingerprint_rows(newer, spec))
 
 
 def watch_landing(
@@ -70,20 +71,20 @@ def watch_landing(
     """Merge the files that have newly appeared in a landing folder into their tables, in whatever order they came.
 
     Rows keep their place in the feed, so a late file never undoes newer data. The stream only lists files; each
-    batch of them is then read like any delivery, because a line needs its file's header.
+    batch of them is then read like any delivery, because a line needs its file's header. A file in pieces is read
+    again whenever one of them is new, and its quarantined lines are replaced.
     """
     spark, position = store.spark, "snapshot_date date, folder string, line_no bigint"
     stored = {spec: store.table(spec.name).create(stored_schema(spec, position), spec.identity) for spec in tables}
 
     def load_files(listing: DataFrame, batch: str) -> None:
-        paths = files_begun_by(spark, [row.path for row in listing.collect()])
-        if not paths:
-            return
-        dumps = DumpFiles.unpack(scan_landing(spark, landing, paths))
+        dumps = DumpFiles.unpack(scan_landing(spark, landing, whole_files([row.path for row in listing.collect()])))
         delivered = delivered_dates(dumps, tables)
 
         def load(spec: TableSpec) -> None:
-            _merge_newer(stored[spec], spec, Quarantine(store, spec).screen(read_snapshot(dumps, spec), batch))
+            quarantine = Quarantine(store, spec)
+            quarantine.forget(dumps.index.where(F.col("file_name") == spec.file_name))
+            _merge_newer(stored[spec], spec, quarantine.screen(read_snapshot(dumps, spec), batch))
 
         run_together(spark, load, [spec for spec in tables if spec.name in delivered])
 

@@ -11,7 +11,7 @@ from snapsync.operators.merge import fingerprint_rows
 from snapsync.session import local_frame
 from snapsync.sources.chunks import write_chunks
 from snapsync.sources.landing import DumpFiles, scan_folder, scan_landing, write_landing
-from snapsync.sources.tsv import read_deliveries, read_snapshot
+from snapsync.sources.tsv import read_deliveries, read_snapshot, route_files
 from snapsync.spec import Field, TableSpec
 from tests.support import WEEKS, drop_folder, rows_of, settings, write_dump
 
@@ -87,6 +87,18 @@ def test_a_large_file_is_written_and_read_in_pieces(spark):
     assert rows_of(lines, "file_name", "line_no", "line_text") == [("big.tsv.gz", n, str(n)) for n in range(1, 3001)]
 
 
+@pytest.mark.parametrize("n_pieces", ["1", "8"])
+def test_byte_order_marks_and_names_that_spark_hides_survive_landing(spark, n_pieces):
+    files = [("a", RATINGS.file_name), ("a", f"{RATINGS.file_name}._COPYING_"), ("b._COPYING_", "x._COPYING_")]
+    expected = [(*file, n, "\N{BYTE ORDER MARK}" * (1 + n % 2) + "tconst") for file in files for n in range(1, 200)]
+    rows = [(number, WEEKS[0], folder, name, text) for number, (folder, name, _, text) in enumerate(expected)]
+    split = {"spark.sql.shuffle.partitions": n_pieces, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, split):
+        dumps = DumpFiles.unpack(scan_landing(spark, write_landing(local_frame(spark, rows, LINES))))
+    assert rows_of(dumps.lines(), "folder", "file_name", "line_no", "line_text") == expected
+    assert rows_of(route_files(dumps.files(), TABLES), "status") == [("missing_key",), *[("unknown_name",)] * 2]
+
+
 def test_landing_a_file_again_replaces_its_copy(spark, tmp_path):
     def land(name, lines):
         rows = [(n, WEEKS[0], "a", *line) for n, line in enumerate(lines)]

@@ -1,16 +1,20 @@
 """Stopping, replaying and cutting streams differently never changes their result."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapsync.film import RATINGS, TITLES
+from snapsync.jobs.streams import stream_upsert
+from snapsync.scratch import materialize
+from snapsync.session import run_together
 from snapsync.sources.archive import Archive
 from snapsync.sources.store import StoredTable
 from snapsync.streaming.arrivals import metrics_stream, pair_streams
 from snapsync.streaming.changes import changes_stream, history_stream
-from snapsync.streaming.replay import Inbox
+from snapsync.streaming.replay import Inbox, arriving_rows
 from snapsync.streaming.runner import drain, for_each_batch
 from snapsync.streaming.tables import upsert_stream, watch_landing
 from tests.support import WEEKS, drop_folder, executed_plan, rows_of, settings, write_archive, write_dump
@@ -32,6 +36,12 @@ def delivered(spark, folder, spec, rows, n_batches):
     return inbox.stream
 
 
+def land(folder, spec, name, rows):
+    """Add a file of rows to the table's folder under `source`."""
+    (folder / "source" / spec.name).mkdir(parents=True, exist_ok=True)
+    Path(write_archive(folder, spec, rows), f"{spec.name}.parquet").rename(folder / "source" / spec.name / name)
+
+
 @pytest.mark.parametrize(
     ("run", "columns", "expected"),
     [
@@ -105,6 +115,45 @@ def test_pairing_spreads_hot_keys_and_forgets_old_rows(spark, store, tmp_path):
     assert rows_of(waiting.select(f"value.{TITLES.name}_line_id").distinct()) == [(22,), (25,)]
 
 
+def test_rows_too_late_to_be_paired_end_the_run_with_an_error(spark, store, tmp_path):
+    def land_and_pair(name, hour):
+        for spec, cells in ((TITLES, [None] * 8), (RATINGS, ["5.0", "1"])):
+            land(tmp_path, spec, name, [(0, hour, "tt1", *cells)])
+        sides = {spec: arriving_rows(spark, f"{tmp_path}/source/{spec.name}", spec, 1) for spec in (TITLES, RATINGS)}
+        return pair_streams(sides, store, 24, state_partitions=1)
+
+    assert land_and_pair("first", 900).count() == 1
+    with pytest.raises(RuntimeError, match="out of order"):
+        land_and_pair("second", 1)
+
+
+def test_a_job_resumes_from_a_kept_store_with_what_is_new_in_its_source(spark, store, tmp_path):
+    for name, rows in (("first", ARRIVALS[:2]), ("second", ARRIVALS[4:5])):
+        land(tmp_path, RATINGS, name, rows)
+        result = stream_upsert(spark, "unused", store.root, str(tmp_path / "source"))
+    assert rows_of(result) == [("tt1", "7.0", "1"), ("tt2", "5.0", "1")]
+    assert [part.n_rows for part in store.table(RATINGS.name).head.parts] == [2, 1]
+
+
+def test_a_backfill_into_a_kept_store_is_not_repeated(spark, store, tmp_path):
+    first = rows_of(stream_upsert(spark, write_archive(tmp_path, RATINGS, ARRIVALS[:2]), store.root))
+    version = store.table(RATINGS.name).version
+    assert rows_of(stream_upsert(spark, str(tmp_path), store.root)) == first
+    assert store.table(RATINGS.name).version == version
+    with pytest.raises(ValueError, match="archive has changed"):
+        stream_upsert(spark, write_archive(tmp_path, RATINGS, ARRIVALS), store.root)
+
+
+def test_a_batch_frees_its_scratch_space(spark, store, tmp_path):
+    files = []
+
+    def spill(rows, _):
+        files.extend(*run_together(spark, lambda batch: materialize(batch).inputFiles(), [rows]))
+
+    drain(for_each_batch(delivered(spark, tmp_path, RATINGS, ARRIVALS, n_batches=1), spill), store, "spill")
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_a_late_file_never_undoes_newer_data(store, tmp_path):
     landing, header = tmp_path / "landing [new]", "tconst\taverageRating\tnumVotes"
     write_dump(drop_folder(landing, 0), RATINGS.file_name, [header, "tt1\t1.0\t1"])
