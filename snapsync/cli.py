@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import dropwhile
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from snapsync import film
 from snapsync.jobs import all_jobs
 from snapsync.plans.dimensions import ListTables
-from snapsync.plans.feed_sync import Mode, sync_deliveries, sync_delivery, synced_through
+from snapsync.plans.feed_sync import Mode, sync_deliveries, sync_delivery
 from snapsync.plans.ledger import now, read_ledger
-from snapsync.plans.publish import publish_feed
+from snapsync.plans.publish import publish_feed, sync_database
 from snapsync.plans.table_sync import SyncedTable
-from snapsync.session import build_session
-from snapsync.sources.jdbc import Database
+from snapsync.session import build_session, local_frame
+from snapsync.sources.filesystem import FileSystem
+from snapsync.sources.jdbc import Database, DatabaseTable
 from snapsync.sources.landing import delivery_folder, landed_dates, scan_folder, scan_landing
 from snapsync.sources.store import Store
 from snapsync.sources.tsv import read_deliveries
@@ -29,6 +31,8 @@ from snapsync.streaming.tables import FILES_PER_BATCH, watch_landing
 
 Arguments = argparse.Namespace
 
+_LISTINGS = "snapshot_date date, listing string, build string"
+
 
 def _store(args: Arguments) -> Store:
     return Store(build_session(), args.store)
@@ -38,14 +42,24 @@ def _feed(args: Arguments) -> FeedSpec:
     return FeedSpec.from_dict(json.loads(args.feed.read_text())) if args.feed else film.FEED
 
 
+def _database(args: Arguments) -> Database:
+    return Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+
+
+def _build(store: Store, feed: FeedSpec) -> str:
+    return max(SyncedTable(store, spec).create().build for spec in feed.tables)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _stop_if_refused(store: Store, since: datetime) -> None:
-    refusals = read_ledger(store).where("status = 'refused'").where(F.col("started_at") >= since)
-    if refused := sorted(name for (name,) in refusals.select("table_name").distinct().collect()):
-        raise SystemExit(f"refused because of invalid rows: {', '.join(refused)}")
+def _stop_if_unloaded(store: Store, since: datetime) -> None:
+    """End with an error if this run has left any snapshot unloaded."""
+    unloaded = read_ledger(store).where(F.col("started_at") >= since).where("status = 'refused' OR error IS NOT NULL")
+    reason = "coalesce(error, 'refused because of invalid rows')"
+    if found := unloaded.selectExpr(f"concat({reason}, ': ', table_name, ' of ', snapshot_date)").collect():
+        raise SystemExit("\n".join(sorted(line for (line,) in found)))
 
 
 def load(args: Arguments) -> None:
@@ -57,19 +71,24 @@ def load(args: Arguments) -> None:
     if not deliveries or (missing and args.mode == Mode.FULL):
         raise SystemExit(f"{args.input} lacks {', '.join(missing)}")
     sync_delivery(store, feed, deliveries[0], args.mode, args.strict, args.force)
-    _stop_if_refused(store, started_at)
+    _stop_if_unloaded(store, started_at)
 
 
 def sync(args: Arguments) -> None:
-    """Load, in date order, the deliveries of a landing folder that the store does not hold yet."""
+    """Load, in date order, the deliveries of a landing folder from the first that is new or has changed."""
     store, feed, started_at = _store(args), _feed(args), now()
     landed = landed_dates(store.spark, args.input)
     if not landed:
         raise SystemExit(f"{args.input} has no folder snapshot_date=<date>")
-    done = synced_through(store, feed) or date.min
-    if pending := [delivery_folder(args.input, day) for day in landed if day > done]:
+    files, seen = FileSystem(store.spark, args.input), store.table("landing_listings").create(_LISTINGS)
+    listings = [(day, files.listing_digest(delivery_folder(args.input, day))) for day in landed]
+    # A listing counts as seen only by the build of the tables that it was merged into.
+    known = set(map(tuple, seen.read().where(F.col("build") == _build(store, feed)).drop("build").collect()))
+    if pending := [delivery_folder(args.input, day) for day, _ in dropwhile(known.__contains__, listings)]:
         deliveries = read_deliveries(scan_landing(store.spark, args.input, pending), feed.tables)
-        _stop_if_refused(sync_deliveries(store, feed, deliveries, args.strict), started_at)
+        _stop_if_unloaded(sync_deliveries(store, feed, deliveries, args.strict), started_at)
+        build = _build(store, feed)
+        seen.replace(local_frame(store.spark, [(*listing, build) for listing in listings], _LISTINGS).coalesce(1))
 
 
 def watch(args: Arguments) -> None:
@@ -81,9 +100,18 @@ def watch(args: Arguments) -> None:
 
 
 def publish(args: Arguments) -> None:
-    """Upsert the stored tables into a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    for name, n_rows in publish_feed(_store(args), _feed(args), Database(args.url, properties), args.recreate).items():
+    """Upsert the stored tables into a relational database, recreating its tables for a new build of the store."""
+    for name, n_rows in publish_feed(_store(args), _feed(args), _database(args), args.recreate).items():
+        print(f"{name}: {n_rows} rows written")
+
+
+def adopt(args: Arguments) -> None:
+    """Merge one delivery straight into database tables that another loader made, without altering or reloading them."""
+    store, feed = _store(args), _feed(args)
+    tables = [DatabaseTable(store.spark, _database(args), spec, plain=True) for spec in feed.tables]
+    if not (deliveries := read_deliveries(scan_folder(store.spark, args.input, args.date), feed.tables)):
+        raise SystemExit(f"{args.input} has no file of the feed")
+    for name, n_rows in sync_database(store, tables, deliveries).items():
         print(f"{name}: {n_rows} rows written")
 
 
@@ -152,10 +180,12 @@ def build_parser() -> argparse.ArgumentParser:
     reading_command(sync)
     reading_command(watch, can_refuse=False).add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
-    options = command(publish)
-    options.add_argument("--url", required=True, help="JDBC address")
-    options.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
-    options.add_argument("--recreate", action="store_true", help="drop the database's tables first")
+    publishing, adopting = command(publish), reading_command(adopt, can_refuse=False)
+    for options in (publishing, adopting):
+        options.add_argument("--url", required=True, help="JDBC address")
+        options.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
+    publishing.add_argument("--recreate", action="store_true", help="drop the database's tables first")
+    adopting.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
     command(migrate)
     command(compact)
     command(ledger).add_argument("--rows", type=int, default=20)

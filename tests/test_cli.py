@@ -56,6 +56,18 @@ def test_a_declared_feed_from_files_to_a_database(spark, store, shop, tmp_path,
     assert "products: up to date" in printed and f"{store.root}/products/v" in printed
 
 
+def test_a_second_folder_of_a_synced_date_is_merged(store, shop, tmp_path):
+    landing = tmp_path / "landing"
+    write_dump(drop_folder(landing, 0), "products.tsv", ["Sku\tTags", "a\told"])
+    write_dump(drop_folder(landing, 1), "products.tsv", ["Sku\tTags", "a\tnew"])
+    shop("sync", "--input", landing)
+    write_dump(drop_folder(landing, 0, "b"), "products.tsv", ["Sku\tTags", "b\tlate"])
+    with pytest.raises(SystemExit, match="would undo"):
+        shop("load", "--input", drop_folder(landing, 0, "b"), "--date", WEEKS[0])
+    shop("sync", "--input", landing)
+    assert rows_of(store.read("products"), "sku", "tags") == [("a", "new"), ("b", "late")]
+
+
 def test_watching_also_fills_the_dimension(store, shop, tmp_path):
     write_dump(drop_folder(tmp_path / "landing", 0), "products.tsv", ["Sku\tTags", "a\tred,big"])
     shop("watch", "--input", tmp_path / "landing")
