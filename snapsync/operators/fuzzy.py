@@ -14,6 +14,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.operators.joins import tiled_join
+from snapsync.scratch import materialize
+
 MAX_DISTANCE = 2
 
 _SEGMENTS = 5
@@ -45,21 +48,26 @@ def _signatures(texts: DataFrame, column: str, cuts: Iterable[tuple[int, int, in
     )
 
 
-def close_matches(terms: DataFrame, names: DataFrame) -> DataFrame:
-    """Every `term` and `name` whose `distance` in code point edits is at most two. Both inputs hold distinct texts."""
-    indexed = _signatures(names, "name", ((*pair, 0, 0) for pair in _SEGMENT_PAIRS))
-    probes = _signatures(terms, "term", ((*pair, *growth) for pair in _SEGMENT_PAIRS for growth in _growths(*pair)))
-    # Spark sizes a side before its rows are multiplied, and would broadcast one that is far too large.
-    candidates = probes.join(indexed.hint("merge"), "signature")
-    compared = candidates.withColumn("distance", F.levenshtein("term", "name", MAX_DISTANCE))
+def close_matches(terms: DataFrame, names: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Every `term` and `name` whose `distance` in code point edits is at most one or two.
+
+    Both inputs hold distinct texts and are read twice. Short texts share signatures, so the join is cut into tiles.
+    """
+    if max_distance == 1:
+        cuts = [(segment, segment, growth, 0) for segment in range(_SEGMENTS) for growth in (-1, 0, 1)]
+    else:
+        cuts = [(*pair, *growth) for pair in _SEGMENT_PAIRS for growth in _growths(*pair)]
+    indexed = _signatures(names, "name", (cut for cut in cuts if cut[2:] == (0, 0)))
+    candidates = tiled_join(_signatures(terms, "term", cuts), indexed, ["signature"], ("term", "name"))
+    compared = candidates.withColumn("distance", F.levenshtein("term", "name", max_distance))
     return compared.where("distance >= 0").select("term", "name", "distance").distinct()
 
 
 def closest_matches(terms: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows of `close_matches` that are needed to find each term's nearest names. Both inputs are read twice.
-
-    A term that is itself a name has no closer one, and is not searched any further.
-    """
+    """Each `term` with its nearest names within two edits. A term is searched further only while it has no match."""
     as_terms = names.selectExpr("name AS term")
-    exact = terms.join(as_terms, "term", "left_semi").selectExpr("term", "term AS name", "0 AS distance")
-    return exact.unionByName(close_matches(terms.join(as_terms, "term", "left_anti"), names))
+    found = terms.join(as_terms, "term", "left_semi").selectExpr("term", "term AS name", "0 AS distance")
+    unmatched = materialize(terms.join(as_terms, "term", "left_anti"))
+    one_edit = materialize(close_matches(unmatched, names, 1))
+    two_edits = close_matches(unmatched.join(one_edit, "term", "left_anti"), names)
+    return found.unionByName(one_edit).unionByName(two_edits)

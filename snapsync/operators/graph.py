@@ -7,16 +7,15 @@ what the loss of an executor costs.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.joins import spread_join
 from snapsync.scratch import materialize, save
-from snapsync.session import union_all
+from snapsync.sources.store import Store
 
 _ITERATIONS_PER_WRITE = 2
+_SHARE_TO_PRUNE = 0.3
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -56,24 +55,29 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each `member` that the sources reach, with its `distance` in shared groups and `via`, its least predecessor."""
-    edges = memberships
-    levels = [save(sources.selectExpr("member", "0 AS distance", "if(false, member, NULL) AS via"))]
-    for distance in count(1):
-        frontier = levels[-1].rows.select("member")
+    """Each `member` that the sources reach, with its `distance` in shared groups and `via`, its least predecessor.
+
+    The levels are appended to one table. Whenever a share of the remaining members is finished, their memberships are
+    dropped, so a long tail of levels reads ever less.
+    """
+    edges, n_members, n_finished = memberships, memberships.select("member").distinct().count(), 0
+    level = sources.selectExpr("member", "0 AS distance", "if(false, member, NULL) AS via")
+    reached = Store(memberships.sparkSession).table("reached").create(level.schema)
+    versions = [reached.version]
+    while n_reached := reached.append(level):
+        if n_finished >= n_members * _SHARE_TO_PRUNE:
+            finished = reached.read().where(F.col("distance") < len(versions) - 1).select("member")
+            edges = materialize(spread_join(edges, finished, "member", "left_anti"))
+            n_members, n_finished = n_members - n_finished, 0
+        # A neighbour of the frontier is at most one level behind it, so older levels need no check.
+        frontier, recent = (reached.read(since=versions[-back:][0]).select("member") for back in (1, 2))
         groups = spread_join(edges, frontier, "member", "left_semi").groupBy("group").agg(F.min("member").alias("via"))
         neighbours = spread_join(edges, groups, "group").groupBy("member").agg(F.min("via").alias("via"))
-        # A neighbour of the frontier is at most one level behind it, so older levels need no check.
-        recent = union_all(level.rows.select("member") for level in levels[-2:])
-        level = save(neighbours.join(recent, "member", "left_anti").withColumn("distance", F.lit(distance)))
-        if not level.n_rows:
-            break
-        if level.n_rows * 10 < levels[-1].n_rows:
-            # The bulk has been reached. Drop its memberships, so that the long tail of levels reads little.
-            finished = union_all(done.rows.select("member") for done in levels)
-            edges = materialize(spread_join(edges, finished, "member", "left_anti"))
-        levels.append(level)
-    return union_all(level.rows for level in levels)
+        level = neighbours.join(recent, "member", "left_anti").withColumn("distance", F.lit(len(versions)))
+        n_finished += n_reached
+        reached.merge_small_parts()
+        versions.append(reached.version)
+    return reached.read()
 
 
 def centrality(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -125,7 +125,7 @@ def _shared_groups(pairs: DataFrame, memberships: DataFrame, attendance: DataFra
         *_PAIR, "family", "if(n_a < n_b, member_a, member_b) AS member", "if(n_a < n_b, member_b, member_a) AS other"
     )
     return (
-        walks.join(memberships, ["member", "family"])
+        tiled_join(materialize(walks), memberships, ["member", "family"], ("other", "group"))
         .join(memberships.selectExpr("member AS other", "group"), ["other", "group"], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_shared"))

@@ -7,9 +7,12 @@ from itertools import combinations, product
 
 import pytest
 
-from snapsync.operators.fuzzy import close_matches
+from snapsync.operators import fuzzy, graph
+from snapsync.operators.fuzzy import close_matches, closest_matches
 from snapsync.operators.graph import connected_components, find_roots, shortest_distances
+from snapsync.operators.joins import tiled_join
 from snapsync.operators.overlap import recurring_pairs, similar_sets
+from snapsync.scratch import materialize
 from snapsync.session import local_frame
 from tests.support import edit_distance, rows_of
 
@@ -86,3 +89,23 @@ def test_close_matches_finds_every_pair_within_two_edits(spark):
     expected = sorted((t, n, edit_distance(t, n, 2)) for t in terms for n in names if edit_distance(t, n, 2) <= 2)
     found = close_matches(local_frame(spark, zip(terms), "term string"), local_frame(spark, zip(names), "name string"))
     assert rows_of(found) == expected
+
+
+def test_closest_matches_of_short_names_that_share_signatures(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "tiled_join", lambda *sides: tiled_join(*sides, tile_rows=8))
+    names = [f"a{second}{third}" for second in "bcdefg" for third in "bcdefg"]
+    terms = ["abb", "abz", "zbb", "ab", "abbb", "azz", "a", "zzz", "zabbz", ""]
+    distances = [(term, name, edit_distance(term, name, 2)) for term in terms for name in names]
+    least = {term: min(distance for other, _, distance in distances if other == term) for term in terms}
+    sides = local_frame(spark, zip(terms), "term string"), local_frame(spark, zip(names), "name string")
+    found = closest_matches(*sides)
+    assert rows_of(found) == sorted(match for match in distances if match[2] == least[match[0]] <= 2)
+
+
+def test_a_long_chain_sheds_its_edges_as_it_is_walked(spark, monkeypatch):
+    pruned = []
+    monkeypatch.setattr(graph, "materialize", lambda edges: pruned.append(materialize(edges)) or pruned[-1])
+    memberships = local_frame(spark, chain(list(range(10)), 0), MEMBERSHIPS)
+    distances = shortest_distances(memberships, spark.sql("SELECT 0 AS member"))
+    assert rows_of(distances, "member", "distance") == [(member, member) for member in range(10)]
+    assert len(pruned) >= 3 and pruned[-1].count() <= 3
