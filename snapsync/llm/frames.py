@@ -52,7 +52,7 @@ def pack_in_order(rows: DataFrame, order: Sequence[str], weight: Column, capacit
 
 
 def with_edited_text(docs: DataFrame, edited: Column, text: str, length: str | None) -> DataFrame:
-    """Put `edited`, where it is not null, in place of the text, and keep the `length` column in step if there is one."""
+    """Put `edited`, where it is not null, in place of the text, and keep the `length` column, if any, in step."""
     changes = {text: F.coalesce(edited, column(text))}
     if length in docs.columns:
         changes[length] = F.coalesce(F.length(edited), column(length))

@@ -31,7 +31,8 @@ def sign_code(vector: Column | str, n_bits: int) -> Column:
     The code is null for a vector that is null or has another length.
     """
     bits = F.transform(vector, lambda x: F.when((x > 0) & ~F.isnan(x), "1").otherwise("0"))
-    digits = F.transform(F.regexp_extract_all(F.array_join(bits, ""), F.lit("...."), 0), lambda four: F.conv(four, 2, 16))
+    nibbles = F.regexp_extract_all(F.array_join(bits, ""), F.lit("...."), 0)
+    digits = F.transform(nibbles, lambda nibble: F.conv(nibble, 2, 16))
     return F.when(F.size(vector) == n_bits, F.unhex(F.array_join(digits, "")))
 
 
@@ -41,7 +42,8 @@ def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
 
 def _first(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows of each `code` with their `place`. Spark applies the limit before the shuffle as well."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*order))).where(f"place <= {k}")
+    place = F.row_number().over(Window.partitionBy("code").orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {k}")
 
 
 def nearest_codes(
@@ -57,15 +59,16 @@ def nearest_codes(
 ) -> DataFrame:
     """The `k` nearest corpus rows of each query row: `query_id`, `place` from 1, `neighbour_id` and `distance`.
 
-    Ties go to the least id, with null last. A query that is in the corpus finds itself. Rows whose binary `code` is null
-    or not `n_bits` long neither search nor are found. Repeated rows count each time, on both sides. A corpus of fewer
-    than `k` rows is returned whole, and an empty side gives no rows. The two sizes never change the result.
+    Ties go to the least id, with null last. A query that is in the corpus finds itself. Rows whose binary `code` is
+    null or not `n_bits` long neither search nor are found. Repeated rows count each time, on both sides. A corpus of
+    fewer than `k` rows is returned whole, and an empty side gives no rows. The two sizes never change the result.
     """
     if k < 1 or n_bits < 8 or n_bits % 8:
         raise ValueError("k must be positive, and codes a whole number of bytes long")
 
     def usable(rows: DataFrame) -> DataFrame:
-        return rows.select(column(id_column).alias("id"), column(code).alias("code")).where(f"bit_length(code) = {n_bits}")
+        coded = rows.select(column(id_column).alias("id"), column(code).alias("code"))
+        return coded.where(F.bit_length("code") == n_bits)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         distances = rows = np.empty((0, 0), np.int64)
@@ -80,7 +83,8 @@ def nearest_codes(
     distinct = save(asking.select("code").distinct())
     n_shards = max(1, ceil(codes.n_rows / shard_rows))
     idle_cores = corpus.sparkSession.sparkContext.defaultParallelism // n_shards
-    n_blocks = max(1, ceil(distinct.n_rows / query_block_rows), min(idle_cores, distinct.n_rows // _MIN_QUERIES_PER_TASK))
+    worth_running = min(idle_cores, distinct.n_rows // _MIN_QUERIES_PER_TASK)
+    n_blocks = max(1, ceil(distinct.n_rows / query_block_rows), worth_running)
     blocks, shards = assign_tiles(distinct.rows, codes.rows, ("code", "draw"), F.lit(n_blocks), F.lit(n_shards))
     schema = f"code binary, id {codes.rows.schema['id'].dataType.simpleString()}, distance bigint"
     found = blocks.groupBy(*TILE).cogroup(shards.groupBy(*TILE)).applyInArrow(search_shard, schema)

@@ -30,7 +30,6 @@ from snapsync.llm.frames import column, lookup_table, pack_in_order, text_of, un
 from snapsync.llm.shingles import PrefixIndex, Similarity, cells, rare_first, shingle_set
 from snapsync.llm.tallies import TALLY_SCHEMA, sum_tallies, tally_rows
 from snapsync.operators.graph import connected_components
-from snapsync.operators.joins import spread_join
 from snapsync.scratch import materialize
 
 COUNT_BITS = 22

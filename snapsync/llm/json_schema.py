@@ -80,4 +80,5 @@ def violations(value: Column, schema: Column, depth: Column) -> Column:
 
     start = F.struct(F.array(_node(F.lit("$"), value, schema)).alias("due"), F.array().alias("found"))
     walk_type = "struct<due:array<struct<path:string,value:variant,rule:variant,kind:string>>,found:array<string>>"
-    return F.aggregate(F.sequence(F.lit(0), depth), start.cast(walk_type), descend, lambda walk: F.sort_array(walk["found"]))
+    levels = F.sequence(F.lit(0), depth)
+    return F.aggregate(levels, start.cast(walk_type), descend, lambda walk: F.sort_array(walk["found"]))

@@ -78,7 +78,7 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     scored = vectors.join(index, "term").groupBy("key", "template", "license").agg(cosine.alias("similarity"))
     # Many grants begin by reserving all rights, so that sentence decides only where nothing else is found.
-    match = F.struct((F.col("license") == PROPRIETARY).alias("reserved"), F.expr("-similarity AS remoteness"), "license")
+    match = F.expr(f"struct(license = '{PROPRIETARY}' AS reserved, -similarity AS remoteness, license)")
     return scored.where(F.col("similarity") >= min_similarity).groupBy("key").agg(F.min(match).alias("match"))
 
 
@@ -86,7 +86,8 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     """Per `directory` that has a license file in or above it: the `inherited` match and path of the nearest."""
     unrecognised = F.expr(f"struct(true AS reserved, 0D AS remoteness, '{UNRECOGNISED}' AS license)")
     candidate = F.struct(F.coalesce("match", unrecognised).alias("match"), "path")
-    declared = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min(candidate).alias("file"))
+    by_directory = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
+    declared = by_directory.agg(F.min(candidate).alias("file"))
     ancestors = F.expr("explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth)))")
     lineage = files.select("directory").distinct().select("directory", ancestors.alias("ancestor"))
     found = spread_join(lineage, declared, "ancestor")
@@ -105,9 +106,9 @@ def scan_licenses(
     """One row per file: its id and path, `license`, `similarity`, `origin` and `license_file`.
 
     `origin` is `own` if a passage of the file has a cosine of at least `min_similarity` with one of the (license,
-    wording) `templates`. Otherwise it is `inherited` from `license_file`, the best one in the nearest directory that has
-    any, or else `none`, with null in the other columns. A license file that resembles no template is `NOASSERTION`, and
-    hides those above it. Ties go to the license, and then the path, that sorts first.
+    wording) `templates`. Otherwise it is `inherited` from `license_file`, the best one in the nearest directory that
+    has any, or else `none`, with null in the other columns. A license file that resembles no template is `NOASSERTION`,
+    and hides those above it. Ties go to the license, and then the path, that sorts first.
 
     Paths are split at `/`, ignoring empty and `.` parts; begin them with the repository's name. A null path inherits
     nothing, and a null or empty text has no passage. Texts are searched whole. Repeated rows get equal results, and an
@@ -127,7 +128,8 @@ def scan_licenses(
     )
     passages = scanned.select("number", F.explode("passages").alias("passage"))
     matches = _best_templates(passages.select("passage"), templates, min_similarity)
-    own = spread_join(passages.select("number", _key("passage")), matches, "key").groupBy("number").agg(F.min("match").alias("match"))
+    recognised = spread_join(passages.select("number", _key("passage")), matches, "key")
+    own = recognised.groupBy("number").agg(F.min("match").alias("match"))
     matched = materialize(scanned.drop("passages").join(own, "number", "left"))
     resolved = spread_join(matched, _nearest_license_files(matched), "directory", "left")
     return resolved.select(
@@ -135,6 +137,6 @@ def scan_licenses(
         F.col("path").alias(path),
         F.expr("coalesce(match, inherited.match).license AS license"),
         F.expr("abs(coalesce(match, inherited.match).remoteness) AS similarity"),
-        F.expr("CASE WHEN match IS NOT NULL THEN 'own' WHEN inherited IS NULL THEN 'none' ELSE 'inherited' END AS origin"),
+        F.expr("nvl2(match, 'own', nvl2(inherited, 'inherited', 'none')) AS origin"),
         F.expr("if(match IS NULL, inherited.path, NULL) AS license_file"),
     )

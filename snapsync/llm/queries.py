@@ -96,7 +96,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest of all embeddings, by the Hamming distance of their signs, for each id that is divisible by 20."""
+    """For each id that is divisible by 20, the ten nearest embeddings by the Hamming distance of their signs."""
     codes = Archive(spark, data_dir).table("embeddings").withColumn("code", sign_code("embedding", CODE_BITS))
     return nearest_codes(codes.where("vec_id % 20 = 0"), codes, n_bits=CODE_BITS, k=10)
 
@@ -107,7 +107,7 @@ WITH codes AS (
     FROM embeddings WHERE len(embedding) = 64
 )
 SELECT asking.vec_id AS query_id,
-    (row_number() OVER (PARTITION BY asking.vec_id ORDER BY hamming(asking.code, other.code), other.vec_id))::INT AS place,
+    row_number() OVER (PARTITION BY query_id ORDER BY hamming(asking.code, other.code), other.vec_id)::INT AS place,
     other.vec_id AS neighbour_id, hamming(asking.code, other.code)::INT AS distance
 FROM codes asking JOIN codes other ON asking.vec_id % 20 = 0
 QUALIFY place <= 10
@@ -148,7 +148,7 @@ FROM revisits
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted language of every document. A third of them, chosen by a checksum of the id, is not learned from."""
+    """The predicted language of every document. A third of them, chosen by a checksum of the id, is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = Archive(spark, data_dir).table("documents")
     predicted = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
@@ -170,7 +170,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = {
             "n_tokens": id_lists.value_lengths().cast(pa.int64()),
             "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists],
-            "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in decode_lists(id_lists, tokens.value)],
+            "decoded_sha256": [
+                hashlib.sha256(text.encode()).hexdigest() for text in decode_lists(id_lists, tokens.value)
+            ],
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -79,7 +79,8 @@ def assign_shards(
     before = F.sum("count").over(Window.partitionBy(shard).orderBy(piece)) - F.col("count")
     offsets = lookup_table(sliced.groupBy(shard, piece).count().select(shard, piece, before.alias(offset))).rows
     within = F.row_number().over(Window.partitionBy(shard, piece).orderBy(draw, text_of(id_column or key)))
-    placed = sliced.join(offsets, [shard, piece]).withColumns({"shard": F.col(shard), "slot": F.col(offset) + within - 1})
+    slot = F.col(offset) + within - 1
+    placed = sliced.join(offsets, [shard, piece]).withColumns({"shard": F.col(shard), "slot": slot})
     return placed.drop(shard, piece, offset)
 
 

@@ -23,7 +23,7 @@ MESSAGES_PER_PART = 1000
 
 _CALL = ["conversation", "call_id"]
 _CALLS_TYPE = "array<struct<id:string,name:string,arguments:string>>"
-_REFERENCE = r"\$\{([^{}]+)\}"
+_PLACEHOLDER = r"\$\{([^{}]+)\}"
 _LAST_TURN = (1 << 63) - 1
 
 
@@ -44,7 +44,7 @@ def _events(messages: DataFrame) -> DataFrame:
     return steps.where("step > 0 OR size(calls) = 0 OR text <> '' OR answers IS NOT NULL").selectExpr(
         "conversation",
         "struct(turn, step) AS logged",
-        "CASE WHEN step > 0 THEN 'call' WHEN answers IS NOT NULL OR role = 'tool' THEN 'result' ELSE 'text' END AS kind",
+        "if(step > 0, 'call', if(answers IS NOT NULL OR role = 'tool', 'result', 'text')) AS kind",
         "if(step > 0, call.id, answers) AS call_id",
         "role",
         "if(step > 0, call.arguments, text) AS content",
@@ -53,14 +53,14 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _links(events: DataFrame) -> DataFrame:
-    """Per identifier that some call has: `n_calls`, `n_results`, and the place and references of a call."""
+    """Per identifier that some call has: `n_calls`, `n_results`, and the place and dependencies of a call."""
 
     def of_kind(kind: str) -> DataFrame:
         return events.where(f"kind = '{kind}' AND call_id IS NOT NULL")
 
-    references = F.array_distinct(F.regexp_extract_all("content", F.lit(_REFERENCE)))
+    dependencies = F.array_distinct(F.regexp_extract_all("content", F.lit(_PLACEHOLDER)))
     calls = of_kind("call").groupBy(*_CALL).agg(
-        F.count("*").alias("n_calls"), F.min("logged").alias("called"), F.min(references).alias("references")
+        F.count("*").alias("n_calls"), F.min("logged").alias("called"), F.min(dependencies).alias("dependencies")
     )
     results = of_kind("result").groupBy(*_CALL).agg(F.count("*").alias("n_results"))
     return materialize(calls.join(results.hint("shuffle_hash"), _CALL, "left").fillna({"n_results": 0}))
@@ -69,16 +69,17 @@ def _links(events: DataFrame) -> DataFrame:
 def _postponed(calls: DataFrame, edges: DataFrame) -> DataFrame:
     """The calls that cannot stay where they were logged, with their new `place`, or marked as `cyclic`.
 
-    A place is the logged place of some call and the chain of references that leads from there. Each round moves calls
-    behind those that they refer to, and only looks at the calls that the round before has moved. A log in a valid order
-    takes one round. A call that finds itself in its own chain closes a cycle, and stays where it is from then on.
+    A place is the logged place of some call and the chain of dependencies that leads from there. Each pass moves calls
+    behind those that they refer to, and only looks at the calls that the pass before has moved. A log in a valid order
+    takes one pass. A call that finds itself in its own chain closes a cycle, and stays where it is from then on.
     """
     in_place = F.expr("struct(called AS anchor, 0 AS depth, CAST(array() AS array<string>) AS chain)")
     fresh = calls.select(*_CALL, in_place.alias("place"))
     moved = fresh.limit(0).withColumn("cyclic", F.lit(False))
     while True:
         behind = "struct(place.anchor, place.depth + 1 AS depth, array_append(place.chain, call_id) AS chain) AS offer"
-        offers = spread_join(edges, fresh.selectExpr("conversation", "call_id AS needs", behind), ["needs", "conversation"])
+        needed = fresh.selectExpr("conversation", "call_id AS needs", behind)
+        offers = spread_join(edges, needed, ["needs", "conversation"])
         latest = offers.groupBy(*_CALL).agg(F.max("offer").alias("offer"), F.max(in_place).alias("in_place"))
         compared = latest.join(moved, _CALL, "full").selectExpr(
             *_CALL,
@@ -89,26 +90,29 @@ def _postponed(calls: DataFrame, edges: DataFrame) -> DataFrame:
         )
         decided = compared.withColumn("moves", F.expr("coalesce(NOT cyclic AND offer > held, false)"))
         kept = decided.where("moves OR cyclic OR was_moved")
-        saved = save(kept.selectExpr(*_CALL, "if(moves, offer, held) AS place", "cyclic", "moves"), n=F.count_if("moves"))
+        places = kept.selectExpr(*_CALL, "if(moves, offer, held) AS place", "cyclic", "moves")
+        saved = save(places, n=F.count_if("moves"))
         moved, fresh = saved.rows.drop("moves"), saved.rows.where("moves")
         if not saved.metrics["n"]:
             return moved
 
 
 def _ordered_links(events: DataFrame) -> DataFrame:
-    """`_links` with each call's `anchor` and `depth` in a topological order, and what is wrong with its references."""
+    """`_links` with the `slot` of each call in a topological order, and what is wrong with its dependencies."""
     links = _links(events)
     calls = links.where("n_calls = 1")
-    edges = calls.select(*_CALL, "called", F.explode("references").alias("needs"))
+    edges = calls.select(*_CALL, "called", F.explode("dependencies").alias("needs"))
     unknown = edges.join(calls.selectExpr("conversation", "call_id AS needs"), ["conversation", "needs"], "left_anti")
     dangling = unknown.select(*_CALL, F.lit(True).alias("dangling")).distinct()
-    return links.join(_postponed(calls, edges), _CALL, "left").join(dangling, _CALL, "left").selectExpr(
+    slot = "struct(coalesce(place.anchor, called) AS anchor, coalesce(place.depth, 0) AS depth, called)"
+    placed = links.join(_postponed(calls, edges), _CALL, "left").join(dangling, _CALL, "left")
+    return placed.selectExpr(
         *_CALL,
         "n_calls",
         "n_results",
         "cyclic",
         "dangling",
-        "if(n_calls = 1, struct(coalesce(place.anchor, called) AS anchor, coalesce(place.depth, 0) AS depth, called), NULL) AS slot",
+        f"if(n_calls = 1, {slot}, NULL) AS slot",
     )
 
 
@@ -116,7 +120,8 @@ def _declared_tools(tools: DataFrame) -> DataFrame:
     """One parsed `schema` per tool `name`; a null or unreadable one accepts everything."""
     declared = tools.groupBy(text_of("name").alias("name")).agg(F.max(text_of("parameters")).alias("text"))
     schema = F.coalesce(F.try_parse_json("text"), F.parse_json(F.lit("true")))
-    return materialize(declared.select("name", schema.alias("schema"), F.coalesce(schema_depth(F.col("text")), F.lit(0)).alias("levels")))
+    levels = F.coalesce(schema_depth(F.col("text")), F.lit(0))
+    return materialize(declared.select("name", schema.alias("schema"), levels.alias("levels")))
 
 
 def _problems() -> Column:
@@ -127,8 +132,8 @@ def _problems() -> Column:
         "orphan_result": "kind = 'result' AND call_id IS NOT NULL AND n_calls IS NULL",
         "repeated_result": "kind = 'result' AND n_calls = 1 AND n_results > 1",
         "missing_result": "kind = 'call' AND n_results = 0",
-        "cyclic_reference": "kind = 'call' AND cyclic",
-        "unknown_reference": "kind = 'call' AND dangling",
+        "cyclic_dependency": "kind = 'call' AND cyclic",
+        "unknown_dependency": "kind = 'call' AND dangling",
         "unknown_tool": "kind = 'call' AND schema IS NULL",
         "malformed_arguments": "kind = 'call' AND arguments IS NULL",
     }
@@ -152,15 +157,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per text, call and result: `conv_id`, `position` from 0, `kind`, `call_id`, `problems` and `message`.
 
     The order is that of the log, except that a call comes after the results that it refers to, and a result comes right
-    after its call. `message` is canonical JSON: members sorted at every depth, and no white space. Arguments are checked
-    against `parameters`, the JSON Schema of the `name` in `tools`; null or blank arguments are an empty object.
+    after its call. `message` is canonical JSON: members sorted at every depth, and no white space. Arguments are
+    checked against `parameters`, the JSON Schema of the `name` in `tools`; null or blank arguments are an empty object.
 
     Nothing is dropped. `problems` lists the `json_schema.violations`, and `missing_role`, `missing_id`, `ambiguous_id`,
-    `orphan_result`, `repeated_result`, `missing_result`, `cyclic_reference` (on the call that closes the cycle),
-    `unknown_reference`, `unknown_tool` or `malformed_arguments` (kept as `raw` text). Calls that share an id, as in
-    repeated rows, stay where they were logged, and so do their results. Rows with a null `conv_id` are one conversation,
-    a null turn is the last, and equal turns are ordered by their JSON. A null text is empty, and a text of any length is
-    kept whole. An empty log gives no rows.
+    `orphan_result`, `repeated_result`, `missing_result`, `cyclic_dependency` (on the call that closes the cycle),
+    `unknown_dependency`, `unknown_tool` or `malformed_arguments` (kept as `raw` text). Calls that share an id, as in
+    repeated rows, stay where they were logged, and so do their results. Rows with a null `conv_id` are one
+    conversation, a null turn is the last, and equal turns are ordered by their JSON. A null text is empty, and a text
+    of any length is kept whole. An empty log gives no rows.
     """
     events = _events(messages)
     linked = spread_join(events.where("call_id IS NOT NULL"), _ordered_links(events), _CALL[::-1], "left")
@@ -177,7 +182,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         _problems().alias("problems"),
     )
     numbered = number_rows(materialize(described), ["conversation"], ["slot", "call_id", "kind", "logged", "message"])
-    return numbered.selectExpr("conversation.conv_id", "row_no - 1 AS position", "kind", "call_id", "problems", "message")
+    position = F.expr("row_no - 1 AS position")
+    return numbered.select("conversation.conv_id", position, "kind", "call_id", "problems", "message")
 
 
 def serialise_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:

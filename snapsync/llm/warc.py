@@ -118,9 +118,9 @@ def write_warc(
 
     Of the rows with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and the
     others revisit it; they keep its HTTP head and digest. All other rows are responses. A payload is text in UTF-8, or
-    binary, of any length, and null is empty. A null or empty URL is `about:blank`, and characters that a URI cannot hold
-    are percent-encoded. Repeated rows give repeated records. A row with a null id is a response that nothing refers
-    to. An empty table gives no records.
+    binary, of any length, and null is empty. A null or empty URL is `about:blank`, and characters that a URI cannot
+    hold are percent-encoded. Repeated rows give repeated records. A row with a null id is a response that nothing
+    refers to. An empty table gives no records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -128,7 +128,8 @@ def write_warc(
     @F.arrow_udf("binary")
     def record_without_last_byte(*columns: pa.Array) -> pa.Array:
         records = (_page_record(*row, date) for row in zip(*map(values, columns), strict=True))
-        return pa.array([(_gzip_ending_in_zero(record) if compress else record)[:-1] for record in records], pa.binary())
+        units = map(_gzip_ending_in_zero, records) if compress else records
+        return pa.array([unit[:-1] for unit in units], pa.binary())
 
     content = F.coalesce(column(payload).cast("binary"), F.lit(b""))
     captures = pages.select(column(id_column).alias("id"), text_of(url).alias("url"), content.alias("payload"))
@@ -169,10 +170,10 @@ def read_warc(
     """The valid records and the gaps between them, for one archive or all files under a folder.
 
     Every row has `file`, `offset` and `length` in bytes. A gap has the `fault` that began it: `no_record_start`,
-    `bad_gzip`, `bad_header`, `bad_length`, `bad_digest`, `truncated`, or `oversized` for a record or member of more than
-    `max_unit_bytes`. A record has a null `fault`, its `record_type`, `target_uri`, all `fields` by lower-case name, the
-    `http_head`, the stored `payload` and the declared `payload_digest` in hex. Compressed and plain records may be
-    mixed. An empty file or folder gives no rows.
+    `bad_gzip`, `bad_header`, `bad_length`, `bad_digest`, `truncated`, or `oversized` for a record or member of more
+    than `max_unit_bytes`. A record has a null `fault`, its `record_type`, `target_uri`, all `fields` by lower-case
+    name, the `http_head`, the stored `payload` and the declared `payload_digest` in hex. Compressed and plain records
+    may be mixed. An empty file or folder gives no rows.
 
     Spark loads files of up to `max_loaded_file_bytes`. Larger ones are streamed through PyArrow's file systems.
     """

@@ -1,8 +1,8 @@
 """WARC records (ISO 28500) as bytes, and the salvaging of them from one damaged or intact file.
 
 A file is a run of units: gzip members, or uncompressed records that begin with a version line. A unit is accepted only
-if it passes every check: checksum, header syntax, length, terminator and digests. After a failed check the scan searches
-for the next place where a valid unit starts, and reports the bytes in between as a gap.
+if it passes every check: checksum, header syntax, length, terminator and digests. After a failed check the scan
+searches for the next place where a valid unit starts, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations

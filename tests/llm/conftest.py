@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -16,7 +18,7 @@ def assert_native(monkeypatch):
 
     def check(result):
         for plan in (*plans, plan_of(result)):
-            assert not [node for node in ("Python", "Pandas", "Arrow", "RDD", "Cartesian", "NestedLoop") if node in plan]
+            assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     return check

@@ -50,7 +50,8 @@ def test_empty_tables(spark, tmp_path):
 
 
 def test_the_sample_corpus_comes_out_clean_and_clean_documents_are_untouched(spark, catalogue):
-    docs, items = table(catalogue, "documents"), [(item["item_id"], item["text"]) for item in table(catalogue, "benchmark")]
+    docs = table(catalogue, "documents")
+    items = [(item["item_id"], item["text"]) for item in table(catalogue, "benchmark")]
     final = dict(rows_of(decode_tokens(corpus_pipeline.run(spark, catalogue), load_vocabulary()), "doc_id", "text"))
 
     def flawless(texts):

@@ -39,7 +39,7 @@ def reported(spark, texts):
 
 
 def test_strong_findings_are_those_of_the_plain_patterns(spark):
-    parts = ["token", "API_KEY", "ſecret", "PassWD", "=", ":", " ", "'", '"', "abc", "\n", "😀", "AKIA", "A1B2C3D4", HEX[:12]]
+    parts = ["token", "API_KEY", "ſecret", "PassWD", *"=: '\"", "abc", "\n", "😀", "AKIA", "A1B2C3D4", HEX[:12]]
     draw = random.Random(2)
     texts = [None, "", *("".join(draw.choices(parts, k=40)) for _ in range(2000))]
     texts += [f"{'é lorem ' * 200_000}token={HEX} {ACCESS}"] * 2
@@ -52,7 +52,8 @@ def test_strong_findings_are_those_of_the_plain_patterns(spark):
 def test_weak_parts_are_reported_only_with_a_complementary_part(spark):
     alone = [RANDOM_KEY, "pwd=x1y", "user=bob host=db.example", "pwd=x1y pin=1234", "user=bob password=${PASSWORD}"]
     apart = ["user=bob\n\npwd=x1y", "user=bob\n[other]\npwd=x1y", f"user=bob{' ' * 197}pwd=x1y"]
-    linked = [f"user=bob{' ' * 196}pwd=x1y", f"{ACCESS} {RANDOM_KEY}", "db://ann:s3!x@db.example:5432/a\n\n10.0.0.1 pin: 987"]
+    linked = [f"user=bob{' ' * 196}pwd=x1y", f"{ACCESS} {RANDOM_KEY}"]
+    linked += ["db://ann:s3!x@db.example:5432/a\n\n10.0.0.1 pin: 987"]
     assert reported(spark, alone + apart + linked) == [
         *[[]] * len(alone + apart),
         [("account", "bob", 0), ("password", "x1y", 0)],
@@ -73,7 +74,8 @@ def test_redaction_masks_findings_and_leaves_the_rest(spark):
     texts = [f'é token = "{HEX}" for user=bob.', "user=bob", None, ""]
     docs = with_clashing_columns(documents(spark, texts))
     redacted, masked = redact_secrets(docs), 'é token = "[REDACTED]" for user=[REDACTED]'
-    assert rows_of(redacted, "doc_id", "text", "n_chars") == [(0, masked, len(masked)), (1, texts[1], 8), (2, None, None), (3, "", 0)]
+    expected = [(0, masked, len(masked)), (1, texts[1], 8), (2, None, None), (3, "", 0)]
+    assert rows_of(redacted, "doc_id", "text", "n_chars") == expected
     assert redacted.dtypes == docs.dtypes
     assert_clashing_columns_kept(redacted)
     assert reported(spark, [masked]) == [[]]

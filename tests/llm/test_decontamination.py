@@ -53,7 +53,8 @@ def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):
     docs = with_clashing_columns(documents(spark, texts))
     kept = decontaminate(docs, benchmark(spark, [(1, ITEM)]))
     cut = texts[1].replace(ITEM, "")
-    assert rows_of(kept, "doc_id", "text", "n_chars") == [(1, cut, len(cut)), (2, texts[2], len(texts[2])), (3, None, None)]
+    expected = [(1, cut, len(cut)), (2, texts[2], len(texts[2])), (3, None, None)]
+    assert rows_of(kept, "doc_id", "text", "n_chars") == expected
     assert kept.dtypes == docs.dtypes
     assert_clashing_columns_kept(kept)
 

@@ -12,7 +12,14 @@ from snapsync.llm.jaccard import drop_near_duplicates, jaccard_components
 from snapsync.llm.queries import near_duplicate_components
 from snapsync.llm.shingles import PrefixIndex, Similarity, shingle_set
 from snapsync.session import local_frame
-from tests.llm.support import assert_clashing_columns_kept, documents, plain_components, table, with_clashing_columns, words
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    documents,
+    plain_components,
+    table,
+    with_clashing_columns,
+    words,
+)
 from tests.support import rows_of
 
 
@@ -21,7 +28,7 @@ def components(found):
 
 
 def drifting_families(draw):
-    """Chains of texts of many lengths, each a few edits from the one before, so that many pairs are near a threshold."""
+    """Chains of texts of many lengths, each a few edits from the last, so that many pairs are near a threshold."""
     texts, boilerplate = [], words(draw, 12)
     for length in (1, 2, 3, 4, 6, 9, 14, 22, 40, 70, 150, 400):
         text = words(draw, length, vocabulary=60) + boilerplate * (length > 20)
@@ -34,7 +41,10 @@ def drifting_families(draw):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=1, max_size=9), st.sampled_from(["0.3", "0.5", "0.8", "1"]))
+@given(
+    st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=1, max_size=9),
+    st.sampled_from(["0.3", "0.5", "0.8", "1"]),
+)
 def test_the_filters_lose_no_pair_and_yield_each_once(sets, threshold):
     sets = sorted(sets + [own | {25} for own in sets], key=len)
     hashed = [shingle_set(" ".join(map(str, own)).encode(), 1) for own in sets]
@@ -44,7 +54,9 @@ def test_the_filters_lose_no_pair_and_yield_each_once(sets, threshold):
     assert sorted((other, probe) for probe, others in index.links() for other in others) == linked
 
 
-@pytest.mark.parametrize(("size", "threshold", "block_shingles"), [(3, "0.9", 1 << 19), (5, "0.8", 1500), (1, "0.5", 4000)])
+@pytest.mark.parametrize(
+    ("size", "threshold", "block_shingles"), [(3, "0.9", 1 << 19), (5, "0.8", 1500), (1, "0.5", 4000)]
+)
 def test_components_and_links_match_comparing_all_pairs(spark, size, threshold, block_shingles):
     texts = [*drifting_families(random.Random(size)), None, "", " \n", None, "Ab\tCD", "ab cd", "É", "é"]
     similarity = Similarity(size, float(threshold))

@@ -16,7 +16,8 @@ LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
 
 
 def scan(spark, files, **options):
-    rows = local_frame(spark, [(number, *file) for number, file in enumerate(files)], "doc_id int, path string, text string")
+    numbered = [(number, *file) for number, file in enumerate(files)]
+    rows = local_frame(spark, numbered, "doc_id int, path string, text string")
     return scan_licenses(with_clashing_columns(rows.coalesce(2)), **options)
 
 

@@ -21,7 +21,8 @@ def test_shares_follow_the_weights_whatever_the_type_of_the_key(spark):
     weights = {0: 1.0, 3: 2.0, 7: 5.0}
     keys = spark.range(40_000).selectExpr("id", "string(id) AS spelled")
     shards = keys.select(rendezvous_shard("id", weights), rendezvous_shard("spelled", weights)).collect()
-    assert Counter(map(tuple, shards)) == {(n, n): pytest.approx(5000 * weight, rel=0.05) for n, weight in weights.items()}
+    expected = {(shard, shard): pytest.approx(5000 * weight, rel=0.05) for shard, weight in weights.items()}
+    assert Counter(map(tuple, shards)) == expected
 
 
 def test_a_change_moves_rows_only_to_or_from_the_changed_shard(spark):
@@ -45,7 +46,7 @@ def test_slots_do_not_depend_on_slices_or_partitions_even_for_a_hot_key(spark):
 
 def test_odd_rows_are_all_written(spark, tmp_path):
     rows = [(None, "a"), (None, "b"), (1, None), (2, ""), (3, "long " * 400_000), (4, "twice"), (4, "twice")]
-    docs = with_clashing_columns(local_frame(spark, rows, "doc_id bigint, text string")).selectExpr("*", "'old' AS shard")
+    docs = with_clashing_columns(local_frame(spark, rows, "doc_id bigint, text string").withColumn("shard", F.lit("")))
     stored = write_shards(docs, str(tmp_path / "shards"), equal_shards(3))
     assert rows_of(stored, "doc_id", "text") == rows
     assert_gapless(rows_of(stored, "shard", "slot"))

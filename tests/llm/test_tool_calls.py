@@ -82,7 +82,7 @@ def test_a_conversation_is_ordered_and_serialised_canonically(spark, assert_nati
     assert_native(serialise_conversations(linked))
 
 
-def test_any_acyclic_references_end_up_in_a_topological_order(spark):
+def test_any_acyclic_dependencies_end_up_in_a_topological_order(spark):
     draw, log, needs = random.Random(7), [], {}
     for conv_id in range(40):
         for number, turn in enumerate(draw.choices(range(4), k=5)):
@@ -109,9 +109,9 @@ def test_faulty_and_odd_rows_are_kept_and_flagged(spark):
     found = rows_of(link(spark, log), "conv_id", "position", "call_id", "problems", "message")
     assert [(row[0], *row[2:4]) for row in found] == [
         *((None, None, []), (None, None, ["missing_role"]), (None, None, [])),
-        *((1, "b", ["cyclic_reference"]), (1, "b", []), (1, "a", []), (1, "a", [])),
+        *((1, "b", ["cyclic_dependency"]), (1, "b", []), (1, "a", []), (1, "a", [])),
         *[(2, "a", ["ambiguous_id"])] * 4,
-        (3, "a", ["missing_result", "unknown_reference"]),
+        (3, "a", ["missing_result", "unknown_dependency"]),
         (3, "b", ["unknown_tool", "malformed_arguments"]),
         *[(3, "b", ["repeated_result"])] * 2,
         *((3, None, ["missing_id", "missing:$.city"]), (3, "x", ["orphan_result"]), (3, None, ["missing_id"])),

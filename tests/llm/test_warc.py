@@ -88,10 +88,8 @@ def test_pages_come_back_whole_with_repeats_as_revisits(spark, tmp_path, compres
     expected += [(str(number), "revisit", "9", b"") for number, *_ in revisits]
     for max_loaded_file_bytes in (0, 1 << 30):
         found = read_warc(spark, str(folder), max_loaded_file_bytes=max_loaded_file_bytes).collect()
-        described = [
-            (str(row.fields.get("warc-page-id")), row.record_type, row.fields.get("warc-refers-to-page-id"), row.payload)
-            for row in found
-        ]
+        pages = [(str(row.fields.get("warc-page-id")), row.fields.get("warc-refers-to-page-id")) for row in found]
+        described = [(own, row.record_type, first, row.payload) for row, (own, first) in zip(found, pages, strict=True)]
         assert sorted(described) == sorted(expected)
         assert {row.target_uri for row in found} == {"u", "about:blank", "http://a.example/%C3%BC%20b%0D%0A"}
         assert sum(row.payload_digest == hashlib.sha1(large.encode()).hexdigest() for row in found) == 5
