@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth of their words or more in benchmark passages, and cut such passages from the rest.
+    """Drop documents with at least a twentieth of their words in benchmark passages, and cut these from the rest.
 
     Documents without a passage, null texts among them, stay as they are.
     """
