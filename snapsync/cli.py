@@ -144,7 +144,8 @@ def jobs(_: Arguments) -> None:
 def run(args: Arguments) -> None:
     """Run one job on a folder of archived tables."""
     job = all_jobs()[args.job]
-    settings = {name: getattr(args, name) for name in ("output", "chunk_rows") if getattr(args, name) is not None}
+    given = {name: getattr(args, name) for name in ("output", "source", "chunk_rows")}
+    settings = {name: value for name, value in given.items() if value is not None}
     if unknown := settings.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} has no setting {', '.join(sorted(unknown))}")
     rows = job(build_session(), args.data, **settings)
@@ -195,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=all_jobs(), metavar="job")
     options.add_argument("--data", required=True, help="folder of the archived tables")
     options.add_argument("--output", help="folder for the tables that the job keeps (default: scratch space)")
+    options.add_argument("--source", help="folder that a stream job watches (default: replay the archive)")
     options.add_argument("--chunk-rows", type=int, help="lines per chunk, for the jobs that cut chunks")
     options.add_argument("--result", help="new folder for the job's rows as Parquet (default: print some)")
     options.add_argument("--rows", type=int, default=20)
