@@ -28,9 +28,12 @@ def _genre_pairs(archive: Archive) -> DataFrame:
 
 
 def _normalize_weekly(archive: Archive, store: Store, spec: ListSpec) -> DataFrame:
+    """Extend the tables after each snapshot. A list that its key has had before is not split again."""
     tables = ListTables(store, spec).create()
+    lists = archive.snapshots(spec.table).groupBy(*spec.table.key, spec.column)
+    first_seen = materialize(lists.agg(F.min("snapshot_date").alias("snapshot_date")))
     for day in archive.dates(spec.table):
-        tables.extend(archive.snapshot(spec.table, day), day)
+        tables.extend(first_seen.where(on_date(day)), day)
     return tables.read()
 
 

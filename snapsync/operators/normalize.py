@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsync.functions.lists import json_strings, list_entries
@@ -13,6 +13,8 @@ from snapsync.operators.joins import spread_join
 from snapsync.operators.sequences import number_rows
 from snapsync.spec import MATCH_KEY, DimensionSpec
 
+_MAX_NAMES_IN_ONE_TASK = 10_000
+
 
 def explode_list(rows: DataFrame, keep: Sequence[str], column: str, max_tokens: int | None = None) -> DataFrame:
     """One row per non-empty entry of a comma list: `keep`, `list_position` (from 1) and the trimmed `token`.
@@ -68,10 +70,18 @@ def unknown_names(tokens: DataFrame, dimension: DataFrame, spec: DimensionSpec)
     spellings = _with_match_key(tokens.select("token").distinct(), "token", spec)
     stored = _with_match_key(dimension, spec.name_column, spec).select(MATCH_KEY)
     absent = spellings.join(stored, MATCH_KEY, "left_anti")
+    if not spec.folded:
+        return absent.select(F.col("token").alias(spec.name_column))
     return absent.groupBy(MATCH_KEY).agg(F.min("token").alias(spec.name_column)).drop(MATCH_KEY)
 
 
-def assign_ids(names: DataFrame, spec: DimensionSpec, last_id: int = 0) -> DataFrame:
-    """Give distinct names the ids that follow `last_id`, without gaps and in code point order."""
-    numbered = number_rows(names, [], [spec.name_column])
-    return numbered.select((F.col("row_no") + last_id).alias(spec.id_column), spec.name_column)
+def assign_ids(names: DataFrame, spec: DimensionSpec, last_id: int = 0, n_names: int | None = None) -> DataFrame:
+    """Give distinct names the ids that follow `last_id`, without gaps and in code point order.
+
+    If `n_names` says that they are few, one task numbers them, which saves a range sort and a write.
+    """
+    if n_names is not None and n_names <= _MAX_NAMES_IN_ONE_TASK:
+        numbered = names.coalesce(1).withColumn("row_no", F.row_number().over(Window.orderBy(spec.name_column)))
+    else:
+        numbered = number_rows(names, [], [spec.name_column])
+    return numbered.select((F.col("row_no").cast("bigint") + last_id).alias(spec.id_column), spec.name_column)

@@ -44,8 +44,11 @@ class Dimension:
         """Give the next ids to the values of `token` that are not stored yet, and return their number."""
         self.table.merge_small_parts()
         stored, head = self.table.read(), self.table.head
+        unknown = save(unknown_names(tokens, stored, self.spec))
+        if not unknown.n_rows:
+            return 0
         last_id = head.notes.get("last_id") or (stored.agg(F.max(self.spec.id_column)).first()[0] if head.parts else 0)
-        numbered = assign_ids(unknown_names(tokens, stored, self.spec), self.spec, last_id)
+        numbered = assign_ids(unknown.rows, self.spec, last_id, unknown.n_rows)
         added, _ = self.table.stage(_added_on(numbered, day))
         self.table.commit_append(added, last_id=last_id + added.n_rows)
         return added.n_rows
@@ -98,7 +101,7 @@ class ListTables:
         if spec.dimension.folded:
             linked = linked.groupBy(*self._pair).agg(F.min("list_position").alias("list_position"))
         self.bridge.merge_small_parts()
-        known = self.bridge.read().join(pairs.rows, list(key), "left_semi")
+        known = self.bridge.read_matching(pairs.rows, key)
         return self.bridge.append(_added_on(absent_rows(linked, known, self._pair), day), **notes)
 
     def _quarantine(self, pairs: DataFrame) -> int:

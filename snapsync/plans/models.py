@@ -24,8 +24,6 @@ _FEATURE = ["kind", "feature"]
 # Every feature is treated as if it had also been seen on this many average items, which mutes the rare ones.
 _PRIOR_ITEMS = 2
 _RIDGE = 0.01
-# A label on less than this share of a feature's items is noise rather than evidence.
-_MIN_EVIDENCE = 0.02
 
 
 class EffectsModel:
@@ -75,10 +73,13 @@ class EvidenceModel:
     """Predicts one label of items that may have several, by a noisy OR over the item's features.
 
     Each feature suggests a label with the probability at which the two were seen together. The label most likely to
-    be suggested by at least one feature wins; an item without known features gets the most common label.
+    be suggested by at least one feature wins; an item without known features gets the most common label. All
+    rows are counted, but a label on less than the share `min_evidence` of a feature's items is taken for noise and
+    gets no weight.
     """
 
-    def __init__(self, store: Store, name: str) -> None:
+    def __init__(self, store: Store, name: str, min_evidence: float = 0.02) -> None:
+        self.min_evidence = min_evidence
         self.evidence = store.table(f"{name}_evidence")
         self.constants = store.table(f"{name}_constants")
 
@@ -91,7 +92,7 @@ class EvidenceModel:
         )
         n_items = counts.groupBy(*_FEATURE).agg(F.sum("n_first").alias("n_items"))
         shares = counts.join(n_items, _FEATURE).withColumn("share", F.expr(f"n / (n_items + {_PRIOR_ITEMS})"))
-        evidence = shares.where(f"share >= {_MIN_EVIDENCE}")
+        evidence = shares.where(F.col("share") >= self.min_evidence)
         self.evidence.replace(evidence.selectExpr(*_FEATURE, "label", "bigint(-1e9 * ln(1 - share)) AS weight"))
 
         frequencies = labels.select(F.explode("labels").alias("label")).groupBy("label").count()

@@ -30,6 +30,7 @@ _KEPT = "_kept"
 MAX_OVERRIDING_PARTS = 32
 MAX_APPENDED_PARTS = 32
 MIN_ROWS_TO_COMPACT = 1_000_000
+MIN_ROWS_TO_PRUNE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,19 @@ def _column_types(schema: StructType | str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in fields}
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch, which spares a small batch the shuffle of a large table.
+def _with_keys(stored: DataFrame, parts: Sequence[Part], batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the parts whose key occurs in the batch, which spares a small batch the shuffle of a large table.
 
-    The range of the batch's keys reaches the scan, where it skips files and row groups. The keys are written first, so
-    that Spark knows their size and broadcasts them if they are few.
+    For a large table the keys are written first. Their range then reaches the scan, where it skips files and row
+    groups, and Spark knows their size and broadcasts them if they are few.
     """
+    if sum(part.n_rows for part in parts) < MIN_ROWS_TO_PRUNE:
+        return stored.join(batch.select(*key), list(key), "left_semi")
     keys = save(batch.select(*key).distinct(), least=F.min(key[0]), greatest=F.max(key[0]))
-    in_range = F.col(key[0]).between(keys.metrics["least"], keys.metrics["greatest"])
     # Other types, such as timestamps, do not come back from Python as the same value in every time zone.
-    is_plain = isinstance(keys.metrics["least"], str | int)
-    return (stored.where(in_range) if is_plain else stored).join(keys.rows, list(key), "left_semi")
+    if isinstance(keys.metrics["least"], str | int):
+        stored = stored.where(F.col(key[0]).between(keys.metrics["least"], keys.metrics["greatest"]))
+    return stored.join(keys.rows, list(key), "left_semi")
 
 
 def _worth_compacting(parts: Sequence[Part]) -> bool:
@@ -163,15 +166,19 @@ class StoredTable:
         rows = self._current(head, [part for part in head.parts if part.version > since])
         return (rows.where(F.col(_VERSION) > since) if since else rows).select(*head.columns)
 
+    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that agree with some row of the batch in these columns, without shuffling the others."""
+        return _with_keys(self.read(), self.head.parts, batch, columns)
+
     def lookup(self, columns: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """The key and a few current `columns` of a table with one row per key, in one narrow shuffle.
 
-        A join on the key can reuse that shuffle. `keys` restricts the result, as in `rows_with_keys`.
+        A join on the key can reuse that shuffle. `keys` restricts the result, as in `read_matching`.
         """
         head = self.head
         rows = self._scan(head, head.parts)
         if keys is not None and head.parts:
-            rows = rows_with_keys(rows, keys, head.key)
+            rows = _with_keys(rows, head.parts, keys, head.key)
         if not any(part.overrides for part in head.parts):
             return rows.select(*head.key, *columns)
         return rows.groupBy(*head.key).agg(*(F.max_by(name, _VERSION).alias(name) for name in columns))

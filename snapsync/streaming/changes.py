@@ -17,7 +17,7 @@ from snapsync.operators.sequences import SEQUENCE, SLICE, number_sequences, slic
 from snapsync.operators.temporal import to_versions
 from snapsync.scratch import materialize
 from snapsync.sources.archive import ARRIVAL_ORDER, archive_schema
-from snapsync.sources.store import Store, rows_with_keys
+from snapsync.sources.store import Store
 from snapsync.spec import ROW_HASH, TableSpec
 from snapsync.streaming.runner import drain, for_each_batch
 
@@ -73,7 +73,7 @@ def history_stream(stream: DataFrame, store: Store, spec: TableSpec) -> DataFram
         if not observations.has_applied(batch):
             observations.merge_small_parts()
             observations.append(last_wins(rows, per_snapshot, ["line_id"]), batch)
-        touched = rows_with_keys(observations.read(), rows, key)
+        touched = observations.read_matching(rows, key)
         history.upsert(to_versions(last_wins(touched, per_snapshot, ["line_id"]), key, spec.payload), batch)
 
     drain(for_each_batch(keyed_rows(stream, spec), repair), store, f"{spec.name}_versions")

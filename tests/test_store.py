@@ -111,7 +111,8 @@ def test_small_appended_parts_are_merged_and_large_ones_left(table, pairs, monke
     assert (rows_of(table.read()), rows_of(table.read(since=version))) == ([*large, ("x", 1), ("y", 2)], [("y", 2)])
 
 
-def test_the_keys_of_a_batch_reach_the_scan_and_spare_the_shuffle(spark, table, pairs):
+def test_the_keys_of_a_batch_reach_the_scan_and_spare_the_shuffle(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_ROWS_TO_PRUNE", 0)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(table.lookup(["v"], keys=pairs(("b", 0), ("c", 0))))
     assert "GreaterThanOrEqual(k,b)" in plan and "LessThanOrEqual(k,c)" in plan and "hashpartitioning" not in plan
