@@ -114,7 +114,8 @@ def _profiles(rows: DataFrame, frequencies: Broadcast, similarity: Similarity) -
 def _place_in_blocks(nodes: DataFrame, block_shingles: int) -> DataFrame:
     """The nodes that may have a link, each with its `block`."""
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = lookup_table(postings.groupBy("shingle").count().where("count > 1")).rows
+    # These grow with the text of the corpus, so no broadcast is asked for. Written out, their join can split hot keys.
+    shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
     # Near copies differ in their rarest shingles, but mostly agree on the most widely shared one of their prefixes.
     family = F.expr("max(shiftleft(least(count, 2147483647), 32) | shiftrightunsigned(shiftleft(shingle, 32), 32))")
     sharing = postings.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("n"), family.alias("family"))
