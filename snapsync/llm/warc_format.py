@@ -102,15 +102,17 @@ def _check_digest(labelled: str | None, data: bytes) -> None:
         raise _FailedCheck("bad_digest")
 
 
-def _read_record(stream: BinaryIO, max_bytes: int) -> tuple[dict[str, str], bytes, bytes]:
+def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> tuple[dict[str, str], bytes, bytes]:
     fields = _read_fields(stream, max_bytes)
     start, length = stream.tell(), int(fields["content-length"])
     if length > max_bytes:
         raise _FailedCheck("oversized")
+    if start + length + len(_BLANK_LINE) > size:
+        raise _FailedCheck("truncated")
     # The terminator is looked at first, so that a damaged length costs no large read.
     stream.seek(start + length)
-    if (terminator := stream.read(len(_BLANK_LINE))) != _BLANK_LINE:
-        raise _FailedCheck("bad_length" if len(terminator) == len(_BLANK_LINE) else "truncated")
+    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _FailedCheck("bad_length")
     stream.seek(start)
     block = stream.read(length)
     stream.seek(len(_BLANK_LINE), io.SEEK_CUR)
@@ -138,7 +140,7 @@ def _inflate_member(stream: BinaryIO, max_bytes: int) -> bytearray:
     return content
 
 
-def _read_unit(stream: BinaryIO, offset: int, max_bytes: int) -> list[Record]:
+def _read_unit(stream: BinaryIO, offset: int, size: int, max_bytes: int) -> list[Record]:
     """The records of the unit at `offset`, leaving the stream at its end."""
     stream.seek(offset)
     is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
@@ -147,9 +149,9 @@ def _read_unit(stream: BinaryIO, offset: int, max_bytes: int) -> list[Record]:
         content, parsed = _inflate_member(stream, max_bytes), []
         inflated = io.BytesIO(content)
         while inflated.tell() < len(content):
-            parsed.append(_read_record(inflated, max_bytes))
+            parsed.append(_read_record(inflated, len(content), max_bytes))
     else:
-        parsed = [_read_record(stream, max_bytes)]
+        parsed = [_read_record(stream, size, max_bytes)]
     return [Record(offset, stream.tell() - offset, *parts) for parts in parsed]
 
 
@@ -168,7 +170,7 @@ def salvage(stream: BinaryIO, size: int, max_unit_bytes: int = MAX_UNIT_BYTES) -
     offset, gap = 0, None
     while offset < size:
         try:
-            records = _read_unit(stream, offset, max_unit_bytes)
+            records = _read_unit(stream, offset, size, max_unit_bytes)
         except _FailedCheck as failure:
             gap = gap or Gap(offset, 0, str(failure))
             offset = _next_start(stream, offset + 1, size)
