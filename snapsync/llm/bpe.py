@@ -2,7 +2,7 @@
 
 A text is split into words. The bytes of a word are a doubly linked list of symbols, and a priority queue holds the
 neighbouring pairs by merge rank, so even a word of a million bytes takes O(n log n) steps. The vocabulary is broadcast,
-each task remembers a bounded number of encoded words, and nothing is shuffled.
+each worker remembers a bounded number of encoded words, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -21,8 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.llm.batches import as_strings, pieces
@@ -32,10 +31,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 64 << 20
 
-_MAX_CACHED_WORDS = 400_000
+_MAX_CACHED_WORDS = 650_000
 _MAX_CACHED_LENGTH = 64
 _ROWS_PER_DECODE = 256
-_MERGED_AWAY = -1
+_NO_SYMBOL = -1
 
 # Letters and digits that Unicode gained after version 16. The tokenizers library takes them for other symbols.
 _NEWER_BASIC = (
@@ -60,18 +59,30 @@ _WORDS = _word_pattern(r"\p{L}", r"\p{N}")
 _WORDS_WITHOUT_NEWER = _word_pattern(*(rf"[\p{{{kind}}}--[{_NEWER_BASIC}{_NEWER_ASTRAL}]]" for kind in "LN"))
 
 
+class Merges(NamedTuple):
+    """`ranks[left][right]` is the rank, from 1, at which two ids merge, and `results[rank]` the id that they become."""
+
+    ranks: list[dict[int, int]]
+    results: list[int]
+
+    @classmethod
+    def of(cls, rules: Iterable[tuple[int, int, int]], n_ids: int) -> Merges:
+        """From (left, right, merged) ids in order of rank. An empty table after the last id serves `_NO_SYMBOL`."""
+        merges = cls([{} for _ in range(n_ids + 1)], [_NO_SYMBOL])
+        for left, right, merged in rules:
+            merges.ranks[left][right] = len(merges.results)
+            merges.results.append(merged)
+        return merges
+
+
 class Vocabulary(NamedTuple):
-    """The bytes of each id, the id of each byte, the (rank, merged id) of each pair, and the added tokens' ids."""
+    """The bytes of each id, the id of each byte, the two lists of the `Merges`, and the ids of the added tokens."""
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: tuple[list[dict[int, int]], list[int]]
     added: dict[str, int]
 
-    def share(self, spark: SparkSession) -> Broadcast:
-        """A broadcast of the fields, in their order."""
-        return spark.sparkContext.broadcast(tuple(self))
-
 
 def _byte_alphabet() -> dict[str, int]:
     """The character that spells each byte in a vocabulary file: itself if visible, else the next one from U+0100."""
@@ -105,41 +116,44 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     added = {token["content"]: token["id"] for token in saved["added_tokens"]}
     spelled = {id_: bytes(map(alphabet.__getitem__, token)) for token, id_ in ids.items() if token not in added}
     spelled |= {id_: token.encode() for token, id_ in added.items()}
+    n_ids = max(spelled) + 1
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in saved["model"]["merges"])
     return Vocabulary(
-        tokens=[spelled.get(id_, b"") for id_ in range(max(spelled) + 1)],
+        tokens=[spelled.get(id_, b"") for id_ in range(n_ids)],
         byte_ids=[ids[character] for character in sorted(alphabet, key=alphabet.get)],
-        merges={(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+        merges=tuple(Merges.of(((ids[left], ids[right], ids[left + right]) for left, right in pairs), n_ids)),
         added=added,
     )
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply the merges to one word, lowest rank first and, within a rank, from the left.
+def merge_symbols(symbols: Iterable[int], ranks: list[dict[int, int]], results: list[int]) -> list[int]:
+    """Apply the `Merges` to one word, lowest rank first and, within a rank, from the left.
 
-    A merge does not search the queue for the pairs that it breaks. They are recognised as stale when they come up.
+    A queue entry is one number, rank * size + position. A merge does not search the queue for the pairs that it breaks;
+    such an entry is skipped as stale when its rank is no longer the one `due` at its position.
     """
-    merge_of, end = merges.get, len(symbols)
-    queue = [(merge[0], at) for at, merge in enumerate(map(merge_of, pairwise(symbols))) if merge]
-    heapify(queue)
     # One symbol that merges with nothing stands both after the last and, as index -1, before the first.
-    symbols = [*symbols, _MERGED_AWAY]
-    before, after = list(range(-1, end)), list(range(1, end + 1))
+    symbols = [*symbols, _NO_SYMBOL]
+    size = len(symbols)
+    due = [ranks[left].get(right) for left, right in pairwise(symbols)] + [None]
+    queue = sorted([rank * size + at for at, rank in enumerate(due) if rank])
+    before, after = list(range(-1, size)), list(range(1, size))
     while queue:
-        rank, at = heappop(queue)
-        partner = after[at]
-        merge = merge_of((symbols[at], symbols[partner]))
-        if not merge or merge[0] != rank:
+        rank, at = divmod(heappop(queue), size)
+        if due[at] != rank:
             continue
-        merged = symbols[at] = merge[1]
-        symbols[partner] = _MERGED_AWAY
+        partner, previous = after[at], before[at]
+        merged = symbols[at] = results[rank]
+        symbols[partner], due[partner] = _NO_SYMBOL, None
         following = after[at] = after[partner]
         before[following] = at
-        if merge := merge_of((symbols[before[at]], merged)):
-            heappush(queue, (merge[0], before[at]))
-        if merge := merge_of((merged, symbols[following])):
-            heappush(queue, (merge[0], at))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+        rank = due[previous] = ranks[symbols[previous]].get(merged)
+        if rank:
+            heappush(queue, rank * size + previous)
+        rank = due[at] = ranks[merged].get(symbols[following])
+        if rank:
+            heappush(queue, rank * size + at)
+    return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
 class Encoder(dict):
@@ -153,11 +167,13 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         _, byte_ids, merges, _ = self._vocabulary
-        ids = merge_symbols([byte_ids[byte] for byte in word.encode()], merges)
+        ids = merge_symbols([byte_ids[byte] for byte in word.encode()], *merges)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _MAX_CACHED_LENGTH:
             if len(self) >= _MAX_CACHED_WORDS:
-                self.clear()
+                # Frequent words tend to be met early, so the newer ones make room.
+                for _ in range(_MAX_CACHED_WORDS // 4):
+                    self.popitem()
             self[word] = packed
         return packed
 
@@ -197,11 +213,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     The string of an added token, such as `<|endoftext|>`, becomes that token. A null or empty text gives an empty list,
     repeated rows get equal results, and an empty table gives no rows.
     """
-    shared, task = vocabulary.share(docs.sparkSession), {}
+    # Each Python worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return task.setdefault("encoder", Encoder(Vocabulary(*shared.value))).encode(texts)
+        return shared.value.setdefault("encoder", Encoder(Vocabulary(*shared.value["vocabulary"]))).encode(texts)
 
     return docs.withColumn(ids, bpe_encode(text_of(text)))
 

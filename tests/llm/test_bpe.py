@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from snapsync.llm import bpe
-from snapsync.llm.bpe import Encoder, decode_lists, decode_tokens, encode_texts, load_vocabulary, merge_symbols
+from snapsync.llm.bpe import Encoder, Merges, decode_lists, decode_tokens, encode_texts, load_vocabulary, merge_symbols
 from snapsync.llm.queries import bpe_round_trip
 from snapsync.session import local_frame
 from tests.llm.support import by_id, documents, table, with_clashing_columns
@@ -35,11 +35,17 @@ def library(folder):
 
 
 def test_merges_go_by_rank_and_then_from_the_left():
-    assert merge_symbols([1, 1, 1], {(1, 1): (0, 2)}) == [2, 1]
-    assert merge_symbols([1, 2, 3], {(1, 2): (1, 4), (2, 3): (0, 5)}) == [1, 5]
+    assert merge_symbols([1, 1, 1], *Merges.of([(1, 1, 2)], 3)) == [2, 1]
+    assert merge_symbols([1, 2, 3], *Merges.of([(2, 3, 5), (1, 2, 4)], 6)) == [1, 5]
     # The stale entry of (1, 2) must not let (1, 5) go before (5, 9).
-    assert merge_symbols([1, 2, 3, 9], {(2, 3): (0, 5), (1, 2): (1, 4), (5, 9): (2, 7), (1, 5): (3, 6)}) == [1, 7]
-    assert merge_symbols([], {}) == []
+    assert merge_symbols([1, 2, 3, 9], *Merges.of([(2, 3, 5), (1, 2, 4), (5, 9, 7), (1, 5, 6)], 10)) == [1, 7]
+    assert merge_symbols([], *Merges.of([], 0)) == []
+
+
+def test_the_memory_of_words_is_bounded(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_CACHED_WORDS", 8)
+    encoder, text = Encoder(vocabulary), " ".join(map(str, range(100)))
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids] and len(encoder) <= 8
 
 
 @settings(max_examples=500, deadline=None)
