@@ -4,16 +4,16 @@ A log has one row per message: `conv_id`, `turn`, `role` and `text`. An assistan
 of (`id`, `name`, `arguments` as JSON text), and a tool's row has the `tool_call_id` that it answers. Arguments refer to
 the result of another call of their conversation as `${its id}`.
 
-Calls and results are linked by a hash join on the identifier. No step needs a whole conversation in one task, so one
+Calls and results are linked by a hash join on the identifier. No step needs a long conversation in one task, so one
 of any length is spread over the cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapsync.llm.frames import column, text_of
+from snapsync.llm.frames import column, lookup_table, text_of
 from snapsync.llm.json_schema import schema_depth, violations
 from snapsync.operators.joins import spread_join
 from snapsync.operators.sequences import number_rows
@@ -22,6 +22,8 @@ from snapsync.scratch import materialize, save
 MESSAGES_PER_PART = 1000
 
 _CALL = ["conversation", "call_id"]
+_ORDER = ["slot", "call_id", "kind", "logged", "message"]
+_MAX_MESSAGES_IN_TASK = 2000
 _CALLS_TYPE = "array<struct<id:string,name:string,arguments:string>>"
 _PLACEHOLDER = r"\$\{([^{}]+)\}"
 _LAST_TURN = (1 << 63) - 1
@@ -153,6 +155,18 @@ _MESSAGE_JSON = """to_json(struct(
 ), map('ignoreNullFields', 'true'))"""
 
 
+def _numbered(described: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `row_no` within each conversation: by a plain window, or in range slices if it is too long for one task."""
+    sizes = events.groupBy("conversation").count()
+    long = lookup_table(sizes.where(F.col("count") > _MAX_MESSAGES_IN_TASK).drop("count"))
+    row_no = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_ORDER)).cast("long")
+    if not long.n_rows:
+        return described.withColumn("row_no", row_no)
+    sliced = number_rows(materialize(described.join(long.rows, "conversation", "left_semi")), ["conversation"], _ORDER)
+    whole = described.join(long.rows, "conversation", "left_anti").withColumn("row_no", row_no)
+    return whole.unionByName(sliced.drop("group_size"))
+
+
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per text, call and result: `conv_id`, `position` from 0, `kind`, `call_id`, `problems` and `message`.
 
@@ -174,6 +188,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     parsed = calls.withColumn("arguments", F.expr("try_parse_json(coalesce(nullif(trim(content), ''), '{}'))"))
     described = parsed.unionByName(whole.where("kind <> 'call'"), allowMissingColumns=True).select(
         "conversation",
+        "conversation.conv_id",
         F.expr("coalesce(slot, struct(logged AS anchor, 0 AS depth, logged AS called)) AS slot"),
         "call_id",
         "kind",
@@ -181,9 +196,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.expr(_MESSAGE_JSON).alias("message"),
         _problems().alias("problems"),
     )
-    numbered = number_rows(materialize(described), ["conversation"], ["slot", "call_id", "kind", "logged", "message"])
     position = F.expr("row_no - 1 AS position")
-    return numbered.select("conversation.conv_id", position, "kind", "call_id", "problems", "message")
+    return _numbered(described, events).select("conv_id", position, "kind", "call_id", "problems", "message")
 
 
 def serialise_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:

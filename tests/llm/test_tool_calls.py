@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from snapsync.llm import tool_calls
 from snapsync.llm.json_schema import schema_depth, violations
 from snapsync.llm.tool_calls import link_tool_calls, serialise_conversations
 from snapsync.session import local_frame
@@ -97,7 +98,8 @@ def test_any_acyclic_dependencies_end_up_in_a_topological_order(spark):
         assert all(position[conv_id, other, "result"] < position[conv_id, call_id, "call"] for other in needed)
 
 
-def test_faulty_and_odd_rows_are_kept_and_flagged(spark):
+def test_faulty_and_odd_rows_are_kept_and_flagged_in_short_and_long_conversations(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "_MAX_MESSAGES_IN_TASK", 4)
     very_long = "word " * 400_000
     log = [
         *(call(1, 0, needing("a", "b"), needing("b", "a")), answer(1, 1, "a"), answer(1, 2, "b")),
