@@ -37,8 +37,8 @@ _SCOPE_START = re.compile(r"\n(?=[ \t\r]*\n|\[[^\]\n]*\][ \t\r]*\n|---)")
 class Rule:
     """One kind of part. Matches are leftmost and do not overlap; those that `accepts` refuses are dropped.
 
-    The span is the pattern's group `value`, or else the whole match. Patterns keep to the syntax that RE2 and Python
-    share, and their classes and case folding are ASCII.
+    The part's value is the pattern's group `value`, or else the whole match. Patterns keep to the syntax that RE2 and
+    Python share, and their classes and case folding are ASCII.
     """
 
     kind: str
@@ -81,6 +81,7 @@ RULES = (
         _setting(r"pass(?:word|wd|phrase)?|pwd|\bpin|secret(?:_?(?:access_?)?key)?|token", r"""[^\s"',;]{3,}"""),
         accepts=_is_literal,
     ),
+    Rule("url_user", IDENTIFIER, r"://(?P<value>[^\s/:@]+):[^\s/@]+@", accepts=_is_literal),
     Rule("url_password", SECRET, r"://[^\s/:@]+:(?P<value>[^\s/@]+)@", accepts=_is_literal),
     Rule("random_key", SECRET, "[A-Za-z0-9+/_-]{30,}", accepts=_looks_random),
     Rule(
@@ -88,7 +89,6 @@ RULES = (
         IDENTIFIER,
         _setting(r"user(?:_?name)?|login|\buid|account(?:_?name)?|(?:user|client|app|key)_?id", r"[\w.@+-]{2,}"),
     ),
-    Rule("url_user", IDENTIFIER, r"://(?P<value>[^\s/:@]+):[^\s/@]+@", accepts=_is_literal),
     Rule("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b"),
     Rule("host", ENDPOINT, _setting("host(?:_?name)?|server|endpoint", f"(?:[a-z]+://)?{_HOST}")),
     Rule("url_host", ENDPOINT, rf"://(?:[^\s/@]+@)?(?P<value>{_HOST})"),
@@ -101,6 +101,8 @@ _FINDING = pa.struct(
         ("role", pa.string()),
         ("start", pa.int64()),
         ("end", pa.int64()),
+        ("value_start", pa.int64()),
+        ("value_end", pa.int64()),
         ("strong", pa.bool_()),
         ("credential", pa.int32()),
     ]
@@ -109,15 +111,30 @@ _SCAN = pa.struct([("findings", pa.list_(_FINDING)), ("masked", pa.string())])
 
 
 class _Part(NamedTuple):
+    """Where a value lies, and the span of the whole `match` around it."""
+
     start: int
     end: int
+    match: tuple[int, int]
     rule: Rule
 
 
+class _Finding(NamedTuple):
+    kind: str
+    role: str
+    start: int
+    end: int
+    value_start: int
+    value_end: int
+    strong: bool
+    credential: int | None
+
+
 def _matches(text: str, rule: Rule) -> Iterator[_Part]:
     pattern = re.compile(rule.pattern, re.ASCII)
     group = pattern.groupindex.get("value", 0)
-    return (_Part(*match.span(group), rule) for match in pattern.finditer(text) if rule.accepts(match[group]))
+    accepted = (match for match in pattern.finditer(text) if rule.accepts(match[group]))
+    return (_Part(*match.span(group), match.span(), rule) for match in accepted)
 
 
 def _candidates(text: str, rules: Sequence[Rule]) -> list[_Part]:
@@ -156,15 +173,17 @@ def _number_credentials(links: Iterator[tuple[int, int]]) -> dict[int, int]:
     return {part: numbers.setdefault(root(part), len(numbers)) for part in sorted(parent)}
 
 
-def _findings(text: str, rules: Sequence[Rule], reach: int) -> list[tuple]:
+def _findings(text: str, rules: Sequence[Rule], reach: int) -> list[_Finding]:
     parts = _candidates(text, rules)
     scope_ends = [*(match.start() for match in _SCOPE_START.finditer(text)), len(text)]
     credential = _number_credentials(_interval_join(parts, scope_ends, reach))
-    return [
-        (rule.kind, rule.role, start, end, rule.strong, credential.get(number))
-        for number, (start, end, rule) in enumerate(parts)
+    found = (
+        _Finding(rule.kind, rule.role, *match, start, end, rule.strong, credential.get(number))
+        for number, (start, end, match, rule) in enumerate(parts)
         if rule.strong or number in credential
-    ]
+    )
+    kinds = [rule.kind for rule in rules]
+    return sorted(found, key=lambda finding: (finding.start, kinds.index(finding.kind)))
 
 
 def _scan(text: Column, rules: Sequence[Rule], reach: int, mask: str | None) -> Column:
@@ -178,7 +197,7 @@ def _scan(text: Column, rules: Sequence[Rule], reach: int, mask: str | None) ->
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, gate))
         for row, suspect in zip(suspects.to_pylist(), as_strings(texts.take(suspects)), strict=True):
             if found := _findings(suspect, rules, reach):
-                spans = [finding[2:4] for finding in found]
+                spans = [(finding.value_start, finding.value_end) for finding in found]
                 results[row] = found, None if mask is None else replace_spans(suspect, spans, mask)
         return pa.array(results, _SCAN)
 
@@ -190,9 +209,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: the reported parts of each whole text, by start and, on a tie, in the order of the rules.
 
-    A part has its `kind`, `role`, `start` and `end` (code points from 0, end exclusive), whether its rule is `strong`,
-    and the number of the `credential` that it was linked into, if any. A secret links with an identifier or endpoint
-    of its scope that is at most `reach` characters away and does not overlap it. The values are not returned.
+    A part has its `kind` and `role`; the `start` and `end` of its whole match, with the name of a setting, and the
+    `value_start` and `value_end` within it (code points from 0, ends exclusive); whether its rule is `strong`; and the
+    number of the `credential` that it was linked into, if any. A secret links with an identifier or endpoint of its
+    scope whose value is at most `reach` characters from its own and does not overlap it. The values are not returned.
 
     A null or empty text gives an empty list, repeated rows get equal results, and an empty table gives no rows.
     """
@@ -208,7 +228,7 @@ def redact_secrets(
     text: str = "text",
     length: str | None = "n_chars",
 ) -> DataFrame:
-    """Put `mask` in place of everything that `find_secrets` reports; parts that overlap or touch share one mask.
+    """Put `mask` in place of every value that `find_secrets` reports; values that overlap or touch share one mask.
 
     All rows and columns stay, and a text without findings, or a null one, is left as it is. `length`, if there is
     such a column, is set to the new number of characters.

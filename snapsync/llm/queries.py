@@ -78,10 +78,13 @@ FROM words LEFT JOIN counted USING (id) WHERE NOT is_item
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the strong findings, all spans, and the number of linked credentials."""
+    """Per document: counts and a digest of the strong findings, all spans, and the number of linked credentials.
 
-    def as_text(findings: Column) -> Column:
-        return F.transform(findings, lambda part: F.concat_ws(":", part["kind"], part["start"], part["end"]))
+    `spans` are whole matches. `value_spans` are their values, which are what redaction masks.
+    """
+
+    def as_text(findings: Column, start: str = "start", end: str = "end") -> Column:
+        return F.transform(findings, lambda part: F.concat_ws(":", part["kind"], part[start], part[end]))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda part: part["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -92,6 +95,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         _joined_digest(as_text(F.filter("secrets", lambda part: part["strong"]))).alias("base_sha256"),
         F.array_join(as_text(F.col("secrets")), ",").alias("spans"),
         F.expr("bigint(coalesce(array_max(secrets.credential) + 1, 0)) AS n_credentials"),
+        F.array_join(as_text(F.col("secrets"), "value_start", "value_end"), ",").alias("value_spans"),
     )
 
 

@@ -22,7 +22,7 @@ STRONG = (
 
 def strong_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -33,7 +33,10 @@ def strong_spans(text):
 def reported(spark, texts):
     found = by_id(find_secrets(documents(spark, texts)))
     return [
-        [(part["kind"], text[part["start"] : part["end"]], part["credential"]) for part in found[number]["secrets"]]
+        [
+            (part["kind"], text[part["value_start"] : part["value_end"]], part["credential"])
+            for part in found[number]["secrets"]
+        ]
         for number, text in enumerate(texts)
     ]
 
@@ -65,6 +68,12 @@ def test_weak_parts_are_reported_only_with_a_complementary_part(spark):
     ]
 
 
+def test_a_span_is_the_whole_match_and_holds_the_value(spark):
+    (row,) = find_secrets(documents(spark, [f"😀 Token = '{HEX}'"])).collect()
+    spans = [(part.kind, part.start, part.end, part.value_start, part.value_end) for part in row.secrets]
+    assert spans == [("assign", 2, 43, 11, 43), ("hex", 11, 43, 11, 43)]
+
+
 def test_a_text_full_of_parts_is_one_credential(spark):
     (found,) = reported(spark, ["user=bob pwd=x1y\n" * 5000])
     assert len(found) == 10_000 and {credential for *_, credential in found} == {0}
