@@ -10,13 +10,16 @@
    and verifies what is left. A pair lies in one tile only, so it is verified once. The task returns a row per node.
 6. The components found in the tiles are merged.
 
+Where only the components are wanted, the tiles of neighbouring blocks go first. They chain a group of near copies
+together, and a node then meets no block in which its own component alone holds its shingles.
+
 Prefixes are a little longer than the filter needs, so that linked sets share several prefix shingles and not just one
 (Wang, Li and Feng, 2012). A chance phrase or a common passage then moves no text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,8 @@ BLOCK_SHINGLES = 1 << 19
 _NODE_WEIGHT = 256
 _MIN_SLACK = 3
 _SHINGLES_PER_SLACK = 50
+# In place of a component, for a shingle that several of them hold in one block. No node has this number.
+_SEVERAL = -1
 
 
 def _slack(size):
@@ -124,23 +129,29 @@ def _place_in_blocks(nodes: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(nodes.join(lookup_table(packed.select("node", "block")).rows, "node"))
 
 
-def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with every `other_block`, its own included, that may hold a partner of it."""
+def _postings(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node once per `shingle` of its prefix, with the `reach`: the largest partner that this can lead to."""
     numerator, denominator = similarity.ratio
     # The largest partner for which this shingle can be among the first ones in common: the length filter, and the
     # positional filter, by which the shingles from here on and the prefix's slack must reach the needed overlap.
     rest = f"size - place + {_MIN_SLACK} + size DIV {_SHINGLES_PER_SLACK}"
     by_length = F.expr(f"size * {denominator} DIV {numerator}")
     by_position = F.expr(f"({rest}) * {numerator + denominator} DIV {numerator} - size")
-    places = placed.selectExpr("node", "size", "block", "posexplode(prefix) AS (place, shingle)")
-    postings = places.withColumn("reach", F.least(by_length, by_position))
-    summaries = postings.groupBy("shingle", F.col("block").alias("other_block")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("n_nodes")
-    )
-    met = postings.join(summaries, "shingle").where(
-        "least_size <= reach AND size <= most_reach AND (n_nodes > 1 OR other_block <> block)"
+    places = placed.selectExpr("*", "posexplode(prefix) AS (place, shingle)").drop("prefix")
+    return places.withColumn("reach", F.least(by_length, by_position))
+
+
+def _summaries(postings: DataFrame, *more: Column) -> DataFrame:
+    """The postings as one row per `shingle` and `other_block`."""
+    return postings.groupBy("shingle", F.col("block").alias("other_block")).agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("n_nodes"), *more
     )
-    counted = met.groupBy("node", "other_block").count().join(placed, "node")
+
+
+def _visits(placed: DataFrame, met: DataFrame) -> DataFrame:
+    """Of the postings and summaries that have `met`: each node with every `other_block` that may hold a partner."""
+    passed = met.where("least_size <= reach AND size <= most_reach AND (n_nodes > 1 OR other_block <> block)")
+    counted = passed.groupBy("node", "other_block").count().join(placed, "node")
     return counted.where("count >= need").select("row", "node", "size", "copies", "block", "other_block")
 
 
@@ -165,20 +176,49 @@ def _verify(rows: DataFrame, visits: DataFrame, frequencies: Broadcast, similari
     return materialize(tiles.groupBy("low", "high").applyInArrow(join_tile, "node bigint, root bigint, n_links bigint"))
 
 
-def _classify(rows: DataFrame, similarity: Similarity, count_bits: int, block_shingles: int) -> DataFrame:
-    """Per (`row`, `text`): `row`, `size`, `n_links`, and the `first_row` and `n_rows` of its component."""
-    frequencies = _count_shingles(rows, similarity, 1 << count_bits)
-    profiles = _profiles(rows, frequencies, similarity)
-    placed = _place_in_blocks(profiles.where("stands_for"), block_shingles)
-    found = _verify(rows, _visits(placed, similarity), frequencies, similarity)
+def _merge(found: DataFrame) -> DataFrame:
+    """What the tiles have found as one row per `node`, with the `root` of its whole component."""
     # Roots are joined by the nodes that they share, so only components that span several tiles are iterated over.
     merged = connected_components(found.selectExpr("root AS member", "node AS group", "n_links"))
-    links = merged.groupBy(F.col("group").alias("node")).agg(
-        F.min("component").alias("component"), F.sum("n_links").alias("n_links")
+    return merged.groupBy(F.col("group").alias("node")).agg(
+        F.min("component").alias("root"), F.sum("n_links").alias("n_links")
     )
+
+
+def _all_links(rows: DataFrame, placed: DataFrame, frequencies: Broadcast, similarity: Similarity) -> DataFrame:
+    """Per linked `node`: its `root` and all its `n_links`."""
+    postings = _postings(placed, similarity)
+    visits = _visits(placed, postings.join(_summaries(postings), "shingle"))
+    return _merge(_verify(rows, visits, frequencies, similarity))
+
+
+def _spanning_links(rows: DataFrame, placed: DataFrame, frequencies: Broadcast, similarity: Similarity) -> DataFrame:
+    """The nodes and roots of `_all_links`, without the tiles whose links could only repeat a known connection."""
+    postings = _postings(placed, similarity)
+    nearby = _summaries(postings).selectExpr("*", "explode(sequence(other_block - 1, other_block + 1)) AS block")
+    near_visits = _visits(placed, postings.join(nearby, ["shingle", "block"]))
+    chained = materialize(_merge(_verify(rows, near_visits, frequencies, similarity)))
+
+    rooted = placed.join(lookup_table(chained.select("node", "root")).rows, "node", "left")
+    postings = _postings(rooted.withColumn("root", F.coalesce("root", "node")), similarity)
+    summaries = _summaries(postings, F.expr(f"if(min(root) = max(root), min(root), {_SEVERAL}) AS holder"))
+    # All blocks of one holder are a single row here, so that a node passes over its own component at once.
+    foreign = postings.join(summaries.select("shingle", "holder").distinct(), "shingle").where("holder <> root")
+    far_visits = _visits(placed, foreign.join(summaries, ["shingle", "holder"]).where("abs(other_block - block) > 1"))
+    return _merge(chained.unionByName(_verify(rows, far_visits, frequencies, similarity)))
+
+
+def _classify(
+    rows: DataFrame, similarity: Similarity, count_bits: int, block_shingles: int, find_links: Callable[..., DataFrame]
+) -> DataFrame:
+    """Per (`row`, `text`): `row`, `size`, the `n_links` found, and the `first_row` and `n_rows` of its component."""
+    frequencies = _count_shingles(rows, similarity, 1 << count_bits)
+    profiles = _profiles(rows, frequencies, similarity)
+    placed = _place_in_blocks(profiles.where("stands_for"), block_shingles)
+    links = find_links(rows, placed, frequencies, similarity)
     labelled = materialize(
         profiles.join(lookup_table(links).rows, "node", "left").selectExpr(
-            "row", "size", "coalesce(component, node) AS component", "coalesce(n_links, 0) + copies - 1 AS n_links"
+            "row", "size", "coalesce(root, node) AS component", "coalesce(n_links, 0) + copies - 1 AS n_links"
         )
     )
     linked = labelled.where("n_links > 0").groupBy("component")
@@ -209,7 +249,7 @@ def jaccard_components(
     raise `count_bits`, up to 26, for corpora of terabytes.
     """
     rows = docs.select(_row_key(id_column, text).alias("row"), text_of(text).alias("text"))
-    return _classify(rows, similarity, count_bits, block_shingles).select(
+    return _classify(rows, similarity, count_bits, block_shingles, _all_links).select(
         F.col("row.id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.col("first_row.id").alias("component_id"),
@@ -229,11 +269,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, with only the one of the least id left of each of the `jaccard_components`.
 
-    If several rows share that id, one of them stays. Rows without words are in no group and all stay.
+    If several rows share that id, one of them stays. Rows without words are in no group and all stay. The components
+    are exact, but links are not counted, so a large group of near copies is chained instead of being compared in full.
     """
     key, row_key = unused_name(docs, "row_key"), _row_key(id_column, text)
     rows = docs.select(row_key.alias("row"), text_of(text).alias("text"))
-    grouped = _classify(rows, similarity, count_bits, block_shingles).where("n_rows > 1")
+    grouped = _classify(rows, similarity, count_bits, block_shingles, _spanning_links).where("n_rows > 1")
     counted = grouped.groupBy("row", F.expr("row = first_row").alias("is_first")).count()
     surplus = lookup_table(counted.where("count > 1 OR NOT is_first"), n_repeated=F.count_if("is_first"))
     keyed = docs.withColumn(key, row_key)

@@ -14,6 +14,7 @@ from snapsync.llm.shingles import PrefixIndex, Similarity, shingle_set
 from snapsync.session import local_frame
 from tests.llm.support import (
     assert_clashing_columns_kept,
+    by_id,
     documents,
     plain_components,
     table,
@@ -99,3 +100,41 @@ def test_the_report_matches_comparing_all_pairs(spark, catalogue):
     plain = plain_components([doc["text"] for doc in docs], 3, "0.9")
     expected = [(size, docs[first]["doc_id"], n_links) for size, first, n_links in plain]
     assert components(near_duplicate_components(spark, catalogue)) == expected
+
+
+def edited(draw, original, n_edits):
+    places = set(draw.sample(range(len(original)), n_edits))
+    return [f"x{draw.getrandbits(40)}" if place in places else word for place, word in enumerate(original)]
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass over tiles: how many texts went into them, and how many linked nodes came out."""
+    counts, verify = [], jaccard._verify
+
+    def counting_verify(rows, visits, *others):
+        found = verify(rows, visits, *others)
+        counts.append((visits.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(jaccard, "_verify", counting_verify)
+    return counts
+
+
+def test_removal_finds_the_links_between_distant_blocks(spark, passes):
+    draw = random.Random(7)
+    drafts = [words(draw, 100) for _ in range(5)]
+    for _ in range(300):
+        drafts.append(edited(draw, draw.choice(drafts), draw.randint(1, 3)))
+    texts = [" ".join(draft) for draft in draw.sample(drafts, len(drafts))]
+    kept = drop_near_duplicates(documents(spark, texts), block_shingles=1000)
+    assert set(by_id(kept)) == {least for _, least, _ in plain_components(texts, 5, "0.8")}
+    assert all(n_linked for _, n_linked in passes)
+
+
+def test_removal_chains_a_large_group_instead_of_pairing_its_blocks(spark, passes):
+    draw = random.Random(8)
+    original = words(draw, 200)
+    texts = [" ".join(edited(draw, original, 1)) for _ in range(3000)]
+    assert set(by_id(drop_near_duplicates(documents(spark, texts), block_shingles=20_000))) == {0}
+    assert sum(n_texts for n_texts, _ in passes) <= 3 * len(texts)
