@@ -14,6 +14,7 @@ from snapsync.operators.dedupe import top_per_group
 from snapsync.operators.merge import change_records, side_by_side
 from snapsync.operators.temporal import as_of_join
 from snapsync.plans.history import History, Mirror
+from snapsync.plans.revisions import reset_if_revised
 from snapsync.plans.totals import TagTotals
 from snapsync.scratch import materialize
 from snapsync.sources.archive import Archive, stack_tables
@@ -48,7 +49,9 @@ def apply_change_feed(spark: SparkSession, data_dir: str, output: str | None = N
     """
     archive = Archive(spark, data_dir)
     mirror = Mirror(Store(spark, output), CREWS)
-    for previous, day in pairwise([None, *archive.dates(CREWS)]):
+    checksums = archive.checksums(CREWS)
+    reset_if_revised([mirror.table], checksums)
+    for previous, day in pairwise([None, *checksums]):
         old, new = archive.snapshot(CREWS, previous), archive.snapshot(CREWS, day)
         mirror.apply(materialize(change_records(old, new, CREWS.key, CREWS.payload)), day)
     return mirror.table.read()
@@ -62,7 +65,9 @@ def scd2_history(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     archive = Archive(spark, data_dir)
     history = History(Store(spark, output), TITLES)
-    for day in archive.dates(TITLES):
+    checksums = archive.checksums(TITLES)
+    reset_if_revised([history.table], checksums)
+    for day in checksums:
         history.apply(archive.snapshot(TITLES, day), day)
     return history.read()
 
@@ -132,7 +137,9 @@ def genre_totals_incremental(spark: SparkSession, data_dir: str, output: str | N
     totals = TagTotals(Store(spark, output), "genre_totals")
     item = F.col("tconst").alias("item")
     genres, votes = list_tokens(GENRES.column, GENRES.max_tokens), to_integer("numvotes")
-    for day in archive.dates(TITLES, RATINGS):
+    checksums = archive.checksums(TITLES, RATINGS)
+    reset_if_revised([totals.totals, totals.items], checksums)
+    for day in checksums:
         tags = archive.snapshot(TITLES, day).select(item, genres.alias("tags"))
         totals.apply(tags, archive.snapshot(RATINGS, day).select(item, votes.alias("amount")), day)
     return totals.totals.read().toDF("snapshot_date", "genre_name", "n_titles", "total_votes")

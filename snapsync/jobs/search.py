@@ -11,6 +11,7 @@ from snapsync.functions.text import has_words
 from snapsync.functions.vectors import is_usable
 from snapsync.operators.neighbours import approximate_neighbours, exact_neighbours
 from snapsync.operators.retrieval import assemble_context
+from snapsync.plans.revisions import reset_if_revised
 from snapsync.plans.vectors import TextVectors, VectorIndex
 from snapsync.scratch import materialize
 from snapsync.session import use_all_cores
@@ -51,7 +52,9 @@ def refresh_title_embeddings(
     """
     archive = Archive(spark, data_dir)
     vectors = TextVectors(Store(spark, output), TITLES, "primarytitle", encoder or hashing_encoder(DIMENSIONS, 1.0))
-    for day in archive.dates(TITLES):
+    checksums = archive.checksums(TITLES)
+    reset_if_revised([vectors.table], checksums)
+    for day in checksums:
         vectors.refresh(archive.snapshot(TITLES, day), day)
     return vectors.table.read()
 

@@ -79,6 +79,12 @@ class Archive:
         """The dates on which any of the tables was delivered, in order."""
         return sorted(set().union(*self.dates_by_table(*tables).values()))
 
+    def checksums(self, *tables: TableSpec) -> dict[date, str]:
+        """The `dates` in order, each with a text that changes when one of its lines is added, removed or altered."""
+        lines = stack_tables(tables, lambda spec: self.lines(spec).selectExpr("snapshot_date", "xxhash64(*) AS line"))
+        checksum = F.expr("concat_ws(':', count(*), hex(bit_xor(xxhash64(table_name, line))))")
+        return dict(sorted(lines.groupBy("snapshot_date").agg(checksum).collect()))
+
     def first_date(self, *tables: TableSpec) -> date | None:
         return min(self.dates(*tables), default=None)
 

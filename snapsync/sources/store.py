@@ -240,6 +240,12 @@ class StoredTable:
         if _worth_compacting(self.head.parts):
             self.compact()
 
+    def note(self, **notes: Any) -> None:
+        """Record notes without touching the rows."""
+        head = self.head
+        if head.notes | notes != head.notes:
+            self._publish(replace(head, version=head.version + 1, notes=head.notes | notes))
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and failed writes, for a retention job to clear while no writer runs."""
         used = {part.folder for part in self.head.parts}

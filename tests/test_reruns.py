@@ -1,8 +1,12 @@
-"""Running a stateful job again on its own store changes nothing."""
+"""Running a stateful job again on its own store changes nothing, unless its input has changed."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from snapsync.film import CREWS, RATINGS, TITLES
 from snapsync.jobs import history, lists, loads, search
+from snapsync.plans.revisions import reset_if_revised
+from tests.support import WEEKS, rows_of
 
 
 @pytest.mark.parametrize(
@@ -26,3 +30,34 @@ def test_a_second_run_writes_nothing_but_its_ledger_entry(spark, awkward, tmp_pa
     before = files()
     assert not job(spark, awkward, str(tmp_path)).isEmpty()
     assert files() == before
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history.scd2_history,
+        history.apply_change_feed,
+        history.genre_totals_incremental,
+        search.refresh_title_embeddings,
+    ],
+)
+def test_rows_that_land_after_a_run_give_the_result_of_one_run(spark, awkward, tmp_path, job):
+    for spec in (TITLES, RATINGS, CREWS):
+        lines = pq.read_table(f"{awkward}/{spec.name}.parquet")
+        pq.write_table(lines.take(list(range(0, len(lines), 2))), tmp_path / f"{spec.name}.parquet")
+    output = str(tmp_path / "store")
+    early = rows_of(job(spark, str(tmp_path), output))
+    assert rows_of(job(spark, awkward, output)) == rows_of(job(spark, awkward)) != early
+
+
+def test_only_a_revised_past_empties_a_table_and_only_if_it_can_be_rebuilt(spark, store):
+    table = store.table("derived").create("id bigint")
+    reset_if_revised([table], {WEEKS[0]: "a", WEEKS[2]: "c"})
+    table.append(spark.range(3), WEEKS[2].isoformat())
+    reset_if_revised([table], {WEEKS[2]: "c", WEEKS[3]: "d"})
+    reset_if_revised([table], {WEEKS[2]: "c", WEEKS[3]: "grown"})
+    with pytest.raises(ValueError, match=f"cannot be rebuilt without {WEEKS[0]}"):
+        reset_if_revised([table], {WEEKS[2]: "grown", WEEKS[3]: "grown"})
+    assert table.read().count() == 3
+    reset_if_revised([table], {WEEKS[0]: "a", WEEKS[1]: "late", WEEKS[2]: "c", WEEKS[3]: "grown"})
+    assert table.read().isEmpty() and not table.has_applied(WEEKS[0].isoformat())
