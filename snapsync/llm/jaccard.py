@@ -10,8 +10,8 @@
    and verifies what is left. A pair lies in one tile only, so it is verified once. The task returns a row per node.
 6. The components found in the tiles are merged.
 
-Where only the components are wanted, the tiles of neighbouring blocks go first. They chain a group of near copies
-together, and a node then meets no block in which its own component alone holds its shingles.
+Where only the components are wanted and groups of near copies span many blocks, the tiles of neighbouring blocks go
+first. They chain a group together, and a node then meets no block in which its own component alone holds its shingles.
 
 Prefixes are a little longer than the filter needs, so that linked sets share several prefix shingles and not just one
 (Wang, Li and Feng, 2012). A chance phrase or a common passage then moves no text.
@@ -44,6 +44,8 @@ _MIN_SLACK = 3
 _SHINGLES_PER_SLACK = 50
 # In place of a component, for a shingle that several of them hold in one block. No node has this number.
 _SEVERAL = -1
+# A second join of the prefixes shuffles about as much as sending every text to this many blocks.
+_MIN_BLOCKS_TO_CHAIN = 8
 
 
 def _slack(size):
@@ -117,7 +119,7 @@ def _profiles(rows: DataFrame, frequencies: Broadcast, similarity: Similarity) -
 
 
 def _place_in_blocks(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """The nodes that may have a link, each with its `block`."""
+    """The nodes that may have a link, each with its `family` of likely near copies and its `block`."""
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     # These grow with the text of the corpus, so no broadcast is asked for. Written out, their join can split hot keys.
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
@@ -126,7 +128,7 @@ def _place_in_blocks(nodes: DataFrame, block_shingles: int) -> DataFrame:
     sharing = postings.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("n"), family.alias("family"))
     hopeful = nodes.join(sharing, "node").where("n >= need").select("node", "size", "family")
     packed = pack_in_order(hopeful, ["family", "size", "node"], F.col("size") + _NODE_WEIGHT, block_shingles)
-    return materialize(nodes.join(lookup_table(packed.select("node", "block")).rows, "node"))
+    return materialize(nodes.join(lookup_table(packed.select("node", "family", "block")).rows, "node"))
 
 
 def _postings(placed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,8 +194,16 @@ def _all_links(rows: DataFrame, placed: DataFrame, frequencies: Broadcast, simil
     return _merge(_verify(rows, visits, frequencies, similarity))
 
 
+def _blocks_per_family(placed: DataFrame) -> float:
+    """How many blocks a node's family spans, on average over the nodes."""
+    families = placed.groupBy("family").agg(F.count("*").alias("n"), F.expr("max(block) - min(block) + 1 AS span"))
+    return families.agg(F.expr("sum(double(n) * span) / sum(n)")).first()[0] or 0.0
+
+
 def _spanning_links(rows: DataFrame, placed: DataFrame, frequencies: Broadcast, similarity: Similarity) -> DataFrame:
     """The nodes and roots of `_all_links`, without the tiles whose links could only repeat a known connection."""
+    if _blocks_per_family(placed) < _MIN_BLOCKS_TO_CHAIN:
+        return _all_links(rows, placed, frequencies, similarity)
     postings = _postings(placed, similarity)
     nearby = _summaries(postings).selectExpr("*", "explode(sequence(other_block - 1, other_block + 1)) AS block")
     near_visits = _visits(placed, postings.join(nearby, ["shingle", "block"]))

@@ -121,7 +121,9 @@ def passes(monkeypatch):
     return counts
 
 
-def test_removal_finds_the_links_between_distant_blocks(spark, passes):
+@pytest.mark.parametrize(("min_blocks", "n_passes"), [(0, 2), (1000, 1)])
+def test_both_plans_of_removal_find_the_links_between_distant_blocks(spark, monkeypatch, passes, min_blocks, n_passes):
+    monkeypatch.setattr(jaccard, "_MIN_BLOCKS_TO_CHAIN", min_blocks)
     draw = random.Random(7)
     drafts = [words(draw, 100) for _ in range(5)]
     for _ in range(300):
@@ -129,7 +131,7 @@ def test_removal_finds_the_links_between_distant_blocks(spark, passes):
     texts = [" ".join(draft) for draft in draw.sample(drafts, len(drafts))]
     kept = drop_near_duplicates(documents(spark, texts), block_shingles=1000)
     assert set(by_id(kept)) == {least for _, least, _ in plain_components(texts, 5, "0.8")}
-    assert all(n_linked for _, n_linked in passes)
+    assert len(passes) == n_passes and all(n_linked for _, n_linked in passes)
 
 
 def test_removal_chains_a_large_group_instead_of_pairing_its_blocks(spark, passes):
