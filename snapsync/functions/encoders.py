@@ -13,6 +13,9 @@ from snapsync.functions.text import has_words, words
 Encoder = Callable[[Column], Column]
 Model = Callable[[list[str]], np.ndarray]
 
+# The working copies of a text are many times its vector, so only this many texts of a batch have them at a time.
+_TEXTS_AT_ONCE = 256
+
 
 def hashing_encoder(dimensions: int = 512, word_weight: float = 0.5) -> Encoder:
     """Signed feature hashing of a text's distinct words and pairs of adjacent words.
@@ -23,16 +26,22 @@ def hashing_encoder(dimensions: int = 512, word_weight: float = 0.5) -> Encoder:
 
     @F.arrow_udf("array<float>")
     def densify(features: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(features), dimensions))
-        singles, pairs = features.flatten()
-        add_hashed(matrix, singles, word_weight)
-        add_hashed(matrix, pairs, 1.0)
-        return to_vectors(unit_rows(matrix).astype(np.float32), features.is_null())
+        vectors = np.empty((len(features), dimensions), np.float32)
+        for start in range(0, len(features), _TEXTS_AT_ONCE):
+            singles, pairs = features.slice(start, _TEXTS_AT_ONCE).flatten()
+            matrix = np.zeros((len(singles), dimensions))
+            add_hashed(matrix, singles, word_weight)
+            add_hashed(matrix, pairs, 1.0)
+            vectors[start : start + len(matrix)] = unit_rows(matrix)
+        return to_vectors(vectors, features.is_null())
+
+    def signed_columns(hashes: Column) -> Column:
+        return F.transform(F.array_distinct(hashes), lambda value: F.pmod(value, 2 * dimensions).cast("int"))
 
     def features_of(hashes: Column) -> Column:
         n_pairs = F.size(hashes) - 1
         pairs = F.zip_with(F.slice(hashes, 1, n_pairs), F.slice(hashes, 2, n_pairs), lambda a, b: F.xxhash64(a, b))
-        return F.struct(F.array_distinct(hashes).alias("singles"), F.array_distinct(pairs).alias("pairs"))
+        return F.struct(signed_columns(hashes).alias("singles"), signed_columns(pairs).alias("pairs"))
 
     def encode(text: Column) -> Column:
         hashes = F.transform(words(text), lambda word: F.xxhash64(word))

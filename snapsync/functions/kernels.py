@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_CELLS_IN_MEMORY = 1 << 21
 _BLAS_TOLERANCE = 1e-12
+_LINK = ["block", "feature", "slots"]
+_LINKS_AT_ONCE = 16_384
 
 # Unit vectors are scaled by this and made whole. Their sums and dot products are then exact in double precision.
 GRID = 1 << 20
@@ -103,3 +106,109 @@ def add_hashed(matrix: np.ndarray, hashes: pa.Array, weight: float) -> None:
     values = np.asarray(hashes.flatten())
     rows = np.repeat(np.arange(len(hashes)), np.asarray(hashes.value_lengths().fill_null(0)))
     np.add.at(matrix, (rows, (values >> 1) % matrix.shape[1]), np.where(values & 1, weight, -weight))
+
+
+def _elements(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of non-null lists, and the row that each comes from."""
+    return np.asarray(lists.flatten()), np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+
+
+def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
+
+
+def _to_lists(matrix: np.ndarray, kept: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32), matrix[kept])
+
+
+def _nearest_children(points: np.ndarray, cells: np.ndarray, parents: dict, n_children: int, n: int) -> np.ndarray:
+    """For each point on the grid the `n` nearest children of its row of `cells`, padded with -1."""
+    distances, children = np.full((cells.size, n), np.inf), np.full((cells.size, n), -1)
+    for parent, places in _places_by_value(cells.ravel()).items():
+        if parent in parents:
+            inside, centres = points[places // cells.shape[1]], parents[parent]
+            nearest = nearest_centres(inside, centres, min(n, len(centres))).astype(np.int64)
+            squares = (inside * inside).sum(axis=1)[:, None] - 2 * (inside @ centres.T) + (centres**2).sum(axis=1)
+            distances[places, : nearest.shape[1]] = np.take_along_axis(squares, nearest, axis=1)
+            children[places, : nearest.shape[1]] = parent * n_children + nearest
+    distances, children = distances.reshape(len(points), -1), children.reshape(len(points), -1)
+    return np.take_along_axis(children, np.lexsort((children, distances))[:, :n], axis=1)
+
+
+def nearest_leaves(points: np.ndarray, levels: list[tuple[dict, int]], n: int) -> pa.Array:
+    """For each point on the grid up to `n` leaves of a tree. A level is its centres by parent, and its fan-out."""
+    found = []
+    for rows in _row_ranges(len(points), n * n):
+        cells = np.zeros((len(points[rows]), 1), np.int64)
+        for parents, n_children in levels:
+            cells = _nearest_children(points[rows], cells, parents, n_children, n)
+        found.append(_to_lists(cells, cells >= 0))
+    return pa.concat_arrays(found)
+
+
+def best_matches_in_cells(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
+    """The `best_matches` of each query among the corpus rows whose `cell` is in its `cells`, as one row of lists."""
+    asking, held, ids = queries["vector"].combine_chunks(), corpus["vector"].combine_chunks(), corpus["id"].to_numpy()
+    members = _places_by_value(corpus["cell"].to_numpy())
+    probed, askers = _elements(queries["cells"].combine_chunks())
+    best = {"id": np.zeros((len(queries), k), np.int64), "cosine": np.full((len(queries), k), -np.inf)}
+    for cell, places in _places_by_value(probed).items():
+        if cell in members:
+            rows, inside = askers[places], members[cell]
+            found = best_matches(rows, to_matrix(asking.take(rows)), ids[inside], to_matrix(held.take(inside)), k)
+            both = {name: np.hstack([best[name][rows], found[name].to_numpy().reshape(len(rows), -1)]) for name in best}
+            order = np.lexsort((both["id"], -both["cosine"]))[:, :k]
+            for name, values in best.items():
+                values[rows] = np.take_along_axis(both[name], order, axis=1)
+    lists = {name: _to_lists(values, best["cosine"] > -np.inf) for name, values in best.items()}
+    return pa.table({"query_id": queries["id"], **lists})
+
+
+def _sum_rows(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """A double-precision matrix in which row `targets[i]` has had row `sources[i]` added, for every i."""
+    return np.array([np.bincount(targets, axis[sources], n_targets) for axis in np.ascontiguousarray(matrix.T)]).T
+
+
+def to_links(edges: pa.Table) -> list[pa.RecordBatch]:
+    """The (`block`, `feature`, `slot`) rows of one block as one row per feature, with its distinct `slots`."""
+    features, slots = edges["feature"].to_numpy(), edges["slot"].to_numpy()
+    order = np.lexsort((slots, features))
+    order = order[np.append(True, (np.diff(features[order]) != 0) | (np.diff(slots[order]) != 0))]
+    starts = np.unique(features[order], return_index=True)[1]
+    lists = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), slots[order])
+    links = edges.select(["block", "feature"]).take(order[starts]).append_column("slots", lists)
+    return links.to_batches(_LINKS_AT_ONCE)
+
+
+def with_item_sums(links: pa.RecordBatch, items: np.ndarray) -> pa.RecordBatch:
+    """Add the `sums` of each link's items in single precision, and the `rest` where that rounds something away."""
+    exact = _sum_rows(items, *_elements(links["slots"]), len(links))
+    sums = exact.astype(np.float32)
+    rest = (exact - sums).astype(np.float32)
+    summed = links.append_column("sums", to_vectors(sums))
+    return summed.append_column("rest", to_vectors(rest, pa.array(~rest.any(axis=1))))
+
+
+def with_feature_directions(links: pa.Table) -> pa.Table:
+    """Given all links of some features, put each feature's `n_items` and unit `vector` in place of their sums."""
+    features, owners = np.unique(links["feature"].to_numpy(), return_inverse=True)
+    sums, rest = to_matrix(links["sums"]), links["rest"].combine_chunks()
+    sums[np.asarray(rest.is_valid())] += np.asarray(rest.flatten()).reshape(-1, sums.shape[1])
+    directions = unit_rows(_sum_rows(sums, np.arange(len(links)), owners, len(features))).astype(np.float32)
+    n_items = np.bincount(owners, np.asarray(links["slots"].combine_chunks().value_lengths())).astype(np.int64)
+    counted = links.select(_LINK).append_column("n_items", pa.array(n_items[owners]))
+    return counted.append_column("vector", to_vectors(directions[owners]))
+
+
+def item_directions(batches: Iterable[pa.RecordBatch], n_slots: int) -> tuple[list[pa.RecordBatch], np.ndarray]:
+    """The bare links of one block, and per slot the direction of its links' `weight` times `vector`, or zeros."""
+    links, sums = [], 0
+    for batch in batches:
+        slots, rows = _elements(batch["slots"])
+        sums += _sum_rows(to_matrix(batch["vector"]) * np.asarray(batch["weight"])[:, None], rows, slots, n_slots)
+        # Taking the rows copies them, so that the batch's vectors can be freed.
+        links.append(batch.select(_LINK).take(np.arange(len(batch))))
+    lengths = norms(sums)[:, None]
+    return links, np.divide(sums, lengths, out=sums, where=lengths > 0).astype(np.float32)

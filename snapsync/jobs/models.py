@@ -28,11 +28,11 @@ def _genres() -> Column:
     return list_tokens(GENRES.column, GENRES.max_tokens)
 
 
-def _features(rows: DataFrame, **kinds: Column) -> DataFrame:
-    """One (`id`, `kind`, `feature`) row for each non-null element of each named array of a title."""
+def _features(rows: DataFrame, *keep: str, **kinds: Column) -> DataFrame:
+    """One (`id`, `kind`, `feature`) row for each non-null element of each named array of a title, with `keep`."""
     arrays = F.create_map(*(item for kind, values in kinds.items() for item in (F.lit(kind), values)))
-    by_kind = rows.select(F.col("tconst").alias("id"), F.explode(arrays).alias("kind", "features"))
-    return by_kind.select("id", "kind", F.explode("features").alias("feature")).dropna()
+    by_kind = rows.select(F.col("tconst").alias("id"), *keep, F.explode(arrays).alias("kind", "features"))
+    return by_kind.select("id", *keep, "kind", F.explode("features").alias("feature")).dropna()
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,8 +111,11 @@ def related_titles(spark: SparkSession, data_dir: str, output: str | None = None
     by the same circle of people. The score is the cosine of the two vectors.
     """
     archive = Archive(spark, data_dir)
+    current = archive.current(TITLES).select("tconst", "titletype", "primarytitle", GENRES.column)
+    titles = materialize(number_rows(current, [], ["tconst"]))
     described = _features(
-        archive.current(TITLES),
+        titles,
+        "row_no",
         genre=_genres(),
         word=words("primarytitle"),
         # Every title shares at least this feature, and so gets a vector.
@@ -122,9 +125,9 @@ def related_titles(spark: SparkSession, data_dir: str, output: str | None = None
     people = _features(archive.current(CREWS).select("tconst", crew), person=F.col("people")).unionByName(
         _features(archive.current(CREDITS), person=F.array("nconst"))
     )
-    known = spread_join(people, archive.current(TITLES).selectExpr("tconst AS id"), "id", "left_semi")
+    known = spread_join(people, titles.selectExpr("tconst AS id", "row_no"), "id")
     learned = learn_item_vectors(described.unionByName(known))
-    numbered = number_rows(learned, [], ["id"]).selectExpr("id AS tconst", "row_no AS id", "vector")
+    numbered = learned.join(titles, "row_no", "left").selectExpr("tconst", "row_no AS id", "vector")
     vectors = Store(spark, output).table("title_vectors").replace(numbered, TITLES.key)
     return (
         approximate_neighbours(vectors, RELATED_TITLES)

@@ -56,13 +56,12 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Nearly everyone is in one circle, so the small ones point to isolated scenes or to broken keys.
     """
     labelled = materialize(connected_components(materialize(_casts(Archive(spark, data_dir)))))
-    circles = labelled.groupBy("component").agg(
-        F.min("member").alias("least"),
-        F.count_distinct("member").alias("n_people"),
-        F.count_distinct("group").alias("n_titles"),
-    )
-    people = spread_join(labelled.select("member", "component").distinct(), circles, "component")
-    return people.selectExpr("member AS nconst", "least AS component", "n_people", "n_titles")
+    # Counted apart, because several distinct counts in one aggregate make a task sort three copies of its credits.
+    people = materialize(labelled.select("member", "component").distinct())
+    titles = labelled.select("group", "component").distinct().groupBy("component").agg(F.count("*").alias("n_titles"))
+    circles = people.groupBy("component").agg(F.min("member").alias("least"), F.count("*").alias("n_people"))
+    named = spread_join(people, circles.join(titles, "component"), "component")
+    return named.selectExpr("member AS nconst", "least AS component", "n_people", "n_titles")
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,26 @@
 """A tree of k-means cells over the directions of vectors.
 
 Every vector trains every level. A level splits each parent cell into a bounded number of children, so its centres are a
-table with one row per parent that meets the vectors in a shuffle; nothing is collected or broadcast. A parent that is
-too large for one task is cut into tiles, whose weighted centres are clustered in turn (Guha et al., 2003). Tiles and
-seeds are chosen by hash, so a rerun on any cluster finds the same cells.
+table with one row per parent. While the centres are measured to fit a limit they are broadcast, and vectors find their
+cells where they lie; beyond it the two meet in a shuffle. A parent that is too large for one task is cut into tiles,
+whose weighted centres are clustered in turn (Guha et al., 2003). Tiles and seeds are chosen by hash, so a rerun on any
+cluster finds the same cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.functions.kernels import nearest_centres, on_grid, to_matrix, to_vectors, weighted_kmeans
+from snapsync.functions.kernels import nearest_centres, nearest_leaves, on_grid, to_matrix, to_vectors, weighted_kmeans
 from snapsync.operators.joins import spread_join
-from snapsync.scratch import materialize, save
+from snapsync.scratch import Saved, materialize, save
 
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_CHILDREN = 256
 TILE_POINTS = 16_384
 
@@ -46,8 +49,8 @@ def _in_tiles(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return sized.withColumn("tile", F.expr("pmod(hash(id), coalesce(n_tiles, 1))")).drop("n_tiles"), large.rows
 
 
-def _split_cells(located: DataFrame, n_children: int, iterations: int) -> DataFrame:
-    """Per `cell` of the located vectors, the `centres` of up to `n_children` children."""
+def _split_cells(located: DataFrame, n_children: int, iterations: int) -> Saved:
+    """Per `cell` of the located vectors, the `centres` of up to `n_children` children; in all `n_bytes`."""
 
     def cluster(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("draw", "ascending"), ("id", "ascending")])
@@ -63,7 +66,8 @@ def _split_cells(located: DataFrame, n_children: int, iterations: int) -> DataFr
         tiled, large = _in_tiles(points)
         points = tiled.withColumn("draw", F.xxhash64("vector")).groupBy("cell", "tile").applyInArrow(cluster, _POINTS)
         if large is None:
-            return materialize(points.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("centres")))
+            centres = points.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("centres"))
+            return save(centres, n_bytes=F.expr("coalesce(sum(8L * size(flatten(centres))), 0)"))
         points = materialize(points)
 
 
@@ -97,27 +101,61 @@ def _in_cells(found: DataFrame) -> DataFrame:
     return materialize(found).select("id", "vector", F.explode("near.cell").alias("cell"))
 
 
+def _walk(vectors: DataFrame, shared: Broadcast, n: int) -> DataFrame:
+    """Each (`id`, `vector`) with up to `n` leaves of the broadcast levels as `cells`."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = nearest_leaves(on_grid(to_matrix(batch["vector"])), shared.value, n)
+            given = batch["vector"].cast(pa.list_(batch["vector"].type.value_type))
+            yield pa.record_batch({"id": batch["id"], "vector": given, "cells": cells})
+
+    schema = f"id bigint, vector {vectors.schema['vector'].dataType.simpleString()}, cells array<bigint>"
+    return vectors.select("id", "vector").mapInArrow(locate, schema)
+
+
+def _by_cell(listed: DataFrame) -> DataFrame:
+    return listed.select("id", "vector", F.explode("cells").alias("cell"))
+
+
 @dataclass(frozen=True)
 class CellTree:
     """The `centres` of each level with its number of children, and the training vectors, each in its leaf `cell`."""
 
     levels: Sequence[tuple[DataFrame, int]]
     members: DataFrame
+    shared: Broadcast | None = None
 
     @classmethod
     def learn(cls, vectors: DataFrame, n_cells: int, iterations: int = 4) -> "CellTree":
-        """A tree over all (`id`, `vector`) rows whose leaves are numbered below `n_cells`. Equal vectors share one."""
-        levels, located = [], _at_root(vectors)
+        """A tree over all (`id`, `vector`) rows whose leaves are numbered below `n_cells`. Equal vectors share one.
+
+        The vectors are read several times.
+        """
+        levels, copies, n_bytes, located = [], [], 0, _at_root(vectors)
         for n_children in _fan_outs(n_cells, MAX_CHILDREN):
-            levels.append((_split_cells(located, n_children, iterations), n_children))
-            located = _in_cells(_descend(located, *levels[-1], 1))
-        return cls(levels, located)
+            level = _split_cells(located, n_children, iterations)
+            levels.append((level.rows, n_children))
+            n_bytes += level.metrics["n_bytes"]
+            if n_bytes > MAX_BROADCAST_BYTES:
+                shared, located = None, _in_cells(_descend(located, *levels[-1], 1))
+                continue
+            parents = zip(*level.rows.toArrow().columns, strict=True)
+            copies.append(({cell.as_py(): to_matrix(centres.values) for cell, centres in parents}, n_children))
+            shared = vectors.sparkSession.sparkContext.broadcast(list(copies))
+            located = _by_cell(_walk(vectors, shared, 1))
+        return cls(levels, located, shared)
 
     def nearest_cells(self, vectors: DataFrame, n: int) -> DataFrame:
         """Each (`id`, `vector`) with up to `n` leaves as `cell`, following the `n` nearest cells at every level."""
-        located = _in_cells(_descend(_at_root(vectors), *self.levels[0], n))
+        return _by_cell(self.nearest_cell_lists(vectors, n))
+
+    def nearest_cell_lists(self, vectors: DataFrame, n: int) -> DataFrame:
+        """Like `nearest_cells`, with one row per vector that lists its `cells`."""
+        if self.shared is not None:
+            return _walk(vectors, self.shared, n)
+        found = _descend(_at_root(vectors), *self.levels[0], n)
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, n).alias("near")
         for level in self.levels[1:]:
-            found = _descend(located, *level, n)
-            located = _in_cells(found.groupBy("id").agg(F.first("vector").alias("vector"), nearest))
-        return located
+            found = _descend(_in_cells(found), *level, n).groupBy("id").agg(F.first("vector").alias("vector"), nearest)
+        return materialize(found.selectExpr("id", "vector", "near.cell AS cells"))

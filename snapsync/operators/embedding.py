@@ -2,50 +2,71 @@
 
 Items start as random sign vectors. In each pass a feature takes the direction of its items, and an item that of its
 features, rare ones weighing most. After one pass, items are close if they share features; after two, also if their
-features keep the same company (compare FastRP; Chen, Sultan, Tian, Chen and Skiena, 2019). A pass is a join and a
-sum, so a feature that a third of all items have costs no more than its rows.
+features keep the same company (compare FastRP; Chen, Sultan, Tian, Chen and Skiena, 2019).
+
+Items are cut into blocks by their number, and a *link* lists the items of one block that have one feature. Vectors
+travel once per link, not once per item and feature: to the feature as the sum of the link's items, and back to the
+block as the feature's direction. A feature that a third of all items have costs one vector per block.
 """
 
-from __future__ import annotations
+import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from snapsync.functions.vectors import unit_length
-from snapsync.operators.joins import spread_join
-from snapsync.scratch import materialize, save
+from snapsync.functions.kernels import item_directions, to_links, to_vectors, with_feature_directions, with_item_sums
+from snapsync.scratch import save
 
 DIMENSIONS = 64
+ITEMS_PER_BLOCK = 65_536
+LINKS_PER_BUCKET = 32_768
 
-# Vectors are summed in blocks of this many axes. One aggregate over all axes is too much code for the JIT compiler.
-_BLOCK = 16
+_SUMMED_LINKS = "block bigint, feature bigint, slots array<int>, sums array<float>, rest array<float>"
 
 
-def _directions(terms: DataFrame, key: str, term: str) -> DataFrame:
-    """Per key: its `n_rows`, and as `vector` the direction of the sums of `term`, which depends on an `{axis}`."""
-    sums = ", ".join(f"sum({term})".format(axis=f"first_axis + {offset}") for offset in range(_BLOCK))
-    blocks = (
-        terms.withColumn("first_axis", F.explode(F.lit(list(range(0, DIMENSIONS, _BLOCK)))))
-        .groupBy(key, "first_axis")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({sums}) AS sums"))
-    )
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("first_axis", "sums")))["sums"])
-    summed = blocks.groupBy(key, "n_rows").agg(whole.alias("vector")).where("exists(vector, x -> x <> 0)")
-    return summed.withColumn("vector", unit_length("vector").cast("array<float>"))
+def learn_item_vectors(features: DataFrame) -> DataFrame:
+    """A unit `vector` for the `row_no` of every item that shares one of its (`kind`, `feature`) pairs with another.
 
+    An item has an `id`, which draws its starting vector, and a `row_no` as `number_rows` gives it. The numbering
+    affects the work and not the vectors: the more features close numbers share, the fewer links there are.
+    """
+    n_slots = ITEMS_PER_BLOCK
 
-def learn_item_vectors(features: DataFrame) -> DataFrame:
-    """A unit `vector` for every `id` that shares one of its (`kind`, `feature`) pairs with another item."""
-    edges = materialize(features.select("id", F.xxhash64("kind", "feature").alias("feature")).distinct())
-    seeded = _directions(edges.withColumn("seed", F.xxhash64("id")), "feature", "getbit(seed, {axis}) - 0.5D")
-    shared = save(seeded.where("n_rows > 1"), most=F.expr("coalesce(max(n_rows), 1)"))
+    def send_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = pa.Table.from_batches(batches)
+        seeds = np.zeros(n_slots, np.int64)
+        seeds[edges["slot"].to_numpy()] = edges["seed"].to_numpy()
+        signs = np.array([(seeds >> axis & 1) - 0.5 for axis in range(DIMENSIONS)]).T
+        return (with_item_sums(links, signs) for links in to_links(edges))
 
-    def items_from(feature_vectors: DataFrame) -> DataFrame:
-        weighted = feature_vectors.withColumn("weight", F.expr(f"ln(1 + {shared.metrics['most']} / n_rows)"))
-        items = _directions(spread_join(edges, weighted, "feature"), "id", "weight * get(vector, {axis})")
-        return materialize(items.select("id", "vector"))
+    def send_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received, items = item_directions(batches, n_slots)
+        return (with_item_sums(links, items) for links in received)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received, items = item_directions(batches, n_slots)
+        slots = np.flatnonzero(items.any(axis=1))
+        first_number = received[0]["block"][0].as_py() * n_slots
+        yield pa.record_batch({"row_no": first_number + slots, "vector": to_vectors(items[slots])})
+
+    edges = features.selectExpr(
+        f"row_no DIV {n_slots} AS block",
+        f"int(row_no % {n_slots}) AS slot",
+        "xxhash64(id) AS seed",
+        "xxhash64(kind, feature) AS feature",
+    )
+    seeded = save(edges.groupBy("block").applyInArrow(send_signs, _SUMMED_LINKS))
+    sizes = seeded.rows.groupBy("feature").agg(F.sum(F.size("slots")).alias("n_items"))
+    most = sizes.agg(F.max("n_items")).first()[0] or 1
+    bucket = F.pmod("feature", F.lit(max(1, math.ceil(seeded.n_rows / LINKS_PER_BUCKET))))
 
-    def features_from(item_vectors: DataFrame) -> DataFrame:
-        return _directions(spread_join(edges, item_vectors, "id"), "feature", "get(vector, {axis})").where("n_rows > 1")
+    def through_features(summed: DataFrame) -> GroupedData:
+        schema = "block bigint, feature bigint, slots array<int>, n_items bigint, vector array<float>"
+        links = summed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(with_feature_directions, schema)
+        return links.where("n_items > 1").withColumn("weight", F.expr(f"ln(1 + {most} / n_items)")).groupBy("block")
 
-    return items_from(features_from(items_from(shared.rows)))
+    first_pass = through_features(seeded.rows).applyInArrow(send_directions, _SUMMED_LINKS)
+    return through_features(first_pass).applyInArrow(finish, "row_no bigint, vector array<float>")

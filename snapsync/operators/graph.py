@@ -14,12 +14,18 @@ from snapsync.operators.joins import spread_join
 from snapsync.scratch import materialize, save
 from snapsync.sources.store import Store
 
+MAX_BROADCAST_LABELS = 200_000
+
 _ITERATIONS_PER_WRITE = 2
 _SHARE_TO_PRUNE = 0.3
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace `column` by its label in (`node`, `label`), where it has one."""
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, n_labels: int) -> DataFrame:
+    """Replace `column` by its label in (`node`, `label`), where it has one.
+
+    Spark judges labels by their Parquet size, a small part of what their hash table takes. So many are never broadcast.
+    """
+    labels = labels.hint("merge") if n_labels > MAX_BROADCAST_LABELS else labels
     labelled = spread_join(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
@@ -44,14 +50,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges = anchored.selectExpr("member AS a", "component AS b")
     merges = []
     while (remaining := save(edges.where("a <> b").distinct())).n_rows:
-        merges.append(materialize(_merge_neighbours(remaining.rows, seed=len(merges))))
-        edges = _relabel(_relabel(remaining.rows, "a", merges[-1]), "b", merges[-1])
+        merges.append(merged := save(_merge_neighbours(remaining.rows, seed=len(merges))))
+        edges = _relabel(_relabel(remaining.rows, "a", merged.rows, merged.n_rows), "b", merged.rows, merged.n_rows)
     if not merges:
         return anchored
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _relabel(earlier, "label", labels)
-    return _relabel(anchored, "component", labels)
+    labels, n_labels = merges[-1].rows, merges[-1].n_rows
+    for earlier in reversed(merges[:-1]):
+        labels, n_labels = _relabel(earlier.rows, "label", labels, n_labels), earlier.n_rows
+    return _relabel(anchored, "component", labels, n_labels)
 
 
 def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:

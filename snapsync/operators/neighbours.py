@@ -12,19 +12,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.functions.kernels import best_matches, to_matrix
+from snapsync.functions.kernels import best_matches, best_matches_in_cells, to_matrix
 from snapsync.operators.clustering import CellTree
 from snapsync.operators.dedupe import top_per_group
-from snapsync.operators.joins import TILE, tile_groups
+from snapsync.operators.joins import TILE, assign_tiles, spread_join, tile_groups
 from snapsync.scratch import materialize, save
 from snapsync.session import local_frame
 
 MAX_BROADCAST_BYTES = 64 << 20
 TILE_VECTORS = 16_384
 VECTORS_PER_CELL = 1024
+BRANCH_TILE_VECTORS = 1 << 18
+BRANCH_TILE_PAIRS = 1 << 30
+MAX_BROADCAST_GROUPS = 1 << 19
 
 _MATCHES = "query_id bigint, id bigint, cosine double"
 
+# A scan widens this many numbers to double precision at a time, however long the vectors and batches are.
+SCAN_NUMBERS = 1 << 20
+
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("cosine"), "id"], k).select("query_id", "place", "id", "cosine")
@@ -49,8 +55,9 @@ def exact_neighbours(
     shared = corpus.sparkSession.sparkContext.broadcast((np.asarray(table["id"]), to_matrix(table["vector"])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from best_matches(*shared.value, np.asarray(batch["id"]), to_matrix(batch["vector"]), k).to_batches()
+        step = max(1, SCAN_NUMBERS // shared.value[1].shape[1])
+        for piece in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            yield from best_matches(*shared.value, np.asarray(piece["id"]), to_matrix(piece["vector"]), k).to_batches()
 
     return _ranked(corpus.select("id", "vector").mapInArrow(scan, _MATCHES), k)
 
@@ -69,20 +76,70 @@ def _match_within_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFr
     return left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile)).applyInArrow(compare, _MATCHES)
 
 
+def _match_within_branches(probes: DataFrame, members: DataFrame, n_siblings: int, k: int) -> DataFrame:
+    """Compare each query with the members of its `cells`, in tiles of a bounded number of vectors and of pairs.
+
+    A query's cells are mostly siblings. So it travels once to each branch of `n_siblings` cells and not to each cell,
+    and its best `k` of the branch come back as one row.
+    """
+    branches = f"explode(array_distinct(transform(cells, cell -> cell DIV {n_siblings}))) AS branch"
+    own_cells = F.expr(f"filter(cells, cell -> cell DIV {n_siblings} = branch)")
+    queries = probes.selectExpr("*", branches).withColumn("cells", own_cells)
+    corpus = members.withColumn("branch", F.expr(f"cell DIV {n_siblings}"))
+
+    visits = queries.select("branch", F.posexplode("cells").alias("nth", "cell"))
+    sides = visits.unionByName(corpus.select("branch", "cell"), allowMissingColumns=True)
+    counts = ("count_if(nth = 0) AS n_queries", "count(nth) AS n_visits", "count_if(nth IS NULL) AS n_members")
+    n_right = F.greatest(F.lit(1), F.ceil(F.sum("n_members") / BRANCH_TILE_VECTORS))
+    for_pairs = F.ceil(F.expr("sum(double(n_visits) * n_members)") / BRANCH_TILE_PAIRS / n_right)
+    n_left = F.greatest(F.lit(1), F.ceil(F.sum("n_queries") / BRANCH_TILE_VECTORS), for_pairs)
+    grids = materialize(
+        sides.groupBy("branch", "cell")
+        .agg(*map(F.expr, counts))
+        .groupBy("branch")
+        .agg(n_left.cast("int").alias("n_left"), n_right.cast("int").alias("n_right"))
+    )
+    sized = (spread_join(side, grids, "branch", "left") for side in (queries, corpus))
+    tiled = assign_tiles(*sized, ("id", "id"), F.col("n_left"), F.col("n_right"))
+    left, right = (side.toDF(*side.columns).drop("n_left", "n_right").groupBy("branch", *TILE) for side in tiled)
+
+    def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
+        return best_matches_in_cells(asking, held, k)
+
+    found = left.cogroup(right).applyInArrow(compare, "query_id bigint, id array<bigint>, cosine array<double>")
+    return found.repartition("query_id").select("query_id", F.inline(F.arrays_zip("id", "cosine")))
+
+
+def _first_copies(vectors: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The `n` least ids of each group of equal vectors, and how many rows that is. Only hashes are ranked."""
+    hashed = vectors.withColumn("digest", F.xxhash64("vector"))
+    is_last = F.col("place") == n
+    kept = save(top_per_group(hashed.drop("vector"), ["digest"], ["id"], n), n_full=F.count_if(is_last))
+    if not kept.metrics["n_full"]:
+        return vectors, kept.n_rows
+    limits = kept.rows.where(is_last).selectExpr("digest", "id AS last_id")
+    are_few = kept.metrics["n_full"] <= MAX_BROADCAST_GROUPS
+    limited = spread_join(hashed, F.broadcast(limits) if are_few else limits, "digest", "left")
+    first = limited.where("coalesce(id <= last_id, true)").select("id", "vector")
+    return first if are_few else materialize(first), kept.n_rows
+
+
 def approximate_neighbours(vectors: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
     """Up to `k` near neighbours of every vector among the others, with their true cosines.
 
     The vectors are grouped into cells of about the square root of their number, but of no more than `VECTORS_PER_CELL`
     on average, and each searches the `n_probes` cells nearest to it. By default their number grows with the logarithm
     of the cells, so the work is N log N. Of equal vectors only the `k + 1` least ids can ever be anyone's neighbours,
-    so a large group of copies does not swell its cell.
+    so a large group of copies does not swell its cell. The vectors are read several times, so they should be stored.
     """
-    vectors = materialize(vectors.select("id", "vector"))
-    findable = save(top_per_group(vectors, [F.xxhash64("vector")], ["id"], k + 1).drop("place"))
-    if not findable.n_rows:
+    vectors = vectors.select("id", "vector")
+    findable, n_findable = _first_copies(vectors, k + 1)
+    if not n_findable:
         return _ranked(local_frame(vectors.sparkSession, [], _MATCHES), k)
-    n_cells = max(math.ceil(math.sqrt(findable.n_rows)), findable.n_rows // VECTORS_PER_CELL)
-    tree = CellTree.learn(findable.rows, n_cells)
-    probes = tree.nearest_cells(vectors, n_probes or n_cells.bit_length() + 1)
-    matches = _match_within_cells(probes, tree.members, k + 1)
+    n_cells = max(math.ceil(math.sqrt(n_findable)), n_findable // VECTORS_PER_CELL)
+    tree = CellTree.learn(findable, n_cells)
+    probes = tree.nearest_cell_lists(vectors, n_probes or n_cells.bit_length() + 1)
+    # The children of the root are all the cells there are, and must not meet in one task.
+    n_siblings = tree.levels[-1][1] if len(tree.levels) > 1 else 1
+    matches = _match_within_branches(probes, tree.members, n_siblings, k + 1)
     return _ranked(matches.where("query_id <> id"), k)

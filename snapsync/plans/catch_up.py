@@ -2,21 +2,20 @@
 
 Beside each table lies a narrow one with the greatest (`snapshot_date`, `line_id`) seen for every key. A landed row
 counts only if it lies beyond that position, so old data never undoes newer data, and the table itself is written only
-where the cells change.
+where the cells change. A run shuffles its rows by key once, and meets both tables in that shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import normalize_blanks
-from snapsync.operators.dedupe import last_wins_with
-from snapsync.operators.joins import spread_join
-from snapsync.operators.merge import changed_rows, fingerprint_rows, with_cells_hash, with_identity
+from snapsync.operators.dedupe import last_wins
+from snapsync.operators.merge import IS_WRITTEN, detect_changes, fingerprint_rows, with_cells_hash, with_identity
 from snapsync.plans.dimensions import ListTables
 from snapsync.plans.table_sync import Quarantine, stored_schema
 from snapsync.scratch import Saved, save, scratch_scope
@@ -27,8 +26,18 @@ from snapsync.spec import CELLS_HASH, FeedSpec, TableSpec
 
 RUNS_TABLE = "catch_up_runs"
 
+# A run with this many new rows per stored key reads all keys, without picking out its own, and replaces the positions.
+BULK_SHARE = 0.25
+
 _RUNS_SCHEMA = "run_date date, table_name string, n_processed bigint, n_outdated bigint, n_written bigint"
-_LANDED_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', landed_at)"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def _landed_after(micros: int | None) -> Column:
+    if micros is None:
+        return F.lit(True)
+    return F.expr(f"landed_at IS NULL OR landed_at > TIMESTAMP_NTZ '{_EPOCH + micros * _MICROSECOND}'")
 
 
 class CaughtUpTable:
@@ -49,46 +58,64 @@ class CaughtUpTable:
         The positions commit last and hold the progress, so a run that stopped halfway can be repeated.
         """
         progress = self.positions.head.notes
-        is_new = F.coalesce(F.expr(_LANDED_MICROS) > progress.get("landed_through"), F.lit(True))
-        measured = landed.agg(F.count_if(~is_new), F.count_if(is_new), F.max(F.expr(_LANDED_MICROS)))
+        n_keys = sum(part.n_rows for part in self.positions.head.parts)
+        is_new = _landed_after(progress.get("landed_through"))
+        # Only a row from before the newest snapshot of earlier runs can be outdated.
+        is_older = F.col("snapshot_date") < F.lit(progress.get("newest_snapshot")).cast("date")
+        may_be_late = is_older if progress.get("newest_snapshot") else F.lit(n_keys > 0)
+        measured = landed.agg(F.count_if(~is_new), F.count_if(is_new), F.max("landed_at").cast("timestamp_ntz"))
         n_earlier, n_new, newest = measured.first()
         n_merged = progress.get("n_merged", 0)
         if n_earlier > n_merged:
             raise ValueError(f"{n_earlier - n_merged} unseen rows of {self.spec.name} claim to precede the last run")
         if not n_new:
             return 0, 0, 0
+        notes = {"landed_through": newest and (newest - _EPOCH) // _MICROSECOND, "n_merged": n_merged + n_new}
+        is_bulk = n_new >= BULK_SHARE * n_keys
         with scratch_scope(landed.sparkSession):
             lines = as_snapshot(landed.where(is_new), self.spec, "line_id", ["snapshot_date"])
-            arrivals = self._arrivals(self.quarantine.screen(lines, f"{n_merged:020d}"))
-            n_written = self._write_changes(arrivals.rows.where("is_newer"), run_date)
+            arrivals = self._arrivals(self.quarantine.screen(lines, f"{n_merged:020d}"), may_be_late, is_bulk)
+            n_written = self._write_changes(arrivals.rows, run_date)
+            if is_bulk or progress.get("newest_snapshot"):
+                notes["newest_snapshot"] = max(progress.get("newest_snapshot", ""), arrivals.metrics["newest"] or "")
             moved = arrivals.rows.select(*self.spec.identity, "position.*", "n_outdated")
-            self.positions.upsert(moved, landed_through=newest, n_merged=n_merged + n_new)
+            (self.positions.rewrite if is_bulk else self.positions.upsert)(moved, **notes)
         return n_new, arrivals.metrics["n_outdated"] or 0, n_written
 
-    def _arrivals(self, sound: DataFrame) -> Saved:
-        """Each key's greatest new row, whether it `is_newer` than all before, and the key's `position` after it."""
-        spec, key = self.spec, self.spec.identity
+    def _arrivals(self, sound: DataFrame, may_be_late: Column, all_keys: bool) -> Saved:
+        """The next `position` of the keys that landed, or of `all_keys`, and a `change` where the row `is_written`."""
+        spec, key = self.spec, list(self.spec.identity)
+        rest = [name for name in spec.columns if name not in key]
         cells = normalize_blanks(sound.select(*spec.columns, "snapshot_date", "line_no"), spec.text_columns)
         rows = with_identity(cells, spec)
-        held = self.positions.lookup(["snapshot_date", "line_no", "n_outdated"], keys=rows).selectExpr(
+        winners = with_cells_hash(last_wins(rows, key, ["snapshot_date", "line_no", *rest]), spec)
+
+        guard = [CELLS_HASH, "n_writes"]
+        stored = self.table.read().select(*key, *guard) if all_keys else self.table.lookup(guard, rows)
+        held = self.positions.lookup(["snapshot_date", "line_no", "n_outdated"], None if all_keys else rows).selectExpr(
             *key, "struct(snapshot_date, line_no) AS held", "n_outdated AS n_outdated_before"
         )
-        n_late = F.expr("count_if(snapshot_date < held.snapshot_date)")
-        winners = last_wins_with(spread_join(rows, held, key, "left"), key, ["snapshot_date", "line_no"], n_late=n_late)
-        judged = winners.selectExpr(
-            "*",
-            "coalesce(struct(snapshot_date, line_no) > held, true) AS is_newer",
-            "greatest(struct(snapshot_date, line_no), held) AS position",
-            "n_late + coalesce(n_outdated_before, 0) AS n_outdated",
+        by_date = rows.where(may_be_late).groupBy(*key, "snapshot_date").agg(F.count("*").alias("n_lines"))
+        older = by_date.groupBy(*key).agg(F.expr("collect_list(struct(snapshot_date, n_lines)) AS older_lines"))
+
+        compared = detect_changes(winners, stored, key, [CELLS_HASH]).join(older.hint("merge"), key, "left")
+        is_written = F.expr(f"{IS_WRITTEN} AND coalesce(struct(snapshot_date, line_no) > held, true)")
+        n_writes = F.expr("coalesce(stored_n_writes, 0) + 1").alias("n_writes")
+        outdated = "filter(older_lines, lines -> lines.snapshot_date < held.snapshot_date)"
+        n_late = F.expr(f"if(older_lines IS NULL, 0, aggregate({outdated}, 0L, (n, lines) -> n + lines.n_lines))")
+        judged = compared.join(held, key, "full" if all_keys else "left").select(
+            *key,
+            F.expr("greatest(struct(snapshot_date, line_no), held) AS position"),
+            n_late.alias("n_late"),
+            (n_late + F.nvl("n_outdated_before", F.lit(0))).alias("n_outdated"),
+            is_written.alias("is_written"),
+            F.when(is_written, F.struct(*rest, CELLS_HASH, n_writes)).alias("change"),
         )
-        return save(judged, n_outdated=F.sum("n_late"))
-
-    def _write_changes(self, winners: DataFrame, run_date: date) -> int:
-        hashed = with_cells_hash(fingerprint_rows(winners, self.spec), self.spec)
-        stored = self.table.lookup([CELLS_HASH, "n_writes"], keys=winners)
-        changes = changed_rows(hashed, stored, self.spec.identity, [CELLS_HASH])
-        counted = {"n_writes": F.expr("coalesce(stored_n_writes, 0) + 1"), "written_on": F.lit(run_date)}
-        return self.table.upsert(changes.withColumns(counted))
+        return save(judged, n_outdated=F.sum("n_late"), newest=F.max("position.snapshot_date").cast("string"))
+
+    def _write_changes(self, arrivals: DataFrame, run_date: date) -> int:
+        changes = fingerprint_rows(arrivals.where("is_written").select(*self.spec.identity, "change.*"), self.spec)
+        return self.table.upsert(changes.withColumn("written_on", F.lit(run_date)))
 
     def read(self) -> DataFrame:
         """The stored rows, each with `n_outdated`: its key's rows that came in a later run than a newer snapshot's."""
