@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from snapsync.film import CREDITS, EPISODES, TITLES
 from snapsync.operators.graph import centrality, connected_components, find_roots, shortest_distances
-from snapsync.operators.joins import spread_join
+from snapsync.operators.joins import sliced_join, spread_join
 from snapsync.operators.overlap import recurring_pairs, similar_sets
-from snapsync.scratch import materialize
+from snapsync.scratch import materialize, save
 from snapsync.sources.archive import Archive
 
 INFLUENCE_ITERATIONS = 10
@@ -22,7 +22,8 @@ MIN_CAST_SIMILARITY = Fraction(7, 10)
 
 def _casts(archive: Archive) -> DataFrame:
     """Each credited person (`member`) once for each of their titles (`group`)."""
-    return archive.current(CREDITS).selectExpr("nconst AS member", "tconst AS group").dropna().distinct()
+    current = archive.current(CREDITS, small_sorts=True)
+    return current.selectExpr("nconst AS member", "tconst AS group").dropna().distinct()
 
 
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,10 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = materialize(connected_components(materialize(_casts(Archive(spark, data_dir)))))
     # Counted apart, because several distinct counts in one aggregate make a task sort three copies of its credits.
-    people = materialize(labelled.select("member", "component").distinct())
+    people = save(labelled.select("member", "component").distinct())
     titles = labelled.select("group", "component").distinct().groupBy("component").agg(F.count("*").alias("n_titles"))
-    circles = people.groupBy("component").agg(F.min("member").alias("least"), F.count("*").alias("n_people"))
-    named = spread_join(people, circles.join(titles, "component"), "component")
+    circles = people.rows.groupBy("component").agg(F.min("member").alias("least"), F.count("*").alias("n_people"))
+    named = sliced_join(people.rows, circles.join(titles, "component"), "component", people.n_rows)
     return named.selectExpr("member AS nconst", "least AS component", "n_people", "n_titles")
 
 

@@ -10,23 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.operators.joins import spread_join
+from snapsync.operators.joins import sliced_join, spread_join
 from snapsync.scratch import materialize, save
 from snapsync.sources.store import Store
 
-MAX_BROADCAST_LABELS = 200_000
+MAX_UNSLICED_ROWS = 200_000
 
 _ITERATIONS_PER_WRITE = 2
 _SHARE_TO_PRUNE = 0.3
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, n_labels: int) -> DataFrame:
-    """Replace `column` by its label in (`node`, `label`), where it has one.
+def _look_up(rows: DataFrame, values: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """A left join that is sliced once the rows are many: as circles merge, most of them come to share one key."""
+    if n_rows > MAX_UNSLICED_ROWS:
+        return sliced_join(rows, values, key, n_rows)
+    return spread_join(rows, values, key, "left")
 
-    Spark judges labels by their Parquet size, a small part of what their hash table takes. So many are never broadcast.
-    """
-    labels = labels.hint("merge") if n_labels > MAX_BROADCAST_LABELS else labels
-    labelled = spread_join(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, n_rows: int) -> DataFrame:
+    """Replace `column` by its label in (`node`, `label`), where it has one."""
+    labelled = _look_up(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column, n_rows)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -45,19 +48,24 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Neighbouring nodes are merged until no edge is left, which takes a logarithmic number of ever smaller iterations
     even on long chains (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    anchors = memberships.groupBy("group").agg(F.min("member").alias("component"))
-    anchored = materialize(spread_join(memberships, anchors, "group"))
-    edges = anchored.selectExpr("member AS a", "component AS b")
+    least = memberships.groupBy("group").agg(F.min("member").alias("component"), F.count("*").alias("n_members"))
+    counted = save(least, n_memberships=F.sum("n_members"))
+    anchors, n_memberships = counted.rows.drop("n_members"), counted.metrics["n_memberships"] or 0
+    grouped = memberships.dropna(subset="group")
+    edges = _look_up(grouped, anchors, "group", n_memberships).selectExpr("member AS a", "component AS b")
     merges = []
     while (remaining := save(edges.where("a <> b").distinct())).n_rows:
         merges.append(merged := save(_merge_neighbours(remaining.rows, seed=len(merges))))
-        edges = _relabel(_relabel(remaining.rows, "a", merged.rows, merged.n_rows), "b", merged.rows, merged.n_rows)
-    if not merges:
-        return anchored
-    labels, n_labels = merges[-1].rows, merges[-1].n_rows
-    for earlier in reversed(merges[:-1]):
-        labels, n_labels = _relabel(earlier.rows, "label", labels, n_labels), earlier.n_rows
-    return _relabel(anchored, "component", labels, n_labels)
+        # The old `a` stays until both ends are looked up, so that the rows remain distinct.
+        labels = merged.rows.selectExpr("node AS a", "label")
+        halfway = _look_up(remaining.rows, labels, "a", remaining.n_rows)
+        edges = _relabel(halfway, "b", merged.rows, remaining.n_rows).selectExpr("label AS a", "b")
+    if merges:
+        labels = merges[-1].rows
+        for earlier in reversed(merges[:-1]):
+            labels = _relabel(earlier.rows, "label", labels, earlier.n_rows)
+        anchors = _relabel(anchors, "component", labels, counted.n_rows)
+    return _look_up(grouped, anchors, "group", n_memberships)
 
 
 def shortest_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:

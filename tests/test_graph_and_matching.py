@@ -6,15 +6,17 @@ from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from snapsync.operators import fuzzy, graph
+from snapsync import session
+from snapsync.operators import fuzzy, graph, joins
 from snapsync.operators.fuzzy import close_matches, closest_matches
 from snapsync.operators.graph import connected_components, find_roots, shortest_distances
 from snapsync.operators.joins import tiled_join
 from snapsync.operators.overlap import recurring_pairs, similar_sets
 from snapsync.scratch import materialize
 from snapsync.session import local_frame
-from tests.support import edit_distance, rows_of
+from tests.support import edit_distance, rows_of, settings
 
 MEMBERSHIPS = "member int, group int"
 
@@ -34,6 +36,26 @@ def test_components_of_long_chains_a_star_and_a_loner(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, circles))
 
 
+def test_the_memberships_around_one_busy_member_are_spread_over_tasks(spark):
+    memberships = spark.range(400_000).selectExpr("if(id % 8 = 0, 0, id % 1000) AS member", "id DIV 8 AS group")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        labelled = connected_components(memberships).withColumn("task", F.spark_partition_id())
+        _, components, sizes = zip(*labelled.groupBy("task", "component").count().collect(), strict=True)
+    assert (len(set(components)), sum(sizes)) == (1, 400_000)
+    assert max(sizes) < 1.5 * 400_000 / spark.sparkContext.defaultParallelism
+
+
+def test_a_sliced_join_cuts_a_hot_key_and_keeps_every_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SLICE_ROWS", 20)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    facts = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 90, 7)) AS k")
+    dimension = spark.range(60).selectExpr("id AS k", "-id AS v")
+    joined = joins.sliced_join(facts, dimension, "k", 3000)
+    assert rows_of(joined) == rows_of(facts.join(dimension, "k", "left"))
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_distances_go_on_through_a_thin_tail(spark):
     rows = [(member, 0) for member in range(40)] + [(7, 1), (9, 1), (100, 1)] + chain([100, 101, 102], 2) + [(500, 9)]
     distances = shortest_distances(local_frame(spark, rows, MEMBERSHIPS), spark.sql("SELECT 0 AS member"))
