@@ -17,6 +17,9 @@ _BLAS_TOLERANCE = 1e-12
 _LINK = ["block", "feature", "slots"]
 _LINKS_AT_ONCE = 16_384
 
+# A learned vector has one axis for each bit of the seed that it starts from.
+_SEED_BITS = 64
+
 # Unit vectors are scaled by this and made whole. Their sums and dot products are then exact in double precision.
 GRID = 1 << 20
 
@@ -182,6 +185,53 @@ def to_links(edges: pa.Table) -> list[pa.RecordBatch]:
     return links.to_batches(_LINKS_AT_ONCE)
 
 
+def _bits(numbers: np.ndarray) -> np.ndarray:
+    """The 64 bits of each number as a row, the lowest first."""
+    return np.unpackbits(numbers.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, _SEED_BITS)
+
+
+def pack_counts(counts: np.ndarray) -> pa.Array:
+    """Rows of 64 counts as lists whose nth number holds the nth bit of every count, so small counts take few bytes."""
+    depths = np.frexp(counts.max(axis=1))[1]
+    offsets = np.append(0, depths.cumsum()).astype(np.int32)
+    planes = np.empty(offsets[-1], np.int64)
+    for bit in range(depths.max()):
+        rows = np.flatnonzero(depths > bit)
+        planes[offsets[rows] + bit] = np.packbits(counts[rows] >> bit & 1, bitorder="little").view("<i8")
+    return pa.ListArray.from_arrays(offsets, planes)
+
+
+def unpack_counts(packed: pa.Array) -> np.ndarray:
+    depths, planes = np.asarray(packed.value_lengths()), np.asarray(packed.flatten())
+    counts, offsets = np.zeros((len(packed), _SEED_BITS), np.int64), depths.cumsum() - depths
+    for bit in range(depths.max()):
+        rows = np.flatnonzero(depths > bit)
+        counts[rows] += _bits(planes[offsets[rows] + bit]).astype(np.int64) << bit
+    return counts
+
+
+def with_item_counts(links: pa.RecordBatch, seeds: np.ndarray) -> pa.RecordBatch:
+    """Add the packed `counts` of each link: per axis, how many of its items have that bit set in their seed."""
+    slots, rows = _elements(links["slots"])
+    drawn = seeds[slots]
+    counts = np.array([np.bincount(rows, drawn >> axis & 1, len(links)) for axis in range(_SEED_BITS)], np.int64).T
+    return links.append_column("counts", pack_counts(counts))
+
+
+def _with_feature_sizes(links: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The bare links with their feature's `n_items`, and the number of each link's feature, counted from 0."""
+    owners = np.unique(links["feature"].to_numpy(), return_inverse=True)[1]
+    n_items = np.bincount(owners, np.asarray(links["slots"].combine_chunks().value_lengths())).astype(np.int64)
+    return links.select(_LINK).append_column("n_items", pa.array(n_items[owners])), owners
+
+
+def with_feature_counts(links: pa.Table) -> pa.Table:
+    """Given all links of some features, put each feature's `n_items` and `counts` in place of their own counts."""
+    counted, owners = _with_feature_sizes(links)
+    totals = _sum_rows(unpack_counts(links["counts"].combine_chunks()), np.arange(len(links)), owners, owners.max() + 1)
+    return counted.append_column("counts", pack_counts(totals.astype(np.int64)).take(owners))
+
+
 def with_item_sums(links: pa.RecordBatch, items: np.ndarray) -> pa.RecordBatch:
     """Add the `sums` of each link's items in single precision, and the `rest` where that rounds something away."""
     exact = _sum_rows(items, *_elements(links["slots"]), len(links))
@@ -193,22 +243,29 @@ def with_item_sums(links: pa.RecordBatch, items: np.ndarray) -> pa.RecordBatch:
 
 def with_feature_directions(links: pa.Table) -> pa.Table:
     """Given all links of some features, put each feature's `n_items` and unit `vector` in place of their sums."""
-    features, owners = np.unique(links["feature"].to_numpy(), return_inverse=True)
+    counted, owners = _with_feature_sizes(links)
     sums, rest = to_matrix(links["sums"]), links["rest"].combine_chunks()
     sums[np.asarray(rest.is_valid())] += np.asarray(rest.flatten()).reshape(-1, sums.shape[1])
-    directions = unit_rows(_sum_rows(sums, np.arange(len(links)), owners, len(features))).astype(np.float32)
-    n_items = np.bincount(owners, np.asarray(links["slots"].combine_chunks().value_lengths())).astype(np.int64)
-    counted = links.select(_LINK).append_column("n_items", pa.array(n_items[owners]))
+    directions = unit_rows(_sum_rows(sums, np.arange(len(links)), owners, owners.max() + 1)).astype(np.float32)
     return counted.append_column("vector", to_vectors(directions[owners]))
 
 
+def _feature_directions(links: pa.RecordBatch) -> np.ndarray:
+    """Each link's `vector`, or the direction of the sum of signs that its `counts` stand for."""
+    if "vector" in links.column_names:
+        return to_matrix(links["vector"])
+    return unit_rows(unpack_counts(links["counts"]) - np.asarray(links["n_items"])[:, None] / 2).astype(np.float32)
+
+
 def item_directions(batches: Iterable[pa.RecordBatch], n_slots: int) -> tuple[list[pa.RecordBatch], np.ndarray]:
-    """The bare links of one block, and per slot the direction of its links' `weight` times `vector`, or zeros."""
-    links, sums = [], 0
+    """The bare links of one block, and per slot the direction of its features, each times its `weight`, or zeros."""
+    links, sums = [], np.zeros((n_slots, _SEED_BITS), order="F")
     for batch in batches:
         slots, rows = _elements(batch["slots"])
-        sums += _sum_rows(to_matrix(batch["vector"]) * np.asarray(batch["weight"])[:, None], rows, slots, n_slots)
+        weighted = np.asfortranarray(_feature_directions(batch) * np.asarray(batch["weight"])[:, None])
+        for total, axis in zip(sums.T, weighted.T, strict=True):
+            np.add.at(total, slots, axis[rows])
         # Taking the rows copies them, so that the batch's vectors can be freed.
         links.append(batch.select(_LINK).take(np.arange(len(batch))))
-    lengths = norms(sums)[:, None]
+    lengths = np.sqrt(sum(axis * axis for axis in sums.T))[:, None]
     return links, np.divide(sums, lengths, out=sums, where=lengths > 0).astype(np.float32)

@@ -126,8 +126,8 @@ def related_titles(spark: SparkSession, data_dir: str, output: str | None = None
         _features(archive.current(CREDITS), person=F.array("nconst"))
     )
     known = spread_join(people, titles.selectExpr("tconst AS id", "row_no"), "id")
-    learned = learn_item_vectors(described.unionByName(known))
-    numbered = learned.join(titles, "row_no", "left").selectExpr("tconst", "row_no AS id", "vector")
+    learned = learn_item_vectors(described.unionByName(known), titles.select("row_no", "tconst"))
+    numbered = learned.selectExpr("tconst", "row_no AS id", "vector")
     vectors = Store(spark, output).table("title_vectors").replace(numbered, TITLES.key)
     return (
         approximate_neighbours(vectors, RELATED_TITLES)

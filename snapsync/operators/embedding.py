@@ -6,51 +6,77 @@ features keep the same company (compare FastRP; Chen, Sultan, Tian, Chen and Ski
 
 Items are cut into blocks by their number, and a *link* lists the items of one block that have one feature. Vectors
 travel once per link, not once per item and feature: to the feature as the sum of the link's items, and back to the
-block as the feature's direction. A feature that a third of all items have costs one vector per block.
+block as the feature's direction. A feature that a third of all items have costs one vector per block. Blocks grow with
+the input, as far as a task can hold them, because every further block cuts features into more links. In the first pass
+all sums are sums of signs, and travel as counts of a few bits each.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from snapsync.functions.kernels import item_directions, to_links, to_vectors, with_feature_directions, with_item_sums
-from snapsync.scratch import save
-
-DIMENSIONS = 64
-ITEMS_PER_BLOCK = 65_536
+from snapsync.functions.kernels import (
+    item_directions,
+    to_links,
+    to_vectors,
+    with_feature_counts,
+    with_feature_directions,
+    with_item_counts,
+    with_item_sums,
+)
+from snapsync.scratch import materialize, save
+from snapsync.session import tasks_for
+
+MAX_ITEMS_PER_BLOCK = 1 << 18
 LINKS_PER_BUCKET = 32_768
 
+_COUNTED_LINKS = "block bigint, feature bigint, slots array<int>, counts array<bigint>"
 _SUMMED_LINKS = "block bigint, feature bigint, slots array<int>, sums array<float>, rest array<float>"
 
 
-def learn_item_vectors(features: DataFrame) -> DataFrame:
+def learn_item_vectors(features: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """A unit `vector` for the `row_no` of every item that shares one of its (`kind`, `feature`) pairs with another.
 
     An item has an `id`, which draws its starting vector, and a `row_no` as `number_rows` gives it. The numbering
     affects the work and not the vectors: the more features close numbers share, the fewer links there are.
+    Vectors have 64 numbers. Stored `items`, one row for each `row_no`, lend their columns to the result.
     """
-    n_slots = ITEMS_PER_BLOCK
+    spark = features.sparkSession
+    if items is None:
+        features = materialize(features)
+        items = features.select(F.col("row_no").cast("bigint")).distinct()
+    last_row_no = items.agg(F.max("row_no")).first()[0] or 0
+    n_blocks = max(spark.sparkContext.defaultParallelism, last_row_no // MAX_ITEMS_PER_BLOCK + 1)
+    n_slots = last_row_no // n_blocks + 1
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("task", F.col("block").cast("int")).repartitionById(n_blocks, "task").groupBy("task")
 
     def send_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(batches)
         seeds = np.zeros(n_slots, np.int64)
         seeds[edges["slot"].to_numpy()] = edges["seed"].to_numpy()
-        signs = np.array([(seeds >> axis & 1) - 0.5 for axis in range(DIMENSIONS)]).T
-        return (with_item_sums(links, signs) for links in to_links(edges))
+        return (with_item_counts(links, seeds) for links in to_links(edges))
 
     def send_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received, items = item_directions(batches, n_slots)
-        return (with_item_sums(links, items) for links in received)
+        received, directions = item_directions(batches, n_slots)
+        return (with_item_sums(links, directions) for links in received)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received, items = item_directions(batches, n_slots)
-        slots = np.flatnonzero(items.any(axis=1))
-        first_number = received[0]["block"][0].as_py() * n_slots
-        yield pa.record_batch({"row_no": first_number + slots, "vector": to_vectors(items[slots])})
+        listed = []
+
+        def links_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+            listed.append(batch["item"].take(np.flatnonzero(batch["item"].is_valid())))
+            return batch.filter(batch["item"].is_null())
+
+        received, directions = item_directions(filter(len, map(links_of, batches)), n_slots)
+        for some in map(pa.RecordBatch.from_struct_array, filter(len, listed) if received else ()):
+            vectors = np.ascontiguousarray(directions[np.asarray(some["row_no"]) % n_slots])
+            yield some.append_column("vector", to_vectors(vectors)).filter(vectors.any(axis=1))
 
     edges = features.selectExpr(
         f"row_no DIV {n_slots} AS block",
@@ -58,15 +84,21 @@ def learn_item_vectors(features: DataFrame) -> DataFrame:
         "xxhash64(id) AS seed",
         "xxhash64(kind, feature) AS feature",
     )
-    seeded = save(edges.groupBy("block").applyInArrow(send_signs, _SUMMED_LINKS))
+    seeded = save(by_block(edges).applyInArrow(send_signs, _COUNTED_LINKS))
     sizes = seeded.rows.groupBy("feature").agg(F.sum(F.size("slots")).alias("n_items"))
     most = sizes.agg(F.max("n_items")).first()[0] or 1
     bucket = F.pmod("feature", F.lit(max(1, math.ceil(seeded.n_rows / LINKS_PER_BUCKET))))
 
-    def through_features(summed: DataFrame) -> GroupedData:
-        schema = "block bigint, feature bigint, slots array<int>, n_items bigint, vector array<float>"
-        links = summed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(with_feature_directions, schema)
-        return links.where("n_items > 1").withColumn("weight", F.expr(f"ln(1 + {most} / n_items)")).groupBy("block")
-
-    first_pass = through_features(seeded.rows).applyInArrow(send_directions, _SUMMED_LINKS)
-    return through_features(first_pass).applyInArrow(finish, "row_no bigint, vector array<float>")
+    def through_features(sent: DataFrame, combine: Callable[[pa.Table], pa.Table], answer: str) -> DataFrame:
+        schema = f"block bigint, feature bigint, slots array<int>, n_items bigint, {answer}"
+        buckets = sent.withColumn("bucket", bucket).repartition(tasks_for(spark, seeded.n_rows), "bucket")
+        links = buckets.groupBy("bucket").applyInArrow(combine, schema)
+        return links.where("n_items > 1").withColumn("weight", F.expr(f"ln(1 + {most} / n_items)"))
+
+    counted = through_features(seeded.rows, with_feature_counts, "counts array<bigint>")
+    first_pass = by_block(counted).applyInArrow(send_directions, _SUMMED_LINKS)
+    directed = through_features(first_pass, with_feature_directions, "vector array<float>")
+    # The items meet their vectors in the block, which spares the vectors the shuffle of a join.
+    placed = items.selectExpr(f"row_no DIV {n_slots} AS block", "struct(*) AS item")
+    both = directed.drop("n_items").unionByName(placed, allowMissingColumns=True)
+    return by_block(both).applyInArrow(finish, f"{items.schema.toDDL()}, vector array<float>")

@@ -17,17 +17,21 @@ from snapsync.operators.clustering import CellTree
 from snapsync.operators.dedupe import top_per_group
 from snapsync.operators.joins import TILE, assign_tiles, spread_join, tile_groups
 from snapsync.scratch import materialize, save
-from snapsync.session import local_frame
+from snapsync.session import local_frame, tasks_for
 
 MAX_BROADCAST_BYTES = 64 << 20
 TILE_VECTORS = 16_384
 VECTORS_PER_CELL = 1024
 BRANCH_TILE_VECTORS = 1 << 18
 BRANCH_TILE_PAIRS = 1 << 30
+TILES_PER_CORE = 8
 MAX_BROADCAST_GROUPS = 1 << 19
 
 _MATCHES = "query_id bigint, id bigint, cosine double"
 
+# A vector, or the list of its matches, takes about as much room in a sort as this many narrow rows.
+_ROWS_PER_VECTOR = 8
+
 # A scan widens this many numbers to double precision at a time, however long the vectors and batches are.
 SCAN_NUMBERS = 1 << 20
 
@@ -77,7 +81,7 @@ def _match_within_cells(queries: DataFrame, corpus: DataFrame, k: int) -> DataFr
 
 
 def _match_within_branches(probes: DataFrame, members: DataFrame, n_siblings: int, k: int) -> DataFrame:
-    """Compare each query with the members of its `cells`, in tiles of a bounded number of vectors and of pairs.
+    """Compare each query with the members of its `cells`, in tiles of bounded size and a small share of the pairs.
 
     A query's cells are mostly siblings. So it travels once to each branch of `n_siblings` cells and not to each cell,
     and its best `k` of the branch come back as one row.
@@ -90,24 +94,28 @@ def _match_within_branches(probes: DataFrame, members: DataFrame, n_siblings: in
     visits = queries.select("branch", F.posexplode("cells").alias("nth", "cell"))
     sides = visits.unionByName(corpus.select("branch", "cell"), allowMissingColumns=True)
     counts = ("count_if(nth = 0) AS n_queries", "count(nth) AS n_visits", "count_if(nth IS NULL) AS n_members")
-    n_right = F.greatest(F.lit(1), F.ceil(F.sum("n_members") / BRANCH_TILE_VECTORS))
-    for_pairs = F.ceil(F.expr("sum(double(n_visits) * n_members)") / BRANCH_TILE_PAIRS / n_right)
-    n_left = F.greatest(F.lit(1), F.ceil(F.sum("n_queries") / BRANCH_TILE_VECTORS), for_pairs)
-    grids = materialize(
-        sides.groupBy("branch", "cell")
-        .agg(*map(F.expr, counts))
-        .groupBy("branch")
-        .agg(n_left.cast("int").alias("n_left"), n_right.cast("int").alias("n_right"))
-    )
-    sized = (spread_join(side, grids, "branch", "left") for side in (queries, corpus))
+    totals = ("sum(n_queries) AS n_queries", "sum(n_members) AS n_held", "sum(double(n_visits) * n_members) AS n_pairs")
+    by_cell = sides.groupBy("branch", "cell").agg(*map(F.expr, counts))
+    by_branch = by_cell.groupBy("branch").agg(*map(F.expr, totals))
+    work = save(by_branch, n_pairs=F.sum("n_pairs"), n_vectors=F.expr("sum(n_queries + n_held)"))
+    # Every further tile is a further copy of the members, so the pairs are cut no finer than the cores have use for.
+    spark, tile = probes.sparkSession, ["branch", *TILE]
+    fair_share = work.metrics["n_pairs"] / (TILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_right = F.greatest(F.lit(1), F.ceil(F.col("n_held") / BRANCH_TILE_VECTORS))
+    for_pairs = F.ceil(F.col("n_pairs") / max(BRANCH_TILE_PAIRS, fair_share) / n_right)
+    n_left = F.greatest(F.lit(1), F.ceil(F.col("n_queries") / BRANCH_TILE_VECTORS), for_pairs)
+    grids = work.rows.select("branch", n_left.cast("int").alias("n_left"), n_right.cast("int").alias("n_right"))
+    n_tasks = tasks_for(spark, work.metrics["n_vectors"] * _ROWS_PER_VECTOR)
+    sized = (side.join(F.broadcast(grids), "branch", "left") for side in (queries, corpus))
     tiled = assign_tiles(*sized, ("id", "id"), F.col("n_left"), F.col("n_right"))
-    left, right = (side.toDF(*side.columns).drop("n_left", "n_right").groupBy("branch", *TILE) for side in tiled)
+    bare = (side.toDF(*side.columns).drop("n_left", "n_right") for side in tiled)
+    left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in bare)
 
     def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
         return best_matches_in_cells(asking, held, k)
 
     found = left.cogroup(right).applyInArrow(compare, "query_id bigint, id array<bigint>, cosine array<double>")
-    return found.repartition("query_id").select("query_id", F.inline(F.arrays_zip("id", "cosine")))
+    return found.repartition(n_tasks, "query_id").select("query_id", F.inline(F.arrays_zip("id", "cosine")))
 
 
 def _first_copies(vectors: DataFrame, n: int) -> tuple[DataFrame, int]:
