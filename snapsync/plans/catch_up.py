@@ -1,16 +1,18 @@
 """A scheduled sync of whatever has landed since the last run, for feeds whose rows come late or are corrected.
 
-Beside each table lies a narrow one with the greatest (`snapshot_date`, `line_id`) seen for every key. A landed row
+Beside each table lies one of *positions*: the greatest (`snapshot_date`, `line_id`) seen for every key. A landed row
 counts only if it lies beyond that position, so old data never undoes newer data, and the table itself is written only
-where the cells change. A run shuffles its rows by key once, and meets both tables in that shuffle.
+where the cells change. The positions also hold the hash of each key's cells, so a run never reads the table: it meets
+the positions in one shuffle, and writes them once, together with the changed cells that the table then takes over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapsync.operators.clean import normalize_blanks
@@ -18,8 +20,8 @@ from snapsync.operators.dedupe import last_wins
 from snapsync.operators.merge import IS_WRITTEN, detect_changes, fingerprint_rows, with_cells_hash, with_identity
 from snapsync.plans.dimensions import ListTables
 from snapsync.plans.table_sync import Quarantine, stored_schema
-from snapsync.scratch import Saved, save, scratch_scope
-from snapsync.session import local_frame, run_together
+from snapsync.scratch import materialize, scratch_scope
+from snapsync.session import local_frame, run_together, started_together, tuned
 from snapsync.sources.delivery import as_snapshot
 from snapsync.sources.store import Store
 from snapsync.spec import CELLS_HASH, FeedSpec, TableSpec
@@ -29,6 +31,11 @@ RUNS_TABLE = "catch_up_runs"
 # A run with this many new rows per stored key reads all keys, without picking out its own, and replaces the positions.
 BULK_SHARE = 0.25
 
+# The rows of one run lie together in a small share of the archive, which must still be split over all cores.
+SPLITS_PER_CORE = 4
+
+_POSITION = ["snapshot_date", "line_no", "n_outdated"]
+_GUARD = [CELLS_HASH, "n_writes"]
 _RUNS_SCHEMA = "run_date date, table_name string, n_processed bigint, n_outdated bigint, n_written bigint"
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
@@ -40,6 +47,12 @@ def _landed_after(micros: int | None) -> Column:
     return F.expr(f"landed_at IS NULL OR landed_at > TIMESTAMP_NTZ '{_EPOCH + micros * _MICROSECOND}'")
 
 
+def _with_late_rows_saved(rows: DataFrame, synced_through: str) -> DataFrame:
+    """The same rows. The late ones lie scattered over all past snapshots, so they are picked out only once."""
+    is_late = F.col("snapshot_date") <= F.lit(synced_through).cast("date")
+    return rows.where(F.isnull("snapshot_date") | ~is_late).unionByName(materialize(rows.where(is_late)))
+
+
 class CaughtUpTable:
     """A declared table with `n_writes` and `written_on` per row, and per key its position and `n_outdated`."""
 
@@ -48,9 +61,24 @@ class CaughtUpTable:
         self.quarantine = Quarantine(store, spec)
         schema = stored_schema(spec, f"{CELLS_HASH} bigint, n_writes int, written_on date")
         self.table = store.table(spec.name).create(schema, spec.identity)
-        key = self.table.read().select(*spec.identity).schema.toDDL()
-        position = f"{key}, snapshot_date date, line_no bigint, n_outdated bigint"
-        self.positions = store.table(f"positions/{spec.name}").create(position, spec.identity)
+        self._rest = [name for name in spec.columns if name not in spec.identity]
+        self.positions = store.table(f"positions/{spec.name}")
+        if not self.positions.version:
+            unplaced = ("date(NULL) AS snapshot_date", "bigint(NULL) AS line_no", "0L AS n_outdated")
+            schema = self._settled(self.table.read().selectExpr("*", *unplaced)).schema
+            head = self.table.head
+            self.positions.create(schema, spec.identity, table_version=None if head.parts else head.version)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """Rows with a key, position and guard as positions that have nothing for the table to take over."""
+        no_change = F.lit(None).cast(self.table.read().select(*self._rest, CELLS_HASH).schema).alias("change")
+        return rows.select(*self.spec.identity, *_POSITION, *_GUARD, F.lit(False).alias("is_written"), no_change)
+
+    def _copy_guards(self) -> None:
+        """Take the guards from the table, if it was written after the positions were."""
+        if self.positions.head.notes.get("table_version") != (version := self.table.version):
+            both = self.positions.lookup(_POSITION).join(self.table.lookup(_GUARD), list(self.spec.identity), "full")
+            self.positions.rewrite(self._settled(both), table_version=version)
 
     def merge(self, landed: DataFrame, run_date: date) -> tuple[int, int, int]:
         """Merge the rows that landed after those of earlier runs. Returns how many are new, outdated and written.
@@ -63,8 +91,10 @@ class CaughtUpTable:
         # Only a row from before the newest snapshot of earlier runs can be outdated.
         is_older = F.col("snapshot_date") < F.lit(progress.get("newest_snapshot")).cast("date")
         may_be_late = is_older if progress.get("newest_snapshot") else F.lit(n_keys > 0)
-        measured = landed.agg(F.count_if(~is_new), F.count_if(is_new), F.max("landed_at").cast("timestamp_ntz"))
-        n_earlier, n_new, newest = measured.first()
+        new_date = F.when(is_new, F.col("snapshot_date"))
+        counts = F.count_if(~is_new), F.count_if(is_new)
+        measured = landed.agg(*counts, F.max("landed_at").cast("timestamp_ntz"), F.min(new_date), F.max(new_date))
+        n_earlier, n_new, newest, first_date, last_date = measured.first()
         n_merged = progress.get("n_merged", 0)
         if n_earlier > n_merged:
             raise ValueError(f"{n_earlier - n_merged} unseen rows of {self.spec.name} claim to precede the last run")
@@ -72,54 +102,73 @@ class CaughtUpTable:
             return 0, 0, 0
         notes = {"landed_through": newest and (newest - _EPOCH) // _MICROSECOND, "n_merged": n_merged + n_new}
         is_bulk = n_new >= BULK_SHARE * n_keys
-        with scratch_scope(landed.sparkSession):
-            lines = as_snapshot(landed.where(is_new), self.spec, "line_id", ["snapshot_date"])
-            arrivals = self._arrivals(self.quarantine.screen(lines, f"{n_merged:020d}"), may_be_late, is_bulk)
-            n_written = self._write_changes(arrivals.rows, run_date)
-            if is_bulk or progress.get("newest_snapshot"):
-                notes["newest_snapshot"] = max(progress.get("newest_snapshot", ""), arrivals.metrics["newest"] or "")
-            moved = arrivals.rows.select(*self.spec.identity, "position.*", "n_outdated")
-            (self.positions.rewrite if is_bulk else self.positions.upsert)(moved, **notes)
-        return n_new, arrivals.metrics["n_outdated"] or 0, n_written
-
-    def _arrivals(self, sound: DataFrame, may_be_late: Column, all_keys: bool) -> Saved:
-        """The next `position` of the keys that landed, or of `all_keys`, and a `change` where the row `is_written`."""
+        # Parquet skips row groups by a date, but not by a timestamp without a zone.
+        has_new_date = F.isnull("snapshot_date") | F.col("snapshot_date").between(first_date, last_date)
+        rows, spark = landed.where(is_new).where(has_new_date), landed.sparkSession
+        with scratch_scope(spark):
+            if first_date and str(first_date) <= progress.get("newest_snapshot", ""):
+                rows = _with_late_rows_saved(rows, progress["newest_snapshot"])
+            lines = as_snapshot(rows, self.spec, "line_id", ["snapshot_date"])
+            screen = partial(self.quarantine.screen, batch=f"{n_merged:020d}")
+            with started_together(spark, screen, [lines]) as [screening]:
+                self._copy_guards()
+                arrivals = self._arrivals(self.quarantine.sound_rows(lines), may_be_late, is_bulk)
+                metrics = {"n_outdated": F.sum("n_late"), "newest": F.max("snapshot_date").cast("string")}
+                moved, found = self.positions.stage(arrivals, **metrics)
+            screening.result()
+            n_written = self._write_changes(self.positions.read_staged(moved), run_date)
+        if is_bulk or progress.get("newest_snapshot"):
+            notes["newest_snapshot"] = max(progress.get("newest_snapshot", ""), found["newest"] or "")
+        commit = self.positions.commit_rewrite if is_bulk else self.positions.commit_upsert
+        commit(moved, table_version=self.table.version, **notes)
+        return n_new, found["n_outdated"] or 0, n_written
+
+    def _arrivals(self, sound: DataFrame, may_be_late: Column, all_keys: bool) -> DataFrame:
+        """The next positions of the keys that landed, or of `all_keys`, and a `change` where the row `is_written`."""
         spec, key = self.spec, list(self.spec.identity)
-        rest = [name for name in spec.columns if name not in key]
         cells = normalize_blanks(sound.select(*spec.columns, "snapshot_date", "line_no"), spec.text_columns)
         rows = with_identity(cells, spec)
-        winners = with_cells_hash(last_wins(rows, key, ["snapshot_date", "line_no", *rest]), spec)
-
-        guard = [CELLS_HASH, "n_writes"]
-        stored = self.table.read().select(*key, *guard) if all_keys else self.table.lookup(guard, rows)
-        held = self.positions.lookup(["snapshot_date", "line_no", "n_outdated"], None if all_keys else rows).selectExpr(
-            *key, "struct(snapshot_date, line_no) AS held", "n_outdated AS n_outdated_before"
+        winners = with_cells_hash(last_wins(rows, key, ["snapshot_date", "line_no", *self._rest]), spec)
+        held = self.positions.lookup([*_POSITION, *_GUARD], None if all_keys else rows).selectExpr(
+            *key, "struct(snapshot_date, line_no) AS position", "n_outdated", *_GUARD
+        )
+        by_date = rows.where(may_be_late).dropna(subset="snapshot_date").groupBy(*key, "snapshot_date")
+        n_through = F.sum("n_lines").over(Window.partitionBy(*key).orderBy("snapshot_date"))
+        running = by_date.agg(F.count("*").alias("n_lines")).withColumn("n_lines", n_through)
+        older = running.groupBy(*key).agg(
+            F.expr("sort_array(collect_list(snapshot_date)) AS older_dates"),
+            F.expr("sort_array(collect_list(n_lines)) AS n_through"),
         )
-        by_date = rows.where(may_be_late).groupBy(*key, "snapshot_date").agg(F.count("*").alias("n_lines"))
-        older = by_date.groupBy(*key).agg(F.expr("collect_list(struct(snapshot_date, n_lines)) AS older_lines"))
-
-        compared = detect_changes(winners, stored, key, [CELLS_HASH]).join(older.hint("merge"), key, "left")
-        is_written = F.expr(f"{IS_WRITTEN} AND coalesce(struct(snapshot_date, line_no) > held, true)")
-        n_writes = F.expr("coalesce(stored_n_writes, 0) + 1").alias("n_writes")
-        outdated = "filter(older_lines, lines -> lines.snapshot_date < held.snapshot_date)"
-        n_late = F.expr(f"if(older_lines IS NULL, 0, aggregate({outdated}, 0L, (n, lines) -> n + lines.n_lines))")
-        judged = compared.join(held, key, "full" if all_keys else "left").select(
+
+        incoming = winners.join(older.hint("merge"), key, "left")
+        compared = detect_changes(incoming, held, key, [CELLS_HASH], "full" if all_keys else "left")
+        is_later = "coalesce(struct(snapshot_date, line_no) > stored_position, true)"
+        is_written = F.expr(f"{CELLS_HASH} IS NOT NULL AND {IS_WRITTEN} AND {is_later}")
+        # A lambda over the dates would keep Spark from compiling this step, which every key passes in every run.
+        held_date = "stored_position.snapshot_date"
+        place = f"array_position(sort_array(array_append(older_dates, {held_date})), {held_date})"
+        n_late = F.expr(f"coalesce(get(n_through, int({place}) - 2), 0)")
+        position = F.expr("greatest(struct(snapshot_date, line_no), stored_position)")
+        return compared.select(
             *key,
-            F.expr("greatest(struct(snapshot_date, line_no), held) AS position"),
+            position["snapshot_date"].alias("snapshot_date"),
+            position["line_no"].alias("line_no"),
             n_late.alias("n_late"),
-            (n_late + F.nvl("n_outdated_before", F.lit(0))).alias("n_outdated"),
+            (n_late + F.nvl("stored_n_outdated", F.lit(0))).alias("n_outdated"),
+            F.when(is_written, F.col(CELLS_HASH)).otherwise(F.col(f"stored_{CELLS_HASH}")).alias(CELLS_HASH),
+            (F.nvl("stored_n_writes", F.lit(0)) + is_written.cast("int")).alias("n_writes"),
             is_written.alias("is_written"),
-            F.when(is_written, F.struct(*rest, CELLS_HASH, n_writes)).alias("change"),
+            F.when(is_written, F.struct(*self._rest, CELLS_HASH)).alias("change"),
         )
-        return save(judged, n_outdated=F.sum("n_late"), newest=F.max("position.snapshot_date").cast("string"))
 
     def _write_changes(self, arrivals: DataFrame, run_date: date) -> int:
-        changes = fingerprint_rows(arrivals.where("is_written").select(*self.spec.identity, "change.*"), self.spec)
-        return self.table.upsert(changes.withColumn("written_on", F.lit(run_date)))
+        changes = arrivals.where("is_written").select(*self.spec.identity, "change.*", "n_writes")
+        return self.table.upsert(fingerprint_rows(changes, self.spec).withColumn("written_on", F.lit(run_date)))
 
     def read(self) -> DataFrame:
         """The stored rows, each with `n_outdated`: its key's rows that came in a later run than a newer snapshot's."""
-        return self.table.read().join(self.positions.lookup(["n_outdated"]), list(self.spec.identity))
+        outdated = self.positions.lookup(["n_outdated"]).where("n_outdated > 0")
+        return self.table.read().join(outdated, list(self.spec.identity), "left").fillna(0, "n_outdated")
 
 
 def catch_up(store: Store, feed: FeedSpec, landed: Mapping[str, DataFrame], run_date: date) -> None:
@@ -136,5 +185,7 @@ def catch_up(store: Store, feed: FeedSpec, landed: Mapping[str, DataFrame], run_
             ListTables(store, list_spec).create().catch_up(table.table, run_date)
         return run_date, spec.name, *counts
 
-    outcomes = run_together(store.spark, merge, [spec for spec in feed.tables if spec.name in landed])
+    n_splits = SPLITS_PER_CORE * store.spark.sparkContext.defaultParallelism
+    with tuned(store.spark, "spark.sql.files.minPartitionNum", n_splits):
+        outcomes = run_together(store.spark, merge, [spec for spec in feed.tables if spec.name in landed])
     store.table(RUNS_TABLE).create(_RUNS_SCHEMA).append(local_frame(store.spark, outcomes, _RUNS_SCHEMA).coalesce(1))

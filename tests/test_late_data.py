@@ -12,6 +12,7 @@ from snapsync.plans.catch_up import RUNS_TABLE, CaughtUpTable, catch_up
 from snapsync.plans.ledger import latest_attempts
 from snapsync.session import local_frame
 from snapsync.sources.archive import Archive
+from snapsync.sources.store import StoredTable
 from snapsync.streaming.tables import watch_landing
 from tests.support import WEEKS, drop_folder, rows_of, snapshot_of, write_archive, write_dump
 
@@ -96,3 +97,56 @@ def test_catching_up_keeps_newer_data_and_handles_each_row_once(spark, store, tm
     backdated = lines.limit(1).withColumn("landed_at", F.lit(str(datetime(2025, 1, 1))).cast("timestamp_ntz"))
     with pytest.raises(ValueError, match="precede the last run"):
         catch_up(store, FEED, {RATINGS.name: lines.union(backdated)}, WEEKS[4])
+
+
+def catching_up(spark, store, folder, rows):
+    """A function that runs the sync over the first `n_rows` of these archived rows."""
+    lines = Archive(spark, write_archive(folder, RATINGS, rows)).lines(RATINGS)
+    line_ids = [line_id for (line_id,) in rows_of(lines, "line_id")]
+
+    def run(n_rows):
+        catch_up(store, FEED, {RATINGS.name: lines.where(F.col("line_id") <= line_ids[n_rows - 1])}, WEEKS[4])
+
+    return run
+
+
+def caught_up(store):
+    return rows_of(CaughtUpTable(store, RATINGS).read(), "tconst", "numvotes", "n_writes", "n_outdated")
+
+
+def test_catching_up_judges_rows_without_reading_the_table(spark, store, tmp_path, monkeypatch):
+    rows = [(2, 1, "a", None, "1"), (3, 1, "b", None, "1"), (3, 1, "c", None, "1")]
+    rows += [(week, 2, "a", None, "2") for week in (0, 0, 1, 2)] + [(4, 2, "b", None, "1")]
+    run, scan, scanned = catching_up(spark, store, tmp_path, rows), StoredTable._scan, set()
+
+    def noting_scan(table, head, parts):
+        scanned.update(table.path for _ in parts)
+        return scan(table, head, parts)
+
+    monkeypatch.setattr(StoredTable, "_scan", noting_scan)
+    run(3)
+    run(8)
+    assert scanned == {CaughtUpTable(store, RATINGS).positions.path}
+    assert caught_up(store) == [("a", "2", 2, 3), ("b", "1", 1, 0), ("c", "1", 1, 0)]
+
+
+def test_a_change_from_a_run_that_stopped_halfway_can_be_taken_back(spark, store, tmp_path, monkeypatch):
+    rows = [(0, 1, "a", None, "1"), (1, 2, "a", None, "2"), (1, 2, "b", None, "2"), (2, 3, "a", None, "1")]
+    run = catching_up(spark, store, tmp_path, rows)
+    run(1)
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(StoredTable, "commit_rewrite")
+        run(3)
+    assert stored_votes(store) == {"a": "2", "b": "2"}
+    run(4)
+    assert caught_up(store) == [("a", "1", 3, 0), ("b", "2", 1, 0)]
+
+
+def test_positions_that_were_stored_without_hashes_are_carried_on(spark, store, tmp_path):
+    rows = [(1, 1, "a", None, "1"), (0, 2, "a", None, "2"), (2, 2, "a", None, "1")]
+    run = catching_up(spark, store, tmp_path, rows)
+    run(1)
+    positions = CaughtUpTable(store, RATINGS).positions
+    positions.rewrite(positions.lookup(["snapshot_date", "line_no", "n_outdated"]), table_version=None)
+    run(3)
+    assert caught_up(store) == [("a", "1", 1, 1)]
