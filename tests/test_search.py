@@ -87,6 +87,22 @@ def test_semantic_search_ranks_odd_documents_like_brute_force(spark, awkward, st
         assert [hit[2:] for hit in hits if hit[0] == item_id] == expected
 
 
+def test_long_documents_reach_the_encoder_in_small_batches(spark, tmp_path):
+    def model(texts):
+        if sum(map(len, texts)) > 3 << 20:
+            raise MemoryError("too much text in one batch")
+        return np.array([[len(text), 4] for text in texts])
+
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.execution.arrow.maxBytesPerBatch"
+    documents = spark.range(0, 60 * cores, 1, cores).selectExpr("id AS doc_id", "repeat('long ', 20000) AS text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.sql("SELECT 1L AS item_id, 'long' AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    before = spark.conf.get(setting)
+    hits = search.semantic_search(spark, str(tmp_path), encoder=model_encoder(lambda: model))
+    assert rows_of(hits, "place", "doc_id") == list(enumerate(range(10), start=1))
+    assert spark.conf.get(setting) == before
+
+
 def test_tiled_search_equals_the_broadcast_one(spark, monkeypatch):
     matrix = np.random.default_rng(1).normal(size=(120, 8))
     matrix[::3] = matrix[0]
